@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadcast.functions import clock
 
 # The shapes of a well-formed cell. Whether the key's eight digits are a real date is checked by parsing them.
-MINUTE_KEY = r"(?s)\A(?!0000)[0-9]{8}_."
+MINUTE_KEY = r"(?s)\A[0-9]{8}_."
 MINUTE_FIELD = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 MINUTE_VALUE = r"\A[0-9]{1,12}_[0-9]{1,12}\z"
 FORECAST_VALUE = r"\A[0-6]\.0\z"
@@ -44,18 +44,19 @@ def forecast_cell(target_id: str, forecast_ts: str, prediction: str) -> list[Col
 
 
 def has_minute_address() -> Column:
-    """Whether key and field have the shape that ``cell_monitor`` and ``cell_minute`` expect."""
+    """Whether key and field have the shape that ``address_parts`` expects."""
     return F.col("store_key").rlike(MINUTE_KEY) & F.col("store_field").rlike(MINUTE_FIELD)
 
 
-def cell_monitor() -> Column:
-    return F.substr("store_key", F.lit(10))
+def address_parts() -> Column:
+    """A struct of the ``monitor_id``, and of the ``day`` and ``time`` as the integers that their digits spell."""
+    monitor_id, time = F.substr("store_key", F.lit(10)), F.col("store_field").try_cast("int")
+    return F.struct(monitor_id.alias("monitor_id"), _key_day().alias("day"), time.alias("time"))
 
 
-def cell_minute() -> Column:
-    """The minute that key and field name; null if the date does not exist."""
-    field = F.col("store_field")
-    return clock.make_minute(_iso_key_date(), field.substr(1, 2), field.substr(3, 2))
+def addressed_minute(day: Column, time: Column) -> Column:
+    """The minute that two ``address_parts`` name; null if the date does not exist."""
+    return clock.make_minute(clock.date_from_number(day), F.floor(time / 100), time % 100)
 
 
 def cell_totals() -> tuple[Column, Column]:
@@ -69,7 +70,7 @@ def minute_cell_fault() -> Column:
     """The first reason why a cell gives no bucket; null if it gives one."""
     _, vehicle_count = cell_totals()
     return (
-        F.when(~F.col("store_key").rlike(MINUTE_KEY) | _iso_key_date().try_cast("date").isNull(), "bad_key")
+        F.when(~F.col("store_key").rlike(MINUTE_KEY) | clock.date_from_number(_key_day()).isNull(), "bad_key")
         .when(~F.col("store_field").rlike(MINUTE_FIELD), "bad_field")
         .when(vehicle_count.isNull(), "bad_value")
         .when(vehicle_count == 0, "empty")
@@ -100,6 +101,5 @@ def repaired_key() -> Column:
     return F.when(repairable, F.concat(day, F.substr(key, F.lit(10))))
 
 
-def _iso_key_date() -> Column:
-    key = F.col("store_key")
-    return F.concat_ws("-", key.substr(1, 4), key.substr(5, 2), key.substr(7, 2))
+def _key_day() -> Column:
+    return F.col("store_key").substr(1, 8).try_cast("int")

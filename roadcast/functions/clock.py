@@ -96,13 +96,20 @@ def format_minute(ts: Column | str) -> Column:
 
 def parse_minute(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm``; null for anything else. Nothing is trimmed or rolled over."""
-    return F.when(text.rlike(MINUTE_TEXT), make_minute(text.substr(1, 10), text.substr(12, 2), text.substr(15, 2)))
+    hour, minute = text.substr(12, 2).try_cast("int"), text.substr(15, 2).try_cast("int")
+    return F.when(text.rlike(MINUTE_TEXT), make_minute(text.substr(1, 10).try_cast("date"), hour, minute))
 
 
-def make_minute(iso_date: Column, hour: Column, minute: Column) -> Column:
-    """The instant named by three pieces of text; null if the date does not exist."""
-    days = F.unix_date(iso_date.try_cast("date")).cast("bigint")
-    return F.timestamp_seconds(days * DAY + hour.try_cast("int") * HOUR + minute.try_cast("int") * MINUTE)
+def date_from_number(number: Column) -> Column:
+    """The date that an integer spells as ``yyyyMMdd``; null if there is none. Far cheaper than parsing text."""
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    date = F.date_add(F.add_months(F.lit(EPOCH.date()), (year - EPOCH.year) * 12 + month - 1), day - 1)
+    return F.when((year > 0) & (F.month(date) == month), date)
+
+
+def make_minute(date: Column, hour: Column, minute: Column) -> Column:
+    """The instant at a time of day on a date."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * DAY + hour * HOUR + minute * MINUTE)
 
 
 def two_digits(number: Column) -> Column:

@@ -37,30 +37,26 @@ def class_scores(features: str = "features", weights: str = "weights", recipe: R
     return F.expr(f"if({size} = {usual}, array(0D, {written_out}), {any_length})")
 
 
-def best_class(scores: Column) -> Column:
+def best_class(scores: Column, recipe: Recipe = STANDARD) -> Column:
     """The position of the highest score; a tie goes to the lowest class."""
-    return -F.array_max(F.transform(scores, lambda score, k: F.struct(score, (-k).alias("minus_class"))))["minus_class"]
-
-
-def softmax(scores: Column) -> Column:
-    """Class probabilities in proportion to e raised to the scores."""
-
-    def normalised(bound: Column) -> Column:
-        top = F.array_max(bound)
-        return F.aggregate(
-            bound,
-            F.lit(0.0),
-            lambda total, score: total + F.exp(score - top),
-            lambda total: F.transform(bound, lambda score: F.exp(score - top) / total),
-        )
-
-    # The one-element array binds the scores to a name, so that they are computed once.
-    return F.transform(F.array(scores), normalised)[0]
+    tie_breakers = F.lit([-k for k in range(recipe.n_classes)]).alias("minus_class")
+    return -F.array_max(F.arrays_zip(scores, tie_breakers))["minus_class"]
+
+
+def softmax(scores: str) -> Column:
+    """Class probabilities in proportion to e raised to the scores in a column."""
+    top = F.array_max(scores)
+    return F.aggregate(
+        scores,
+        F.lit(0.0),
+        lambda total, score: total + F.exp(score - top),
+        lambda total: F.transform(scores, lambda score: F.exp(score - top) / total),
+    )
 
 
 def predicted_class(features: str = "features", weights: str = "weights", recipe: Recipe = STANDARD) -> Column:
     """The class that a model predicts; null without weights."""
-    return F.when(F.col(weights).isNotNull(), best_class(class_scores(features, weights, recipe)))
+    return F.when(F.col(weights).isNotNull(), best_class(class_scores(features, weights, recipe), recipe))
 
 
 def is_usable(weights: Column, neighbors: Column, recipe: Recipe = STANDARD) -> Column:

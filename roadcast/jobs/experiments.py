@@ -43,14 +43,14 @@ def fit_on_all_history(
 def fit_for_fast_roads(buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """Fit and test each target on its whole history with the ``FAST_ROADS`` recipe, and list the intercepts apart."""
     tested = fitting.fit_and_test(features.samples(buckets, relations, FAST_ROADS), FAST_ROADS)
-    block_length = F.array_size("weights") / (FAST_ROADS.n_classes - 1)
-    return tested.select(
+    block_length = F.array_size("blocks") / (FAST_ROADS.n_classes - 1)
+    return tested.withColumnRenamed("weights", "blocks").select(
         "target_id",
         "n_samples",
         F.col("n_classes").alias("n_levels"),
         "n_test",
-        F.filter("weights", lambda _, i: (i + 1) % block_length != 0).alias("weights"),
-        F.filter("weights", lambda _, i: (i + 1) % block_length == 0).alias("intercepts"),
+        F.filter("blocks", lambda _, i: (i + 1) % block_length != 0).alias("weights"),
+        F.filter("blocks", lambda _, i: (i + 1) % block_length == 0).alias("intercepts"),
         "accuracy",
     )
 
@@ -67,9 +67,11 @@ def fit_shared_model(buckets: DataFrame, relations: DataFrame, saved: SnapshotTa
     model = saved.replace(buckets.sparkSession.range(1).select(F.lit(fitted).cast("array<double>").alias("weights")))
 
     with_model = samples.withColumn("weights", F.lit(model.first().weights).cast("array<double>"))
-    probabilities = F.when(F.col("weights").isNotNull(), scoring.softmax(scoring.class_scores(recipe=recipe)))
-    scored = with_model.select("target_id", "minute_ts", "label", "side", probabilities.alias("probabilities"))
-    return scored.withColumn("prediction", scoring.best_class(F.col("probabilities")))
+    return (
+        with_model.withColumn("scores", F.when(F.col("weights").isNotNull(), scoring.class_scores(recipe=recipe)))
+        .select("target_id", "minute_ts", "label", "side", scoring.softmax("scores").alias("probabilities"))
+        .withColumn("prediction", scoring.best_class(F.col("probabilities"), recipe))
+    )
 
 
 def backtest_hourly(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:

@@ -28,11 +28,13 @@ def visible_cells(log: DataFrame) -> DataFrame:
 def minute_writes(log: DataFrame) -> DataFrame:
     """The writes that address a real monitor and minute, typed. A bad value has a null ``vehicle_count``."""
     speed_sum, vehicle_count = cells.cell_totals()
-    address = F.struct(cells.cell_monitor().alias("monitor_id"), cells.cell_minute().alias("minute_ts"))
-    # Filters are not pushed through a generator. Without one, each of them would parse the key again.
-    addressed = log.where(cells.has_minute_address()).select("write_id", "store_value", F.inline(F.array(address)))
-    return addressed.where(F.col("monitor_id").isNotNull() & F.col("minute_ts").isNotNull()).select(
-        *buckets.KEY, speed_sum.alias("speed_sum"), vehicle_count.alias("vehicle_count"), "write_id"
+    return (
+        log.where(cells.has_minute_address())
+        # Filters are not pushed through a generator. Without one, each of them would parse the key again.
+        .select("write_id", "store_value", F.inline(F.array(cells.address_parts())))
+        .withColumn("minute_ts", cells.addressed_minute(F.col("day"), F.col("time")))
+        .where(F.col("minute_ts").isNotNull())
+        .select(*buckets.KEY, speed_sum.alias("speed_sum"), vehicle_count.alias("vehicle_count"), "write_id")
     )
 
 

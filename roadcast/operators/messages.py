@@ -45,8 +45,9 @@ def inspect(messages: DataFrame) -> DataFrame:
         .when(speed_text.isNull(), "missing_speed")
         .when(speed.isNull(), "bad_speed")
     )
+    parsed = messages.withColumn("members", wire.reading_members(payload))
     # Filters are not pushed through a generator. Without one, each of them would parse the payload again.
-    parsed = messages.withColumn("members", F.explode(F.array(wire.reading_members(payload))))
+    parsed = parsed.withColumn("members", F.explode(F.array("members")))
     return parsed.withColumns(
         {"monitor_id": monitor_id, "speed": speed, "valid": has_id & speed.isNotNull(), "reason": reason}
     ).drop("members")
