@@ -8,6 +8,8 @@ The readers work on the columns ``store_key``, ``store_field`` and ``store_value
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,19 +46,30 @@ def forecast_cell(target_id: str, forecast_ts: str, prediction: str) -> list[Col
 
 
 def has_minute_address() -> Column:
-    """Whether key and field have the shape that ``address_parts`` expects."""
+    """Whether key and field have the shape that ``cell_monitor`` and ``cell_minute`` expect."""
     return F.col("store_key").rlike(MINUTE_KEY) & F.col("store_field").rlike(MINUTE_FIELD)
 
 
-def address_parts() -> Column:
-    """A struct of the ``monitor_id``, and of the ``day`` and ``time`` as the integers that their digits spell."""
-    monitor_id, time = F.substr("store_key", F.lit(10)), F.col("store_field").try_cast("int")
-    return F.struct(monitor_id.alias("monitor_id"), _key_day().alias("day"), time.alias("time"))
+def cell_monitor() -> Column:
+    return F.substr("store_key", F.lit(10))
+
+
+def cell_minute() -> Column:
+    """The minute that key and field name; null if the date does not exist."""
+    time = F.col("store_field").try_cast("int")
+    return clock.make_minute(_key_date(), F.floor(time / 100), time % 100)
 
 
-def addressed_minute(day: Column, time: Column) -> Column:
-    """The minute that two ``address_parts`` name; null if the date does not exist."""
-    return clock.make_minute(clock.date_from_number(day), F.floor(time / 100), time % 100)
+def may_lie_between(first: datetime | None, last: datetime | None) -> Column:
+    """True for at least the minute cells of a period. It only compares text, so a scan can use it to skip data."""
+    key, field, condition = F.col("store_key"), F.col("store_field"), F.lit(True)
+    if first:
+        day, past_day, time = _address_bounds(first)
+        condition &= (key >= day) & ((key >= past_day) | (field >= time))
+    if last:
+        day, past_day, time = _address_bounds(last)
+        condition &= (key < past_day) & ((key < day) | (field <= time))
+    return condition
 
 
 def cell_totals() -> tuple[Column, Column]:
@@ -70,7 +83,7 @@ def minute_cell_fault() -> Column:
     """The first reason why a cell gives no bucket; null if it gives one."""
     _, vehicle_count = cell_totals()
     return (
-        F.when(~F.col("store_key").rlike(MINUTE_KEY) | clock.date_from_number(_key_day()).isNull(), "bad_key")
+        F.when(~F.col("store_key").rlike(MINUTE_KEY) | _key_date().isNull(), "bad_key")
         .when(~F.col("store_field").rlike(MINUTE_FIELD), "bad_field")
         .when(vehicle_count.isNull(), "bad_value")
         .when(vehicle_count == 0, "empty")
@@ -101,5 +114,12 @@ def repaired_key() -> Column:
     return F.when(repairable, F.concat(day, F.substr(key, F.lit(10))))
 
 
-def _key_day() -> Column:
-    return F.col("store_key").substr(1, 8).try_cast("int")
+def _key_date() -> Column:
+    return clock.date_from_number(F.col("store_key").substr(1, 8).try_cast("int"))
+
+
+def _address_bounds(moment: datetime) -> tuple[str, str, str]:
+    """Texts that sort just before and just after all keys of a moment's day, and its field."""
+    moment = clock.as_utc(moment)
+    day = int(f"{moment:%Y%m%d}")
+    return f"{day:08d}", f"{day + 1:08d}", f"{moment:%H%M}"

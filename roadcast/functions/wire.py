@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 MONITOR_DIGITS = 4
 SPEED_DIGITS = 3
 
-# Exactly what encode_payload writes.
-PLAIN_PAYLOAD = r'\A\{"monitor_id":"[0-9]+","speed":"[0-9]+"\}\z'
+# What encode_payload writes for any ordinary speed. A payload of this shape is always valid.
+PLAIN_PAYLOAD = r'\A\{"monitor_id":"[0-9]+","speed":"[0-9]{1,9}"\}\z'
 # The JSON parser drops the sign of the number -0, which would let a signed speed through.
 NEGATIVE_ZERO_SPEED = r'("speed"\s*:\s*)-0(?=[\s,}])'
 

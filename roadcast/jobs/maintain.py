@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.operators import buckets, logs, messages
-from roadcast.runtime import checkpointed
 from roadcast.sources.stores import ForecastStore, MinuteStore
 from roadcast.sources.tables import SnapshotTable
 
@@ -29,37 +28,12 @@ def backfill(topic_messages: DataFrame, store: MinuteStore, quarantine: Snapshot
 
 
 def repair_keys(log: DataFrame, repaired_log: SnapshotTable, unrepairable: SnapshotTable) -> DataFrame:
-    """Copy a minute log with its monthless keys put right, less the writes for which that cannot be done.
+    """Copy a whole minute log with its monthless keys put right, and list apart the writes for which that fails.
 
     Returns the monthless writes with their ``repaired_key``.
     """
     checked = logs.with_repaired_keys(log)
-    lost = F.col("monthless") & F.col("repaired_key").isNull()
-    unrepairable.replace(checked.where(lost).select(*log.columns))
-    corrected = checked.where(~lost).withColumn("store_key", F.coalesce("repaired_key", "store_key"))
+    unrepairable.replace(checked.where(F.col("monthless") & F.col("repaired_key").isNull()).select(*log.columns))
+    corrected = checked.withColumn("store_key", F.coalesce("repaired_key", "store_key"))
     repaired_log.replace(corrected.select(*log.columns))
     return checked.where("monthless").select("write_id", *logs.CELL, "store_value", "repaired_key")
-
-
-def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Per monitor, how stored buckets agree with those recomputed from the topic, in the period that both cover."""
-
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*buckets.KEY, F.struct(*buckets.TOTALS).alias(side))
-
-    paired = checkpointed(as_side(stored, "store").join(as_side(recomputed, "topic"), buckets.KEY, "full"))
-    store, topic = F.col("store"), F.col("topic")
-    minutes = [F.when(side.isNotNull(), F.col("minute_ts")) for side in (store, topic)]
-    in_common = F.lit(True)
-    for side_minutes in minutes:
-        period = paired.agg(F.struct(F.min(side_minutes).alias("first"), F.max(side_minutes).alias("last"))).scalar()
-        in_common &= F.col("minute_ts").between(period["first"], period["last"])
-
-    per_monitor = paired.where(in_common).groupBy("monitor_id")
-    return per_monitor.agg(
-        F.count_if(store == topic).alias("n_equal"),
-        F.count_if(store != topic).alias("n_different"),
-        F.count_if(topic.isNull()).alias("n_store_only"),
-        F.count_if(store.isNull()).alias("n_topic_only"),
-        F.sum(F.zeroifnull(topic["vehicle_count"]) - F.zeroifnull(store["vehicle_count"])).alias("vehicle_gap"),
-    )

@@ -13,7 +13,7 @@ from roadcast.operators import features, models, ranking
 from roadcast.operators import relations as lists
 from roadcast.operators.buckets import Span, classify
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed, task_count
+from roadcast.runtime import checkpointed, over_all_tasks
 
 
 def _hits(prediction: Column | str = "prediction") -> Column:
@@ -58,11 +58,13 @@ def slot_statistics(grids: DataFrame, relations: DataFrame, recipe: Recipe = STA
 
 
 def accuracy_since_training(
-    scored: DataFrame, relations: DataFrame, current_models: DataFrame, recipe: Recipe = STANDARD
+    grids: DataFrame, relations: DataFrame, current_models: DataFrame, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """For every target, its current model's accuracy on the minutes that came after its training."""
     trained = current_models.select("target_id", "model_id", "trained_at")
-    unseen = scored.join(trained, models.KEY).where(F.col("minute_ts") > F.col("trained_at"))
+    dated = models.usable(current_models, relations, recipe).select("target_id", "trained_at", "weights")
+    scored = _predicted(grids.join(dated, "target_id"), recipe, features=recipe.train_fill)
+    unseen = scored.where(F.col("minute_ts") > F.col("trained_at"))
     counts = unseen.groupBy("target_id").agg(F.count("*").alias("n_scored"), _hits().alias("n_correct"))
     report = relations.join(trained, "target_id", "left").join(counts, "target_id", "left")
     accuracy = F.try_divide("n_correct", "n_scored")
@@ -128,7 +130,7 @@ def rank_versions(
     """Score every usable model of each target on the samples in ``span``, and rank them by their hits."""
     candidates = models.usable(trained, relations, recipe).select(*models.KEY, "trained_at", "weights")
     # Spread by model, so that a target with very many of them is not scored by one task.
-    pairs = grids.join(candidates, "target_id").repartition(task_count(grids.sparkSession), "model_id")
+    pairs = over_all_tasks(grids.join(candidates, "target_id"), "model_id")
     scored = _predicted(pairs, recipe, features=recipe.train_fill).where(span.holds("minute_ts"))
     counts = scored.groupBy(*models.KEY, "trained_at").agg(F.count("*").alias("n_samples"), _hits().alias("n_correct"))
     best_first = [F.desc("n_correct"), F.desc("trained_at"), F.desc("model_id")]

@@ -20,7 +20,7 @@ from roadcast.functions import clock, scoring, speeds
 from roadcast.functions.clock import MINUTES_PER_HOUR
 from roadcast.operators import relations as lists
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import task_count
+from roadcast.runtime import over_all_tasks
 
 TARGET_HOUR = ["target_id", "hour_start"]
 
@@ -123,9 +123,8 @@ def _interleave(listed_series: DataFrame, carried: str, recipe: Recipe) -> DataF
     # The one-element array binds the ordered series to a name, so that they are looked up once and not every minute.
     grid = F.expr(f"transform(array({in_list_order}), listed -> flatten({minute_by_minute}))[0]")
     by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "speeds"))).alias("by_pos")
-    # Grids are small for the work that they hold, so their tasks are not left for adaptive execution to merge.
-    spread = listed_series.repartition(task_count(listed_series.sparkSession), *TARGET_HOUR)
-    gathered = spread.groupBy(*TARGET_HOUR, "n_entries", carried).agg(by_pos)
+    key = [*TARGET_HOUR, "n_entries", carried]
+    gathered = over_all_tasks(listed_series, *key).groupBy(*key).agg(by_pos)
     return gathered.withColumn("grid", grid).drop("by_pos")
 
 

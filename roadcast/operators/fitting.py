@@ -21,7 +21,7 @@ from roadcast.functions import clock, scoring
 from roadcast.operators.arrays import as_matrix, group_row, sum_arrays
 from roadcast.operators.softmax import MAX_STEPS, Search, advance, derivative_sums, fit
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed, staged, task_count
+from roadcast.runtime import checkpointed, over_all_tasks, staged
 
 SAMPLES_PER_TASK = 20_000
 # MLlib gives the only class of a training set an infinite score. This one is as good, and can be stored and added.
@@ -121,7 +121,7 @@ def _fit_in_tasks(samples: DataFrame, keys: Sequence[str], n_classes: int) -> Da
         weights, log_loss = fit(as_matrix(group, "features"), group["label"].to_numpy(), n_classes)
         return group_row(group, keys, n_train=len(group), weights=weights, log_loss=log_loss)
 
-    groups = samples.repartition(task_count(samples.sparkSession), *keys).groupBy(*keys)
+    groups = over_all_tasks(samples, *keys).groupBy(*keys)
     return groups.applyInArrow(fit_group, _keyed(samples, keys, "n_train bigint, weights array<double>, log_loss double"))
 
 
@@ -130,7 +130,7 @@ def _fit_in_shards(samples: DataFrame, large: DataFrame, keys: Sequence[str], n_
     keys = list(keys)
     shard = F.pmod(F.xxhash64("minute_ts"), F.col("n_shards")).alias("shard")
     sharded = samples.join(large, keys).select(*keys, shard, "label", "features")
-    sharded = sharded.repartition(task_count(samples.sparkSession), *keys, "shard").persist()
+    sharded = over_all_tasks(sharded, *keys, "shard").persist()
 
     zeros = F.array_repeat(F.lit(0.0), F.col("n_slots") * (n_classes - 1))
     searches = staged(large.withColumns({"weights": zeros, "step": zeros, "log_loss": F.lit(math.inf)}))

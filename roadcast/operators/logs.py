@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import cells, clock, speeds
 from roadcast.operators import buckets
+from roadcast.runtime import checkpointed
 
 CELL = ["store_key", "store_field"]
 
@@ -25,17 +26,24 @@ def visible_cells(log: DataFrame) -> DataFrame:
     return log.groupBy(*CELL).agg(*last_write("written_at", "store_value"), F.count("*").alias("n_writes"))
 
 
+def with_minute(log: DataFrame) -> DataFrame:
+    """The rows whose key and field name a real monitor and minute, with that ``minute_ts``."""
+    timed = log.where(cells.has_minute_address()).withColumn("minute_ts", cells.cell_minute())
+    # Filters are not pushed through a generator. Without one, each of them would parse the key again.
+    return timed.withColumn("minute_ts", F.explode(F.array("minute_ts"))).where(F.col("minute_ts").isNotNull())
+
+
+def written_minutes(log: DataFrame) -> DataFrame:
+    """Every ``minute_ts`` to which a write is addressed. Keys are cut short and made distinct, so few are parsed."""
+    addresses = log.select(F.col("store_key").substr(1, 10).alias("store_key"), "store_field")
+    return with_minute(checkpointed(addresses.distinct())).select("minute_ts")
+
+
 def minute_writes(log: DataFrame) -> DataFrame:
     """The writes that address a real monitor and minute, typed. A bad value has a null ``vehicle_count``."""
     speed_sum, vehicle_count = cells.cell_totals()
-    return (
-        log.where(cells.has_minute_address())
-        # Filters are not pushed through a generator. Without one, each of them would parse the key again.
-        .select("write_id", "store_value", F.inline(F.array(cells.address_parts())))
-        .withColumn("minute_ts", cells.addressed_minute(F.col("day"), F.col("time")))
-        .where(F.col("minute_ts").isNotNull())
-        .select(*buckets.KEY, speed_sum.alias("speed_sum"), vehicle_count.alias("vehicle_count"), "write_id")
-    )
+    typed = {"monitor_id": cells.cell_monitor(), "speed_sum": speed_sum, "vehicle_count": vehicle_count}
+    return with_minute(log).withColumns(typed).select(*buckets.KEY, *buckets.TOTALS, "write_id")
 
 
 def minute_buckets(log: DataFrame) -> DataFrame:

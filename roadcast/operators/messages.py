@@ -60,7 +60,8 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def rejected(messages: DataFrame) -> DataFrame:
     """The messages that ``decode`` leaves out, whole and with a ``reason``."""
-    invalid = inspect(messages).where(~F.col("valid"))
+    doubtful = messages.where(F.col("payload").isNull() | ~F.col("payload").rlike(wire.PLAIN_PAYLOAD))
+    invalid = inspect(doubtful).where(~F.col("valid"))
     return invalid.select("message_id", "producer_id", "arrived_at", "payload", "reason")
 
 

@@ -14,7 +14,7 @@ from roadcast.operators import buckets as minute_buckets
 from roadcast.operators import features, similarity
 from roadcast.operators import relations as lists
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed, task_count
+from roadcast.runtime import checkpointed, over_all_tasks
 
 PAIR = ["target_id", "monitor_id"]
 QUARTERS_PER_DAY = clock.DAY // clock.QUARTER_HOUR
@@ -34,7 +34,8 @@ def lag_correlations(pairs: DataFrame, buckets: DataFrame, lags: Sequence[int])
         F.slice("speeds", lead_in + 1, clock.MINUTES_PER_HOUR).alias("now"),
     )
     minutes = (
-        pairs.join(own, "target_id")
+        over_all_tasks(pairs, *pairs.columns)
+        .join(own, "target_id")
         .join(series, ["monitor_id", "hour_start"])
         .withColumn("lag_minutes", F.explode(F.lit(list(lags))))
         .withColumn("then", F.slice("speeds", lead_in + 1 - F.col("lag_minutes"), clock.MINUTES_PER_HOUR))
@@ -59,14 +60,16 @@ def listed_correlations(buckets: DataFrame, relations: DataFrame, recipe: Recipe
 def nearby_monitors(relations: DataFrame) -> DataFrame:
     """For each target, the other monitors of all lists that overlap its own, and whether they are ``already_listed``.
 
-    The lists around each monitor are merged before targets are matched with them, so that many targets with much the
-    same list cost no more than one. Pairs of targets are never formed.
+    Targets are never paired with each other. The lists that meet at a shared monitor are merged first, and each of
+    their targets is handed the result, so the work follows the number of candidates even if many lists are the same.
     """
     listed = lists.listed_monitors(relations)
-    via = listed.withColumnRenamed("monitor_id", "via")
-    around = via.join(listed, "target_id").select("via", "monitor_id").distinct()
-    reached = via.join(around, "via").where(F.col("monitor_id") != F.col("target_id"))
-    return reached.groupBy(*PAIR).agg(F.bool_or(F.col("via") == F.col("monitor_id")).alias("already_listed"))
+    shared = listed.groupBy("monitor_id").count().where(F.col("count") > 1)
+    meetings = listed.join(shared, "monitor_id", "left_semi").withColumnRenamed("monitor_id", "meets_at")
+    merged = meetings.join(listed, "target_id").select("meets_at", "monitor_id").distinct()
+    reached = meetings.join(merged, "meets_at").select(*PAIR, F.lit(False).alias("already_listed"))
+    candidates = reached.union(listed.select(*PAIR, F.lit(True))).where(F.col("monitor_id") != F.col("target_id"))
+    return candidates.groupBy(*PAIR).agg(F.bool_or("already_listed").alias("already_listed"))
 
 
 def best_predictors(buckets: DataFrame, relations: DataFrame, count: int = 4, min_pairs: int = 30) -> DataFrame:
@@ -108,7 +111,7 @@ def class_shares(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
 def road_kinds(buckets: DataFrame, n_kinds: int = 5, recipe: Recipe = STANDARD) -> DataFrame:
     """Each monitor's k-means ``cluster`` by ``class_shares``, and its ``distance`` to that cluster's mean."""
     # The seeding draws from partitions in row order, so both are pinned to make reruns agree.
-    shares = class_shares(buckets, recipe).repartition(task_count(buckets.sparkSession), "monitor_id")
+    shares = over_all_tasks(class_shares(buckets, recipe), "monitor_id", "class_shares")
     points = checkpointed(shares.sortWithinPartitions("monitor_id")).withColumn("point", array_to_vector("class_shares"))
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))

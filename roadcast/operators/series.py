@@ -35,7 +35,13 @@ def with_speeds_at(buckets: DataFrame, **offsets: int) -> DataFrame:
     )
 
 
-def runs(buckets: DataFrame, state: Column, totals: Sequence[Column] = (), across_gaps: bool = False) -> DataFrame:
+def runs(
+    buckets: DataFrame,
+    state: Column,
+    totals: Sequence[Column] = (),
+    across_gaps: bool = False,
+    keep: Column | None = None,
+) -> DataFrame:
     """The longest runs of one monitor's successive buckets that have the same ``state``.
 
     Runs are found within each day, and then only each day's first and last run are brought together to be joined
@@ -44,6 +50,7 @@ def runs(buckets: DataFrame, state: Column, totals: Sequence[Column] = (), acros
     Args:
         totals: Aggregates over a run. They are applied twice, so they must keep the names of their columns.
         across_gaps: Whether a run goes on through minutes without a bucket.
+        keep: Which runs to return. The others are dropped as soon as they are known to be complete.
 
     Returns:
         ``monitor_id``, ``state``, ``first_minute``, ``last_minute``, ``n_buckets``, the totals, and ``next_minute``:
@@ -61,7 +68,9 @@ def runs(buckets: DataFrame, state: Column, totals: Sequence[Column] = (), acros
     day = clock.period_number("first_minute", clock.DAY)
     daily = _merge_adjacent(singles.withColumn("part", day), totals, across_gaps)
     inside_its_day = ~F.col("opens_part") & F.col("next_minute").isNotNull()
-    return _merge_adjacent(daily.withColumn("part", F.when(inside_its_day, day)), totals, across_gaps).drop("opens_part")
+    keep = F.lit(True) if keep is None else keep
+    pieces = daily.where(keep | ~inside_its_day).withColumn("part", F.when(inside_its_day, day))
+    return _merge_adjacent(pieces, totals, across_gaps).where(keep).drop("opens_part")
 
 
 def _merge_adjacent(pieces: DataFrame, totals: Sequence[Column], across_gaps: bool) -> DataFrame:

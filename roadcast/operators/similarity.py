@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadcast.operators.arrays import as_matrix
 from roadcast.operators.ranking import with_place
-from roadcast.runtime import checkpointed, task_count
+from roadcast.runtime import checkpointed, over_all_tasks
 
 BLOCK_SIZE = 512
 ORDERS_PER_PASS = 6
@@ -88,7 +88,7 @@ def _search_blocks(blocked: DataFrame, k: int) -> DataFrame:
         block = block.sort_by("id")
         return _nearest_among(block, block, k)
 
-    return blocked.repartition(task_count(blocked.sparkSession), "block").groupBy("block").applyInArrow(search, PAIRS)
+    return over_all_tasks(blocked, "block").groupBy("block").applyInArrow(search, PAIRS)
 
 
 def _exact_reach(points: DataFrame, k: int) -> DataFrame:

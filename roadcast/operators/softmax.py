@@ -11,9 +11,11 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_STEPS = 100
-# A search ends when a full step promises to lower the mean log-loss by less than half of this.
-TOLERANCE = 1e-3
-# Keeps steps finite when slots repeat or classes can be separated perfectly. It shapes the path, not the optimum.
+# A search ends when a full step promises to lower the mean log-loss by less than MIN_GAIN. Where classes can be
+# separated perfectly there is no optimum, and it ends at LOW_LOSS.
+MIN_GAIN = 5e-4
+LOW_LOSS = 1e-2
+# Keeps steps finite when slots repeat or are constant. It shapes the path, not the optimum.
 DAMPING = 1e-7
 
 
@@ -52,7 +54,8 @@ def advance(search: Search, sums: np.ndarray) -> Search:
         return search._replace(step=search.step / 4)
     hessian.flat[:: size + 1] += DAMPING * (np.abs(hessian.diagonal()) + 1)
     step = -np.linalg.solve(hessian, gradient)
-    return Search(search.weights + search.step, step, float(log_loss), bool(-gradient @ step < TOLERANCE))
+    done = log_loss < LOW_LOSS or -gradient @ step / 2 < MIN_GAIN
+    return Search(search.weights + search.step, step, float(log_loss), bool(done))
 
 
 def fit(x: np.ndarray, labels: np.ndarray, n_classes: int) -> tuple[np.ndarray, float]:

@@ -67,8 +67,8 @@ def network_state(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
 def episodes(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """Each unbroken run of congested minutes at a monitor. It has ``cleared`` if the next minute was observed."""
     totals = [*sums(*TOTALS), F.min("lowest_speed").alias("lowest_speed")]
-    runs = series.runs(buckets.withColumn("lowest_speed", F.col("mean_speed")), _congested(recipe), totals)
-    return runs.where("state").select(
+    minutes = buckets.withColumn("lowest_speed", F.col("mean_speed"))
+    return series.runs(minutes, _congested(recipe), totals, keep=F.col("state")).select(
         "monitor_id",
         "first_minute",
         "last_minute",
@@ -119,7 +119,7 @@ def outages(buckets: DataFrame, relations: DataFrame, as_of: datetime | None, re
 
 def frozen_runs(buckets: DataFrame, min_buckets: int = 10) -> DataFrame:
     """Long runs of buckets with exactly the same mean speed. Minutes without a bucket do not end a run."""
-    runs = series.runs(buckets, F.col("mean_speed"), sums("vehicle_count"), across_gaps=True)
-    return runs.where(F.col("n_buckets") >= min_buckets).select(
+    is_long = F.col("n_buckets") >= min_buckets
+    return series.runs(buckets, F.col("mean_speed"), sums("vehicle_count"), across_gaps=True, keep=is_long).select(
         "monitor_id", "first_minute", "last_minute", "n_buckets", "vehicle_count", F.col("state").alias("mean_speed")
     )

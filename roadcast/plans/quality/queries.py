@@ -27,7 +27,7 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each current model's accuracy since it was trained, and whether it would still pass the gate."""
     data = Inputs(spark, data_dir)
     metrics = SnapshotTable(spark, fresh_folder(spark, "metrics"))
-    return metrics.replace(evaluation.accuracy_since_training(_scored(data), data.relations, data.current_models))
+    return metrics.replace(evaluation.accuracy_since_training(data.sample_grids, data.relations, data.current_models))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.jobs import maintain
-from roadcast.operators import buckets, logs, messages
+from roadcast.operators import buckets, feed, logs, messages
 from roadcast.runtime import fresh_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.stores import ForecastStore, MinuteStore
@@ -56,7 +56,7 @@ def export_reading_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_store_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monitor, whether the stored minutes agree with the messages that the topic still holds."""
     data = Inputs(spark, data_dir)
-    return maintain.reconcile(data.buckets, buckets.from_readings(data.readings, "arrived_at"))
+    return feed.reconcile(data.buckets, data.readings)
 
 
 def import_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:

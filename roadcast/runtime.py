@@ -14,17 +14,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which lies under ``spark.checkpoint.dir``.
-
-    Only a local session without that setting falls back to a temporary folder.
-    """
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="roadcast-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="roadcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,5 +50,10 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where rows are small but costly, so that adaptive execution must not merge them."""
+    """The session's number of shuffle partitions, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small for the work they hold. Left to size alone, Spark would give them too few tasks."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadcast.functions import clock
+from roadcast.functions import cells
 from roadcast.operators import buckets, forecasts, logs
 from roadcast.operators.buckets import ALL_TIME, Span, time_span
 from roadcast.sources.tables import KeyedTable
@@ -40,8 +40,7 @@ class MinuteStore(KeyedTable):
         return buckets.as_cells(self.buckets(span))
 
     def latest_minute(self) -> datetime | None:
-        spans = (time_span(self.buckets(hour), "minute_ts") for hour in self.hours_newest_first())
-        return next((span.last for span in spans if span), None)
+        return _latest_minute(self, self.hours_newest_first())
 
 
 @dataclass(frozen=True)
@@ -51,22 +50,12 @@ class MinuteLog:
     log: DataFrame
 
     def buckets(self, span: Span = ALL_TIME) -> DataFrame:
-        # Keys begin with their day, so a range of keys lets the scan skip other days.
-        log, key = self.log, F.col("store_key")
-        if span.first:
-            log = log.where(key >= f"{_day_number(span.first):08d}")
-        if span.last:
-            log = log.where(key < f"{_day_number(span.last) + 1:08d}")
-        return logs.minute_buckets(log).where(span.holds("minute_ts"))
+        return logs.minute_buckets(self.log.where(cells.may_lie_between(*span))).where(span.holds("minute_ts"))
 
     def latest_minute(self) -> datetime | None:
-        """The last minute with a good write nearly always has a bucket, so that minute alone is resolved first."""
-        written = time_span(logs.minute_writes(self.log).where(F.col("vehicle_count") > 0), "minute_ts")
-        if written is None:
-            return None
-        last_cells = MinuteLog(self.log.where(F.col("store_field") == f"{written.last:%H%M}"))
-        visible = time_span(last_cells.buckets(Span(written.last)), "minute_ts") or time_span(self.buckets(), "minute_ts")
-        return visible.last if visible else None
+        """The last minute that was written to nearly always has a bucket, so at first only that one is resolved."""
+        written = time_span(logs.written_minutes(self.log), "minute_ts")
+        return _latest_minute(self, [Span(written.last), ALL_TIME] if written else [])
 
 
 class ForecastStore(KeyedTable):
@@ -84,5 +73,7 @@ class CellStore(KeyedTable):
     key = logs.CELL
 
 
-def _day_number(moment: datetime) -> int:
-    return int(f"{clock.as_utc(moment):%Y%m%d}")
+def _latest_minute(source: MinuteSource, guesses: Iterable[Span]) -> datetime | None:
+    """The last minute of the first of some periods that has any bucket."""
+    spans = (time_span(source.buckets(guess), "minute_ts") for guess in guesses)
+    return next((span.last for span in spans if span), None)

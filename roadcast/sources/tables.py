@@ -6,9 +6,11 @@ and running it again completes it. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import posixpath
 import time
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +83,10 @@ class KeyedTable:
         return self.newest(self.writes(), action.alias("action"))
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
-        """The visible rows of a period. Hours that were written just once are read without a shuffle."""
-        folders, writes = self._folders(span), self.writes(span)
-        rewritten = files.count_matches(self.spark, f"{folders}/write_seq=*") > files.count_matches(self.spark, folders)
+        """The visible rows of a period. If none of its hours was written twice, this takes no shuffle."""
+        writes = self.writes(span)
+        folders = files.last_matches_first(self.spark, f"{self._folders(span)}/write_seq=*")
+        rewritten = any(one == other for one, other in pairwise(map(posixpath.dirname, folders)))
         return self.newest(writes) if rewritten else writes.select(*self.fields.names)
 
     def writes(self, span: Span = ALL_TIME, write_seq: int | None = None) -> DataFrame:

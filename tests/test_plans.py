@@ -59,6 +59,7 @@ def test_the_last_hour_is_pushed_into_the_scan(plan_of):
     plan = plan_of("training_samples", "formatted")
     assert "GreaterThanOrEqual(store_key,20240301)" in plan
     assert "LessThan(store_key,20240302)" in plan
+    assert "GreaterThanOrEqual(store_field,0009)" in plan
 
 
 def test_scoring_reads_the_minutes_once_and_builds_each_grid_once(plan_of):

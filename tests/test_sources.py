@@ -124,7 +124,7 @@ def test_repair_copies_the_log_and_sets_the_hopeless_writes_aside(spark, tmp_pat
     maintain.repair_keys(log, repaired, aside)
     assert_rows(aside.read().select("store_field"), [("2351",), ("2352",), ("2250",)])
     assert_rows(repaired.read().exceptAll(log).select(*logs.CELL), [("20240229_0012", "2359"), ("20240229_0012", "2350")])
-    assert repaired.read().count() == log.count() - 3
+    assert repaired.read().count() == log.count()
 
 
 def test_imported_and_quarantined_forecast_cells_add_up(spark, tmp_path, odd_tables):
