@@ -47,7 +47,7 @@ def period_start(ts: Column | str, seconds: int) -> Column:
 
 def enclosing_periods(ts: Column | str, grains: Mapping[str, int]) -> Column:
     """A generator of one ``grain`` and ``period_start`` for each named length of period."""
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start(ts, grains[grain]).alias("start")) for grain in grains]
+    periods = [F.struct(F.lit(grain), period_start(ts, seconds)) for grain, seconds in grains.items()]
     return F.inline(F.array(*periods)).alias("grain", "period_start")
 
 

@@ -1,4 +1,4 @@
-"""Other ways to train, for judging the standard recipe against: more history, other classes, other model families."""
+"""Other ways to train, to compare the standard recipe with: more history, other classes, other model families."""
 
 from __future__ import annotations
 
@@ -55,7 +55,9 @@ def fit_for_fast_roads(buckets: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
-def fit_shared_model(buckets: DataFrame, relations: DataFrame, saved: SnapshotTable, recipe: Recipe = STANDARD) -> DataFrame:
+def fit_shared_model(
+    buckets: DataFrame, relations: DataFrame, saved: SnapshotTable, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Fit one classifier for all targets that sit in the middle of five monitors, save it and score their samples."""
     recipe = replace(recipe, intercept=True)
     length = scoring.USUAL_LIST_LENGTH
@@ -84,8 +86,14 @@ def backtest_hourly(buckets: DataFrame, relations: DataFrame, recipe: Recipe = S
     models = fitting.fit_classifiers(training, key, recipe, at_most=clock.MINUTES_PER_HOUR)
 
     scored = features.labelled_vectors(forecast_hours.join(models, key), recipe, features=recipe.train_fill)
-    prediction = scoring.predicted_class(recipe=recipe).alias("prediction")
-    return scored.select("target_id", "minute_ts", "n_train", "label", F.col("log_loss").alias("train_loss"), prediction)
+    return scored.select(
+        "target_id",
+        "minute_ts",
+        "n_train",
+        "label",
+        F.col("log_loss").alias("train_loss"),
+        scoring.predicted_class(recipe=recipe).alias("prediction"),
+    )
 
 
 def tune(
@@ -97,13 +105,14 @@ def tune(
 ) -> DataFrame:
     """Try every mix of lookback, number of lags and intercept per target, and mark the best one as ``chosen``.
 
-    Settings are judged on the latest minutes and fitted on those just before. All fits run in a single stage.
+    Settings are scored on the latest minutes and fitted on those just before. All fits run in a single stage.
     """
     recipe = replace(recipe, intercept=False)
     as_of = minutes.latest_minute()
     longest = max(lookback_hours) * clock.MINUTES_PER_HOUR
     recent = samples_in(Span.ending(as_of, validation_minutes + longest - 1), minutes, relations, recipe)
-    trials = _per_setting(checkpointed(recent.select("target_id", "minute_ts", "label", "features")), lookback_hours, recipe)
+    recent = checkpointed(recent.select("target_id", "minute_ts", "label", "features"))
+    trials = _per_setting(recent, lookback_hours, recipe)
 
     age = clock.minutes_between("minute_ts", clock.instant(as_of)) - validation_minutes
     training = trials.where(age.between(0, F.col("lookback_hours") * clock.MINUTES_PER_HOUR - 1))
@@ -122,7 +131,9 @@ def tune(
     return results.withColumn("chosen", (place == 1) & F.col("accuracy").isNotNull())
 
 
-def regress_speeds(minutes: MinuteSource, relations: DataFrame, penalty: float = 100.0, recipe: Recipe = STANDARD) -> DataFrame:
+def regress_speeds(
+    minutes: MinuteSource, relations: DataFrame, penalty: float = 100.0, recipe: Recipe = STANDARD
+) -> DataFrame:
     """Learn each target's speed in km/h from its earlier history by ridge regression, and predict the last hour."""
     recipe = replace(recipe, intercept=False)
     in_last_hour = label_span(minutes.latest_minute(), recipe).holds("minute_ts")

@@ -15,14 +15,15 @@ from roadcast.operators.relations import select_targets, servable
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed
 from roadcast.sources.stores import ForecastStore, MinuteSource
-from roadcast.sources.tables import SnapshotTable
+from roadcast.sources.tables import SnapshotTable, no_rows
 
 
 def forecast_asked(asked: DataFrame, minutes: MinuteSource, served: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """One forecast per distinct ``target_id`` and ``forecast_ts``, reading only the hours that lie among them."""
     masks = checkpointed(forecasts.asked_masks(asked))
     hours = time_span(masks, "hour_start") or ALL_TIME
-    return forecasts.predict(masks, minutes.buckets(hours.shifted(-recipe.lags, clock.MINUTES_PER_HOUR - 2)), served, recipe)
+    history = minutes.buckets(hours.shifted(-recipe.lags, clock.MINUTES_PER_HOUR - 1))
+    return forecasts.predict(masks, history, served, recipe)
 
 
 def answer_requests(
@@ -38,11 +39,10 @@ def answer_requests(
 
     Returns the forecasts as stored. A target without a usable model gets null predictions.
     """
-    checked = forecasts.validate(requests, relations)
-    ok = F.col("status") == "ok"
-    rejects.replace(checked.where(~ok).select(*requests.columns, F.col("status").alias("reason")).distinct())
+    unsound = forecasts.validate(requests, relations).where(F.col("status") != "ok")
+    rejects.replace(unsound.select(*requests.columns, F.col("status").alias("reason")).distinct())
     served = models.served_targets(relations, current_models, recipe)
-    return _store(forecast_asked(checked.where(ok), minutes, served, recipe), store)
+    return _store(forecast_asked(forecasts.asked_minutes(requests, relations), minutes, served, recipe), store)
 
 
 def forecast_minute(
@@ -58,7 +58,7 @@ def forecast_minute(
     if minute is None:
         as_of = minutes.latest_minute()
         if as_of is None:
-            return store.read().limit(0)
+            return no_rows(store.spark, store.schema)
         minute = as_of + timedelta(minutes=1)
     relations = servable(select_targets(relations, targets))
     masks = forecasts.asked_masks(relations.withColumn("forecast_ts", clock.instant(minute)))

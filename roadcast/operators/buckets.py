@@ -29,7 +29,8 @@ class Span(NamedTuple):
     def shifted(self, first_by: int, last_by: int) -> Span:
         """Move each end by a number of minutes."""
         return Span(
-            self.first and self.first + timedelta(minutes=first_by), self.last and self.last + timedelta(minutes=last_by)
+            self.first and self.first + timedelta(minutes=first_by),
+            self.last and self.last + timedelta(minutes=last_by),
         )
 
     def holds(self, time: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import scoring, speeds
-from roadcast.operators import features, models, ranking
+from roadcast.operators import features, models, ranking, traffic
 from roadcast.operators import relations as lists
 from roadcast.operators.buckets import Span, classify
 from roadcast.recipe import STANDARD, Recipe
@@ -163,3 +163,33 @@ def verify(forecasts: DataFrame, buckets: DataFrame, recipe: Recipe = STANDARD)
         F.try_divide(_hits(), F.count("label")).alias("accuracy"),
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mean_class_error"),
     )
+
+
+def foreseen_changes(forecasts: DataFrame, buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """Per target, how many of the minutes in which congestion began or ended were forecast, and how many rightly.
+
+    Traffic mostly stays as it is, so overall accuracy says little about these minutes, which are the ones that matter.
+    """
+    changes = traffic.state_changes(buckets, recipe).toDF("target_id", "forecast_ts", "is_onset")
+    began, promised = F.col("is_onset"), F.col("free_flowing")
+    per_target = forecasts.join(changes, ["target_id", "forecast_ts"]).groupBy("target_id")
+    return per_target.agg(
+        F.count_if(began).alias("n_onsets"),
+        F.count_if(began & ~promised).alias("n_onsets_foreseen"),
+        F.count_if(~began).alias("n_clearings"),
+        F.count_if(~began & promised).alias("n_clearings_foreseen"),
+    )
+
+
+def calibration(scored: DataFrame, n_bins: int = 10, recipe: Recipe = STANDARD) -> DataFrame:
+    """Samples binned by the chance of free flow that their model gives, with how often traffic did flow freely."""
+    free_classes = F.slice(scoring.softmax("scores"), recipe.free_above + 2, recipe.n_classes)
+    chance = F.round(F.aggregate(free_classes, F.lit(0.0), lambda total, p: total + p), 9)
+    flowed = speeds.is_free_flowing(F.col("label"), recipe).cast("double")
+    chances = scored.withColumn("scores", scoring.class_scores(recipe=recipe)).withColumn("chance", chance)
+    return chances.groupBy(F.least(F.floor(F.col("chance") * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin")).agg(
+        F.count("*").alias("n_samples"),
+        F.avg("chance").alias("mean_chance"),
+        F.avg(flowed).alias("free_share"),
+        F.avg((F.col("chance") - flowed) ** 2).alias("brier_score"),
+    )

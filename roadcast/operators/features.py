@@ -64,7 +64,7 @@ def sample_grids(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STAN
 
 
 def request_grids(masks: DataFrame, buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
-    """Grids for the ``minute_masks`` of some targets, whether or not there is data. Their ``minutes`` are the masks'."""
+    """Grids whose ``minutes`` are those of some targets' ``minute_masks``, whether or not there is data."""
     entries = lists.entries(masks.join(relations.select("target_id", "neighbors"), "target_id"))
     series = hourly_series(buckets, recipe.lags)
     grids = _interleave(entries.join(series, ["monitor_id", "hour_start"], "left"), "mask", recipe)
@@ -119,7 +119,8 @@ def samples(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD)
 def _interleave(listed_series: DataFrame, carried: str, recipe: Recipe) -> DataFrame:
     """Turn one row per target, hour and list entry into one ``grid`` per target and hour."""
     in_list_order = "transform(sequence(0, n_entries - 1), pos -> by_pos[pos])"
-    minute_by_minute = f"transform(sequence(0, {recipe.lags + MINUTES_PER_HOUR - 1}), i -> transform(listed, s -> s[i]))"
+    last_index = recipe.lags + MINUTES_PER_HOUR - 1
+    minute_by_minute = f"transform(sequence(0, {last_index}), i -> transform(listed, s -> s[i]))"
     # The one-element array binds the ordered series to a name, so that they are looked up once and not every minute.
     grid = F.expr(f"transform(array({in_list_order}), listed -> flatten({minute_by_minute}))[0]")
     by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "speeds"))).alias("by_pos")

@@ -23,6 +23,7 @@ from roadcast.operators.softmax import MAX_STEPS, Search, advance, derivative_su
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed, over_all_tasks, staged
 
+FIT_COLUMNS = "n_train bigint, weights array<double>, log_loss double"
 SAMPLES_PER_TASK = 20_000
 # MLlib gives the only class of a training set an infinite score. This one is as good, and can be stored and added.
 CERTAIN_SCORE = 40.0
@@ -83,7 +84,9 @@ def fit_pooled(samples: DataFrame, n_classes: int = STANDARD.n_classes) -> list[
     """The weights of one classifier for all samples, each class's block ending in its intercept; None without rows."""
     if samples.isEmpty():
         return None
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    # Without this, MLlib would leave out the top classes if no sample has them.
+    all_classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    label = F.col("label").cast("double").alias("label", metadata=all_classes)
     estimator = LogisticRegression(family="multinomial", regParam=0.0, maxIter=300, tol=1e-5)
     model = estimator.fit(samples.select(label, array_to_vector("features").alias("features")))
     intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=CERTAIN_SCORE)
@@ -105,8 +108,8 @@ def fit_linear_filters(samples: DataFrame, penalty: float) -> DataFrame:
         products = as_matrix(target, "products")
         products = products.reshape(math.isqrt(products.size), -1)
         penalties = np.diag([0.0] + [penalty] * (len(products) - 2))
-        solution = np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1])
-        return group_row(target, ["target_id"], n_train=int(products[0, 0]), intercept=solution[0], weights=solution[1:])
+        intercept, *weights = np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1])
+        return group_row(target, ["target_id"], n_train=int(products[0, 0]), intercept=intercept, weights=weights)
 
     by_day = samples.select("target_id", clock.utc_date("minute_ts").alias("day"), "features", "speed")
     daily = by_day.groupBy("target_id", "day").applyInArrow(cross_products, "target_id string, products array<double>")
@@ -122,7 +125,7 @@ def _fit_in_tasks(samples: DataFrame, keys: Sequence[str], n_classes: int) -> Da
         return group_row(group, keys, n_train=len(group), weights=weights, log_loss=log_loss)
 
     groups = over_all_tasks(samples, *keys).groupBy(*keys)
-    return groups.applyInArrow(fit_group, _keyed(samples, keys, "n_train bigint, weights array<double>, log_loss double"))
+    return groups.applyInArrow(fit_group, _keyed(samples, keys, FIT_COLUMNS))
 
 
 def _fit_in_shards(samples: DataFrame, large: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
@@ -163,7 +166,7 @@ def _step_searches(searches: DataFrame, sharded: DataFrame, keys: list[str]) ->
     trials = searches.select(*keys, F.zip_with("weights", "step", lambda w, s: w + s).alias("trial"), every_shard)
     paired = sharded.groupBy(*keys, "shard").cogroup(trials.groupBy(*keys, "shard"))
     sums = sum_arrays(paired.applyInArrow(shard_sums, _keyed(sharded, keys, "sums array<double>")), keys, "sums")
-    columns = "n_shards bigint, n_train bigint, weights array<double>, step array<double>, log_loss double, done boolean"
+    columns = f"{FIT_COLUMNS}, n_shards bigint, step array<double>, done boolean"
     return searches.join(sums, keys).groupBy(*keys).applyInArrow(step, _keyed(sharded, keys, columns))
 
 

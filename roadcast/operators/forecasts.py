@@ -29,6 +29,12 @@ def validate(requests: DataFrame, relations: DataFrame) -> DataFrame:
     return parsed.join(known, "target_id", "left").select(*parsed.columns, status.alias("status"))
 
 
+def asked_minutes(requests: DataFrame, relations: DataFrame) -> DataFrame:
+    """Each ``target_id`` and ``forecast_ts`` that a sound request asks for. Popular ones shrink before the join."""
+    questions = validate(requests.select("target_id", "request_time").distinct(), relations)
+    return questions.where(F.col("status") == "ok").select(*KEY)
+
+
 def asked_masks(asked: DataFrame) -> DataFrame:
     """Fold rows of ``target_id`` and ``forecast_ts``, however often they repeat, into one row per target and hour."""
     return features.minute_masks(asked, *KEY)
@@ -36,8 +42,8 @@ def asked_masks(asked: DataFrame) -> DataFrame:
 
 def affected_masks(changed_buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """The minutes, as masks per target and hour, whose vectors hold one of the given buckets."""
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(recipe.lags)))
-    later = changed_buckets.withColumn("ahead", ahead).withColumn("ts", clock.shift_minutes("minute_ts", F.col("ahead")))
+    lagged = changed_buckets.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(recipe.lags))))
+    later = lagged.withColumn("ts", clock.shift_minutes("minute_ts", F.col("ahead")))
     fed = features.minute_masks(later, "monitor_id", "ts").join(lists.listed_monitors(relations), "monitor_id")
     return fed.groupBy(*features.TARGET_HOUR).agg(F.bit_or("mask").alias("mask"))
 

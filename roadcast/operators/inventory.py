@@ -53,7 +53,9 @@ def gate_sweep(trained: DataFrame, relations: DataFrame, percents: range = range
     return swept.select("threshold_pct", "n_passed", "n_covered", n_uncovered, "mean_accuracy")
 
 
-def drift(buckets: DataFrame, current_models: DataFrame, as_of: datetime | None, recipe: Recipe = STANDARD) -> DataFrame:
+def drift(
+    buckets: DataFrame, current_models: DataFrame, as_of: datetime | None, recipe: Recipe = STANDARD
+) -> DataFrame:
     """The total variation distance between a target's speed classes before its training and before ``as_of``."""
 
     def in_window_through(end: Column | str) -> Column:
@@ -64,7 +66,9 @@ def drift(buckets: DataFrame, current_models: DataFrame, as_of: datetime | None,
 
     trained = current_models.select(*models.KEY, "trained_at")
     minutes = classify(buckets, recipe).withColumnRenamed("monitor_id", "target_id").join(trained, "target_id")
-    periods = minutes.withColumns({"then": in_window_through("trained_at"), "now": in_window_through(clock.instant(as_of))})
+    periods = minutes.withColumns(
+        {"then": in_window_through("trained_at"), "now": in_window_through(clock.instant(as_of))}
+    )
     distance = sum(F.abs(share("then", k) - share("now", k)) for k in range(recipe.n_classes)) / 2
     measured = periods.groupBy("target_id").agg(
         F.count_if("then").alias("n_then"), F.count_if("now").alias("n_now"), distance.alias("drift")

@@ -36,6 +36,7 @@ def with_minute(log: DataFrame) -> DataFrame:
 def written_minutes(log: DataFrame) -> DataFrame:
     """Every ``minute_ts`` to which a write is addressed. Keys are cut short and made distinct, so few are parsed."""
     addresses = log.select(F.col("store_key").substr(1, 10).alias("store_key"), "store_field")
+    # The checkpoint keeps Spark from moving the parsing ahead of the distinct.
     return with_minute(checkpointed(addresses.distinct())).select("minute_ts")
 
 
@@ -92,8 +93,8 @@ def unusable_forecast_cells(log: DataFrame) -> DataFrame:
     """The visible cells that give no forecast, with a ``reason``."""
     bad_key, bad_value = clock.parse_minute(F.col("store_key")).isNull(), cells.cell_prediction().isNull()
     reason = F.when(bad_key, "bad_key").when(bad_value, "bad_value")
-    judged = visible_cells(log).select(*CELL, "write_id", "store_value", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = visible_cells(log).select(*CELL, "write_id", "store_value", reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def forecasts_as_cells(forecasts: DataFrame) -> DataFrame:

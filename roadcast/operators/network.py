@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import clock
 from roadcast.operators import features, graph
 from roadcast.operators import relations as lists
-from roadcast.runtime import checkpointed, staged
+from roadcast.runtime import checkpointed, staged, task_count
 
 
 def road_systems(relations: DataFrame) -> DataFrame:
@@ -16,13 +16,17 @@ def road_systems(relations: DataFrame) -> DataFrame:
     edges = lists.listed_monitors(relations).toDF("src", "dst")
     components = graph.connected_components(edges).withColumnRenamed("node", "monitor_id")
     members = lists.monitors(relations).join(components, "monitor_id", "left")
-    members = checkpointed(members.withColumn("component", F.coalesce("component", "monitor_id")))
-    systems = members.groupBy("component").agg(
-        F.min("monitor_id").alias("component_id"),
-        F.count("*").alias("n_monitors"),
-        F.count_if("is_target").alias("n_targets"),
+
+    # One system may hold most monitors, so it is summed up, and told its totals, in salted parts.
+    salt = F.pmod(F.xxhash64("monitor_id"), F.lit(task_count(relations.sparkSession)))
+    members = checkpointed(members.withColumns({"component": F.coalesce("component", "monitor_id"), "salt": salt}))
+    part, system = ["component", "salt"], Window.partitionBy("component")
+    totals = members.groupBy(*part).agg(
+        F.min(F.min("monitor_id")).over(system).alias("component_id"),
+        F.sum(F.count("*")).over(system).alias("n_monitors"),
+        F.sum(F.count_if("is_target")).over(system).alias("n_targets"),
     )
-    return members.join(systems, "component").select("monitor_id", "component_id", "n_monitors", "n_targets")
+    return members.join(totals, part).select("monitor_id", "component_id", "n_monitors", "n_targets")
 
 
 def jams(episodes: DataFrame, relations: DataFrame) -> DataFrame:
@@ -50,6 +54,25 @@ def jams(episodes: DataFrame, relations: DataFrame) -> DataFrame:
     return whole.drop("jam")
 
 
+def propagation(state_changes: DataFrame, relations: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Per link and direction, how often congestion that begins at one end begins at the other soon after."""
+    onsets = checkpointed(state_changes.where("is_onset").select("monitor_id", "minute_ts"))
+    ahead = onsets.withColumn("delay", F.explode(F.sequence(F.lit(1), F.lit(within_minutes))))
+    seen_from = clock.shift_minutes("minute_ts", -F.col("delay")).alias("minute_ts")
+    next_onsets = ahead.groupBy(F.col("monitor_id").alias("to_monitor"), seen_from).agg(F.min("delay").alias("delay"))
+    return (
+        onsets.toDF("from_monitor", "minute_ts")
+        .join(lists.links(relations).toDF("from_monitor", "to_monitor"), "from_monitor")
+        .join(next_onsets, ["to_monitor", "minute_ts"], "left")
+        .groupBy("from_monitor", "to_monitor")
+        .agg(
+            F.count("*").alias("n_onsets"),
+            F.count("delay").alias("n_followed"),
+            F.avg("delay").alias("mean_delay_minutes"),
+        )
+    )
+
+
 def nearest_served(relations: DataFrame, targets: DataFrame) -> DataFrame:
     """For each monitor, the closest target with usable weights, ``served_by``, and the ``hops`` to it."""
     seeds = targets.where(F.col("weights").isNotNull()).selectExpr("target_id AS node", "target_id AS served_by")

@@ -112,7 +112,8 @@ def road_kinds(buckets: DataFrame, n_kinds: int = 5, recipe: Recipe = STANDARD)
     """Each monitor's k-means ``cluster`` by ``class_shares``, and its ``distance`` to that cluster's mean."""
     # The seeding draws from partitions in row order, so both are pinned to make reruns agree.
     shares = over_all_tasks(class_shares(buckets, recipe), "monitor_id", "class_shares")
-    points = checkpointed(shares.sortWithinPartitions("monitor_id")).withColumn("point", array_to_vector("class_shares"))
+    shares = checkpointed(shares.sortWithinPartitions("monitor_id"))
+    points = shares.withColumn("point", array_to_vector("class_shares"))
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:

@@ -25,4 +25,5 @@ def with_place(rows: DataFrame, group: str, order: Sequence[Column | str]) -> Da
     offsets = sizes.select(group, "range_id", (up_to_range - F.col("count")).alias("offset"))
 
     within_range = F.row_number().over(Window.partitionBy(group, "range_id").orderBy(*order))
-    return ranged.join(offsets, [group, "range_id"]).select(*rows.columns, (F.col("offset") + within_range).alias("place"))
+    place = (F.col("offset") + within_range).alias("place")
+    return ranged.join(offsets, [group, "range_id"]).select(*rows.columns, place)

@@ -64,6 +64,13 @@ def network_state(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     )
 
 
+def state_changes(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """Each ``monitor_id`` and ``minute_ts`` whose verdict differs from the minute before, and if it ``is_onset``."""
+    now, before = _congested(recipe), _congested(recipe, "speed_before")
+    changed = series.with_speeds_at(buckets, speed_before=-1).where(now != before)
+    return changed.select("monitor_id", "minute_ts", now.alias("is_onset"))
+
+
 def episodes(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """Each unbroken run of congested minutes at a monitor. It has ``cleared`` if the next minute was observed."""
     totals = [*sums(*TOTALS), F.min("lowest_speed").alias("lowest_speed")]
@@ -99,7 +106,8 @@ def transitions(buckets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
         speeds.speed_class(F.col("mean_speed"), recipe).alias("from_class"),
         speeds.speed_class(F.col("speed_after"), recipe).alias("to_class"),
     ).agg(F.count("*").alias("n"))
-    return counts.withColumn("probability", F.col("n") / F.sum("n").over(Window.partitionBy("monitor_id", "from_class")))
+    all_from_class = F.sum("n").over(Window.partitionBy("monitor_id", "from_class"))
+    return counts.withColumn("probability", F.col("n") / all_from_class)
 
 
 def outages(buckets: DataFrame, relations: DataFrame, as_of: datetime | None, recipe: Recipe = STANDARD) -> DataFrame:
@@ -113,8 +121,14 @@ def outages(buckets: DataFrame, relations: DataFrame, as_of: datetime | None, re
     n_minutes = clock.minutes_between("first_minute", "last_minute") + 1
     dependents = lists.listed_monitors(relations).groupBy("monitor_id").count()
     long_gaps = gaps.where(n_minutes >= recipe.lags).join(dependents, "monitor_id", "left")
-    n_targets = F.zeroifnull("count").alias("n_targets")
-    return long_gaps.select("monitor_id", "first_minute", "last_minute", n_minutes.alias("n_minutes"), "ongoing", n_targets)
+    return long_gaps.select(
+        "monitor_id",
+        "first_minute",
+        "last_minute",
+        n_minutes.alias("n_minutes"),
+        "ongoing",
+        F.zeroifnull("count").alias("n_targets"),
+    )
 
 
 def frozen_runs(buckets: DataFrame, min_buckets: int = 10) -> DataFrame:

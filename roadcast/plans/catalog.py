@@ -10,7 +10,18 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = ("messages", "stores", "samples", "training", "forecasting", "quality", "traffic", "network", "streams", "steps")
+AREAS = (
+    "messages",
+    "stores",
+    "samples",
+    "training",
+    "forecasting",
+    "quality",
+    "traffic",
+    "network",
+    "streams",
+    "steps",
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

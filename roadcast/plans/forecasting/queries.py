@@ -25,7 +25,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each target and day that users ask about, that day's minutes of all the target's listed monitors."""
     data = Inputs(spark, data_dir)
-    days = data.sound_requests.select("target_id", clock.utc_date("forecast_ts").alias("day")).distinct()
+    days = data.asked_minutes.select("target_id", clock.utc_date("forecast_ts").alias("day")).distinct()
     wanted = relations.entries(days.join(data.relations, "target_id"))
     found = wanted.join(data.buckets.withColumn("day", clock.utc_date("minute_ts")), ["monitor_id", "day"])
     return found.select("target_id", "pos", "minute_ts", "monitor_id", "vehicle_count", "mean_speed")
@@ -34,7 +34,7 @@ def neighbor_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector behind each requested forecast, and how much of it had to be filled in."""
     data = Inputs(spark, data_dir)
-    return forecasts.serving_vectors(forecasts.asked_masks(data.sound_requests), data.buckets, data.relations)
+    return forecasts.serving_vectors(forecasts.asked_masks(data.asked_minutes), data.buckets, data.relations)
 
 
 def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def merge_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = CellStore(spark, fresh_folder(spark, "cells"))
     store.upsert(logs.visible_cells(data.table("forecast_store")))
-    made = forecast.forecast_asked(data.sound_requests, data.minutes, data.served_targets)
+    made = forecast.forecast_asked(data.asked_minutes, data.minutes, data.served_targets)
     return store.merge(logs.forecasts_as_cells(made))
 
 

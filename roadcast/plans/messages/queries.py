@@ -49,3 +49,8 @@ def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_monitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many monitors report in each minute, hour and day, to notice losses of coverage."""
     return feed.active_monitors(Inputs(spark, data_dir).readings)
+
+
+def repeated_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often records that come twice tip a minute's class or verdict, to decide if ingest should drop them."""
+    return feed.repeat_impact(Inputs(spark, data_dir).readings)

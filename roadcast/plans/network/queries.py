@@ -41,6 +41,12 @@ def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.jams(traffic.episodes(data.buckets), data.relations)
 
 
+def jam_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which direction and how fast congestion crosses each link, which tells the monitors that give warning."""
+    data = Inputs(spark, data_dir)
+    return network.propagation(traffic.state_changes(data.buckets), data.relations)
+
+
 def nearest_served_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every monitor, the closest target with a working model, whose forecast can stand in for it."""
     data = Inputs(spark, data_dir)

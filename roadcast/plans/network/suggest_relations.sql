@@ -5,7 +5,8 @@ WITH buckets AS {{import_minute_store}}, listed AS {{listed_monitors}}, candidat
     JOIN listed AS theirs ON theirs.target_id = shared.target_id AND theirs.monitor_id <> mine.target_id
     GROUP BY mine.target_id, theirs.monitor_id
 ), correlated AS (
-    SELECT target_id, c.monitor_id, count(*) AS n_pairs, corr(own.mean_speed, other.mean_speed) AS correlation, already_listed
+    SELECT target_id, c.monitor_id, count(*) AS n_pairs, corr(own.mean_speed, other.mean_speed) AS correlation,
+        already_listed
     FROM candidates AS c
     JOIN buckets AS own ON own.monitor_id = target_id
     JOIN buckets AS other ON other.monitor_id = c.monitor_id AND other.minute_ts = own.minute_ts - INTERVAL 1 MINUTE

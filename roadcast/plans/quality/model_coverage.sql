@@ -1,7 +1,7 @@
 WITH runs AS (
     SELECT target_id, count(*) AS runs, count(*) FILTER (accepted) AS passed,
         max(model_id) FILTER (is_current) AS model_id, bool_or(is_current AND usable) AS works
-    FROM {{judged_models}}
+    FROM {{gated_models}}
     GROUP BY target_id
 ), demand AS (
     SELECT target_id, count(DISTINCT request_id) AS requests FROM forecast_requests GROUP BY target_id

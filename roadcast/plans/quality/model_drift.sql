@@ -7,6 +7,7 @@ WITH minutes AS {{classify_minutes}}, per_class AS (
     LEFT JOIN minutes ON monitor_id = target_id
     GROUP BY target_id, model_id, speed_class
 )
-SELECT target_id, model_id, n_then, n_now, sum(abs(earlier / nullif(n_then, 0) - recent / nullif(n_now, 0))) / 2 AS drift
+SELECT target_id, model_id, n_then, n_now,
+    sum(abs(earlier / nullif(n_then, 0) - recent / nullif(n_now, 0))) / 2 AS drift
 FROM (SELECT *, sum(recent) OVER (PARTITION BY target_id)::BIGINT AS n_now FROM per_class)
 GROUP BY target_id, model_id, n_then, n_now

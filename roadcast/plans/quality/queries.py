@@ -66,6 +66,17 @@ def verify_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.verify(logs.stored_forecasts(data.table("forecast_store")), data.buckets)
 
 
+def jam_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many beginnings and ends of congestion the stored forecasts saw coming, per target."""
+    data = Inputs(spark, data_dir)
+    return evaluation.foreseen_changes(logs.stored_forecasts(data.table("forecast_store")), data.buckets)
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the current models' chances of free flow can be taken at face value, before showing them to users."""
+    return evaluation.calibration(_scored(Inputs(spark, data_dir)))
+
+
 def gate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many targets would have a model, and how good a one, under gates from 50% to 95%."""
     data = Inputs(spark, data_dir)

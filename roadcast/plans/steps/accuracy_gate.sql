@@ -1 +1 @@
-SELECT model_id, target_id, accuracy, accepted FROM {{judged_models}}
+SELECT model_id, target_id, accuracy, accepted FROM {{gated_models}}

@@ -1,5 +1,7 @@
 WITH buckets AS {{import_minute_store}}, slots AS {{feature_slots}}, fed AS (
-    SELECT DISTINCT target_id, minute_ts + to_minutes(lag_minutes) AS forecast_ts FROM slots JOIN buckets USING (monitor_id)
+    SELECT DISTINCT target_id, minute_ts + to_minutes(lag_minutes) AS forecast_ts
+    FROM slots
+    JOIN buckets USING (monitor_id)
 )
 SELECT target_id, forecast_ts, list(coalesce(mean_speed, 60) ORDER BY slot) AS features,
     (count(*) - count(mean_speed))::INTEGER AS n_missing

@@ -1 +1,3 @@
-SELECT target_id, coalesce(n_test, 0) AS n_test, accuracy FROM monitor_relations LEFT JOIN {{accuracy}} USING (target_id)
+SELECT target_id, coalesce(n_test, 0) AS n_test, accuracy
+FROM monitor_relations
+LEFT JOIN {{accuracy}} USING (target_id)

@@ -1 +1 @@
-SELECT model_id, version FROM {{judged_models}}
+SELECT model_id, version FROM {{gated_models}}

@@ -13,7 +13,7 @@ from roadcast.jobs import forecast, maintain, train
 from roadcast.operators import buckets, fitting, forecasts, logs, messages, relations, series
 from roadcast.operators.buckets import Span
 from roadcast.recipe import STANDARD
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import checkpointed, fresh_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
@@ -265,13 +265,13 @@ def parse_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier minutes that each requested forecast looks at."""
-    asked = Inputs(spark, data_dir).sound_requests.select(*forecasts.KEY).distinct()
+    asked = Inputs(spark, data_dir).asked_minutes
     lagged = asked.withColumn("lag_minutes", F.explode(F.sequence(F.lit(STANDARD.lags), F.lit(1))))
     return lagged.withColumn("minute_ts", clock.shift_minutes("forecast_ts", -F.col("lag_minutes")))
 
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slot of each requested forecast, with the monitor, minute and speed behind it; the speed is null in a gap."""
+    """Each slot of each requested forecast, with the monitor, minute and speed behind it; null in a gap."""
     data = Inputs(spark, data_dir)
     slots = shift_time(spark, data_dir).join(relations.slots(data.relations), ["target_id", "lag_minutes"])
     return slots.join(data.buckets, buckets.KEY, "left").select(*forecasts.KEY, "slot", *buckets.KEY, "mean_speed")
@@ -290,7 +290,8 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving vector of every target and minute about which the store knows anything."""
     data = Inputs(spark, data_dir)
-    return forecasts.serving_vectors(forecasts.affected_masks(data.buckets, data.relations), data.buckets, data.relations)
+    known = checkpointed(data.buckets)
+    return forecasts.serving_vectors(forecasts.affected_masks(known, data.relations), known, data.relations)
 
 
 def current_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,8 +307,9 @@ def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every well-formed write of the forecast store told its readers: free-flowing or not."""
-    writes = logs.forecast_writes(Inputs(spark, data_dir).table("forecast_store")).where(F.col("prediction").isNotNull())
-    return writes.withColumn("free_flowing", speeds.is_free_flowing(F.col("prediction")))
+    writes = logs.forecast_writes(Inputs(spark, data_dir).table("forecast_store"))
+    prediction = F.col("prediction")
+    return writes.where(prediction.isNotNull()).withColumn("free_flowing", speeds.is_free_flowing(prediction))
 
 
 def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT target_id, version, model_id FROM {{judged_models}} WHERE is_current
+SELECT target_id, version, model_id FROM {{gated_models}} WHERE is_current

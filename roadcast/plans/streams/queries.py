@@ -9,7 +9,6 @@ from roadcast.operators import models
 from roadcast.runtime import fresh_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.stores import ForecastStore, MinuteStore
-from roadcast.sources.tables import SnapshotTable
 from roadcast.streaming import alerts, boards, ingest, serving
 from roadcast.streaming.schedule import Schedule, wait_for
 from roadcast.streaming.service import ForecastService
@@ -63,10 +62,9 @@ def stream_sliding_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each monitor's latest speed class, and whether it has fallen silent."""
     data, out, schedule = _new_run(spark, data_dir)
-    minutes, board = boards.SeenMinutes(spark, f"{out}/minutes"), SnapshotTable(spark, f"{out}/board")
-    wait_for(boards.start_status_board(data.stream("traffic_messages"), minutes, board, schedule))
-    latest = board.read()
-    return boards.monitor_status(minutes.read() if latest is None else latest)
+    board = boards.StatusBoard(spark, f"{out}/board")
+    wait_for(boards.start_status_board(data.stream("traffic_messages"), board, schedule))
+    return board.status()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +87,17 @@ def stream_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the coming minutes for all served targets, straight from the message stream."""
     data, out, schedule = _new_run(spark, data_dir)
     minutes, store = MinuteStore(spark, f"{out}/minutes"), ForecastStore(spark, f"{out}/forecasts")
-    messages = data.stream("traffic_messages")
-    wait_for(serving.start_live_forecasts(messages, data.relations, lambda: data.current_models, minutes, store, schedule))
+    messages, relations = data.stream("traffic_messages"), data.relations
+    wait_for(serving.start_live_forecasts(messages, relations, lambda: data.current_models, minutes, store, schedule))
     return store.read()
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer forecast requests as they come in, each exactly once."""
     data, out, schedule = _new_run(spark, data_dir)
-    requests, answers = data.stream("forecast_requests"), serving.Answers(spark, f"{out}/answers")
-    wait_for(serving.start_answering(requests, data.minutes, data.relations, lambda: data.current_models, answers, schedule))
+    answers = serving.Answers(spark, f"{out}/answers")
+    requests, minutes, relations = data.stream("forecast_requests"), data.minutes, data.relations
+    wait_for(serving.start_answering(requests, minutes, relations, lambda: data.current_models, answers, schedule))
     return answers.read()
 
 

@@ -1,5 +1,7 @@
 WITH buckets AS {{bucket_sum_count}}, slots AS {{feature_slots}}, fed AS (
-    SELECT DISTINCT target_id, minute_ts + to_minutes(lag_minutes) AS forecast_ts FROM slots JOIN buckets USING (monitor_id)
+    SELECT DISTINCT target_id, minute_ts + to_minutes(lag_minutes) AS forecast_ts
+    FROM slots
+    JOIN buckets USING (monitor_id)
 ), vectors AS (
     SELECT target_id, forecast_ts, list(coalesce(speed_sum / vehicle_count, 60) ORDER BY slot) AS features,
         (count(*) - count(speed_sum))::INTEGER AS n_missing

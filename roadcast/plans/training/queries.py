@@ -29,7 +29,8 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     saved = registry.models.read().select(*models.KEY, "version")
     pointed_at = registry.pointers.read().select(*models.KEY, F.lit(True).alias("is_current"))
-    status = F.when(F.col("is_current"), "current").when(F.col("version").isNotNull(), "superseded").otherwise("rejected")
+    was_saved = F.col("version").isNotNull()
+    status = F.when(F.col("is_current"), "current").when(was_saved, "superseded").otherwise("rejected")
     known = trained.join(saved, models.KEY, "left").join(pointed_at, models.KEY, "left")
     return known.select("model_id", "target_id", "version", status.alias("status"))
 
@@ -51,8 +52,8 @@ def retrain_and_update_registry(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fit_full_history_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save each target's classifier on its whole history instead of one hour."""
-    data = Inputs(spark, data_dir)
-    return experiments.fit_on_all_history(data.buckets, data.relations, SnapshotTable(spark, fresh_folder(spark, "models")))
+    data, saved = Inputs(spark, data_dir), SnapshotTable(spark, fresh_folder(spark, "models"))
+    return experiments.fit_on_all_history(data.buckets, data.relations, saved)
 
 
 def train_eleven_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def train_eleven_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classifier for all five-monitor targets, so that those with little data get forecasts too."""
-    data = Inputs(spark, data_dir)
-    return experiments.fit_shared_model(data.buckets, data.relations, SnapshotTable(spark, fresh_folder(spark, "model")))
+    data, saved = Inputs(spark, data_dir), SnapshotTable(spark, fresh_folder(spark, "model"))
+    return experiments.fit_shared_model(data.buckets, data.relations, saved)
 
 
 def hourly_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from roadcast.operators import features, forecasts, messages, models
 from roadcast.sources import files
 from roadcast.sources.stores import MinuteLog
 
+MESSAGES = "message_id bigint, producer_id bigint, sent_at timestamp, arrived_at timestamp, payload string"
 WRITE_LOG = "write_id bigint, written_at timestamp, store_key string, store_field string, store_value string"
 
 SCHEMAS = {
-    "traffic_messages": "message_id bigint, producer_id bigint, sent_at timestamp, arrived_at timestamp, payload string",
+    "traffic_messages": MESSAGES,
     "vehicle_readings": "reading_id bigint, monitor_no bigint, speed int, passed_at timestamp",
     "minute_store": WRITE_LOG,
     "monitor_relations": "target_id string, neighbors array<string>",
@@ -63,9 +64,8 @@ class Inputs:
         return messages.decode(self.table("traffic_messages"))
 
     @property
-    def sound_requests(self) -> DataFrame:
-        """The requests that can be answered, repeats included, with their ``forecast_ts``."""
-        return forecasts.validate(self.table("forecast_requests"), self.relations).where("status = 'ok'")
+    def asked_minutes(self) -> DataFrame:
+        return forecasts.asked_minutes(self.table("forecast_requests"), self.relations)
 
     @property
     def minutes(self) -> MinuteLog:

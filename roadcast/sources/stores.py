@@ -61,7 +61,9 @@ class MinuteLog:
 class ForecastStore(KeyedTable):
     """Typed forecasts by minute and target."""
 
-    schema = "target_id string, forecast_ts timestamp, n_missing int, model_id bigint, prediction int, free_flowing boolean"
+    schema = (
+        "target_id string, forecast_ts timestamp, n_missing int, model_id bigint, prediction int, free_flowing boolean"
+    )
     key = forecasts.KEY
     time = "forecast_ts"
 

@@ -1,7 +1,7 @@
 """Output tables on plain Parquet.
 
 Both kinds only ever add files. A job that is stopped midway therefore damages nothing that readers could see before,
-and running it again completes it. Each table expects one writer at a time.
+and running it again completes it. Each table expects one writer at a time, and orders its writes by the clock.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ HOUR_FOLDER = "day=%Y-%m-%d/hour=%H"
 NAMED_HOURS = 72
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).limit(0).to(StructType.fromDDL(schema))
+
+
 class SnapshotTable:
     """A table that every run replaces as a whole. Readers see the newest snapshot that was written to its end."""
 
@@ -94,7 +99,7 @@ class KeyedTable:
         pattern = f"{self._folders(span)}/write_seq={write_seq or '*'}"
         schema = f"{self.schema}, origin string, write_seq bigint" + (", day date, hour string" if self.time else "")
         if not files.count_matches(self.spark, pattern):
-            return self.spark.range(0).limit(0).to(StructType.fromDDL(schema))
+            return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
         if span.first:
             rows = rows.where(F.col("day") >= clock.utc_date(clock.instant(span.first)))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.sources.inputs import SCHEMAS, stream_table
+from roadcast.sources.inputs import read_table, stream_table
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "traffic"
@@ -36,7 +36,7 @@ class FolderTopic:
         records.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["traffic_messages"]).parquet(self.path)
+        return read_table(self.spark, "traffic_messages", self.path)
 
     def stream(self) -> DataFrame:
         """Follow the folder. Records without a time of arrival take their file's, which a replay finds unchanged."""

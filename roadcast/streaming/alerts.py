@@ -60,9 +60,9 @@ def _state_changes(minutes: DataFrame, before: DataFrame, first: datetime, recip
         clock.shift_minutes(clock.instant(first), -1).alias("minute_ts"),
         F.coalesce("congested", F.lit(False)).alias("congested"),
     )
-    judged = minutes.select(*buckets.KEY, "mean_speed", speeds.is_congested(F.col("mean_speed"), recipe).alias("congested"))
+    measured = minutes.withColumn("congested", speeds.is_congested(F.col("mean_speed"), recipe))
+    timeline = measured.unionByName(opening, allowMissingColumns=True)
     first_speed = F.min_by("mean_speed", "first_minute").alias("mean_speed")
-    timeline = judged.unionByName(opening, allowMissingColumns=True)
     spells = series.runs(timeline, F.col("congested"), [first_speed], across_gaps=True)
     alert = F.when(F.col("state"), "congested").otherwise("cleared").alias("alert")
     new_spells = spells.where(Span(first).holds("first_minute"))

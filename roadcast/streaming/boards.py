@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from roadcast.operators.buckets import ALL_TIME, TOTALS, Span
 from roadcast.operators.messages import decode
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.sources.stores import MinuteStore
-from roadcast.sources.tables import KeyedTable, SnapshotTable
+from roadcast.sources.tables import KeyedTable, SnapshotTable, no_rows
 from roadcast.streaming.schedule import Schedule
 from roadcast.streaming.totals import keep_totals
 
@@ -33,7 +33,10 @@ class SlidingSpeeds(KeyedTable):
 class FeedHealth(KeyedTable):
     """Counts of messages and their faults per roadside unit and period."""
 
-    schema = "producer_id bigint, period_start timestamp, " + ", ".join(f"{count} bigint" for count in feed.HEALTH_COUNTS)
+    schema = (
+        "producer_id bigint, period_start timestamp, "
+        "n_messages bigint, n_invalid bigint, n_late bigint, n_ahead bigint, n_untimed bigint"
+    )
     key = ["producer_id", "period_start"]
     time = "period_start"
 
@@ -44,6 +47,41 @@ class SeenMinutes(MinuteStore):
     schema = f"{MinuteStore.schema}, last_seen timestamp"
 
 
+class StatusBoard:
+    """One stored row per monitor, for its latest minute, and the minutes from which those rows are taken."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.minutes = SeenMinutes(spark, f"{path}/minutes")
+        self.latest = SnapshotTable(spark, f"{path}/latest")
+
+    def update(self, changed_minutes: DataFrame) -> None:
+        """Upsert by monitor. Totals only grow, so the greatest is the newest and a repeated update changes nothing."""
+        columns = ["last_seen", "vehicle_count", "speed_sum"]
+        rows = changed_minutes.select("monitor_id", *columns).union(self._stored().select("monitor_id", *columns))
+        newest = rows.groupBy("monitor_id").agg(F.max(F.struct(*columns)).alias("newest"))
+        self.latest.replace(newest.select("monitor_id", "newest.*"))
+
+    def status(self, silent_after_minutes: int = 3, recipe: Recipe = STANDARD) -> DataFrame:
+        """Each monitor's latest speed, and whether it is ``silent``: last seen well before the newest of all readings.
+
+        Silence is worked out here and not stored, because a monitor falls silent just when nothing updates its row.
+        """
+        stored = self._stored()
+        newest = stored.agg(F.max("last_seen")).scalar()
+        return stored.select(
+            "monitor_id",
+            "last_seen",
+            "vehicle_count",
+            speeds.mean_speed().alias("mean_speed"),
+            speeds.speed_class(speeds.mean_speed(), recipe).alias("speed_class"),
+            (F.col("last_seen") + F.expr(f"INTERVAL {silent_after_minutes} MINUTES") < newest).alias("silent"),
+        )
+
+    def _stored(self) -> DataFrame:
+        stored = self.latest.read()
+        return no_rows(self.minutes.spark, SeenMinutes.schema) if stored is None else stored
+
+
 def start_sliding_speeds(
     messages: DataFrame, table: SlidingSpeeds, schedule: Schedule, window_minutes: int = 3
 ) -> list[StreamingQuery]:
@@ -62,34 +100,8 @@ def start_feed_health(
     return [keep_totals(marks, buckets.sums(*feed.HEALTH_COUNTS), table, schedule)]
 
 
-def start_status_board(
-    messages: DataFrame, minutes: SeenMinutes, board: SnapshotTable, schedule: Schedule
-) -> list[StreamingQuery]:
-    """Keep one row per monitor on the board: its latest minute. Read the board through ``monitor_status``."""
-
-    def update_board(changed: DataFrame, _span: Span) -> None:
-        rows, previous = changed.drop("minute_ts"), board.read()
-        rows = rows if previous is None else rows.unionByName(previous)
-        # Totals only grow, so the greatest is the newest and merging a batch twice changes nothing.
-        latest = F.max(F.struct("last_seen", "vehicle_count", "speed_sum")).alias("latest")
-        board.replace(rows.groupBy("monitor_id").agg(latest).select("monitor_id", "latest.*"))
-
+def start_status_board(messages: DataFrame, board: StatusBoard, schedule: Schedule) -> list[StreamingQuery]:
+    """Keep each monitor's latest minute on the board."""
     vehicles = buckets.single_vehicles(decode(messages), "arrived_at").withColumnRenamed("arrived_at", "last_seen")
     merges = [*buckets.sums(*TOTALS), F.max("last_seen").alias("last_seen")]
-    return [keep_totals(vehicles, merges, minutes, schedule, then=update_board)]
-
-
-def monitor_status(board: DataFrame, silent_after_minutes: int = 3, recipe: Recipe = STANDARD) -> DataFrame:
-    """Each monitor's latest speed, and whether it is ``silent``: last seen well before the newest of all readings.
-
-    Silence is judged on reading, because a monitor falls silent precisely when nothing updates its row.
-    """
-    newest = board.agg(F.max("last_seen")).scalar()
-    return board.select(
-        "monitor_id",
-        "last_seen",
-        "vehicle_count",
-        speeds.mean_speed().alias("mean_speed"),
-        speeds.speed_class(speeds.mean_speed(), recipe).alias("speed_class"),
-        (F.col("last_seen") + F.expr(f"INTERVAL {silent_after_minutes} MINUTES") < newest).alias("silent"),
-    )
+    return [keep_totals(vehicles, merges, board.minutes, schedule, then=lambda changed, _span: board.update(changed))]

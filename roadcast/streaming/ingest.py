@@ -18,7 +18,9 @@ from roadcast.streaming.totals import Listener, keep_totals
 class ReadingArchive(KeyedTable):
     """Every decoded reading, once."""
 
-    schema = "message_id bigint, arrival_day date, arrived_at timestamp, sent_at timestamp, monitor_id string, speed int"
+    schema = (
+        "message_id bigint, arrival_day date, arrived_at timestamp, sent_at timestamp, monitor_id string, speed int"
+    )
     key = ["message_id"]
     time = "arrived_at"
 
@@ -39,7 +41,10 @@ def keep_buckets(
 
 def start_ingest(messages: DataFrame, store: MinuteStore, quarantine: str, schedule: Schedule) -> list[StreamingQuery]:
     """Count each valid message in its minute of arrival, and append the others to the ``quarantine`` table."""
-    return [keep_buckets(decode(messages), store, schedule), schedule.append("quarantine", rejected(messages), quarantine)]
+    return [
+        keep_buckets(decode(messages), store, schedule),
+        schedule.append("quarantine", rejected(messages), quarantine),
+    ]
 
 
 def start_ingest_by_sender_time(
@@ -51,7 +56,7 @@ def start_ingest_by_sender_time(
 ) -> list[StreamingQuery]:
     """Count each reading in the minute of its sender's clock, unless that is too far from its own arrival.
 
-    Such readings go to the ``mistimed`` table. Each is judged alone, so a wrong clock costs no other reading its place.
+    Such readings go to the ``mistimed`` table. Each is checked alone, so a wrong clock affects no other reading.
     """
     timed = {"timing": feed.timing(tolerance_seconds), "passed_at": F.coalesce("sent_at", "arrived_at")}
     readings = decode(messages).withColumns(timed)
@@ -62,7 +67,9 @@ def start_ingest_by_sender_time(
     ]
 
 
-def start_archive(messages: DataFrame, archive: ReadingArchive, quarantine: str, schedule: Schedule) -> list[StreamingQuery]:
+def start_archive(
+    messages: DataFrame, archive: ReadingArchive, quarantine: str, schedule: Schedule
+) -> list[StreamingQuery]:
     """Append each reading that the archive does not hold yet.
 
     Copies of a record share its time of arrival. So only the archive's rows of a batch's own period are searched, and

@@ -28,14 +28,20 @@ ModelLoader = Callable[[], DataFrame]
 class Answers(KeyedTable):
     """One answer per request."""
 
-    schema = "request_id bigint, target_id string, forecast_ts timestamp, status string, prediction int, free_flowing boolean"
+    schema = (
+        "request_id bigint, target_id string, forecast_ts timestamp, "
+        "status string, prediction int, free_flowing boolean"
+    )
     key = ["request_id"]
 
 
 class ForecastsAndSpeeds(KeyedTable):
     """What has been heard about a target's minute: its last forecast, its traffic, or both."""
 
-    schema = "target_id string, forecast_ts timestamp, write_id bigint, prediction int, speed_sum bigint, vehicle_count bigint"
+    schema = (
+        "target_id string, forecast_ts timestamp, "
+        "write_id bigint, prediction int, speed_sum bigint, vehicle_count bigint"
+    )
     key = forecasts.KEY
     time = "forecast_ts"
 
@@ -87,8 +93,9 @@ def start_answering(
         if lowest is None:
             return
         answered = answers.writes().where(F.col("request_id").between(lowest, highest))
+        unanswered = batch.distinct().join(answered, "request_id", "left_anti")
+        checked = checkpointed(forecasts.validate(unanswered, relations))
         served = checkpointed(models.served_targets(relations, load_models(), recipe))
-        checked = checkpointed(forecasts.validate(batch.distinct().join(answered, "request_id", "left_anti"), relations))
 
         ok = F.col("status") == "ok"
         predicted = checked.join(forecast_asked(checked.where(ok), minutes, served, recipe), forecasts.KEY, "left")
@@ -112,12 +119,14 @@ def start_outcomes(
     and minute, which takes them in any order.
     """
 
-    def judge(changed: DataFrame, _span: Span) -> None:
+    def record_outcomes(changed: DataFrame, _span: Span) -> None:
         actual = speeds.speed_class(speeds.mean_speed(), recipe)
         right = speeds.is_free_flowing(F.col("prediction"), recipe) == speeds.is_free_flowing(actual, recipe)
         matched = changed.where(F.col("write_id").isNotNull() & F.col("vehicle_count").isNotNull())
         outcomes.upsert(matched.withColumns({"actual_class": actual, "verdict_right": right}))
 
-    vehicles = buckets.single_vehicles(decode(messages), "arrived_at").select(*buckets.KEY, *TOTALS)
-    events = logs.forecast_writes(forecast_log).unionByName(vehicles.toDF(*forecasts.KEY, *TOTALS), allowMissingColumns=True)
-    return [keep_totals(events, [*logs.last_write("prediction"), *buckets.sums(*TOTALS)], heard, schedule, then=judge)]
+    vehicles = buckets.single_vehicles(decode(messages), "arrived_at")
+    traffic = vehicles.selectExpr("monitor_id AS target_id", "minute_ts AS forecast_ts", *TOTALS)
+    events = logs.forecast_writes(forecast_log).unionByName(traffic, allowMissingColumns=True)
+    merges = [*logs.last_write("prediction"), *buckets.sums(*TOTALS)]
+    return [keep_totals(events, merges, heard, schedule, then=record_outcomes)]

@@ -48,12 +48,13 @@ def keep_totals(
         span = time_span(batch, table.time)
         if span is None:
             return
-        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or schedule.checkpoint
         origin = f"{stream_id}/{batch.select(F.unix_seconds('shift')).first()[0]:012d}"
         totals = batch.drop("shift")
         earlier = from_earlier_shifts(stream_id, origin, span)
         if earlier is not None:
-            both = totals.withColumn("changed", F.lit(True)).unionByName(table.newest(earlier), allowMissingColumns=True)
+            carried = table.newest(earlier).withColumn("changed", F.lit(False))
+            both = carried.unionByName(totals.withColumn("changed", F.lit(True)))
             totals = both.groupBy(*table.key).agg(*merges, F.bool_or("changed").alias("changed")).where("changed")
         write_seq = table.upsert(totals, origin)
         if then:

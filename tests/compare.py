@@ -65,7 +65,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _order(row: tuple) -> tuple[str, str]:
     """Exact values decide the order, so that rounding cannot pair up the wrong rows."""
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    exact = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
     return repr(exact), repr([round(value, 6) for value in row if isinstance(value, float)])
 
 

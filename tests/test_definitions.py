@@ -1,5 +1,7 @@
 """Every query that has a definition in SQL returns exactly that, with the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadcast.plans.catalog import named_queries
@@ -8,8 +10,20 @@ from tests.compare import DEFINITIONS, assert_same_table, defined
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results, by name. Small queries leave most cores idle, so several run at a time."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, data_dir, name):
+def test_query_matches_its_definition(results, data_dir, name):
     expected = defined(name, data_dir)
     assert len(expected) > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+    assert_same_table(results[name].result(), expected)

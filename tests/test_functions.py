@@ -159,7 +159,7 @@ def test_ties_go_to_the_lowest_class(spark):
 
 
 def test_the_split_is_even_overall_per_target_and_per_minute(spark):
-    grid = spark.range(40_000).selectExpr("string(id % 200) AS target_id", "timestamp_seconds(id div 200 * 60) minute_ts")
+    grid = spark.range(40_000).selectExpr("string(id % 200) AS target_id", "timestamp(id div 200 * 60) AS minute_ts")
     sides = grid.withColumn("trains", scoring.split_side() == "train")
     for keys in ([], ["target_id"], ["minute_ts"]):
         for *_, n, n_train in rows_of(sides.groupBy(*keys).agg(F.count("*"), F.count_if("trains"))):

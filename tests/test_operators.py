@@ -96,7 +96,8 @@ def test_components_of_a_graph_much_larger_than_a_task(spark):
 
 
 def test_a_target_fitted_in_shards_gets_the_same_model(spark):
-    samples = frame(spark, noisy_samples("hot", 900) + noisy_samples("warm", 400, 3) + noisy_samples("cold", 150), SAMPLES)
+    rows = noisy_samples("hot", 900) + noisy_samples("warm", 400, 3) + noisy_samples("cold", 150)
+    samples = frame(spark, rows, SAMPLES)
     whole = fitting.fit_classifiers(samples, ["target_id"])
     assert_rows(fitting.fit_classifiers(samples, ["target_id"], samples_per_task=200), rows_of(whole), tolerance=1e-7)
 
@@ -114,7 +115,7 @@ def test_degenerate_samples_give_finite_models_that_fit_them(spark):
         "one class": [(0, [speed, 3.0, 5.0]) for speed in range(9)],
         "only gaps": [(6, [-1.0] * 3)] * 5,
         "repeated and zero slots": [(label, [label - 2.5, label - 2.5, 0.0]) for label in (1, 4, 1, 4)],
-        "absurd speed": [(6, [2.0**31, 60.0, 1.0]), (0, [5.0, 1.0, 60.0]), (6, [70.0, 60.0, 1.0]), (0, [4.0, 2.0, 50.0])],
+        "absurd speed": [(6, [2**31, 60, 1]), (0, [5, 1, 60]), (6, [70, 60, 1]), (0, [4, 2, 50])],
     }
     rows = [(name, at(n), *sample) for name, samples in cases.items() for n, sample in enumerate(samples)]
     for model in records_of(fitting.fit_classifiers(frame(spark, rows, SAMPLES), ["target_id"])):

@@ -123,7 +123,8 @@ def test_repair_copies_the_log_and_sets_the_hopeless_writes_aside(spark, tmp_pat
     repaired, aside = SnapshotTable(spark, f"{tmp_path}/log"), SnapshotTable(spark, f"{tmp_path}/aside")
     maintain.repair_keys(log, repaired, aside)
     assert_rows(aside.read().select("store_field"), [("2351",), ("2352",), ("2250",)])
-    assert_rows(repaired.read().exceptAll(log).select(*logs.CELL), [("20240229_0012", "2359"), ("20240229_0012", "2350")])
+    changed = repaired.read().exceptAll(log)
+    assert_rows(changed.select(*logs.CELL), [("20240229_0012", "2359"), ("20240229_0012", "2350")])
     assert repaired.read().count() == log.count()
 
 

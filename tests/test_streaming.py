@@ -1,4 +1,4 @@
-"""Streams give their defined results whatever the order of the input, the batch borders, the restarts and the shifts."""
+"""Streams give their defined results whatever the order of the input, batch borders, restarts and shifts."""
 
 import time
 from datetime import timedelta
@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from roadcast.operators.messages import decode
 from roadcast.sources.inputs import Inputs, stream_table
 from roadcast.sources.stores import ForecastStore, MinuteStore
-from roadcast.sources.tables import SnapshotTable
 from roadcast.sources.topic import FolderTopic
 from roadcast.streaming import alerts, boards, ingest, serving
 from roadcast.streaming.schedule import Schedule, wait_for
@@ -71,7 +70,7 @@ def test_ingest(spark, tmp_path, odd_tables, replay, shift_seconds):
 
 def test_ingest_by_sender_time(spark, tmp_path, odd_tables, replay):
     store, mistimed = MinuteStore(spark, f"{tmp_path}/minutes"), f"{tmp_path}/mistimed"
-    replay(lambda messages, when: ingest.start_ingest_by_sender_time(messages, store, mistimed, when), "traffic_messages")
+    replay(lambda topic, when: ingest.start_ingest_by_sender_time(topic, store, mistimed, when), "traffic_messages")
     assert_same_table(store.read(), defined("stream_event_time_buckets", odd_tables))
     counted = store.read().groupBy().sum("vehicle_count").first()[0]
     assert counted + spark.read.parquet(mistimed).count() == len(defined("decode_messages", odd_tables))
@@ -104,9 +103,9 @@ def test_feed_health(spark, tmp_path, odd_tables, replay):
 
 
 def test_status_board(spark, tmp_path, odd_tables, replay):
-    minutes, board = boards.SeenMinutes(spark, f"{tmp_path}/minutes"), SnapshotTable(spark, f"{tmp_path}/board")
-    replay(lambda messages, when: boards.start_status_board(messages, minutes, board, when), "traffic_messages")
-    assert_same_table(boards.monitor_status(board.read()), defined("stream_monitor_status", odd_tables))
+    board = boards.StatusBoard(spark, f"{tmp_path}/board")
+    replay(lambda messages, when: boards.start_status_board(messages, board, when), "traffic_messages")
+    assert_same_table(board.status(), defined("stream_monitor_status", odd_tables))
 
 
 def test_alerts(spark, tmp_path, odd_tables, replay):
