@@ -31,6 +31,11 @@ def samples_in(span: Span, minutes: MinuteSource, relations: DataFrame, recipe:
     return features.samples(buckets, relations, recipe).where(span.holds("minute_ts"))
 
 
+def latest_samples(minutes: MinuteSource, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """The samples of a training run at the latest minute."""
+    return samples_in(label_span(minutes.latest_minute(), recipe), minutes, relations, recipe)
+
+
 def train_models(
     minutes: MinuteSource,
     relations: DataFrame,

@@ -27,7 +27,7 @@ def _predicted(grids_with_weights: DataFrame, recipe: Recipe, **fills: float) ->
 
 
 def _with_current_weights(grids: DataFrame, targets: DataFrame) -> DataFrame:
-    return grids.join(targets.where(F.col("weights").isNotNull()).drop("neighbors"), "target_id")
+    return grids.join(models.with_usable_model(targets).drop("neighbors"), "target_id")
 
 
 def score(grids: DataFrame, targets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:

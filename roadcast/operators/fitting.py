@@ -24,7 +24,7 @@ from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed, over_all_tasks, staged
 
 FIT_COLUMNS = "n_train bigint, weights array<double>, log_loss double"
-SAMPLES_PER_TASK = 20_000
+SAMPLES_PER_TASK = 200_000
 # MLlib gives the only class of a training set an infinite score. This one is as good, and can be stored and added.
 CERTAIN_SCORE = 40.0
 
@@ -87,7 +87,7 @@ def fit_pooled(samples: DataFrame, n_classes: int = STANDARD.n_classes) -> list[
     # Without this, MLlib would leave out the top classes if no sample has them.
     all_classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     label = F.col("label").cast("double").alias("label", metadata=all_classes)
-    estimator = LogisticRegression(family="multinomial", regParam=0.0, maxIter=300, tol=1e-5)
+    estimator = LogisticRegression(family="multinomial", regParam=0.0, maxIter=300, tol=1e-3)
     model = estimator.fit(samples.select(label, array_to_vector("features").alias("features")))
     intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=CERTAIN_SCORE)
     blocks = np.column_stack([model.coefficientMatrix.toArray(), intercepts])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import clock, scoring, speeds
-from roadcast.operators import features
+from roadcast.operators import features, models
 from roadcast.operators import relations as lists
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed
@@ -74,7 +74,7 @@ def roll_forward(
 
     A monitor with a usable model of its own moves to the middle of its forecast class; any other keeps its speed.
     """
-    targets = checkpointed(targets.where(F.col("weights").isNotNull()))
+    targets = checkpointed(models.with_usable_model(targets))
     entries = lists.entries(targets.select("target_id", "neighbors"))
     asked = targets.withColumn("forecast_ts", clock.shift_minutes(clock.instant(as_of), 1))
     state = serving_vectors(asked_masks(asked), buckets, targets, recipe).join(targets, "target_id")

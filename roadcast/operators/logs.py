@@ -98,6 +98,5 @@ def unusable_forecast_cells(log: DataFrame) -> DataFrame:
 
 
 def forecasts_as_cells(forecasts: DataFrame) -> DataFrame:
-    """The forecasts that have a prediction, in the key-value layout."""
-    predicted = forecasts.where(F.col("prediction").isNotNull())
-    return predicted.select(*cells.forecast_cell("target_id", "forecast_ts", "prediction"))
+    """Forecasts in the key-value layout, which has no place for a null prediction."""
+    return forecasts.select(*cells.forecast_cell("target_id", "forecast_ts", "prediction"))

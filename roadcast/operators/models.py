@@ -44,7 +44,13 @@ def served_targets(relations: DataFrame, current_models: DataFrame, recipe: Reci
     trained_on = F.col("neighbors") if "neighbors" in current_models.columns else F.lit(None)
     models = current_models.select("target_id", "model_id", "weights", trained_on.alias("trained_on"))
     targets = relations.join(models, "target_id", "left").withColumn("neighbors", F.coalesce("trained_on", "neighbors"))
-    return targets.select("target_id", "neighbors", "model_id", _usable_weights(recipe).alias("weights"))
+    weights = F.when(scoring.is_usable(F.col("weights"), F.col("neighbors"), recipe), F.col("weights"))
+    return targets.select("target_id", "neighbors", "model_id", weights.alias("weights"))
+
+
+def with_usable_model(targets: DataFrame) -> DataFrame:
+    """Those of the ``served_targets`` that can be forecast."""
+    return targets.where(F.col("weights").isNotNull())
 
 
 def usable(models: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
@@ -94,7 +100,3 @@ def _takeovers(accepted_models: DataFrame) -> DataFrame:
     return per_minute.groupBy("target_id", clock.period_start("first_minute", clock.HOUR).alias("hour_start")).agg(
         F.sort_array(F.collect_list(takeover)).alias("takeovers")
     )
-
-
-def _usable_weights(recipe: Recipe) -> Column:
-    return F.when(scoring.is_usable(F.col("weights"), F.col("neighbors"), recipe), F.col("weights"))

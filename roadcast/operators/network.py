@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import clock
-from roadcast.operators import features, graph
+from roadcast.operators import features, graph, models
 from roadcast.operators import relations as lists
 from roadcast.runtime import checkpointed, staged, task_count
 
@@ -75,7 +75,7 @@ def propagation(state_changes: DataFrame, relations: DataFrame, within_minutes:
 
 def nearest_served(relations: DataFrame, targets: DataFrame) -> DataFrame:
     """For each monitor, the closest target with usable weights, ``served_by``, and the ``hops`` to it."""
-    seeds = targets.where(F.col("weights").isNotNull()).selectExpr("target_id AS node", "target_id AS served_by")
+    seeds = models.with_usable_model(targets).selectExpr("target_id AS node", "target_id AS served_by")
     reached = graph.spread(seeds, staged(lists.links(relations)), F.min("served_by").alias("served_by"))
     monitors = lists.monitors(relations).join(reached.withColumnRenamed("node", "monitor_id"), "monitor_id", "left")
     return monitors.select("monitor_id", "served_by", "hops")

@@ -6,10 +6,12 @@ one whose sums Spark adds up over many.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
+BATCH_SIZE = 512
 MAX_STEPS = 100
 # A search ends when a full step promises to lower the mean log-loss by less than MIN_GAIN. Where classes can be
 # separated perfectly there is no optimum, and it ends at LOW_LOSS.
@@ -30,6 +32,11 @@ class Search(NamedTuple):
 
 def derivative_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The number of samples, and their summed log-loss, gradient and Hessian, in one vector."""
+    batches = (slice(start, start + BATCH_SIZE) for start in range(0, len(x), BATCH_SIZE))
+    return reduce(np.add, (_batch_sums(x[batch], labels[batch], weights) for batch in batches))
+
+
+def _batch_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     n, slots = x.shape
     blocks = np.arange(len(weights) // slots)
     scores = np.zeros((n, len(blocks) + 1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.functions import clock
 from roadcast.jobs import forecast
-from roadcast.operators import forecasts, logs, relations
+from roadcast.operators import forecasts, logs, models, relations
 from roadcast.operators.buckets import Span
 from roadcast.recipe import STANDARD
 from roadcast.runtime import fresh_folder
@@ -66,7 +66,7 @@ def merge_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = CellStore(spark, fresh_folder(spark, "cells"))
     store.upsert(logs.visible_cells(data.table("forecast_store")))
-    made = forecast.forecast_asked(data.asked_minutes, data.minutes, data.served_targets)
+    made = forecast.forecast_asked(data.asked_minutes, data.minutes, models.with_usable_model(data.served_targets))
     return store.merge(logs.forecasts_as_cells(made))
 
 

@@ -31,8 +31,7 @@ def lag_lead_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's samples: three minutes of each target's listed monitors, and the class that followed."""
     data = Inputs(spark, data_dir)
-    samples = train.samples_in(train.label_span(data.minutes.latest_minute()), data.minutes, data.relations)
-    return samples.select("target_id", "minute_ts", "label", "features")
+    return train.latest_samples(data.minutes, data.relations).select("target_id", "minute_ts", "label", "features")
 
 
 def history_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import cells, clock, scoring, speeds, wire
 from roadcast.jobs import forecast, maintain, train
-from roadcast.operators import buckets, fitting, forecasts, logs, messages, relations, series
+from roadcast.operators import buckets, fitting, forecasts, logs, messages, models, relations, series
 from roadcast.operators.buckets import Span
 from roadcast.recipe import STANDARD
 from roadcast.runtime import checkpointed, fresh_folder
@@ -185,7 +185,7 @@ def lead_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_hour_samples(data: Inputs) -> DataFrame:
-    return train.samples_in(train.label_span(data.minutes.latest_minute()), data.minutes, data.relations)
+    return train.latest_samples(data.minutes, data.relations)
 
 
 def drop_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +208,7 @@ def score(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the models now in service predict for a training run's test side."""
     data = Inputs(spark, data_dir)
     held_out = _last_hour_samples(data).where(F.col("side") == "test")
-    with_models = held_out.join(data.served_targets.where(F.col("weights").isNotNull()), "target_id")
+    with_models = held_out.join(models.with_usable_model(data.served_targets), "target_id")
     return with_models.select("target_id", "minute_ts", "label", scoring.predicted_class().alias("prediction"))
 
 
@@ -251,7 +251,7 @@ def _published(data: Inputs) -> ModelRegistry:
 
 def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pointers that publishing the trained models leaves."""
-    return _published(Inputs(spark, data_dir)).pointers.read()
+    return _published(Inputs(spark, data_dir)).current().select("target_id", "version", "model_id")
 
 
 # Forecasting

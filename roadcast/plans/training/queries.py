@@ -28,7 +28,7 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     registry.publish(trained)
 
     saved = registry.models.read().select(*models.KEY, "version")
-    pointed_at = registry.pointers.read().select(*models.KEY, F.lit(True).alias("is_current"))
+    pointed_at = registry.current().select(*models.KEY, F.lit(True).alias("is_current"))
     was_saved = F.col("version").isNotNull()
     status = F.when(F.col("is_current"), "current").when(was_saved, "superseded").otherwise("rejected")
     known = trained.join(saved, models.KEY, "left").join(pointed_at, models.KEY, "left")
@@ -41,9 +41,9 @@ def retrain_and_update_registry(spark: SparkSession, data_dir: str) -> DataFrame
     registry = ModelRegistry(spark, f"{out}/registry")
     registry.publish(data.table("trained_models"))
 
-    before = registry.pointers.read().selectExpr("target_id", "version AS previous_version")
+    before = registry.current().selectExpr("target_id", "version AS previous_version")
     report = train_models(data.minutes, data.relations, registry, SnapshotTable(spark, f"{out}/metrics"))
-    after = registry.pointers.read().selectExpr("target_id", "version AS current_version")
+    after = registry.current().selectExpr("target_id", "version AS current_version")
 
     outcome = F.when(F.col("accepted"), "updated").when(F.col("previous_version").isNotNull(), "kept").otherwise("none")
     compared = report.join(before, "target_id", "left").join(after, "target_id", "left").withColumn("outcome", outcome)

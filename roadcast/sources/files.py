@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files or folders a glob pattern matches."""
-    return len(_glob(spark, pattern))
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches any file or folder."""
+    return len(_glob(spark, pattern)) > 0
 
 
 def last_matches_first(spark: SparkSession, pattern: str) -> Iterator[str]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.operators import models
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.sources.tables import KeyedTable
+from roadcast.runtime import checkpointed
+from roadcast.sources.tables import KeyedTable, SnapshotTable, no_rows
 
 
 class SavedModels(KeyedTable):
@@ -19,17 +20,16 @@ class SavedModels(KeyedTable):
     key = ["target_id", "version", "model_id"]
 
 
-class Pointers(KeyedTable):
-    schema = "target_id string, version string, model_id bigint"
-    key = ["target_id"]
-
-
 class ModelRegistry:
-    """A folder with the tables ``models`` and ``pointers``."""
+    """A folder with the tables ``models`` and ``pointers``.
+
+    A pointer carries a copy of the model that it names. So forecasts, which load models every minute, read one row per
+    target however many versions have piled up.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.models = SavedModels(spark, f"{path}/models")
-        self.pointers = Pointers(spark, f"{path}/pointers")
+        self.pointers = SnapshotTable(spark, f"{path}/pointers")
 
     def save(self, trained: DataFrame, recipe: Recipe = STANDARD) -> None:
         """Save the models that pass the gate beside the older versions, unless they are there already."""
@@ -39,10 +39,15 @@ class ModelRegistry:
         """Save the accepted models, then point each of their targets at its newest. Other targets keep their pointers.
 
         In this order a stop never leaves a pointer without its model, and a rerun writes only what is still missing.
+        All pointers move at once.
         """
         self.save(trained, recipe)
-        self.pointers.upsert(models.current(trained, recipe).join(self.pointers.read(), SavedModels.key, "left_anti"))
+        serving, newest = self.current(), models.current(trained, recipe).to(self.models.fields)
+        moved = checkpointed(newest.join(serving, SavedModels.key, "left_anti"))
+        if not moved.isEmpty():
+            self.pointers.replace(moved.unionByName(serving.join(moved, "target_id", "left_anti")))
 
     def current(self) -> DataFrame:
-        """Load the model that each pointer names."""
-        return self.models.newest(self.models.writes().join(self.pointers.read(), SavedModels.key, "left_semi"))
+        """Load the model that each target's pointer names."""
+        serving = self.pointers.read()
+        return no_rows(self.models.spark, SavedModels.schema) if serving is None else serving

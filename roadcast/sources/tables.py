@@ -44,8 +44,10 @@ class SnapshotTable:
 
     def read(self) -> DataFrame | None:
         """The newest snapshot, or ``None`` before the first."""
-        marker = next(files.last_matches_first(self.spark, f"{self.path}/snapshot=*/_SUCCESS"), None)
-        return self.spark.read.parquet(marker.removesuffix("/_SUCCESS")) if marker else None
+        for folder in files.last_matches_first(self.spark, f"{self.path}/snapshot=*"):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                return self.spark.read.parquet(folder)
+        return None
 
 
 class KeyedTable:
@@ -98,7 +100,7 @@ class KeyedTable:
         """A period's rows from all writes or from one, replaced ones included, with ``origin`` and ``write_seq``."""
         pattern = f"{self._folders(span)}/write_seq={write_seq or '*'}"
         schema = f"{self.schema}, origin string, write_seq bigint" + (", day date, hour string" if self.time else "")
-        if not files.count_matches(self.spark, pattern):
+        if not files.exists(self.spark, pattern):
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
         if span.first:

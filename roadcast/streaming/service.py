@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,8 +93,17 @@ class ForecastService:
             masks = forecasts.affected_masks(changed, self.relations, recipe)
             history = self.minutes.buckets(span.shifted(1 - recipe.lags, recipe.lags - 1))
             grids = features.request_grids(masks, history, self.relations, recipe)
-            saved = self.registry.models.read().withColumn("trained_at", clock.shift_minutes("trained_at", 1))
-            served = models.in_force(grids, saved, self.relations, recipe).where(F.col("weights").isNotNull())
-            self.forecasts.upsert(forecasts.predict_grids(served, recipe))
+            served = models.in_force(grids, self._models_after(span.first), self.relations, recipe)
+            self.forecasts.upsert(forecasts.predict_grids(served.where(F.col("weights").isNotNull()), recipe))
 
         return schedule.for_each_batch("forecasting", self.minutes.changes(), refresh)
+
+    def _models_after(self, minute: datetime) -> DataFrame:
+        """The models that serve the time after a minute, dated by the first minute that they had not seen.
+
+        With live traffic those are the current ones. Only a backlog needs the older versions.
+        """
+        candidates = self.registry.current()
+        if not candidates.where(F.col("trained_at") > clock.instant(minute)).isEmpty():
+            candidates = self.registry.models.read()
+        return candidates.withColumn("trained_at", clock.shift_minutes("trained_at", 1))

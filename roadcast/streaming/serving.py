@@ -69,8 +69,7 @@ def start_live_forecasts(
     """Keep ``minutes`` filled from the messages, and redo just the forecasts whose vectors a batch has changed."""
 
     def refresh(changed: DataFrame, span: Span) -> None:
-        served = models.served_targets(relations, load_models(), recipe).where(F.col("weights").isNotNull())
-        served = checkpointed(served)
+        served = checkpointed(models.with_usable_model(models.served_targets(relations, load_models(), recipe)))
         history = minutes.buckets(span.shifted(1 - recipe.lags, recipe.lags - 1))
         store.upsert(forecasts.predict(forecasts.affected_masks(changed, served, recipe), history, served, recipe))
 

@@ -106,9 +106,15 @@ def log_loss(x: np.ndarray, labels: Iterable[int], weights: Iterable[float]) ->
 
 
 def lowest_log_loss(x: np.ndarray, labels: Iterable[int], n_classes: int = 7) -> float:
-    """The loss that BFGS reaches on whitened features: another method than the library's, run for much longer."""
-    u, singular, _ = np.linalg.svd(x / np.maximum(np.abs(x).max(axis=0), 1), full_matrices=False)
-    z, truth = u[:, singular > 1e-12 * singular[0]] * np.sqrt(len(x)), np.eye(n_classes)[np.asarray(labels)]
+    return log_loss(x, labels, fit(x, labels, n_classes))
+
+
+def fit(x: np.ndarray, labels: Iterable[int], n_classes: int = 7) -> np.ndarray:
+    """The weights that BFGS finds on whitened features: another method than the library's, run for much longer."""
+    _, singular, axes = np.linalg.svd(x, full_matrices=False)
+    spanned = singular > 1e-12 * singular[0]
+    whitening = axes[spanned].T / singular[spanned] * np.sqrt(len(x))
+    z, truth = x @ whitening, np.eye(n_classes)[np.asarray(labels)]
 
     def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
         raw = z @ w.reshape(z.shape[1], n_classes)
@@ -128,4 +134,5 @@ def lowest_log_loss(x: np.ndarray, labels: Iterable[int], n_classes: int = 7) ->
             break
         inverse += np.outer(step, (1 + change @ turned / curvature) * step - turned) / curvature
         inverse -= np.outer(turned, step) / curvature
-    return loss
+    blocks = (whitening @ w.reshape(-1, n_classes)).T
+    return blocks[1:] - blocks[0]

@@ -96,7 +96,7 @@ def test_running_all_stages_again_leaves_nothing_twice(spark, tmp_path, odd_tabl
     assert_rows(service.run_once(data.stream("traffic_messages")), first, tolerance=0)
     assert_same_table(service.minutes.cells(), defined("ingest_minute_buckets", odd_tables))
     assert_same_table(spark.read.parquet(service.quarantine), defined("quarantine_messages", odd_tables))
-    assert service.registry.models.writes().count() == service.registry.pointers.writes().count() > 0
+    assert service.registry.models.writes().count() == service.registry.current().count() > 0
 
 
 def test_new_models_take_over_while_the_service_runs(spark, tmp_path, odd_tables):

@@ -108,15 +108,18 @@ def test_hourly_backtest_fits_only_on_the_hour_before(spark, data_dir):
     result = queries.hourly_retraining_backtest(spark, data_dir).toArrow().to_pandas()
     forecast = dict(list(result.groupby(["target_id", result.minute_ts.dt.floor("h")])))
     assert forecast.keys() == {(target, hour) for target, hour in hours if (target, hour - 60 * MINUTE) in hours}
-    excess = []
+    excess, other_hits = [], 0
     for (target, hour), rows in forecast.items():
         earlier, own = hours[target, hour - 60 * MINUTE], hours[target, hour]
         assert sorted(zip(rows.minute_ts, rows.label)) == sorted(zip(own.minute_ts, own.label))
         assert (rows.n_train == len(earlier)).all()
-        excess.append(rows.train_loss.iloc[0] - plain.lowest_log_loss(plain.matrix(earlier), earlier.label))
+        other_model = plain.fit(plain.matrix(earlier), earlier.label)
+        excess.append(rows.train_loss.iloc[0] - plain.log_loss(plain.matrix(earlier), earlier.label, other_model))
+        other_hits += len(own) * plain.accuracy(plain.matrix(own), own.label, other_model)
     assert abs(np.mean(excess)) < LOSS_SLACK
     assert result.prediction.between(0, 6).all()
     assert (result.prediction == result.label).mean() > 2 / 7
+    assert (result.prediction == result.label).mean() == pytest.approx(other_hits / len(result), abs=0.08)
 
 
 def test_tuning(spark, data_dir):
