@@ -18,6 +18,7 @@ from roadcast.jobs.train import train_models
 from roadcast.operators import models
 from roadcast.plans.catalog import named_queries
 from roadcast.recipe import Recipe
+from roadcast.sources import files
 from roadcast.sources.inputs import read_table
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteLog, MinuteSource, MinuteStore
@@ -72,7 +73,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a minute store without its replaced rows."""
-    MinuteStore(spark, args.store).compact_into(args.into)
+    MinuteStore(spark, _existing(spark, args.store)).compact_into(args.into)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +171,8 @@ def _add_recipe_arguments(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("recipe", "modelling settings; training and forecasting need the same")
     for field in dataclasses.fields(Recipe):
         kind = {"action": "store_true"} if isinstance(field.default, bool) else {"type": type(field.default)}
-        group.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="%(default)s", **kind)
+        flag = "--" + field.name.replace("_", "-")
+        group.add_argument(flag, default=field.default, help="(default: %(default)s)", **kind)
 
 
 def _utc_minute(text: str) -> datetime:
@@ -189,11 +191,20 @@ def _relations(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, "monitor_relations", args.relations)
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    """A store that was never written reads as empty, so a mistyped input would otherwise go unnoticed."""
+    if not files.matching(spark, path):
+        raise SystemExit(f"roadcast: {path} does not exist")
+    return path
+
+
 def _minutes(spark: SparkSession, args: Namespace) -> MinuteSource:
-    return MinuteStore(spark, args.store) if args.store else MinuteLog(read_table(spark, "minute_store", args.log))
+    if args.store:
+        return MinuteStore(spark, _existing(spark, args.store))
+    return MinuteLog(read_table(spark, "minute_store", args.log))
 
 
 def _current_models(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.registry:
-        return ModelRegistry(spark, args.registry).current()
+        return ModelRegistry(spark, _existing(spark, args.registry)).current()
     return models.current(read_table(spark, "trained_models", args.models), _recipe(args))

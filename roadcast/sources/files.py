@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches any file or folder."""
-    return len(_glob(spark, pattern)) > 0
-
-
-def last_matches_first(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that a glob pattern matches, in falling order."""
-    matches = _glob(spark, pattern)
-    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, in order."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
-    matches = _glob(spark, path)
-    return len(matches) == 1 and matches[0].isFile()
+    statuses = _glob(spark, path)
+    return len(statuses) == 1 and statuses[0].isFile()
 
 
 def _glob(spark: SparkSession, pattern: str) -> list:

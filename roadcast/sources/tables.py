@@ -10,7 +10,6 @@ import posixpath
 import time
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ class SnapshotTable:
 
     def read(self) -> DataFrame | None:
         """The newest snapshot, or ``None`` before the first."""
-        for folder in files.last_matches_first(self.spark, f"{self.path}/snapshot=*"):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+        for folder in reversed(files.matching(self.spark, f"{self.path}/snapshot=*")):
+            if files.matching(self.spark, f"{folder}/_SUCCESS"):
                 return self.spark.read.parquet(folder)
         return None
 
@@ -53,7 +52,8 @@ class SnapshotTable:
 class KeyedTable:
     """A table in which a second write of a key replaces the first. Subclasses declare its shape.
 
-    Every upsert is appended under a rising ``write_seq``, and readers keep each key's newest row.
+    Every upsert is appended under a rising ``write_seq``, and readers keep each key's newest row. Besides its declared
+    columns a row may have an ``origin``, by which its writer can recognise it later.
 
     Attributes:
         schema: The columns, in DDL.
@@ -71,15 +71,17 @@ class KeyedTable:
         self.spark, self.path = spark, path
         self.fields = StructType.fromDDL(self.schema)
 
-    def upsert(self, rows: DataFrame, origin: str | None = None) -> int:
-        """Store rows, at most one per key, and return the number of this write. ``origin`` is kept with each row."""
-        write_seq = time.time_ns()
-        stamps = {"origin": F.lit(origin).cast("string"), "write_seq": F.lit(write_seq)}
-        stamped, partitions = rows.to(self.fields).withColumns(stamps), ["write_seq"]
+    def upsert(self, rows: DataFrame) -> int:
+        """Store rows, at most one per key, and return the number of this write. Columns that they lack are null."""
+        write_seq, partitions = time.time_ns(), ["write_seq"]
+        stamped = rows.to(StructType.fromDDL(f"{self.schema}, origin string")).withColumn("write_seq", F.lit(write_seq))
         if self.time:
             hours = {"day": clock.utc_date(self.time), "hour": clock.two_digits(clock.hour_of_day(self.time))}
-            # Rebalancing gathers small hours into few files and splits large ones over many tasks.
-            stamped, partitions = stamped.withColumns(hours).hint("rebalance", *hours), [*hours, *partitions]
+            stamped, partitions = stamped.withColumns(hours), [*hours, *partitions]
+            # Rebalancing gathers small hours into few files and splits large ones over many tasks. It needs adaptive
+            # execution, which Spark turns off for the batches of a stateful stream.
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                stamped = stamped.hint("rebalance", *hours)
         stamped.write.mode("append").partitionBy(*partitions).parquet(self.path)
         return write_seq
 
@@ -91,23 +93,14 @@ class KeyedTable:
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
         """The visible rows of a period. If none of its hours was written twice, this takes no shuffle."""
-        writes = self.writes(span)
-        folders = files.last_matches_first(self.spark, f"{self._folders(span)}/write_seq=*")
-        rewritten = any(one == other for one, other in pairwise(map(posixpath.dirname, folders)))
+        folders = files.matching(self.spark, f"{self._folders(span)}/write_seq=*")
+        writes = self._scan(folders, span)
+        rewritten = len(folders) > len(set(map(posixpath.dirname, folders)))
         return self.newest(writes) if rewritten else writes.select(*self.fields.names)
 
     def writes(self, span: Span = ALL_TIME, write_seq: int | None = None) -> DataFrame:
         """A period's rows from all writes or from one, replaced ones included, with ``origin`` and ``write_seq``."""
-        pattern = f"{self._folders(span)}/write_seq={write_seq or '*'}"
-        schema = f"{self.schema}, origin string, write_seq bigint" + (", day date, hour string" if self.time else "")
-        if not files.exists(self.spark, pattern):
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
-        if span.first:
-            rows = rows.where(F.col("day") >= clock.utc_date(clock.instant(span.first)))
-        if span.last:
-            rows = rows.where(F.col("day") <= clock.utc_date(clock.instant(span.last)))
-        return rows.where(span.holds(self.time))
+        return self._scan(files.matching(self.spark, f"{self._folders(span)}/write_seq={write_seq or '*'}"), span)
 
     def newest(self, writes: DataFrame, *extras: Column) -> DataFrame:
         """Each key's winning row among some ``writes``."""
@@ -120,16 +113,27 @@ class KeyedTable:
 
     def hours_newest_first(self) -> Iterator[Span]:
         """The hours that hold rows."""
-        for folder in files.last_matches_first(self.spark, self._folders(ALL_TIME)):
+        for folder in reversed(files.matching(self.spark, self._folders(ALL_TIME))):
             start = datetime.strptime(folder[folder.rindex("day=") :], HOUR_FOLDER).replace(tzinfo=timezone.utc)
             yield Span(start, start + timedelta(hours=1, microseconds=-1))
 
     def compact_into(self, path: str) -> KeyedTable:
-        """Copy the visible rows into a new table, which can then take this one's place."""
+        """Copy the visible rows into a new table, which can then take this one's place, also for a resumed stream."""
         compacted = type(self)(self.spark, path)
-        compacted.upsert(self.read())
+        compacted.upsert(self.newest(self.writes(), F.max_by("origin", self.newest_by).alias("origin")))
         return compacted
 
+    def _scan(self, folders: Sequence[str], span: Span) -> DataFrame:
+        schema = f"{self.schema}, origin string, write_seq bigint" + (", day date, hour string" if self.time else "")
+        if not folders:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if span.first:
+            rows = rows.where(F.col("day") >= clock.utc_date(clock.instant(span.first)))
+        if span.last:
+            rows = rows.where(F.col("day") <= clock.utc_date(clock.instant(span.last)))
+        return rows.where(span.holds(self.time))
+
     def _folders(self, span: Span) -> str:
         """A glob pattern for the folders that can hold a period's rows."""
         if not self.time:

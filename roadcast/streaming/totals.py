@@ -56,7 +56,7 @@ def keep_totals(
             carried = table.newest(earlier).withColumn("changed", F.lit(False))
             both = carried.unionByName(totals.withColumn("changed", F.lit(True)))
             totals = both.groupBy(*table.key).agg(*merges, F.bool_or("changed").alias("changed")).where("changed")
-        write_seq = table.upsert(totals, origin)
+        write_seq = table.upsert(totals.withColumn("origin", F.lit(origin)))
         if then:
             then(table.writes(span, write_seq).select(*table.fields.names), span)
 

@@ -82,6 +82,12 @@ def test_answering_twice_leaves_one_forecast_per_minute(spark, tmp_path, odd_tab
     assert_rows(SnapshotTable(spark, f"{tmp_path}/rejects").read().select("request_id", "reason"), bad)
 
 
+def test_a_missing_store_is_an_error_and_not_an_empty_training_run(tmp_path, roadcast):
+    with pytest.raises(SystemExit, match="does not exist"):
+        roadcast("train", "store relations registry metrics")
+    assert not (tmp_path / "metrics").exists()
+
+
 def test_named_queries_are_listed_and_run(spark, tmp_path, odd_tables, roadcast, capsys):
     roadcast("list", "")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

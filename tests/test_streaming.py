@@ -173,6 +173,17 @@ def test_replaying_from_a_new_checkpoint_replaces_the_totals(spark, tmp_path, to
     assert_rows(store.read(), [("0001", at(0), 90, 2)])
 
 
+def test_a_stream_resumes_on_a_compacted_store(spark, tmp_path, topic, send):
+    store = MinuteStore(spark, f"{tmp_path}/minutes")
+    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True, shift_seconds=BRIEF_SHIFTS)
+    send((0.1, 40))
+    wait_for([ingest.keep_buckets(decode(topic.stream()), store, schedule)])
+    compacted = store.compact_into(f"{tmp_path}/compacted")
+    send((0.2, 50))
+    wait_for([ingest.keep_buckets(decode(topic.stream()), compacted, schedule)])
+    assert_rows(compacted.read(), [("0001", at(0), 90, 2)])
+
+
 def test_state_is_dropped_and_a_day_old_reading_still_counts(spark, tmp_path, topic, send):
     store = MinuteStore(spark, f"{tmp_path}/minutes")
     schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True, shift_seconds=BRIEF_SHIFTS)
