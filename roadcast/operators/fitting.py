@@ -107,8 +107,11 @@ def fit_linear_filters(samples: DataFrame, penalty: float) -> DataFrame:
     def solve(target: pa.Table) -> pa.Table:
         products = as_matrix(target, "products")
         products = products.reshape(math.isqrt(products.size), -1)
-        penalties = np.diag([0.0] + [penalty] * (len(products) - 2))
-        intercept, *weights = np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1])
+        equations = products[:-1, :-1] + np.diag([0.0] + [penalty] * (len(products) - 2))
+        # Beside an absurd speed the penalty is lost to rounding, and the equations can turn singular.
+        scale = np.sqrt(equations.diagonal())
+        scaled, *_ = np.linalg.lstsq(equations / np.outer(scale, scale), products[:-1, -1] / scale, rcond=None)
+        intercept, *weights = scaled / scale
         return group_row(target, ["target_id"], n_train=int(products[0, 0]), intercept=intercept, weights=weights)
 
     by_day = samples.select("target_id", clock.utc_date("minute_ts").alias("day"), "features", "speed")

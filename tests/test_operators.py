@@ -124,6 +124,14 @@ def test_degenerate_samples_give_finite_models_that_fit_them(spark):
         assert all(plain.predict(vector, model["weights"]) == label for label, vector in cases[model["target_id"]])
 
 
+def test_a_linear_filter_survives_an_absurd_speed_in_a_repeated_slot(spark):
+    rows = [("a", at(n), [60.0, 60.0, float(n)], 2.0 * n) for n in range(200)]
+    rows.append(("a", at(200), [1e12, 1e12, 5.0], 10.0))
+    samples = frame(spark, rows, "target_id string, minute_ts timestamp, features array<double>, speed double")
+    model = fitting.fit_linear_filters(samples, penalty=100.0).first()
+    assert model.intercept + np.dot(model.weights, [60.0, 60.0, 30.0]) == pytest.approx(60.0, abs=0.1)
+
+
 def test_the_pooled_fit_copes_with_one_class_and_with_none(spark):
     samples = frame(spark, [("a", at(n), 5, [50.0 + n, 60.0]) for n in range(5)], SAMPLES)
     weights = fitting.fit_pooled(samples)
