@@ -7,32 +7,34 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.runtime import checkpointed, fresh_folder, staged, task_count
+from roadcast.runtime import fresh_folder, staged, staged_with_count
 
 EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give every ``node`` of the undirected string edges ``src``-``dst`` a ``component``: one of its members.
+    """Give every ``node`` of the undirected edges ``src``-``dst`` a ``component``: one of its members.
 
     Each pass cuts the edges into pieces of bounded size and shrinks whatever is connected within a piece to one
-    randomly chosen leader. Leaders that share a node are joined by the edges of the next pass. Random leaders keep
-    the passes few however long the chains are, and a hub's edges are spread over the pieces like any others.
+    randomly chosen leader. Leaders that share a node are joined by the edges of the next pass, until those make a
+    single piece. Random leaders keep the passes few however long the chains are, and a hub's edges are spread over
+    the pieces like any others.
     """
-    n_tasks = task_count(edges.sparkSession)
+    edges, n_edges = staged_with_count(edges.select("src", "dst"))
     passes = []
-    while n_tasks:
-        stars = checkpointed(_local_leaders(edges, n_tasks, edges_per_task, seed=len(passes)))
+    while n_edges > edges_per_task:
+        ranges = edges.repartitionByRange(math.ceil(n_edges / edges_per_task), "src", "dst")
+        stars = staged(_local_leaders(ranges, edges_per_task, seed=len(passes)))
         chosen = stars.groupBy("node").agg(F.min("leader").alias("component"))
         rivals = stars.join(chosen, "node").where(F.col("leader") != F.col("component"))
-        edges, n_edges = _staged_with_count(rivals.selectExpr("component AS src", "leader AS dst").distinct())
-        n_tasks = math.ceil(n_edges / edges_per_task)
+        edges, n_edges = staged_with_count(rivals.selectExpr("component AS src", "leader AS dst").distinct())
         passes.append(chosen)
 
-    components = passes.pop()
+    last_piece = _local_leaders(edges.coalesce(1), edges_per_task, seed=len(passes))
+    components = staged(last_piece.withColumnRenamed("leader", "component"))
     for chosen in reversed(passes):
         merged = components.selectExpr("node AS component", "component AS merged_into")
         components = chosen.join(merged, "component", "left").select(
@@ -61,7 +63,7 @@ def spread(
     """
     key = ["node", *per]
     folder = fresh_folder(seeds.sparkSession, "layers")
-    frontier, size = _staged_with_count(seeds, f"{folder}/hops=0")
+    frontier, size = staged_with_count(seeds, f"{folder}/hops=0")
     behind = (frontier.limit(0) if closed is None else closed).select(*key)
     hops = 0
     while size:
@@ -69,18 +71,22 @@ def spread(
         sent = frontier.withColumnRenamed("node", "src").join(links, "src").withColumnRenamed("dst", "node")
         reached = sent.groupBy(*key).agg(combine).join(frontier.select(*key).union(behind), key, "left_anti")
         behind = frontier.select(*key)
-        frontier, size = _staged_with_count(reached, f"{folder}/hops={hops}")
+        frontier, size = staged_with_count(reached, f"{folder}/hops={hops}")
     return seeds.sparkSession.read.schema(f"{frontier.schema.toDDL()}, hops int").parquet(folder)
 
 
-def _staged_with_count(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
-    written = Observation()
-    table = staged(rows.observe(written, F.count("*").alias("n")), path)
-    return table, written.get["n"]
+def lowest_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Union-find inside a task: for each of the nodes 0 to ``n_nodes - 1``, the lowest one that it is connected to."""
+    root = np.arange(n_nodes)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
-def _local_leaders(edges: DataFrame, n_tasks: int, edges_per_task: int, seed: int) -> DataFrame:
-    """``node`` and ``leader`` for each piece in which a node occurs. Ranges keep nodes with similar ids together."""
+def _local_leaders(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
+    """``node`` and ``leader`` for each piece in which a node occurs."""
 
     def elect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         piece: list[pd.DataFrame] = []
@@ -92,19 +98,13 @@ def _local_leaders(edges: DataFrame, n_tasks: int, edges_per_task: int, seed: in
         if piece:
             yield _leaders_of(pd.concat(piece), seed)
 
-    ranges = edges.select("src", "dst").repartitionByRange(n_tasks, "src", "dst")
-    return ranges.mapInPandas(elect, "node string, leader string")
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.mapInPandas(elect, f"node {kind}, leader {kind}")
 
 
 def _leaders_of(piece: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """Union-find over one piece: hook each root under the lowest root that it touches, then flatten the trees."""
     codes, nodes = pd.factorize(pd.concat([piece["src"], piece["dst"]]))
     number = np.random.default_rng(seed).permutation(len(nodes))
-    src, dst = np.split(number[codes], 2)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(*np.split(number[codes], 2), len(nodes))
     by_number = nodes[np.argsort(number)]
     return pd.DataFrame({"node": by_number, "leader": by_number[root]})

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # The few functions that run inside Python tasks travel with those tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -49,6 +50,13 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_with_count(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
+    """Like ``staged``, with the number of rows written."""
+    written = Observation()
+    table = staged(rows.observe(written, F.count("*").alias("n")), path)
+    return table, written.get["n"]
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
