@@ -1,32 +1,40 @@
 """Fitting speed models: a great many small ones side by side, or one large one.
 
-MLlib spreads the rows of one model over the cluster, which suits the pooled model. Per-target models are the reverse
-case, so there Spark spreads the models, and splits only those whose samples are too many for a task.
+For per-target models Spark spreads the models, and splits only those whose samples are too many for a task. For the
+pooled model it spreads the rows. A fit that does not converge says so and stops no other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadcast.functions import clock, scoring
 from roadcast.operators.arrays import as_matrix, group_row, sum_arrays
-from roadcast.operators.softmax import MAX_STEPS, Search, advance, derivative_sums, fit
+from roadcast.operators.softmax import MAX_STEPS, Search, advance, derivative_sums, fit, minimise, predict
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed, over_all_tasks, staged
 
-FIT_COLUMNS = "n_train bigint, weights array<double>, log_loss double"
+FIT_COLUMNS = "n_train bigint, weights array<double>, log_loss double, converged boolean"
+TESTED = pa.schema(
+    {
+        **dict.fromkeys(["n_samples", "n_train", "n_test"], pa.int64()),
+        "n_classes": pa.int32(),
+        "accuracy": pa.float64(),
+        "weights": pa.list_(pa.float64()),
+        "converged": pa.bool_(),
+    }
+).insert(0, pa.field("target_id", pa.string()))
 SAMPLES_PER_TASK = 200_000
-# MLlib gives the only class of a training set an infinite score. This one is as good, and can be stored and added.
-CERTAIN_SCORE = 40.0
 
 
 def fit_classifiers(
@@ -36,7 +44,7 @@ def fit_classifiers(
     at_most: int | None = None,
     samples_per_task: int = SAMPLES_PER_TASK,
 ) -> DataFrame:
-    """One multinomial logistic regression per group of ``keys``, with its ``n_train``, ``weights`` and ``log_loss``.
+    """One multinomial logistic regression per group of ``keys``, with the ``FIT_COLUMNS``.
 
     Args:
         samples: The keys, ``minute_ts``, ``label`` and ``features``.
@@ -60,13 +68,18 @@ def fit_and_test(samples: DataFrame, recipe: Recipe = STANDARD, at_most: int | N
     """Fit each target on its training side and measure it on its test side.
 
     Returns:
-        Per target with samples: ``n_samples``, ``n_train``, ``n_test``, ``n_classes``, ``weights`` (null without
-        training samples) and ``accuracy`` (null if either side is empty).
+        Per target with samples: ``n_samples``, ``n_train``, ``n_test``, ``n_classes``, ``accuracy`` (null if either
+        side is empty), and ``weights`` and ``converged`` (null without training samples).
     """
-    samples = checkpointed(samples.select("target_id", "minute_ts", "label", "features", "side"))
+    samples = samples.select("target_id", "minute_ts", "label", "features", "side")
+    if at_most is not None and at_most <= SAMPLES_PER_TASK:
+        targets = over_all_tasks(samples, "target_id").groupBy("target_id")
+        return targets.applyInArrow(lambda own: _fit_and_test_one(own, recipe.n_classes), from_arrow_schema(TESTED))
+
+    samples = checkpointed(samples)
     trains, tests = F.col("side") == "train", F.col("side") == "test"
     fitted = fit_classifiers(samples.where(trains), ["target_id"], recipe, at_most)
-    models = checkpointed(fitted.select("target_id", "weights"))
+    models = checkpointed(fitted.select("target_id", "weights", "converged"))
 
     hit = F.when(tests, scoring.predicted_class(recipe=recipe) == F.col("label")).cast("double")
     outcomes = samples.join(models, "target_id", "left").select("target_id", "side", "label", hit.alias("hit"))
@@ -81,17 +94,29 @@ def fit_and_test(samples: DataFrame, recipe: Recipe = STANDARD, at_most: int | N
 
 
 def fit_pooled(samples: DataFrame, n_classes: int = STANDARD.n_classes) -> list[float] | None:
-    """The weights of one classifier for all samples, each class's block ending in its intercept; None without rows."""
-    if samples.isEmpty():
+    """The weights of one classifier for all samples, each class's block ending in its intercept; None without rows.
+
+    Every Newton step reads the samples once, so checkpoint costly ones first.
+    """
+    if (first := samples.select(F.array_size("features")).first()) is None:
         return None
-    # Without this, MLlib would leave out the top classes if no sample has them.
-    all_classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    label = F.col("label").cast("double").alias("label", metadata=all_classes)
-    estimator = LogisticRegression(family="multinomial", regParam=0.0, maxIter=300, tol=1e-3)
-    model = estimator.fit(samples.select(label, array_to_vector("features").alias("features")))
-    intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=CERTAIN_SCORE)
-    blocks = np.column_stack([model.coefficientMatrix.toArray(), intercepts])
-    return (blocks[1:] - blocks[0]).ravel().tolist()
+
+    def sums_at(weights: np.ndarray) -> np.ndarray:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0
+            for batch in batches:
+                x = np.column_stack([as_matrix(pa.table(batch), "features"), np.ones(len(batch))])
+                total = total + derivative_sums(x, batch["label"].to_numpy(), weights)
+            if np.ndim(total):
+                yield pa.record_batch({"sums": [total]})
+
+        partial_sums = samples.select("label", "features").mapInArrow(of_task, "sums array<double>")
+        return np.array(sum_arrays(partial_sums, [], "sums").first()[0])
+
+    search = minimise(sums_at, (n_classes - 1) * (first[0] + 1))
+    if not search.converged:
+        warnings.warn(f"the pooled fit did not converge; its log-loss is {search.log_loss:.4f}", stacklevel=2)
+    return search.weights.tolist()
 
 
 def fit_linear_filters(samples: DataFrame, penalty: float) -> DataFrame:
@@ -120,22 +145,37 @@ def fit_linear_filters(samples: DataFrame, penalty: float) -> DataFrame:
     return totals.applyInArrow(solve, "target_id string, n_train bigint, intercept double, weights array<double>")
 
 
+def _fit_one(group: pa.Table, keys: Sequence[str], n_classes: int) -> dict:
+    # A fixed order of addition makes reruns agree to the last bit.
+    group = group.sort_by("minute_ts")
+    search = fit(as_matrix(group, "features"), group["label"].to_numpy(), n_classes)
+    if not search.converged:
+        warnings.warn(f"the fit of {group.select(keys)[:1].to_pylist()} did not converge", stacklevel=1)
+    return dict(n_train=len(group), weights=search.weights, log_loss=search.log_loss, converged=search.converged)
+
+
+def _fit_and_test_one(own: pa.Table, n_classes: int) -> pa.Table:
+    train, test = (own.filter(pc.equal(own["side"], side)) for side in ("train", "test"))
+    row = _fit_one(train, ["target_id"], n_classes) if len(train) else {"n_train": 0}
+    if len(train) and len(test):
+        row["accuracy"] = np.mean(predict(as_matrix(test, "features"), row["weights"]) == test["label"].to_numpy())
+    counts = {"n_samples": len(own), "n_test": len(test), "n_classes": len(own["label"].unique())}
+    return pa.Table.from_pylist([{"target_id": own["target_id"][0].as_py(), **counts, **row}], TESTED)
+
+
 def _fit_in_tasks(samples: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
     def fit_group(group: pa.Table) -> pa.Table:
-        # A fixed order of addition makes reruns agree to the last bit.
-        group = group.sort_by("minute_ts")
-        weights, log_loss = fit(as_matrix(group, "features"), group["label"].to_numpy(), n_classes)
-        return group_row(group, keys, n_train=len(group), weights=weights, log_loss=log_loss)
+        return group_row(group, keys, **_fit_one(group, keys, n_classes))
 
     groups = over_all_tasks(samples, *keys).groupBy(*keys)
     return groups.applyInArrow(fit_group, _keyed(samples, keys, FIT_COLUMNS))
 
 
 def _fit_in_shards(samples: DataFrame, large: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
-    """Fit all large groups together, with one Spark job per Newton step."""
+    """Fit all large groups together, with one Spark job per Newton step. Shards are added in a fixed order."""
     keys = list(keys)
     shard = F.pmod(F.xxhash64("minute_ts"), F.col("n_shards")).alias("shard")
-    sharded = samples.join(large, keys).select(*keys, shard, "label", "features")
+    sharded = samples.join(large, keys).select(*keys, shard, "minute_ts", "label", "features")
     sharded = over_all_tasks(sharded, *keys, "shard").persist()
 
     zeros = F.array_repeat(F.lit(0.0), F.col("n_slots") * (n_classes - 1))
@@ -144,32 +184,36 @@ def _fit_in_shards(samples: DataFrame, large: DataFrame, keys: Sequence[str], n_
     try:
         for _ in range(MAX_STEPS):
             stepped = staged(_step_searches(searches, sharded, keys))
-            finished.append(stepped.where("done"))
-            searches = stepped.where(~F.col("done"))
+            finished.append(stepped.where("converged"))
+            searches = stepped.where(~F.col("converged"))
             if searches.isEmpty():
                 break
     finally:
         sharded.unpersist()
-    return reduce(DataFrame.union, finished, searches).select(*keys, "n_train", "weights", "log_loss")
+    return reduce(DataFrame.union, finished, searches).select(*keys, "n_train", "weights", "log_loss", "converged")
 
 
 def _step_searches(searches: DataFrame, sharded: DataFrame, keys: list[str]) -> DataFrame:
     def shard_sums(shard: pa.Table, trial: pa.Table) -> pa.Table:
         if not len(shard) or not len(trial):
-            return shard.select(keys)[:0].append_column("sums", pa.array([], pa.list_(pa.float64())))
+            return shard.select([*keys, "shard"])[:0].append_column("sums", pa.array([], pa.list_(pa.float64())))
+        shard = shard.sort_by("minute_ts")
         sums = derivative_sums(as_matrix(shard, "features"), shard["label"].to_numpy(), as_matrix(trial, "trial")[0])
-        return group_row(shard, keys, sums=sums)
+        return group_row(shard, [*keys, "shard"], sums=sums)
 
     def step(row: pa.Table) -> pa.Table:
         weights, tried, sums = (as_matrix(row, column)[0] for column in ("weights", "step", "sums"))
+        sums = sums.reshape(row["n_summed"][0].as_py(), -1).sum(axis=0)
         search = advance(Search(weights, tried, row["log_loss"][0].as_py()), sums)
         return group_row(row, [*keys, "n_shards"], n_train=int(sums[0]), **search._asdict())
 
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
     trials = searches.select(*keys, F.zip_with("weights", "step", lambda w, s: w + s).alias("trial"), every_shard)
     paired = sharded.groupBy(*keys, "shard").cogroup(trials.groupBy(*keys, "shard"))
-    sums = sum_arrays(paired.applyInArrow(shard_sums, _keyed(sharded, keys, "sums array<double>")), keys, "sums")
-    columns = f"{FIT_COLUMNS}, n_shards bigint, step array<double>, done boolean"
+    of_shards = paired.applyInArrow(shard_sums, _keyed(sharded, [*keys, "shard"], "sums array<double>"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("shard", "sums")))["sums"])
+    sums = of_shards.groupBy(*keys).agg(in_order.alias("sums"), F.count("*").alias("n_summed"))
+    columns = f"{FIT_COLUMNS}, n_shards bigint, step array<double>"
     return searches.join(sums, keys).groupBy(*keys).applyInArrow(step, _keyed(sharded, keys, columns))
 
 

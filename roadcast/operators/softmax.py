@@ -6,32 +6,37 @@ one whose sums Spark adds up over many.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
 BATCH_SIZE = 512
-MAX_STEPS = 100
+MAX_STEPS = 1000
 # A search ends when a full step promises to lower the mean log-loss by less than MIN_GAIN. Where classes can be
 # separated perfectly there is no optimum, and it ends at LOW_LOSS.
 MIN_GAIN = 5e-4
 LOW_LOSS = 1e-2
+# It also ends when a step has been shortened until the loss no longer changes by more than this share.
+ROUNDING = 1e-15
+# The largest sample is measured by a norm of this order over all samples' sizes, since only sums can be passed on.
+SIZE_NORM = 8
 # Keeps steps finite when slots repeat or are constant. It shapes the path, not the optimum.
 DAMPING = 1e-7
 
 
 class Search(NamedTuple):
-    """The best weights so far, their mean log-loss, and the step to try next."""
+    """The best weights so far, their mean log-loss, the step to try next, and whether there is nothing left to gain."""
 
     weights: np.ndarray
     step: np.ndarray
     log_loss: float = np.inf
-    done: bool = False
+    converged: bool = False
 
 
 def derivative_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The number of samples, and their summed log-loss, gradient and Hessian, in one vector."""
+    """The number of samples, two sums of their sizes, and their summed log-loss, gradient and Hessian."""
     batches = (slice(start, start + BATCH_SIZE) for start in range(0, len(x), BATCH_SIZE))
     return reduce(np.add, (_batch_sums(x[batch], labels[batch], weights) for batch in batches))
 
@@ -49,35 +54,53 @@ def _batch_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.nd
     weighted = (chances[:, :, None] * x[:, None, :]).reshape(n, -1)
     hessian = -(weighted.T @ weighted).reshape(len(blocks), slots, len(blocks), slots)
     hessian[blocks, :, blocks, :] += (weighted.T @ x).reshape(len(blocks), slots, slots)
-    return np.concatenate([[n, -log_chances[np.arange(n), labels].sum()], gradient.ravel(), hessian.ravel()])
+    squares = 1 + np.einsum("ij,ij->i", x, x)
+    sizes = np.log(squares).sum() / 2, (squares ** (SIZE_NORM // 2)).sum()
+    return np.concatenate([[n, *sizes, -log_chances[np.arange(n), labels].sum()], gradient.ravel(), hessian.ravel()])
 
 
 def advance(search: Search, sums: np.ndarray) -> Search:
-    """Take the step if the ``derivative_sums`` at its end show a lower loss, and shorten it if not."""
+    """Take the step if the ``derivative_sums`` at its end show a lower loss, and shorten it if not.
+
+    The curvature of one absurdly large sample hides what the others have to gain, until the steps have made its class
+    certain. So the gain at which a search may end is divided by how much the largest sample exceeds a typical one.
+    """
     size = len(search.weights)
-    means = sums[1:] / sums[0]
+    means = sums[3:] / sums[0]
     log_loss, gradient, hessian = means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
     if not log_loss < search.log_loss:
-        return search._replace(step=search.step / 4)
+        return search._replace(step=search.step / 4, converged=bool(log_loss <= search.log_loss * (1 + ROUNDING)))
     hessian.flat[:: size + 1] += DAMPING * (np.abs(hessian.diagonal()) + 1)
     step = -np.linalg.solve(hessian, gradient)
-    done = log_loss < LOW_LOSS or -gradient @ step / 2 < MIN_GAIN
-    return Search(search.weights + search.step, step, float(log_loss), bool(done))
+    excess = sums[2] ** (1 / SIZE_NORM) / np.exp(sums[1] / sums[0])
+    converged = log_loss < LOW_LOSS or 0 <= -gradient @ step / 2 < MIN_GAIN / excess
+    return Search(search.weights + search.step, step, float(log_loss), bool(converged))
+
+
+def minimise(sums_at: Callable[[np.ndarray], np.ndarray], n_weights: int) -> Search:
+    """Search from zero, given a way to get the ``derivative_sums``. It gives up, unconverged, after ``MAX_STEPS``."""
+    search = Search(np.zeros(n_weights), np.zeros(n_weights))
+    for _ in range(MAX_STEPS):
+        search = advance(search, sums_at(search.weights + search.step))
+        if search.converged:
+            break
+    return search
 
 
-def fit(x: np.ndarray, labels: np.ndarray, n_classes: int) -> tuple[np.ndarray, float]:
-    """The weights and mean log-loss for samples that are all at hand."""
+def fit(x: np.ndarray, labels: np.ndarray, n_classes: int) -> Search:
+    """The finished search for samples that are all at hand."""
     n, slots = x.shape
     if slots > n:
         # A long list has more slots than samples, and only directions that the samples span can matter.
         basis, coordinates = np.linalg.qr(x.T)
-        weights, log_loss = fit(coordinates.T, labels, n_classes)
-        return (weights.reshape(-1, n) @ basis.T).ravel(), log_loss
+        search = fit(coordinates.T, labels, n_classes)
+        return search._replace(weights=(search.weights.reshape(-1, n) @ basis.T).ravel())
+    return minimise(lambda weights: derivative_sums(x, labels, weights), (n_classes - 1) * slots)
 
-    start = np.zeros((n_classes - 1) * slots)
-    search = Search(start, start)
-    for _ in range(MAX_STEPS):
-        search = advance(search, derivative_sums(x, labels, search.weights + search.step))
-        if search.done:
-            break
-    return search.weights, search.log_loss
+
+def predict(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The classes that serving would give: products are added in slot order, and a tie goes to the lowest class."""
+    scores = np.zeros((len(x), len(weights) // x.shape[1] + 1))
+    for column, slot_weights in zip(x.T, weights.reshape(-1, x.shape[1]).T):
+        scores[:, 1:] += column[:, None] * slot_weights
+    return scores.argmax(axis=1)
