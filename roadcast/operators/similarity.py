@@ -2,13 +2,12 @@
 
 Points are put in order of the random pivots that are nearest to them, which brings close points together (Esuli's
 permutation prefix index). The order is cut into blocks of equal size, however crowded a region is, and each block
-yields the best few partners of its points. Orders with new pivots are added until the recall, measured exactly on a
-fixed number of probes, is high enough.
+yields the best few partners of its points. Orders with new pivots and wider blocks are added until the recall,
+measured exactly on a fixed number of probes, is high enough.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -22,6 +21,7 @@ from roadcast.operators.ranking import with_place
 from roadcast.runtime import checkpointed, over_all_tasks
 
 BLOCK_SIZE = 512
+MAX_BLOCK_SIZE = 2048
 ORDERS_PER_PASS = 6
 MAX_PASSES = 64
 # A point's code has one byte for each of its nearest pivots.
@@ -31,17 +31,18 @@ PROBES = 400
 
 PAIRS = "id string, other_id string, distance double"
 
-log = logging.getLogger(__name__)
-
 
 def nearest_neighbors(points: DataFrame, k: int, min_recall: float = 0.9, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each ``id`` and ``vector``, ``k`` near points: ``other_id``, Euclidean ``distance`` and ``place`` from 1."""
+    """For each ``id`` and ``vector``, ``k`` near points: ``other_id``, Euclidean ``distance`` and ``place`` from 1.
+
+    It is an error if ``MAX_PASSES`` do not reach the recall.
+    """
     if block_size < 2 * (k + 1):
         raise ValueError("block_size is too small to give every point k partners")
     points = checkpointed(points.select("id", "vector"))
     n_points = points.count()
-    if n_points <= block_size:
-        return _best(_search_blocks(points.withColumn("block", F.lit(0)), k), k)
+    if n_points < 2:
+        return _best(points.selectExpr("id", "id AS other_id", "0D AS distance"), k)
 
     truth = checkpointed(_exact_reach(points, k))
     found = None
@@ -51,8 +52,8 @@ def nearest_neighbors(points: DataFrame, k: int, min_recall: float = 0.9, block_
         recall = found.join(truth, "id").agg(F.avg((F.col("distance") <= F.col("reach")).cast("double"))).first()[0]
         if recall >= min_recall:
             return found
-    log.warning("nearest neighbours reached a recall of only %.2f; try a larger block_size", recall)
-    return found
+        block_size = max(block_size, min(2 * block_size, MAX_BLOCK_SIZE))
+    raise RuntimeError(f"nearest neighbours reached a recall of only {recall:.2f}; try a larger block_size")
 
 
 def _draw(points: DataFrame, size: int, seed: int) -> pa.Table:

@@ -92,6 +92,13 @@ def test_neighbors_are_found_across_many_blocks_when_a_third_of_the_points_are_e
     assert_good_neighbors(rows_of(found.select("id", "place", "other_id", "distance")), vectors, 5)
 
 
+def test_a_recall_that_is_not_reached_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("roadcast.operators.similarity.MAX_PASSES", 1)
+    vectors = {f"p{n}": vector for n, vector in enumerate(np.random.default_rng(4).normal(size=(900, 40)))}
+    with pytest.raises(RuntimeError, match="recall"):
+        nearest_neighbors(frame(spark, vectors.items(), "id string, vector array<double>"), 5, block_size=12)
+
+
 def test_with_few_points_all_the_others_are_neighbors(spark):
     vectors = {"a": np.array([0.0]), "b": np.array([1.0]), "c": np.array([-1.0])}
     found = nearest_neighbors(frame(spark, vectors.items(), "id string, vector array<double>"), 5)
