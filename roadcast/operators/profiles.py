@@ -18,6 +18,7 @@ from roadcast.runtime import checkpointed, over_all_tasks
 
 PAIR = ["target_id", "monitor_id"]
 QUARTERS_PER_DAY = clock.DAY // clock.QUARTER_HOUR
+KMEANS_STEPS = 1000
 
 
 def lag_correlations(pairs: DataFrame, buckets: DataFrame, lags: Sequence[int]) -> DataFrame:
@@ -42,7 +43,10 @@ def lag_correlations(pairs: DataFrame, buckets: DataFrame, lags: Sequence[int])
         .select(*pairs.columns, "lag_minutes", F.inline(F.arrays_zip("now", "then")))
         .where(F.col("now").isNotNull() & F.col("then").isNotNull())
     )
-    correlation = F.try_divide(F.covar_pop("now", "then"), F.sqrt(F.var_pop("now") * F.var_pop("then")))
+    # Merging partial variances leaves rounding noise, so a constant side is told by its range.
+    both_vary = (F.min("now") < F.max("now")) & (F.min("then") < F.max("then"))
+    spreads = F.sqrt(F.var_pop("now") * F.var_pop("then"))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop("now", "then"), spreads))
     return minutes.groupBy(*pairs.columns, "lag_minutes").agg(
         F.count("*").alias("n_pairs"), correlation.alias("correlation")
     )
@@ -117,11 +121,15 @@ def road_kinds(buckets: DataFrame, n_kinds: int = 5, recipe: Recipe = STANDARD)
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        kmeans = KMeans(featuresCol="point", predictionCol="cluster", k=n_kinds, initSteps=4, maxIter=100, tol=1e-3)
-        assigned = kmeans.setSeed(recipe.seed).fit(points).transform(points)
+        kmeans = KMeans(featuresCol="point", predictionCol="cluster", k=n_kinds, initSteps=4, tol=1e-3)
+        model = kmeans.setSeed(recipe.seed).setMaxIter(KMEANS_STEPS).fit(points)
+        if model.summary.numIter >= KMEANS_STEPS:
+            raise RuntimeError(f"the clustering did not converge in {KMEANS_STEPS} steps")
+        assigned = model.transform(points)
 
     mean = F.array(*(F.avg(F.col("class_shares")[k]) for k in range(recipe.n_classes)))
-    squares = F.zip_with("class_shares", "mean", lambda share, center: (share - center) ** 2)
+    means = dict(assigned.groupBy("cluster").agg(mean).collect())
+    own_mean = F.lit([means.get(kind, [0.0]) for kind in range(n_kinds)])[F.col("cluster")]
+    squares = F.zip_with("class_shares", own_mean, lambda share, center: (share - center) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    with_means = assigned.join(assigned.groupBy("cluster").agg(mean.alias("mean")), "cluster")
-    return with_means.select("monitor_id", "class_shares", "cluster", distance.alias("distance"))
+    return assigned.select("monitor_id", "class_shares", "cluster", distance.alias("distance"))
