@@ -32,7 +32,9 @@ def payload_members(payload: Column) -> Column:
 
 
 def reading_members(payload: Column) -> Column:
-    """The members ``monitor_id`` and ``speed`` as a struct of text.
+    """The members ``monitor_id`` and ``speed`` as a struct of text, with the payload as ``malformed`` if it is that.
+
+    A malformed payload may still show the members that came before its fault. A blank one gives null.
 
     Nearly all payloads have the plain layout. Cutting those at their quotes costs a fraction of setting up a JSON
     parser, which is left with the rest.
@@ -40,8 +42,11 @@ def reading_members(payload: Column) -> Column:
     plain = F.struct(
         F.substring_index(F.substring_index(payload, '"', 4), '"', -1).alias("monitor_id"),
         F.substring_index(F.substring_index(payload, '"', -2), '"', 1).alias("speed"),
+        F.lit(None).cast("string").alias("malformed"),
     )
-    parsed = F.from_json(F.regexp_replace(payload, NEGATIVE_ZERO_SPEED, '$1"-0"'), "monitor_id string, speed string")
+    signed = F.regexp_replace(payload, NEGATIVE_ZERO_SPEED, '$1"-0"')
+    options = {"columnNameOfCorruptRecord": "malformed"}
+    parsed = F.from_json(signed, "monitor_id string, speed string, malformed string", options)
     return F.when(payload.rlike(PLAIN_PAYLOAD), plain).otherwise(parsed)
 
 

@@ -40,17 +40,20 @@ def inspect(messages: DataFrame) -> DataFrame:
     payload, monitor_id, speed_text = F.col("payload"), F.col("members.monitor_id"), F.col("members.speed")
     speed = wire.parse_speed(speed_text)
     has_id = monitor_id.isNotNull() & (monitor_id != "")
+    valid = has_id & speed.isNotNull()
     reason = (
-        F.when(~has_id, F.when(wire.payload_members(payload).isNull(), "malformed").otherwise("missing_id"))
+        F.when(valid, None)
+        .when(F.col("members").isNull(), "malformed")
+        .when(~has_id, "missing_id")
         .when(speed_text.isNull(), "missing_speed")
-        .when(speed.isNull(), "bad_speed")
+        .otherwise("bad_speed")
     )
     parsed = messages.withColumn("members", wire.reading_members(payload))
     # Filters are not pushed through a generator. Without one, each of them would parse the payload again.
     parsed = parsed.withColumn("members", F.explode(F.array("members")))
-    return parsed.withColumns(
-        {"monitor_id": monitor_id, "speed": speed, "valid": has_id & speed.isNotNull(), "reason": reason}
-    ).drop("members")
+    whole = parsed.withColumn("members", F.when(F.col("members.malformed").isNull(), F.col("members")))
+    found = {"monitor_id": monitor_id, "speed": speed, "valid": valid, "reason": reason}
+    return whole.withColumns(found).drop("members")
 
 
 def decode(messages: DataFrame) -> DataFrame:
