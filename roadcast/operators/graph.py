@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -43,6 +45,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
+def nearest_seeds(seeds: DataFrame, links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each ``node`` that is linked to some seed ``node``, the least ``hops`` and the lowest such ``seed``.
+
+    The links, which must go both ways, are cut into pieces of bounded size that keep connected parts together. A pass
+    searches each piece to its end, so further passes are needed only where a shortest path crosses into another piece.
+    """
+    links, n_links = staged_with_count(links)
+    placed = links.join(connected_components(links, edges_per_task).withColumnRenamed("node", "src"), "src")
+    ranges = placed.repartitionByRange(math.ceil(n_links / edges_per_task) or 1, "component", "src", "dst")
+    pieces = staged(ranges.select(F.spark_partition_id().alias("piece"), "src", "dst"))
+    entrances = pieces.select("piece", F.col("src").alias("node")).distinct()
+
+    best = staged(seeds.selectExpr("node", "0 AS hops", "node AS seed", "true AS is_new"))
+    while not (improved := best.where("is_new")).isEmpty():
+        starts = staged(improved.join(entrances, "node")).groupBy("piece")
+        offers = starts.cogroup(pieces.groupBy("piece")).applyInPandas(_search_piece, best.schema)
+        shortest = F.min(F.struct("hops", "seed", "is_new")).alias("way")
+        known = best.withColumn("is_new", F.lit(False)).union(offers)
+        best = staged(known.groupBy("node").agg(shortest).select("node", "way.*"))
+    return best.drop("is_new")
+
+
 def spread(
     seeds: DataFrame, links: DataFrame, combine: Column, per: Sequence[str] = (), closed: DataFrame | None = None
 ) -> DataFrame:
@@ -85,6 +109,19 @@ def lowest_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarr
     return root
 
 
+def _search_piece(starts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    queue, linked, settled = sorted(zip(starts["hops"], starts["seed"], starts["node"])), defaultdict(list), {}
+    for src, dst in zip(links["src"], links["dst"]) if queue else ():
+        linked[src].append(dst)
+    while queue:
+        hops, seed, node = heapq.heappop(queue)
+        if node not in settled:
+            settled[node] = (node, hops, seed, True)
+            for other in linked[node]:
+                heapq.heappush(queue, (hops + 1, seed, other))
+    return pd.DataFrame(settled.values(), columns=["node", "hops", "seed", "is_new"])
+
+
 def _local_leaders(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     """``node`` and ``leader`` for each piece in which a node occurs."""
 

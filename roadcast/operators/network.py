@@ -75,10 +75,9 @@ def propagation(state_changes: DataFrame, relations: DataFrame, within_minutes:
 
 def nearest_served(relations: DataFrame, targets: DataFrame) -> DataFrame:
     """For each monitor, the closest target with usable weights, ``served_by``, and the ``hops`` to it."""
-    seeds = models.with_usable_model(targets).selectExpr("target_id AS node", "target_id AS served_by")
-    reached = graph.spread(seeds, staged(lists.links(relations)), F.min("served_by").alias("served_by"))
-    monitors = lists.monitors(relations).join(reached.withColumnRenamed("node", "monitor_id"), "monitor_id", "left")
-    return monitors.select("monitor_id", "served_by", "hops")
+    seeds = models.with_usable_model(targets).selectExpr("target_id AS node")
+    reached = graph.nearest_seeds(seeds, lists.links(relations)).toDF("monitor_id", "hops", "served_by")
+    return lists.monitors(relations).join(reached, "monitor_id", "left").select("monitor_id", "served_by", "hops")
 
 
 def estimate_gaps(buckets: DataFrame, relations: DataFrame) -> DataFrame:

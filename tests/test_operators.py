@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadcast import Recipe
-from roadcast.operators import features, fitting, forecasts, graph, models, ranking, series
+from roadcast.operators import features, fitting, forecasts, graph, messages, models, profiles, ranking, series, softmax
+from roadcast.runtime import staged
 from tests import brute_force as plain
 from tests.compare import assert_rows, records_of, rows_of
 from tests.made_up import at, bucket_frame, frame
@@ -95,11 +96,60 @@ def test_components_of_a_graph_much_larger_than_a_task(spark):
     assert_rows(groups, [(sorted(component),) for component in plain.components(plain.adjacency(edges))])
 
 
+@pytest.mark.parametrize(("edges_per_task", "most_passes"), [(graph.EDGES_PER_TASK, 2), (1500, 5)])
+def test_a_long_chain_is_searched_in_a_few_passes(spark, monkeypatch, edges_per_task, most_passes):
+    tables = []
+    monkeypatch.setattr(graph, "staged", lambda rows: tables.append(rows.columns) or staged(rows))
+    names = [f"{number:04d}" for number in range(2001)]
+    edges = [*zip(names, names[1:]), ("x", "y")]
+    links = frame(spark, edges + [edge[::-1] for edge in edges], "src string, dst string")
+    found = graph.nearest_seeds(frame(spark, [("0000",), ("0100",)], "node string"), links, edges_per_task)
+    assert_rows(found, [(name, *min((place, "0000"), (abs(place - 100), "0100"))) for place, name in enumerate(names)])
+    assert tables.count(["node", "hops", "seed", "is_new"]) - 1 <= most_passes
+
+
+def test_frozen_monitors_correlate_with_nothing(spark, shuffled_joins):
+    rng, frozen = random.Random(2), [f"frozen {number}" for number in range(20)]
+    speeds = [(name, minute, (101 + number) / 3) for number, name in enumerate(frozen) for minute in range(400)]
+    buckets = bucket_frame(spark, speeds + [("live", minute, rng.uniform(0, 90)) for minute in range(400)])
+    relations = frame(spark, [(name, [name, "live", frozen[0]]) for name in frozen], "monitor_relations")
+    assert_rows(profiles.listed_correlations(buckets, relations).select("correlation").distinct(), [(None,)])
+    assert profiles.best_predictors(buckets, relations).isEmpty()
+
+
+def test_every_cut_of_a_nested_payload_is_malformed(spark):
+    wholes = ['{"monitor_id":"0001","speed":{"a":[1]}}', '{"monitor_id":"1","speed":"5","malformed":{"a":["b"]}}']
+    cuts = [whole[:length] for whole in wholes for length in range(len(whole))]
+    found = messages.inspect(frame(spark, [(text,) for text in wholes + cuts], "payload string"))
+    assert_rows(found.select("payload", "reason"), zip(wholes + cuts, ["bad_speed", None] + ["malformed"] * len(cuts)))
+
+
+@pytest.mark.parametrize(("label", "slot"), [(6, 0), (6, 1), (2, 3)])
+def test_one_absurd_speed_does_not_end_a_fit_early(spark, label, slot):
+    rows = noisy_samples("a", 300)
+    absurd = np.full(6, 50.0)
+    absurd[slot] = 2147483847 / 5
+    rows.append(("a", at(300), label, absurd))
+    x, labels = np.array([[*row[3], 1.0] for row in rows]), [row[2] for row in rows]
+    # Beyond a size at which the plain method still works, the sample's size hardly changes what can be attained.
+    lowest = plain.lowest_log_loss(np.minimum(x, 3000), labels)
+    assert plain.log_loss(x, labels, fitting.fit_pooled(frame(spark, rows, SAMPLES))) < lowest + 0.05
+    assert softmax.fit(x, np.array(labels), 7).converged
+
+
+def test_a_fit_that_is_cut_short_says_so(monkeypatch):
+    monkeypatch.setattr(softmax, "MAX_STEPS", 2)
+    _, _, labels, x = map(np.array, zip(*noisy_samples("a", 300)))
+    assert not softmax.fit(x, labels, 7).converged
+
+
 def test_a_target_fitted_in_shards_gets_the_same_model(spark):
     rows = noisy_samples("hot", 900) + noisy_samples("warm", 400, 3) + noisy_samples("cold", 150)
     samples = frame(spark, rows, SAMPLES)
     whole = fitting.fit_classifiers(samples, ["target_id"])
     assert_rows(fitting.fit_classifiers(samples, ["target_id"], samples_per_task=200), rows_of(whole), tolerance=1e-7)
+    one, other = (fitting.fit_classifiers(samples.repartition(n), ["target_id"], samples_per_task=200) for n in (2, 7))
+    assert_rows(one, rows_of(other), tolerance=0)
 
 
 def test_the_fit_is_as_good_as_that_of_mllib(spark):
