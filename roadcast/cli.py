@@ -6,25 +6,26 @@ import argparse
 import dataclasses
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.functions import clock
 from roadcast.jobs import maintain
-from roadcast.jobs.forecast import answer_requests, forecast_minute
-from roadcast.jobs.publish import publish_uploads
+from roadcast.jobs.forecast import answer_requests, forecast_from_registry, forecast_minute
+from roadcast.jobs.outlook import write_outlook
+from roadcast.jobs.publish import RejectedUploads, publish_uploads, start_publishing
 from roadcast.jobs.train import train_models
-from roadcast.operators import models
+from roadcast.operators import models, sites
 from roadcast.plans.catalog import named_queries
 from roadcast.recipe import Recipe
 from roadcast.sources import files
-from roadcast.sources.inputs import read_table
+from roadcast.sources.inputs import read_table, stream_table
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteLog, MinuteSource, MinuteStore
 from roadcast.sources.tables import SnapshotTable
 from roadcast.sources.topic import Topic, open_topic
-from roadcast.streaming.ingest import start_ingest
+from roadcast.streaming.ingest import DailyReplica, MisaddressedWrites, keep_up, start_ingest
 from roadcast.streaming.schedule import Schedule, wait_for
 from roadcast.streaming.service import ForecastService
 
@@ -33,20 +34,24 @@ PATHS = {
     "data": "folder of input tables",
     "folder": "folder for all of the service's tables and checkpoints",
     "forecasts": "forecast store",
-    "into": "new minute store",
+    "into": "table to write",
     "log": "write log of a key-value minute store",
     "metrics": "table of each target's training result",
     "models": "table of trained models",
     "output": "new folder for the result",
-    "quarantine": "table for invalid messages",
+    "quarantine": "table for invalid messages or writes",
     "readings": "table of vehicle readings",
     "registry": "model registry",
     "rejects": "table for the rows that are set aside",
     "relations": "table of targets and their monitors",
+    "replica": "typed copy of a key-value minute store",
     "requests": "table of forecast requests",
+    "sites": "table of the monitors' places",
     "store": "minute store",
     "topic": "kafka://<servers>/<name>, or a folder",
 }
+# The kinds of store from which jobs can read buckets.
+MINUTES = "store|replica|log"
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -55,10 +60,22 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publish_uploads(uploads, _topic(spark, args), SnapshotTable(spark, args.rejects))
 
 
+def relay(spark: SparkSession, args: Namespace) -> None:
+    """Keep publishing the vehicle readings that arrive in a folder."""
+    uploads, rejects = stream_table(spark, "vehicle_readings", args.readings), RejectedUploads(spark, args.rejects)
+    wait_for([start_publishing(uploads, _topic(spark, args), rejects, _schedule(args))])
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream messages into the minute store."""
-    schedule = Schedule(args.checkpoint, args.catch_up, args.trigger_seconds)
-    wait_for(start_ingest(_topic(spark, args).stream(), MinuteStore(spark, args.store), args.quarantine, schedule))
+    store = MinuteStore(spark, args.store)
+    wait_for(start_ingest(_topic(spark, args).stream(), store, args.quarantine, _schedule(args)))
+
+
+def replicate(spark: SparkSession, args: Namespace) -> None:
+    """Keep a compacted, typed copy of a key-value minute store."""
+    replica, quarantine = DailyReplica(spark, args.replica), MisaddressedWrites(spark, args.quarantine)
+    keep_up(stream_table(spark, "minute_store", args.log), replica, quarantine, _schedule(args))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -72,8 +89,20 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy a minute store without its replaced rows."""
-    MinuteStore(spark, _existing(spark, args.store)).compact_into(args.into)
+    """Compact all hours of a minute store in place. One that a stream writes to does this by itself."""
+    MinuteStore(spark, _existing(spark, args.store)).compact()
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export the minutes, forecasts and model pointers as key-value cells."""
+    paths = {MinuteStore: args.store, ForecastStore: args.forecasts, ModelRegistry: args.registry}
+    stores = [kind(spark, _existing(spark, path)) for kind, path in paths.items()]
+    maintain.export_cells(*stores, SnapshotTable(spark, args.into))
+
+
+def relate(spark: SparkSession, args: Namespace) -> None:
+    """Derive a table of relations from where the monitors stand."""
+    sites.relations_along_roads(read_table(spark, "monitor_sites", args.sites)).write.parquet(args.output)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +118,18 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     forecast_minute(*sources, ForecastStore(spark, args.forecasts), args.minute, args.targets, _recipe(args))
 
 
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Forecast one minute from the saved models alone, and set aside those that do not fit their recipe."""
+    registry, store = ModelRegistry(spark, _existing(spark, args.registry)), ForecastStore(spark, args.forecasts)
+    misfits = SnapshotTable(spark, args.rejects)
+    forecast_from_registry(registry, _minutes(spark, args), store, misfits, args.minute, args.targets)
+
+
+def outlook(spark: SparkSession, args: Namespace) -> None:
+    """Forecast a whole day from the same weekday in earlier weeks."""
+    write_outlook(_minutes(spark, args), args.into, args.day)
+
+
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Forecast what a table of requests asks for."""
     requests = read_table(spark, "forecast_requests", args.requests)
@@ -136,23 +177,31 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(publish, "readings", "topic", "rejects")
     ingesting = command(ingest, "topic", "store", "quarantine", "checkpoint")
+    relaying = command(relay, "readings", "topic", "rejects", "checkpoint")
+    replicating = command(replicate, "log", "replica", "quarantine", "checkpoint")
     command(load, "log", "store")
     command(backfill, "topic", "store", "quarantine")
-    command(compact, "store", "into")
-    training = command(train, "store|log", "relations", "registry", "metrics")
-    forecasting = command(forecast, "store|log", "relations", "registry|models", "forecasts")
-    command(answer, "requests", "store|log", "relations", "registry|models", "forecasts", "rejects")
+    command(compact, "store")
+    command(export, "store", "forecasts", "registry", "into")
+    command(relate, "sites", "output")
+    training = command(train, MINUTES, "relations", "registry", "metrics")
+    forecasting = command(forecast, MINUTES, "relations", "registry|models", "forecasts")
+    predicting = command(predict, MINUTES, "registry", "forecasts", "rejects")
+    looking_ahead = command(outlook, MINUTES, "into")
+    command(answer, "requests", MINUTES, "relations", "registry|models", "forecasts", "rejects")
     command(run, "topic", "relations", "folder")
     serving = command(serve, "topic", "relations", "folder")
     command(query, "data", "output").add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
 
     training.add_argument("--as-of", type=_utc_minute, help="last minute to learn from (default: the latest)")
-    forecasting.add_argument("--minute", type=_utc_minute, help="minute to forecast (default: the next)")
+    looking_ahead.add_argument("--day", type=date.fromisoformat, help="UTC date to forecast (default: the next)")
     serving.add_argument("--retrain-minutes", type=int, default=60)
-    for sub in (training, forecasting):
+    for sub in (forecasting, predicting):
+        sub.add_argument("--minute", type=_utc_minute, help="minute to forecast (default: the next)")
+    for sub in (training, forecasting, predicting):
         sub.add_argument("--targets", nargs="+", help="target ids (default: all)")
-    for sub in (ingesting, serving):
+    for sub in (ingesting, relaying, replicating, serving):
         sub.add_argument("--catch-up", action="store_true", help="end once everything has been read")
         sub.add_argument("--trigger-seconds", type=int, default=Schedule.trigger_seconds)
     return parser
@@ -168,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_recipe_arguments(parser: argparse.ArgumentParser) -> None:
-    group = parser.add_argument_group("recipe", "modelling settings; training and forecasting need the same")
+    group = parser.add_argument_group("recipe", "modelling settings; a saved model is served with its own")
     for field in dataclasses.fields(Recipe):
         kind = {"action": "store_true"} if isinstance(field.default, bool) else {"type": type(field.default)}
         flag = "--" + field.name.replace("_", "-")
@@ -183,6 +232,10 @@ def _recipe(args: Namespace) -> Recipe:
     return Recipe(**{field.name: getattr(args, field.name) for field in dataclasses.fields(Recipe)})
 
 
+def _schedule(args: Namespace) -> Schedule:
+    return Schedule(args.checkpoint, args.catch_up, args.trigger_seconds)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topic, dict(args.option))
 
@@ -201,6 +254,8 @@ def _existing(spark: SparkSession, path: str) -> str:
 def _minutes(spark: SparkSession, args: Namespace) -> MinuteSource:
     if args.store:
         return MinuteStore(spark, _existing(spark, args.store))
+    if args.replica:
+        return DailyReplica(spark, _existing(spark, args.replica))
     return MinuteLog(read_table(spark, "minute_store", args.log))
 
 

@@ -27,7 +27,12 @@ def instant(moment: datetime | None) -> Column:
     """A timestamp literal. A datetime without a zone is read as UTC."""
     if moment is None:
         return F.lit(None).cast("timestamp")
-    return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(micros(moment)))
+
+
+def micros(moment: datetime) -> int:
+    """Microseconds since the epoch."""
+    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
 
 
 def as_utc(moment: datetime) -> datetime:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadcast.functions import clock, scoring
 from roadcast.jobs.train import label_span, samples_in
 from roadcast.operators import features, fitting
-from roadcast.operators.buckets import Span
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed
 from roadcast.sources.stores import MinuteSource
@@ -43,16 +43,8 @@ def fit_on_all_history(
 def fit_for_fast_roads(buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """Fit and test each target on its whole history with the ``FAST_ROADS`` recipe, and list the intercepts apart."""
     tested = fitting.fit_and_test(features.samples(buckets, relations, FAST_ROADS), FAST_ROADS)
-    block_length = F.array_size("blocks") / (FAST_ROADS.n_classes - 1)
-    return tested.withColumnRenamed("weights", "blocks").select(
-        "target_id",
-        "n_samples",
-        F.col("n_classes").alias("n_levels"),
-        "n_test",
-        F.filter("blocks", lambda _, i: (i + 1) % block_length != 0).alias("weights"),
-        F.filter("blocks", lambda _, i: (i + 1) % block_length == 0).alias("intercepts"),
-        "accuracy",
-    )
+    counts = "n_samples", F.col("n_classes").alias("n_levels"), "n_test"
+    return tested.select("target_id", *counts, *scoring.intercepts_apart(FAST_ROADS), "accuracy")
 
 
 def fit_shared_model(

@@ -1,29 +1,34 @@
-"""The forecast jobs."""
+"""The forecast jobs.
+
+A model that was saved with its recipe is served with that. The ``recipe`` argument is for those that were not.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import clock
 from roadcast.operators import forecasts, models
-from roadcast.operators.buckets import ALL_TIME, Span, time_span
-from roadcast.operators.relations import select_targets, servable
+from roadcast.operators.relations import listed_monitors, select_targets, servable
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed
-from roadcast.sources.stores import ForecastStore, MinuteSource
+from roadcast.sources.registry import ModelRegistry
+from roadcast.sources.stores import ForecastStore, MinuteSource, wanted_buckets
 from roadcast.sources.tables import SnapshotTable, no_rows
 
 
-def forecast_asked(asked: DataFrame, minutes: MinuteSource, served: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
-    """One forecast per distinct ``target_id`` and ``forecast_ts``, reading only the hours that lie among them."""
+def forecast_asked(asked: DataFrame, minutes: MinuteSource, served: models.Served) -> DataFrame:
+    """One forecast per distinct ``target_id`` and ``forecast_ts``, reading only the monitors and hours behind them."""
     masks = checkpointed(forecasts.asked_masks(asked))
-    hours = time_span(masks, "hour_start") or ALL_TIME
-    history = minutes.buckets(hours.shifted(-recipe.lags, clock.MINUTES_PER_HOUR - 1))
-    return forecasts.predict(masks, history, served, recipe)
+    lags = max(recipe.lags for recipe in served)
+    history = wanted_buckets(minutes, forecasts.hours_behind(masks, _union(served.values()), lags))
+    return _union([forecasts.predict(masks, history, targets, recipe) for recipe, targets in served.items()])
 
 
 def answer_requests(
@@ -37,12 +42,12 @@ def answer_requests(
 ) -> DataFrame:
     """Forecast and store every minute that a sound request asks for, and set the other requests aside.
 
-    Returns the forecasts as stored. A target without a usable model gets null predictions.
+    Returns the forecasts as stored, and with a null prediction those of targets without a usable model.
     """
     unsound = forecasts.validate(requests, relations).where(F.col("status") != "ok")
     rejects.replace(unsound.select(*requests.columns, F.col("status").alias("reason")).distinct())
-    served = models.served_targets(relations, current_models, recipe)
-    return _store(forecast_asked(forecasts.asked_minutes(requests, relations), minutes, served, recipe), store)
+    served = models.served_by_recipe(relations, current_models, recipe)
+    return _store(forecast_asked(forecasts.asked_minutes(requests, relations), minutes, served), store)
 
 
 def forecast_minute(
@@ -55,17 +60,54 @@ def forecast_minute(
     recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Forecast and store one minute, by default the one after the latest data, for the given targets or for all."""
-    if minute is None:
-        as_of = minutes.latest_minute()
-        if as_of is None:
-            return no_rows(store.spark, store.schema)
-        minute = as_of + timedelta(minutes=1)
+    start, ahead = (minute, 0) if minute else (minutes.latest_minute(), 1)
+    return forecast_after(start, minutes, relations, current_models, store, targets, recipe, ahead)
+
+
+def forecast_after(
+    start: datetime | None,
+    minutes: MinuteSource,
+    relations: DataFrame,
+    current_models: DataFrame,
+    store: ForecastStore,
+    targets: Sequence[str] | None = None,
+    recipe: Recipe = STANDARD,
+    ahead: int = 1,
+) -> DataFrame:
+    """Forecast and store the minute that lies ``ahead`` of ``start``, and nothing without a start."""
+    if start is None:
+        return no_rows(store.spark, store.schema)
     relations = servable(select_targets(relations, targets))
-    masks = forecasts.asked_masks(relations.withColumn("forecast_ts", clock.instant(minute)))
-    history = minutes.buckets(Span(minute, minute).shifted(-recipe.lags, -1))
-    served = models.served_targets(relations, current_models, recipe)
-    return _store(forecasts.predict(masks, history, served, recipe), store)
+    served = models.served_by_recipe(relations, current_models, recipe)
+    masks = forecasts.asked_masks(relations.withColumn("forecast_ts", clock.shift_minutes(clock.instant(start), ahead)))
+
+    monitors = listed_monitors(_union(served.values())).select("monitor_id")
+    span = Span(start, start).shifted(ahead - max(each.lags for each in served), ahead - 1)
+    history = minutes.buckets(span, wanted=monitors if targets is None else F.broadcast(monitors))
+    return _store(_union([forecasts.predict(masks, history, some, each) for each, some in served.items()]), store)
+
+
+def forecast_from_registry(
+    registry: ModelRegistry,
+    minutes: MinuteSource,
+    store: ForecastStore,
+    misfits: SnapshotTable,
+    minute: datetime | None = None,
+    targets: Sequence[str] | None = None,
+) -> DataFrame:
+    """Forecast one minute from the saved models alone, and list in ``misfits`` those that do not fit their recipe."""
+    current = select_targets(registry.current(), targets)
+    lists = current.select("target_id", "neighbors")
+    usable = models.with_usable_model(_union(models.served_by_recipe(lists, current).values()))
+    misfits.replace(current.join(usable, "target_id", "left_anti").drop("weights"))
+    return forecast_minute(minutes, usable.select(*lists.columns), current, store, minute, targets)
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
 
 
 def _store(rows: DataFrame, store: ForecastStore) -> DataFrame:
-    return store.writes(write_seq=store.upsert(rows)).select(*store.fields.names)
+    """Null predictions are returned but not stored, so that they erase no earlier forecast."""
+    rows, is_null = checkpointed(rows), F.col("prediction").isNull()
+    return store.written_since(store.upsert(rows.where(~is_null))).unionByName(rows.where(is_null))

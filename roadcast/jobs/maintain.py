@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.operators import buckets, logs, messages
+from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
 from roadcast.sources.tables import SnapshotTable
 
@@ -21,6 +24,19 @@ def import_forecasts(log: DataFrame, store: ForecastStore, quarantine: SnapshotT
     store.upsert(logs.stored_forecasts(log))
 
 
+def export_cells(
+    minutes: MinuteStore, forecasts: ForecastStore, registry: ModelRegistry, into: SnapshotTable
+) -> DataFrame:
+    """Write the buckets, forecasts and model pointers as one snapshot of key-value cells, each with its ``kind``."""
+    cells = {
+        "minute": minutes.cells(),
+        "forecast": logs.forecasts_as_cells(forecasts.read().where(F.col("prediction").isNotNull())),
+        "model": registry.current().select(F.lit("model"), "target_id", "version"),
+    }
+    kinds = (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in cells.items())
+    return into.replace(reduce(DataFrame.union, kinds))
+
+
 def backfill(topic_messages: DataFrame, store: MinuteStore, quarantine: SnapshotTable) -> DataFrame:
     """Recompute the minutes of some messages and replace the stored ones. Returns the store with each ``action``."""
     quarantine.replace(messages.rejected(topic_messages))

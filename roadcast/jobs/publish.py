@@ -1,12 +1,22 @@
-"""The publishing job."""
+"""The publishing job, for a table of readings and for a stream of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.operators import messages
-from roadcast.sources.tables import SnapshotTable
+from roadcast.sources.commits import Batch
+from roadcast.sources.inputs import SCHEMAS
+from roadcast.sources.tables import SnapshotTable, Table
 from roadcast.sources.topic import Topic
+from roadcast.streaming.schedule import Schedule, cached
+
+
+class RejectedUploads(Table):
+    """Readings without a known monitor or speed."""
+
+    schema = f"{SCHEMAS['vehicle_readings']}, reason string"
 
 
 def publish_uploads(uploads: DataFrame, topic: Topic, rejects: SnapshotTable) -> None:
@@ -16,3 +26,14 @@ def publish_uploads(uploads: DataFrame, topic: Topic, rejects: SnapshotTable) ->
     """
     rejects.replace(messages.rejected_uploads(uploads))
     topic.publish(messages.encode(uploads))
+
+
+def start_publishing(uploads: DataFrame, topic: Topic, rejects: RejectedUploads, schedule: Schedule) -> StreamingQuery:
+    """Publish a stream of readings as they come. A folder gets each exactly once, and Kafka at least once."""
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            rejects.append(messages.rejected_uploads(rows), batch)
+            topic.publish(messages.encode(rows), batch)
+
+    return schedule.for_each_batch("publish", uploads, publish)

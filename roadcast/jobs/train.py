@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import clock, scoring
 from roadcast.operators import features, fitting
-from roadcast.operators.buckets import Span
-from roadcast.operators.relations import select_targets
+from roadcast.operators.relations import listed_monitors, select_targets
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import MinuteSource
 from roadcast.sources.tables import SnapshotTable
 
 COUNTS = ["n_samples", "n_train", "n_test"]
+# Where more than this is allowed, the standard top class would hold nearly all traffic.
+MOTORWAY_LIMIT = 70
+# With a lag less, the lookback is a minute shorter, so that the same minutes are labelled.
+MOTORWAY = Recipe(n_classes=11, lags=2, lookback_minutes=59, train_fill=60.0, intercept=True)
 
 
 def label_span(as_of: datetime | None, recipe: Recipe = STANDARD) -> Span:
@@ -25,9 +29,11 @@ def label_span(as_of: datetime | None, recipe: Recipe = STANDARD) -> Span:
     return Span.ending(as_of, recipe.label_minutes - 1)
 
 
-def samples_in(span: Span, minutes: MinuteSource, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
-    """A period's samples. Only that period and the few minutes before it are read."""
-    buckets = minutes.buckets(span.shifted(-recipe.lags, 0))
+def samples_in(
+    span: Span, minutes: MinuteSource, relations: DataFrame, recipe: Recipe = STANDARD, wanted: DataFrame | None = None
+) -> DataFrame:
+    """A period's samples. Only that period and the few minutes before it are read, of the ``wanted`` monitors."""
+    buckets = minutes.buckets(span.shifted(-recipe.lags, 0), wanted=wanted)
     return features.samples(buckets, relations, recipe).where(span.holds("minute_ts"))
 
 
@@ -36,6 +42,18 @@ def latest_samples(minutes: MinuteSource, relations: DataFrame, recipe: Recipe =
     return samples_in(label_span(minutes.latest_minute(), recipe), minutes, relations, recipe)
 
 
+def latest_labels(minutes: MinuteSource, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """The ``latest_samples`` without their features."""
+    return features.labels(minutes.buckets(label_span(minutes.latest_minute(), recipe)), relations, recipe)
+
+
+def by_road_recipe(relations: DataFrame, sites: DataFrame) -> dict[Recipe, DataFrame]:
+    """Sort relations by the recipe that suits the speed limit at their target."""
+    fast = sites.where(F.col("speed_limit") > MOTORWAY_LIMIT).select(F.col("monitor_id").alias("target_id"))
+    sides = {STANDARD: "left_anti", MOTORWAY: "left_semi"}
+    return {recipe: relations.join(fast, "target_id", how) for recipe, how in sides.items()}
+
+
 def train_models(
     minutes: MinuteSource,
     relations: DataFrame,
@@ -54,11 +72,13 @@ def train_models(
         targets: The targets to train; by default all.
 
     Returns:
-        The rows of the metrics table: every target's sample counts, weights, accuracy and version.
+        The rows of the metrics table: every target's sample counts, weights, accuracy and version, and whether its
+        fit ``converged``.
     """
     as_of = as_of or minutes.latest_minute()
     relations = select_targets(relations, targets)
-    samples = samples_in(label_span(as_of, recipe), minutes, relations, recipe)
+    wanted = None if targets is None else F.broadcast(listed_monitors(relations).select("monitor_id"))
+    samples = samples_in(label_span(as_of, recipe), minutes, relations, recipe, wanted)
     tested = fitting.fit_and_test(samples, recipe, at_most=recipe.label_minutes)
 
     accepted = scoring.passes_gate(F.col("accuracy"), recipe.min_accuracy)
@@ -67,10 +87,11 @@ def train_models(
         relations.join(tested, "target_id", "left")
         .fillna(0, COUNTS)
         .withColumns({"as_of": clock.instant(as_of), "accepted": accepted})
-        .select("target_id", "as_of", *COUNTS, "weights", "accuracy", "accepted", version.alias("version"))
+        .select("target_id", "as_of", *COUNTS, "weights", "accuracy", "accepted", version.alias("version"), "converged")
     )
 
     # An id made from the content lets a rerun recognise the models that it has already saved.
     identity = {"trained_at": F.col("as_of"), "model_id": F.shiftrightunsigned(F.xxhash64("version", "weights"), 1)}
-    registry.publish(report.join(relations, "target_id").withColumns(identity), recipe)
+    described = report.join(relations, "target_id").withColumns({**identity, "recipe": F.lit(recipe.saved())})
+    registry.publish(described, recipe)
     return report

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,38 +12,12 @@ KEY = ["monitor_id", "minute_ts"]
 TOTALS = ["speed_sum", "vehicle_count"]
 
 
-class Span(NamedTuple):
-    """A period with both ends included; ``None`` leaves an end open."""
-
-    first: datetime | None = None
-    last: datetime | None = None
-
-    @classmethod
-    def ending(cls, last: datetime | None, minutes: int) -> Span:
-        """From so many minutes before ``last`` through ``last``."""
-        return cls(last, last).shifted(-minutes, 0)
-
-    def shifted(self, first_by: int, last_by: int) -> Span:
-        """Move each end by a number of minutes."""
-        return Span(
-            self.first and self.first + timedelta(minutes=first_by),
-            self.last and self.last + timedelta(minutes=last_by),
-        )
-
-    def holds(self, time: str) -> Column:
-        """Whether a timestamp column lies in the period."""
-        not_before = F.col(time) >= clock.instant(self.first) if self.first else F.lit(True)
-        not_after = F.col(time) <= clock.instant(self.last) if self.last else F.lit(True)
-        return not_before & not_after
-
-
-ALL_TIME = Span()
-
-
-def time_span(rows: DataFrame, time: str) -> Span | None:
-    """The earliest and latest value of a timestamp column, or ``None`` without rows. Runs a job."""
-    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return None if ends[0] is None else Span(*(clock.EPOCH + timedelta(microseconds=end) for end in ends))
+def among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The rows of the monitors in ``wanted``, and just of their ``hour_start`` if it has one. ``None`` means all."""
+    if wanted is None:
+        return rows
+    hourly = rows.withColumn("hour_start", clock.period_start("minute_ts", clock.HOUR))
+    return hourly.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
 
 def single_vehicles(readings: DataFrame, time: str) -> DataFrame:

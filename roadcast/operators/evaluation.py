@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadcast.functions import scoring, speeds
 from roadcast.operators import features, models, ranking, traffic
 from roadcast.operators import relations as lists
-from roadcast.operators.buckets import Span, classify
+from roadcast.operators.buckets import classify
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed, over_all_tasks
 
@@ -44,6 +45,8 @@ def slot_statistics(grids: DataFrame, relations: DataFrame, recipe: Recipe = STA
     """Gaps, mean and standard deviation of every feature slot, with gaps filled as in training."""
     vectors = features.vectors(grids, recipe, features=float("nan"))
     filled = F.nanvl("value", F.lit(recipe.train_fill))
+    # Merging partial variances leaves rounding noise, even if all values are equal.
+    varies = (F.min(filled) < F.max(filled)).cast("int")
     statistics = (
         vectors.select("target_id", F.posexplode("features").alias("slot", "value"))
         .groupBy("target_id", "slot")
@@ -51,7 +54,7 @@ def slot_statistics(grids: DataFrame, relations: DataFrame, recipe: Recipe = STA
             F.count("*").alias("n_samples"),
             F.count_if(F.isnan("value")).alias("n_missing"),
             F.avg(filled).alias("mean_value"),
-            F.stddev_samp(filled).alias("stddev_value"),
+            (F.stddev_samp(filled) * varies).alias("stddev_value"),
         )
     )
     return lists.slots(relations, recipe).join(statistics, ["target_id", "slot"])

@@ -116,6 +116,13 @@ def samples(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD)
     return rows.select("target_id", "minute_ts", "label", "features", "n_missing", "speed", side)
 
 
+def labels(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """The ``samples`` without their features, for which the target's own buckets are enough."""
+    own = buckets.selectExpr("monitor_id AS target_id", "minute_ts", "mean_speed AS speed")
+    labelled = {"label": speeds.speed_class(F.col("speed"), recipe), "side": scoring.split_side(recipe)}
+    return own.join(lists.trainable(relations), "target_id", "left_semi").withColumns(labelled)
+
+
 def _interleave(listed_series: DataFrame, carried: str, recipe: Recipe) -> DataFrame:
     """Turn one row per target, hour and list entry into one ``grid`` per target and hour."""
     in_list_order = "transform(sequence(0, n_entries - 1), pos -> by_pos[pos])"

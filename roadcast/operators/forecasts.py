@@ -40,6 +40,15 @@ def asked_masks(asked: DataFrame) -> DataFrame:
     return features.minute_masks(asked, *KEY)
 
 
+def hours_behind(masks: DataFrame, relations: DataFrame, lags: int) -> DataFrame:
+    """The pairs of ``monitor_id`` and ``hour_start`` whose buckets the asked minutes look at, with repeats."""
+    first_minute = F.bit_count((F.col("mask") - 1).bitwiseAND(F.bitwise_not("mask")))
+    earliest = clock.shift_minutes("hour_start", first_minute - lags)
+    hours = F.sequence(clock.period_number(earliest, clock.HOUR), clock.period_number("hour_start", clock.HOUR))
+    listed = masks.withColumn("hour", F.explode(hours)).join(lists.listed_monitors(relations), "target_id")
+    return listed.select("monitor_id", F.timestamp_seconds(F.col("hour") * clock.HOUR).alias("hour_start"))
+
+
 def affected_masks(changed_buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """The minutes, as masks per target and hour, whose vectors hold one of the given buckets."""
     lagged = changed_buckets.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(recipe.lags))))

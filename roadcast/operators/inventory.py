@@ -53,6 +53,18 @@ def gate_sweep(trained: DataFrame, relations: DataFrame, percents: range = range
     return swept.select("threshold_pct", "n_passed", "n_covered", n_uncovered, "mean_accuracy")
 
 
+def drift_hours(current_models: DataFrame, as_of: datetime | None, recipe: Recipe = STANDARD) -> DataFrame:
+    """The pairs of ``monitor_id`` and ``hour_start`` whose buckets ``drift`` looks at."""
+
+    def hours_through(end: Column) -> Column:
+        start = clock.shift_minutes(end, 1 - recipe.label_minutes)
+        return F.sequence(clock.period_number(start, clock.HOUR), clock.period_number(end, clock.HOUR))
+
+    hours = F.explode(F.concat(hours_through(F.col("trained_at")), hours_through(clock.instant(as_of))))
+    listed = current_models.select(F.col("target_id").alias("monitor_id"), hours.alias("hour"))
+    return listed.withColumn("hour_start", F.timestamp_seconds(F.col("hour") * clock.HOUR))
+
+
 def drift(
     buckets: DataFrame, current_models: DataFrame, as_of: datetime | None, recipe: Recipe = STANDARD
 ) -> DataFrame:

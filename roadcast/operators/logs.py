@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import cells, clock, speeds
 from roadcast.operators import buckets
-from roadcast.runtime import checkpointed
 
 CELL = ["store_key", "store_field"]
 
@@ -33,11 +32,16 @@ def with_minute(log: DataFrame) -> DataFrame:
     return timed.withColumn("minute_ts", F.explode(F.array("minute_ts"))).where(F.col("minute_ts").isNotNull())
 
 
-def written_minutes(log: DataFrame) -> DataFrame:
-    """Every ``minute_ts`` to which a write is addressed. Keys are cut short and made distinct, so few are parsed."""
-    addresses = log.select(F.col("store_key").substr(1, 10).alias("store_key"), "store_field")
-    # The checkpoint keeps Spark from moving the parsing ahead of the distinct.
-    return with_minute(checkpointed(addresses.distinct())).select("minute_ts")
+def written_days(log: DataFrame) -> DataFrame:
+    """The start and the last written minute of each day in the keys, in epoch microseconds; null for no real date.
+
+    Days are grouped as text, so that only one row of each is parsed.
+    """
+    day = F.col("store_key").substr(1, 8).alias("store_key")
+    last_field = F.max(F.col("store_field").try_cast("int")).alias("store_field")
+    days = log.where(cells.has_minute_address()).groupBy(day).agg(last_field)
+    last = cells.cell_minute()
+    return days.select(F.unix_micros(clock.period_start(last, clock.DAY)), F.unix_micros(last))
 
 
 def minute_writes(log: DataFrame) -> DataFrame:
@@ -47,12 +51,18 @@ def minute_writes(log: DataFrame) -> DataFrame:
     return with_minute(log).withColumns(typed).select(*buckets.KEY, *buckets.TOTALS, "write_id")
 
 
-def minute_buckets(log: DataFrame) -> DataFrame:
-    """The buckets that a minute log shows.
+def minute_buckets(log: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The buckets that a minute log shows, or those ``among`` the wanted.
 
     Parsing comes first: with numbers in place of text, Spark picks the winners by hashing instead of sorting.
     """
-    return buckets.with_mean(minute_writes(log).groupBy(*buckets.KEY).agg(*last_write(*buckets.TOTALS)))
+    writes = buckets.among(minute_writes(log), wanted)
+    return buckets.with_mean(writes.groupBy(*buckets.KEY).agg(*last_write(*buckets.TOTALS)))
+
+
+def misaddressed_writes(log: DataFrame) -> DataFrame:
+    """The writes that ``minute_writes`` leaves out, with a ``reason``."""
+    return log.withColumn("reason", cells.minute_cell_fault()).where(F.col("reason").isin("bad_key", "bad_field"))
 
 
 def unusable_minute_cells(log: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ serves, even if an older one is more accurate. If it is unusable, no older one s
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed
 
 KEY = ["target_id", "model_id"]
+# For each recipe, the ``served_targets`` that use it.
+Served = dict[Recipe, DataFrame]
 
 
 def of_newest(value: Column | str) -> Column:
@@ -48,6 +52,27 @@ def served_targets(relations: DataFrame, current_models: DataFrame, recipe: Reci
     return targets.select("target_id", "neighbors", "model_id", weights.alias("weights"))
 
 
+def served_by_recipe(relations: DataFrame, current_models: DataFrame, default: Recipe = STANDARD) -> Served:
+    """Sort the relations by the ``recipe`` that their current model was saved with. There are only a few of those.
+
+    Targets without a saved recipe get the default. A model whose recipe cannot be read is unusable.
+    """
+    if "recipe" not in current_models.columns:
+        return {default: served_targets(relations, current_models, default)}
+    texts = defaultdict(list)
+    for (text,) in current_models.select("recipe").dropna().distinct().collect():
+        texts[default.restored(text)].append(text)
+    is_unreadable = F.col("recipe").isin(texts.pop(None, []))
+    models = current_models.withColumn("weights", F.when(is_unreadable, None).otherwise(F.col("weights")))
+
+    served = {}
+    for recipe in texts.keys() - {default}:
+        own = models.where(F.col("recipe").isin(texts[recipe]))
+        served[recipe] = served_targets(relations.join(own, "target_id", "left_semi"), own, recipe)
+        relations = relations.join(own, "target_id", "left_anti")
+    return {**served, default: served_targets(relations, models, default)}
+
+
 def with_usable_model(targets: DataFrame) -> DataFrame:
     """Those of the ``served_targets`` that can be forecast."""
     return targets.where(F.col("weights").isNotNull())

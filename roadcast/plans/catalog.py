@@ -41,7 +41,8 @@ def sql_definitions() -> dict[str, str]:
     """Plain DuckDB SQL over the input tables for each query whose result can be stated exactly.
 
     The files lie beside the queries. They are written for clarity and not for scale, and the tests hold each query to
-    its definition. In a file, ``{{name}}`` stands for the result of ``name.sql``.
+    its definition. In a file, ``{{name}}`` stands for the result of ``name.sql``, and ``{{name of table}}`` for the
+    same with that table in place of ``minute_store``.
     """
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
@@ -51,6 +52,9 @@ def sql_definitions() -> dict[str, str]:
     }
 
     def expand(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(match[1])})", texts[name])
+        return re.sub(r"\{\{(\w+)(?: of (\w+))?\}\}", included, texts[name])
+
+    def included(match: re.Match) -> str:
+        return "(\n" + expand(match[1]).replace("FROM minute_store", f"FROM {match[2] or 'minute_store'}") + ")"
 
     return {name: expand(name) for name in named_queries() if name in texts}

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadcast.functions import clock
-from roadcast.jobs import forecast
+from roadcast.functions import clock, scoring
+from roadcast.jobs import forecast, outlook, train
 from roadcast.operators import forecasts, logs, models, relations
-from roadcast.operators.buckets import Span
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
-from roadcast.sources.stores import CellStore, ForecastStore
+from roadcast.sources.registry import ModelRegistry
+from roadcast.sources.stores import CellStore, ForecastStore, wanted_buckets
 from roadcast.sources.tables import SnapshotTable
 from roadcast.streaming.service import ForecastService
 
@@ -27,19 +31,22 @@ def neighbor_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     days = data.asked_minutes.select("target_id", clock.utc_date("forecast_ts").alias("day")).distinct()
     wanted = relations.entries(days.join(data.relations, "target_id"))
-    found = wanted.join(data.buckets.withColumn("day", clock.utc_date("minute_ts")), ["monitor_id", "day"])
+    hours = wanted.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(clock.DAY // clock.HOUR - 1))))
+    hour_start = clock.make_minute(F.col("day"), F.col("hour"), F.lit(0))
+    buckets = wanted_buckets(data.minutes, hours.withColumn("hour_start", hour_start))
+    found = wanted.join(buckets.withColumn("day", clock.utc_date("minute_ts")), ["monitor_id", "day"])
     return found.select("target_id", "pos", "minute_ts", "monitor_id", "vehicle_count", "mean_speed")
 
 
 def serving_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector behind each requested forecast, and how much of it had to be filled in."""
     data = Inputs(spark, data_dir)
-    return forecasts.serving_vectors(forecasts.asked_masks(data.asked_minutes), data.buckets, data.relations)
+    return forecasts.serving_vectors(forecasts.asked_masks(data.asked_minutes), data.asked_buckets, data.relations)
 
 
 def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict and store, for each requested target and minute, the speed class and whether traffic will flow freely."""
-    data, out = Inputs(spark, data_dir), fresh_folder(spark, "forecast")
+    data, out = Inputs(spark, data_dir), output_folder(spark, "forecast")
     store, rejects = ForecastStore(spark, f"{out}/forecasts"), SnapshotTable(spark, f"{out}/rejects")
     requests = data.table("forecast_requests")
     stored = forecast.answer_requests(requests, data.minutes, data.relations, data.current_models, store, rejects)
@@ -49,7 +56,7 @@ def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict and store the minute after the latest data for every target at once."""
     data = Inputs(spark, data_dir)
-    store = ForecastStore(spark, fresh_folder(spark, "forecasts"))
+    store = ForecastStore(spark, output_folder(spark, "forecasts"))
     return forecast.forecast_minute(data.minutes, data.relations, data.current_models, store)
 
 
@@ -64,13 +71,34 @@ def forecast_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the requested forecasts over the cells of the existing key-value forecast store."""
     data = Inputs(spark, data_dir)
-    store = CellStore(spark, fresh_folder(spark, "cells"))
+    store = CellStore(spark, output_folder(spark, "cells"))
     store.upsert(logs.visible_cells(data.table("forecast_store")))
-    made = forecast.forecast_asked(data.asked_minutes, data.minutes, models.with_usable_model(data.served_targets))
-    return store.merge(logs.forecasts_as_cells(made))
+    served = {STANDARD: models.with_usable_model(data.served_targets)}
+    return store.merge(logs.forecasts_as_cells(forecast.forecast_asked(data.asked_minutes, data.minutes, served)))
+
+
+def forecast_by_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train motorways and other roads with recipes of their own, then forecast both from the registry alone."""
+    data, out = Inputs(spark, data_dir), output_folder(spark, "recipes")
+    registry, as_of, reports = ModelRegistry(spark, f"{out}/registry"), data.minutes.latest_minute(), []
+    for recipe, some in train.by_road_recipe(data.relations, data.table("monitor_sites")).items():
+        metrics = SnapshotTable(spark, f"{out}/metrics-{recipe.n_classes}-classes")
+        report = train.train_models(data.minutes, some, registry, metrics, as_of, recipe=recipe).where("n_samples > 0")
+        settings = F.lit(recipe.n_classes).alias("n_classes"), F.lit(recipe.lags).alias("lags")
+        reports.append(report.select("target_id", *settings, "n_train", *scoring.intercepts_apart(recipe), "accuracy"))
+
+    store, misfits = ForecastStore(spark, f"{out}/forecasts"), SnapshotTable(spark, f"{out}/misfits")
+    made = forecast.forecast_from_registry(registry, data.minutes, store, misfits)
+    trained = reduce(DataFrame.union, reports).withColumn("forecast_ts", clock.shift_minutes(clock.instant(as_of), 1))
+    return trained.join(made.select("target_id", "prediction", "free_flowing"), "target_id", "left")
+
+
+def day_ahead_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monitor's expected speed for each minute of the next day, from the same weekday in earlier weeks."""
+    return outlook.write_outlook(Inputs(spark, data_dir).history, output_folder(spark, "outlook"))
 
 
 def messages_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic, train on its last hour, and forecast the next minute, starting from nothing."""
     data = Inputs(spark, data_dir)
-    return ForecastService(fresh_folder(spark, "service"), data.relations).run_once(data.stream("traffic_messages"))
+    return ForecastService(output_folder(spark, "service"), data.relations).run_once(data.stream("traffic_messages"))

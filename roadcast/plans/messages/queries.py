@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.jobs.publish import publish_uploads
 from roadcast.operators import feed, messages
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.tables import SnapshotTable
 from roadcast.sources.topic import FolderTopic
@@ -14,10 +14,10 @@ from roadcast.sources.topic import FolderTopic
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings that monitors kept while off line, and return the messages as the topic holds them."""
-    out = fresh_folder(spark, "publish")
+    out = output_folder(spark, "publish")
     topic = FolderTopic(spark, f"{out}/topic")
     publish_uploads(Inputs(spark, data_dir).table("vehicle_readings"), topic, SnapshotTable(spark, f"{out}/rejects"))
-    return topic.read().selectExpr("message_id AS reading_id", "sent_at", "payload")
+    return topic.published_readings()
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that cannot be decoded, with the reason, so that their senders can be fixed."""
-    quarantine = SnapshotTable(spark, fresh_folder(spark, "quarantine"))
+    quarantine = SnapshotTable(spark, output_folder(spark, "quarantine"))
     return quarantine.replace(messages.rejected(Inputs(spark, data_dir).table("traffic_messages")))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadcast.operators import network, profiles, traffic
+from roadcast.operators import network, profiles, sites, traffic
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
+from roadcast.sources.tables import SnapshotTable
 
 
 def neighbor_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,13 @@ def suggest_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.best_predictors(data.buckets, data.relations)
 
 
+def relations_from_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a list for every monitor from the road layout, and say where the configured lists differ from those."""
+    data, stored = Inputs(spark, data_dir), SnapshotTable(spark, output_folder(spark, "relations"))
+    derived = stored.replace(sites.relations_along_roads(data.table("monitor_sites")))
+    return sites.compare_relations(derived, data.relations)
+
+
 def similar_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each monitor, about the five anywhere whose day looks most like its own."""
     return profiles.most_similar(Inputs(spark, data_dir).buckets)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.jobs.train import label_span
 from roadcast.operators import evaluation, features, inventory, logs
 from roadcast.recipe import STANDARD
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
+from roadcast.sources.stores import wanted_buckets
 from roadcast.sources.tables import SnapshotTable
 
 SCORED = ["target_id", "minute_ts", "model_id", "label", "prediction"]
@@ -26,7 +27,7 @@ def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each current model's accuracy since it was trained, and whether it would still pass the gate."""
     data = Inputs(spark, data_dir)
-    metrics = SnapshotTable(spark, fresh_folder(spark, "metrics"))
+    metrics = SnapshotTable(spark, output_folder(spark, "metrics"))
     return metrics.replace(evaluation.accuracy_since_training(data.sample_grids, data.relations, data.current_models))
 
 
@@ -92,4 +93,5 @@ def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each target's traffic has moved since its current model was trained, to know what to retrain first."""
     data = Inputs(spark, data_dir)
-    return inventory.drift(data.buckets, data.current_models, data.minutes.latest_minute())
+    current, as_of = data.current_models, data.minutes.latest_minute()
+    return inventory.drift(wanted_buckets(data.minutes, inventory.drift_hours(current, as_of)), current, as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.jobs import train
 from roadcast.operators import buckets, evaluation, features, relations, series
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.tables import SnapshotTable
 
@@ -37,14 +37,14 @@ def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples of the whole history, for longer training runs and backtests."""
     data = Inputs(spark, data_dir)
-    stored = SnapshotTable(spark, fresh_folder(spark, "samples"))
+    stored = SnapshotTable(spark, output_folder(spark, "samples"))
     return stored.replace(features.samples(data.buckets, data.relations).drop("speed", "side"))
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side, train or test, of every sample: about 70 to 30, and the same in every run."""
     data = Inputs(spark, data_dir)
-    return features.samples(data.buckets, data.relations).select("target_id", "minute_ts", "label", "side")
+    return features.labels(data.buckets, data.relations).drop("speed")
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT reading_id AS message_id, passed_at AS sent_at, printf('%04d', monitor_no) AS monitor_id, speed
+SELECT passed_at AS sent_at, printf('%04d', monitor_no) AS monitor_id, speed
 FROM vehicle_readings
 WHERE monitor_no >= 0 AND speed >= 0

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from roadcast.functions import cells, clock, scoring, speeds, wire
 from roadcast.jobs import forecast, maintain, train
 from roadcast.operators import buckets, fitting, forecasts, logs, messages, models, relations, series
-from roadcast.operators.buckets import Span
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD
-from roadcast.runtime import checkpointed, fresh_folder
+from roadcast.runtime import checkpointed, output_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
@@ -38,9 +38,9 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer decodes from a topic to which the uploaded readings were published."""
-    topic = FolderTopic(spark, fresh_folder(spark, "topic"))
+    topic = FolderTopic(spark, output_folder(spark, "topic"))
     topic.publish(json_encode(spark, data_dir))
-    return messages.decode(topic.read()).select("message_id", "sent_at", "monitor_id", "speed")
+    return messages.decode(topic.read()).select("sent_at", "monitor_id", "speed")
 
 
 # Ingest
@@ -52,7 +52,7 @@ def _subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drain(stream: DataFrame) -> DataFrame:
     """Run a stream until it has caught up, and return all that it emitted."""
-    out = fresh_folder(stream.sparkSession, "stream")
+    out = output_folder(stream.sparkSession, "stream")
     wait_for([Schedule(f"{out}/checkpoint", catch_up=True).append("rows", stream, f"{out}/rows")])
     return stream.sparkSession.read.schema(stream.schema.toDDL()).parquet(f"{out}/rows")
 
@@ -106,7 +106,7 @@ def pack_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imported_store(data: Inputs) -> MinuteStore:
-    store = MinuteStore(data.spark, fresh_folder(data.spark, "minutes"))
+    store = MinuteStore(data.spark, output_folder(data.spark, "minutes"))
     maintain.import_minutes(data.table("minute_store"), store)
     return store
 
@@ -127,7 +127,7 @@ def bucket_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _imported_store(data)
     latest = store.latest_minute()
     day = Span(latest and latest.replace(hour=0, minute=0), latest)
-    return store.read(day).join(relations.listed_monitors(data.relations), "monitor_id", "left_semi")
+    return store.buckets(day, wanted=relations.listed_monitors(data.relations).select("monitor_id")).drop("mean_speed")
 
 
 def unpack_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,18 +190,20 @@ def _last_hour_samples(data: Inputs) -> DataFrame:
 
 def drop_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of the lookback that become samples, because the target itself measured a speed."""
-    return _last_hour_samples(Inputs(spark, data_dir)).select("target_id", "minute_ts", "speed")
+    data = Inputs(spark, data_dir)
+    return train.latest_labels(data.minutes, data.relations).select("target_id", "minute_ts", "speed")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of each sample of a training run."""
-    return _last_hour_samples(Inputs(spark, data_dir)).select("target_id", "minute_ts", "label", "side")
+    data = Inputs(spark, data_dir)
+    return train.latest_labels(data.minutes, data.relations).drop("speed")
 
 
 def fit_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and training log-loss of each target's fit, before any test or gate."""
     training_side = _last_hour_samples(Inputs(spark, data_dir)).where(F.col("side") == "train")
-    return fitting.fit_classifiers(training_side, ["target_id"], at_most=STANDARD.label_minutes)
+    return fitting.fit_classifiers(training_side, ["target_id"], at_most=STANDARD.label_minutes).drop("converged")
 
 
 def score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def metrics_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those accuracies as a metrics table holds them, with a row for every target."""
     every_target = Inputs(spark, data_dir).relations.select("target_id")
     metrics = every_target.join(accuracy(spark, data_dir), "target_id", "left").fillna(0, ["n_test"])
-    return SnapshotTable(spark, fresh_folder(spark, "metrics")).replace(metrics)
+    return SnapshotTable(spark, output_folder(spark, "metrics")).replace(metrics)
 
 
 def accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,13 +240,13 @@ def model_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted models as saved."""
-    registry = ModelRegistry(spark, fresh_folder(spark, "registry"))
+    registry = ModelRegistry(spark, output_folder(spark, "registry"))
     registry.save(Inputs(spark, data_dir).table("trained_models"))
-    return registry.models.read().drop("neighbors")
+    return registry.models.read().drop("neighbors", "recipe")
 
 
 def _published(data: Inputs) -> ModelRegistry:
-    registry = ModelRegistry(data.spark, fresh_folder(data.spark, "registry"))
+    registry = ModelRegistry(data.spark, output_folder(data.spark, "registry"))
     registry.publish(data.table("trained_models"))
     return registry
 
@@ -274,7 +276,8 @@ def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot of each requested forecast, with the monitor, minute and speed behind it; null in a gap."""
     data = Inputs(spark, data_dir)
     slots = shift_time(spark, data_dir).join(relations.slots(data.relations), ["target_id", "lag_minutes"])
-    return slots.join(data.buckets, buckets.KEY, "left").select(*forecasts.KEY, "slot", *buckets.KEY, "mean_speed")
+    found = slots.join(data.asked_buckets, buckets.KEY, "left")
+    return found.select(*forecasts.KEY, "slot", *buckets.KEY, "mean_speed")
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +305,7 @@ def current_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that loading through the registry's pointers gives."""
-    return _published(Inputs(spark, data_dir)).current().drop("neighbors")
+    return _published(Inputs(spark, data_dir)).current().drop("neighbors", "recipe")
 
 
 def congestion_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +318,7 @@ def congestion_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed forecast store after the next minute's forecasts have been written over the imported ones."""
     data = Inputs(spark, data_dir)
-    store = ForecastStore(spark, fresh_folder(spark, "forecasts"))
+    store = ForecastStore(spark, output_folder(spark, "forecasts"))
     store.upsert(logs.stored_forecasts(data.table("forecast_store")))
     forecast.forecast_minute(data.minutes, data.relations, data.current_models, store)
     return store.read().drop("n_missing")

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.jobs import maintain
 from roadcast.operators import buckets, feed, logs, messages
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
+from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
 from roadcast.sources.tables import SnapshotTable
 
 
 def import_minute_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the key-value minute store into a typed table of buckets, addressed by day."""
-    store = MinuteStore(spark, fresh_folder(spark, "minutes"))
+    store = MinuteStore(spark, output_folder(spark, "minutes"))
     maintain.import_minutes(Inputs(spark, data_dir).table("minute_store"), store)
     return store.buckets()
 
 
 def backfill_minute_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole topic in one batch, and let its minutes replace the stored ones."""
-    data, out = Inputs(spark, data_dir), fresh_folder(spark, "backfill")
+    data, out = Inputs(spark, data_dir), output_folder(spark, "backfill")
     store = MinuteStore(spark, f"{out}/minutes")
     maintain.import_minutes(data.table("minute_store"), store)
     return maintain.backfill(data.table("traffic_messages"), store, SnapshotTable(spark, f"{out}/quarantine"))
@@ -29,30 +30,41 @@ def backfill_minute_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the cells of the minute store that give no bucket, with the reason."""
-    quarantine = SnapshotTable(spark, fresh_folder(spark, "quarantine"))
+    quarantine = SnapshotTable(spark, output_folder(spark, "quarantine"))
     return quarantine.replace(logs.unusable_minute_cells(Inputs(spark, data_dir).table("minute_store")))
 
 
 def repair_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the writes that a faulty date pattern filed under keys without a month, where no reader looks."""
-    out = fresh_folder(spark, "repair")
+    out = output_folder(spark, "repair")
     log = Inputs(spark, data_dir).table("minute_store")
     return maintain.repair_keys(log, SnapshotTable(spark, f"{out}/log"), SnapshotTable(spark, f"{out}/unrepairable"))
 
 
 def compact_minute_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the minute log with only each cell's last write, which reads the same as the original."""
-    compacted = SnapshotTable(spark, fresh_folder(spark, "compacted"))
+    compacted = SnapshotTable(spark, output_folder(spark, "compacted"))
     return compacted.replace(logs.visible_cells(Inputs(spark, data_dir).table("minute_store")))
 
 
 def export_reading_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the uploaded readings by the minute in which vehicles passed, as cells for the key-value store."""
     readings = messages.accepted_uploads(Inputs(spark, data_dir).table("vehicle_readings"))
-    exported = SnapshotTable(spark, fresh_folder(spark, "cells"))
+    exported = SnapshotTable(spark, output_folder(spark, "cells"))
     return exported.replace(buckets.as_cells(buckets.from_readings(readings, "passed_at")))
 
 
+def export_key_value_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load minutes, forecasts and models into typed stores, and export those as one snapshot of key-value cells."""
+    data, out = Inputs(spark, data_dir), output_folder(spark, "export")
+    minutes, forecasts = MinuteStore(spark, f"{out}/minutes"), ForecastStore(spark, f"{out}/forecasts")
+    registry = ModelRegistry(spark, f"{out}/registry")
+    maintain.import_minutes(data.table("minute_store"), minutes)
+    maintain.import_forecasts(data.table("forecast_store"), forecasts, SnapshotTable(spark, f"{out}/quarantine"))
+    registry.publish(data.table("trained_models"))
+    return maintain.export_cells(minutes, forecasts, registry, SnapshotTable(spark, f"{out}/cells"))
+
+
 def reconcile_store_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monitor, whether the stored minutes agree with the messages that the topic still holds."""
     data = Inputs(spark, data_dir)
@@ -61,7 +73,7 @@ def reconcile_store_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the key-value forecast store into a typed table of classes and verdicts."""
-    out = fresh_folder(spark, "import")
+    out = output_folder(spark, "import")
     store = ForecastStore(spark, f"{out}/forecasts")
     log = Inputs(spark, data_dir).table("forecast_store")
     maintain.import_forecasts(log, store, SnapshotTable(spark, f"{out}/quarantine"))

@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.jobs.publish import RejectedUploads, start_publishing
 from roadcast.operators import models
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.stores import ForecastStore, MinuteStore
+from roadcast.sources.topic import FolderTopic
 from roadcast.streaming import alerts, boards, ingest, serving
 from roadcast.streaming.schedule import Schedule, wait_for
 from roadcast.streaming.service import ForecastService
 
 
 def _new_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, str, Schedule]:
-    out = fresh_folder(spark, "stream")
+    out = output_folder(spark, "stream")
     return Inputs(spark, data_dir), out, Schedule(f"{out}/checkpoint", catch_up=True)
 
 
+def stream_publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish readings as they are uploaded, each as a record of the topic with an id of its own."""
+    data, out, schedule = _new_run(spark, data_dir)
+    topic, rejects = FolderTopic(spark, f"{out}/topic"), RejectedUploads(spark, f"{out}/rejects")
+    wait_for([start_publishing(data.stream("vehicle_readings"), topic, rejects, schedule)])
+    return topic.read().select("message_id", "sent_at", "payload")
+
+
 def ingest_minute_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job: sum and count speeds per monitor and minute of arrival, shown as key-value cells."""
     data, out, schedule = _new_run(spark, data_dir)
@@ -51,6 +61,14 @@ def stream_store_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read().where(F.col("vehicle_count") > 0)
 
 
+def stream_store_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take weeks of writes into a store that compacts its days in place, and count what it holds for each day."""
+    data, out, schedule = _new_run(spark, data_dir)
+    store, aside = ingest.DailyReplica(spark, f"{out}/store"), ingest.MisaddressedWrites(spark, f"{out}/quarantine")
+    ingest.keep_up(data.stream("minute_history"), store, aside, schedule)
+    return store.inventory()
+
+
 def stream_sliding_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoothed live speed per monitor: the mean over three minutes, moving on every minute."""
     data, out, schedule = _new_run(spark, data_dir)
@@ -113,7 +131,7 @@ def stream_forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, hourly retraining and forecasting as one service: its forecasts, with the version that made each."""
     data = Inputs(spark, data_dir)
-    service = ForecastService(fresh_folder(spark, "service"), data.relations)
+    service = ForecastService(output_folder(spark, "service"), data.relations)
     service.catch_up(data.stream("traffic_messages"))
     made = service.forecasts.read().join(service.registry.models.read(), models.KEY)
     return made.select("target_id", "forecast_ts", "version", "accuracy", "n_missing", "prediction", "free_flowing")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadcast.operators import traffic
+from roadcast.operators import seasons, sites, traffic
 from roadcast.sources.inputs import Inputs
 
 
@@ -19,6 +19,17 @@ def corridor_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.corridors(data.buckets, data.relations)
 
 
+def corridor_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes needed to drive each target's stretch of road, and how far they can be relied on, hour by hour."""
+    data = Inputs(spark, data_dir)
+    return sites.travel_times(data.buckets, data.relations, data.table("monitor_sites"))
+
+
+def unusual_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each congested minute was an incident or the daily rush, by the same time on all other dates."""
+    return seasons.congestion_kinds(Inputs(spark, data_dir).history.buckets())
+
+
 def network_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, how much of the network is congested, and how many jams begin and end."""
     return traffic.network_state(Inputs(spark, data_dir).buckets)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadcast.jobs import experiments
 from roadcast.jobs.train import train_models
 from roadcast.operators import models
-from roadcast.runtime import fresh_folder
+from roadcast.runtime import output_folder
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.tables import SnapshotTable
@@ -16,15 +16,15 @@ from roadcast.sources.tables import SnapshotTable
 
 def train_speed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one speed classifier per target on the last hour, and register those whose accuracy passes the gate."""
-    data, out = Inputs(spark, data_dir), fresh_folder(spark, "training")
+    data, out = Inputs(spark, data_dir), output_folder(spark, "training")
     registry, metrics = ModelRegistry(spark, f"{out}/registry"), SnapshotTable(spark, f"{out}/metrics")
-    return train_models(data.minutes, data.relations, registry, metrics)
+    return train_models(data.minutes, data.relations, registry, metrics).drop("converged")
 
 
 def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the models of earlier runs into a registry, and say which are current, superseded or rejected."""
     trained = Inputs(spark, data_dir).table("trained_models")
-    registry = ModelRegistry(spark, fresh_folder(spark, "registry"))
+    registry = ModelRegistry(spark, output_folder(spark, "registry"))
     registry.publish(trained)
 
     saved = registry.models.read().select(*models.KEY, "version")
@@ -37,7 +37,7 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_update_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train again over an existing registry, and show which targets moved to a new model and which kept theirs."""
-    data, out = Inputs(spark, data_dir), fresh_folder(spark, "retraining")
+    data, out = Inputs(spark, data_dir), output_folder(spark, "retraining")
     registry = ModelRegistry(spark, f"{out}/registry")
     registry.publish(data.table("trained_models"))
 
@@ -52,7 +52,7 @@ def retrain_and_update_registry(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fit_full_history_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save each target's classifier on its whole history instead of one hour."""
-    data, saved = Inputs(spark, data_dir), SnapshotTable(spark, fresh_folder(spark, "models"))
+    data, saved = Inputs(spark, data_dir), SnapshotTable(spark, output_folder(spark, "models"))
     return experiments.fit_on_all_history(data.buckets, data.relations, saved)
 
 
@@ -64,7 +64,7 @@ def train_eleven_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classifier for all five-monitor targets, so that those with little data get forecasts too."""
-    data, saved = Inputs(spark, data_dir), SnapshotTable(spark, fresh_folder(spark, "model"))
+    data, saved = Inputs(spark, data_dir), SnapshotTable(spark, output_folder(spark, "model"))
     return experiments.fit_shared_model(data.buckets, data.relations, saved)
 
 

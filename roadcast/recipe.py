@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
+
+# The settings that give a model's weights their meaning, and are therefore saved with it.
+MODEL_SETTINGS = ("lags", "train_fill", "serve_fill", "intercept", "class_width", "n_classes", "free_above")
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,18 @@ class Recipe:
         if not 0 <= self.train_percent <= 100:
             raise ValueError("train_percent must lie between 0 and 100")
 
+    def saved(self) -> str:
+        """The ``MODEL_SETTINGS`` as JSON."""
+        return json.dumps({name: type(getattr(Recipe, name))(getattr(self, name)) for name in MODEL_SETTINGS})
+
+    def restored(self, saved: str) -> Recipe | None:
+        """This recipe with the settings of a saved one, or ``None`` if those make no recipe."""
+        try:
+            settings = {name: type(getattr(Recipe, name))(json.loads(saved)[name]) for name in MODEL_SETTINGS}
+            return replace(self, lookback_minutes=max(self.lookback_minutes, settings["lags"]), **settings)
+        except (KeyError, TypeError, ValueError):
+            return None
+
     @property
     def label_minutes(self) -> int:
         """Minutes of the lookback that can be labelled: its first ones serve only as features."""

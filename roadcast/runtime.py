@@ -32,6 +32,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for the tables of a named query: under ``spark.roadcast.output.dir`` if they are to be kept."""
+    kept = spark.conf.get("spark.roadcast.output.dir", None)
+    return f"{kept.rstrip('/')}/{purpose}-{uuid.uuid4().hex}" if kept else fresh_folder(spark, purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for plans that use them more than once."""
     shared_folder(rows.sparkSession)

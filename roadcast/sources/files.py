@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Small operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -7,14 +7,52 @@ from pyspark.sql import SparkSession
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, in order."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+    system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
-def is_single_file(spark: SparkSession, path: str) -> bool:
-    statuses = _glob(spark, path)
-    return len(statuses) == 1 and statuses[0].isFile()
+def is_single_file(spark: SparkSession, name: str) -> bool:
+    system, path = _resolve(spark, name)
+    return system.isFile(path)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
+def exists(spark: SparkSession, name: str) -> bool:
+    system, path = _resolve(spark, name)
+    return system.exists(path)
+
+
+def read_text(spark: SparkSession, name: str) -> str:
+    system, path = _resolve(spark, name)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, name: str, text: str) -> None:
+    """Write a new file. It is an error if there is one of that name."""
+    system, path = _resolve(spark, name)
+    stream = system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, name: str, new_name: str) -> None:
+    """Give a file a name that is not taken yet."""
+    (system, path), (_, new_path) = _resolve(spark, name), _resolve(spark, new_name)
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise FileExistsError(f"could not rename {name} to {new_name}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Only for folders that the caller has itself made in this run."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
+def _resolve(spark: SparkSession, name: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.operators import features, forecasts, messages, models
+from roadcast.recipe import STANDARD
 from roadcast.sources import files
-from roadcast.sources.stores import MinuteLog
+from roadcast.sources.stores import MinuteLog, wanted_buckets
 
 MESSAGES = "message_id bigint, producer_id bigint, sent_at timestamp, arrived_at timestamp, payload string"
 WRITE_LOG = "write_id bigint, written_at timestamp, store_key string, store_field string, store_value string"
@@ -21,6 +22,8 @@ SCHEMAS = {
     "trained_models": "model_id bigint, target_id string, trained_at timestamp, accuracy double, weights array<double>",
     "forecast_requests": "request_id bigint, target_id string, request_time string",
     "forecast_store": WRITE_LOG,
+    "monitor_sites": "monitor_id string, road_id bigint, direction string, position_km double, speed_limit int",
+    "minute_history": WRITE_LOG,
 }
 
 
@@ -71,11 +74,22 @@ class Inputs:
     def minutes(self) -> MinuteLog:
         return MinuteLog(self.table("minute_store"))
 
+    @property
+    def history(self) -> MinuteLog:
+        """The minutes of earlier weeks."""
+        return MinuteLog(self.table("minute_history"))
+
     @property
     def buckets(self) -> DataFrame:
         """All buckets of the minute store, with their mean speeds."""
         return self.minutes.buckets()
 
+    @property
+    def asked_buckets(self) -> DataFrame:
+        """The buckets of the monitors and hours that the requested forecasts look at."""
+        masks = forecasts.asked_masks(self.asked_minutes)
+        return wanted_buckets(self.minutes, forecasts.hours_behind(masks, self.relations, STANDARD.lags))
+
     @property
     def sample_grids(self) -> DataFrame:
         return features.sample_grids(self.buckets, self.relations)

@@ -11,11 +11,11 @@ from roadcast.sources.tables import KeyedTable, SnapshotTable, no_rows
 
 
 class SavedModels(KeyedTable):
-    """Every saved version. ``neighbors`` is the list that a model was trained on, where that is known."""
+    """Every saved version. ``neighbors`` and ``recipe`` are what a model was trained with, where that is known."""
 
     schema = (
         "target_id string, version string, model_id bigint, trained_at timestamp, accuracy double, "
-        "weights array<double>, neighbors array<string>"
+        "weights array<double>, neighbors array<string>, recipe string"
     )
     key = ["target_id", "version", "model_id"]
 
@@ -30,6 +30,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.models = SavedModels(spark, f"{path}/models")
         self.pointers = SnapshotTable(spark, f"{path}/pointers")
+        self._no_models = no_rows(spark, SavedModels.schema)
 
     def save(self, trained: DataFrame, recipe: Recipe = STANDARD) -> None:
         """Save the models that pass the gate beside the older versions, unless they are there already."""
@@ -48,6 +49,6 @@ class ModelRegistry:
             self.pointers.replace(moved.unionByName(serving.join(moved, "target_id", "left_anti")))
 
     def current(self) -> DataFrame:
-        """Load the model that each target's pointer names."""
+        """Load the model that each target's pointer names. It is the same object until a pointer moves."""
         serving = self.pointers.read()
-        return no_rows(self.models.spark, SavedModels.schema) if serving is None else serving
+        return self._no_models if serving is None else serving

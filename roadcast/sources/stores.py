@@ -9,17 +9,21 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from roadcast.functions import cells
+from roadcast.functions import cells, clock
 from roadcast.operators import buckets, forecasts, logs
-from roadcast.operators.buckets import ALL_TIME, Span, time_span
+from roadcast.operators.spans import ALL_TIME, Span, any_of, covering_spans, in_any, time_span
+from roadcast.runtime import staged
 from roadcast.sources.tables import KeyedTable
 
 
 class MinuteSource(Protocol):
     """Anything from which training and forecasting can read buckets."""
 
-    def buckets(self, span: Span = ALL_TIME) -> DataFrame:
-        """A period's buckets with their mean speeds."""
+    def buckets(self, *spans: Span, wanted: DataFrame | None = None) -> DataFrame:
+        """The buckets of some periods, or all, with their mean speeds; see ``buckets.among`` for ``wanted``."""
+
+    def days(self) -> list[Span]:
+        """For each UTC day that was written to, in order, a span from its start that holds all of its buckets."""
 
     def latest_minute(self) -> datetime | None:
         """The last minute in which any monitor has a bucket."""
@@ -32,15 +36,16 @@ class MinuteStore(KeyedTable):
     key = buckets.KEY
     time = "minute_ts"
 
-    def buckets(self, span: Span = ALL_TIME) -> DataFrame:
-        return buckets.with_mean(self.read(span))
+    def buckets(self, *spans: Span, wanted: DataFrame | None = None) -> DataFrame:
+        return buckets.with_mean(self.read(*spans, narrow=lambda writes: buckets.among(writes, wanted)))
 
-    def cells(self, span: Span = ALL_TIME) -> DataFrame:
-        """A period's buckets in the key-value layout."""
-        return buckets.as_cells(self.buckets(span))
+    def cells(self, *spans: Span) -> DataFrame:
+        """The buckets in the key-value layout."""
+        return buckets.as_cells(self.buckets(*spans))
 
     def latest_minute(self) -> datetime | None:
-        return _latest_minute(self, self.hours_newest_first())
+        parts = (part for day in self.days()[::-1] for part in self.parts(day)[::-1])
+        return _latest_minute(self, (Span.of_period(part.start, self.partition_seconds) for part in parts))
 
 
 @dataclass(frozen=True)
@@ -49,13 +54,19 @@ class MinuteLog:
 
     log: DataFrame
 
-    def buckets(self, span: Span = ALL_TIME) -> DataFrame:
-        return logs.minute_buckets(self.log.where(cells.may_lie_between(*span))).where(span.holds("minute_ts"))
+    def buckets(self, *spans: Span, wanted: DataFrame | None = None) -> DataFrame:
+        spans = spans or (ALL_TIME,)
+        pruned = self.log.where(any_of([cells.may_lie_between(*span) for span in spans]))
+        return logs.minute_buckets(pruned, wanted).where(in_any(spans, "minute_ts"))
+
+    def days(self) -> list[Span]:
+        written = logs.written_days(self.log).collect()
+        return sorted(Span.of_micros(start, last) for start, last in written if last is not None)
 
     def latest_minute(self) -> datetime | None:
-        """The last minute that was written to nearly always has a bucket, so at first only that one is resolved."""
-        written = time_span(logs.written_minutes(self.log), "minute_ts")
-        return _latest_minute(self, [Span(written.last), ALL_TIME] if written else [])
+        """The last minute that was written to nearly always has a bucket. If not, the search steps further back."""
+        reaches = 0, clock.MINUTES_PER_HOUR, clock.DAY // clock.MINUTE
+        return _latest_minute(self, (Span.ending(day.last, reach) for day in self.days()[::-1] for reach in reaches))
 
 
 class ForecastStore(KeyedTable):
@@ -75,6 +86,13 @@ class CellStore(KeyedTable):
     key = logs.CELL
 
 
+def wanted_buckets(minutes: MinuteSource, wanted: DataFrame) -> DataFrame:
+    """The buckets of some pairs of ``monitor_id`` and ``hour_start``. No other day is read."""
+    wanted = staged(wanted.select("monitor_id", "hour_start").distinct())
+    hours = [span.shifted(0, clock.MINUTES_PER_HOUR - 1) for span in covering_spans(wanted, "hour_start")]
+    return minutes.buckets(*hours, wanted=wanted) if hours else minutes.buckets().limit(0)
+
+
 def _latest_minute(source: MinuteSource, guesses: Iterable[Span]) -> datetime | None:
     """The last minute of the first of some periods that has any bucket."""
     spans = (time_span(source.buckets(guess), "minute_ts") for guess in guesses)

@@ -1,27 +1,25 @@
 """Output tables on plain Parquet.
 
-Both kinds only ever add files. A job that is stopped midway therefore damages nothing that readers could see before,
-and running it again completes it. Each table expects one writer at a time, and orders its writes by the clock.
+Each write goes into a folder of its own and counts only once a commit names it. Readers therefore see a write whole or
+not at all, and a job that is stopped midway damages nothing. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import posixpath
 import time
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta, timezone
+import uuid
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadcast.functions import clock
-from roadcast.operators.buckets import ALL_TIME, Span
+from roadcast.operators.spans import ALL_TIME, Span, in_any
 from roadcast.sources import files
-
-HOUR_FOLDER = "day=%Y-%m-%d/hour=%H"
-# Up to this many hours are opened by name; for more, the table is listed and pruned by day.
-NAMED_HOURS = 72
+from roadcast.sources.commits import Batch, CommitLog
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -30,117 +28,227 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class SnapshotTable:
-    """A table that every run replaces as a whole. Readers see the newest snapshot that was written to its end."""
+    """A table that every run replaces as a whole."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+        self.spark, self.path, self.log = spark, path, CommitLog(spark, f"{path}/_commits")
+        self._opened: tuple[int, DataFrame | None] = (0, None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write a new snapshot and return it as read back."""
-        folder = f"{self.path}/snapshot={time.time_ns()}"
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        number = self.log.latest()[0] + 1
+        folder = _new_folder("snapshot", number)
+        rows.write.parquet(f"{self.path}/{folder}")
+        self.log.commit(number, {"folder": folder, "schema": rows.schema.jsonValue()})
+        return self.read()
 
     def read(self) -> DataFrame | None:
-        """The newest snapshot, or ``None`` before the first."""
-        for folder in reversed(files.matching(self.spark, f"{self.path}/snapshot=*")):
-            if files.matching(self.spark, f"{folder}/_SUCCESS"):
-                return self.spark.read.parquet(folder)
-        return None
+        """The newest snapshot, or ``None`` before the first. It is the same object until there is a newer one."""
+        number, note = self.log.latest()
+        if number != self._opened[0]:
+            reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+            self._opened = number, reader.parquet(f"{self.path}/{note['folder']}")
+        return self._opened[1]
+
+
+class Part(NamedTuple):
+    """A folder of one partition, which starts at an epoch second. It holds ``n_writes``, up to ``write_seq``."""
 
+    start: int
+    write_seq: int
+    n_writes: int
+    folder: str
 
-class KeyedTable:
-    """A table in which a second write of a key replaces the first. Subclasses declare its shape.
 
-    Every upsert is appended under a rising ``write_seq``, and readers keep each key's newest row. Besides its declared
-    columns a row may have an ``origin``, by which its writer can recognise it later.
+class Table:
+    """A table to which rows are appended. Subclasses declare its shape.
+
+    A commit lists the folders of the days that it touched, and names for every other day the commit that did so last.
+    So nothing is ever listed, and the cost of reading or writing a period does not depend on the rest of the table.
 
     Attributes:
         schema: The columns, in DDL.
-        key: The columns that identify a row.
-        time: A timestamp column, fixed for each key, by whose UTC day and hour the table is partitioned.
-        newest_by: The column whose highest value wins.
+        time: The timestamp column by which the table is partitioned, if any. Nulls are filed under the epoch.
+        fan_in: Writes merge a partition's newest folders when so many are of a size, and all of its folders when so
+            many commits have passed it by.
+        grace_seconds: How long merged folders stay for readers that still use them. After that, those that this object
+            wrote are removed. Those of earlier runs are left to the operator.
     """
 
     schema: str
-    key: Sequence[str]
     time: str | None = None
-    newest_by = "write_seq"
+    partition_seconds = clock.HOUR
+    fan_in = 12
+    grace_seconds = clock.HOUR
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+        self.spark, self.path, self.log = spark, path, CommitLog(spark, f"{path}/_commits")
         self.fields = StructType.fromDDL(self.schema)
+        self._own_folders: dict[str, set[str]] = {}
+        self._merged_at: deque[tuple[float, str]] = deque()
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Store rows and return the number of this write. Columns that they lack are null. A batch is stored once."""
+        head, note = self.log.latest()
+        stream = batch and batch.stream
+        stored_batch, stored_as = note.get("batches", {}).get(stream, (None, None))
+        if batch and batch.number == stored_batch:
+            return stored_as
+        stamps = {"origin": F.lit(stream).cast("string"), "write_seq": F.lit(head + 1).cast("bigint")}
+        if written := self._write(rows.to(self.fields).withColumns(stamps), head + 1):
+            parts = [Part(start, head + 1, 1, folder) for start, folder in written.items()]
+            self._commit(head, parts, [], {stream: (batch.number, head + 1)} if batch else {})
+            self.compact(everything=False)
+        return head + 1
+
+    def read(self, *spans: Span, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The visible rows of some periods, or all. ``narrow`` may drop whole keys before anything is shuffled."""
+        parts = self.parts(*spans)
+        writes = narrow(self._scan(parts, spans)) if narrow else self._scan(parts, spans)
+        is_rewritten = len(parts) > len({part.start for part in parts})
+        return (self.newest(writes) if is_rewritten else writes).select(*self.fields.names)
+
+    def writes(self, *spans: Span) -> DataFrame:
+        """All stored rows, with the ``write_seq`` that brought them and its stream, if any, as ``origin``."""
+        return self._scan(self.parts(*spans), spans)
+
+    def written_since(self, write_seq: int) -> DataFrame:
+        """The stored rows of a write and of all later ones."""
+        note = self.log.latest()[1]
+        days = [day for day, last_commit in note.get("days", {}).items() if last_commit >= write_seq]
+        parts = [part for part in self._parts_of(note, days) if part.write_seq >= write_seq]
+        return self._scan(parts, ()).where(F.col("write_seq") >= write_seq).select(*self.fields.names)
+
+    def newest(self, writes: DataFrame) -> DataFrame:
+        """Those of some ``writes`` that no other of them replaces."""
+        return writes
+
+    def days(self) -> list[Span]:
+        """The UTC days that hold rows, in order."""
+        return [Span.of_period(day, clock.DAY) for day in sorted(map(int, self.log.latest()[1].get("days", ())))]
+
+    def parts(self, *spans: Span) -> list[Part]:
+        """The folders that can hold rows of some periods."""
+
+        def is_wanted(start: int, seconds: int) -> bool:
+            return any(span.meets(Span.of_period(start, seconds)) for span in spans or [ALL_TIME])
+
+        note = self.log.latest()[1]
+        days = [day for day in note.get("days", ()) if is_wanted(int(day), clock.DAY)]
+        return [part for part in self._parts_of(note, days) if is_wanted(part.start, self.partition_seconds)]
+
+    def compact(self, everything: bool = True) -> None:
+        """Merge the folders of every partition, or just those that are due, and drop replaced rows on the way."""
+        head, note = self.log.latest()
+        merges = {}
+        for start, parts in _by_start(self._parts_of(note, note.get("unmerged_days", ()))).items():
+            alike = [part for part in parts if part.n_writes == parts[-1].n_writes]
+            if len(parts) > 1 and (everything or parts[-1].write_seq <= head - self.fan_in):
+                merges[start] = parts
+            elif len(alike) >= self.fan_in:
+                merges[start] = alike
+        if merges:
+            old = [part for parts in merges.values() for part in parts]
+            new = [
+                Part(start, merges[start][-1].write_seq, sum(part.n_writes for part in merges[start]), folder)
+                for start, folder in self._write(self.newest(self._scan(old, ())), head + 1).items()
+            ]
+            self._commit(head, new, old, {})
+            self._merged_at.extend((time.monotonic(), part.folder) for part in old)
+            self.compact(everything=False)
+        self._remove_own_merged_folders()
+
+    def _write(self, rows: DataFrame, number: int) -> dict[int, str]:
+        """Returns the new folder of each partition. Rebalancing gives small ones one file and splits large ones."""
+        moment = F.coalesce(self.time, clock.instant(clock.EPOCH)) if self.time else clock.instant(clock.EPOCH)
+        start = F.unix_seconds(clock.period_start(moment, self.partition_seconds))
+        write, place = _new_folder("write", number), {"day": clock.utc_date(moment), "from": start}
+        rows.withColumns(place).hint("rebalance", *place).write.partitionBy(*place).parquet(f"{self.path}/{write}")
+        found = files.matching(self.spark, f"{self.path}/{write}/day=*/from=*")
+        written = {int(path.rpartition("=")[2]): path[path.rindex(write) :] for path in found}
+        if written:
+            self._own_folders[write] = set(written.values())
+        else:
+            files.remove(self.spark, f"{self.path}/{write}")
+        return written
+
+    def _commit(self, head: int, added: list[Part], removed: list[Part], batches: dict) -> None:
+        note, touched = self.log.note(head), {_day_of(part) for part in added + removed}
+        parts = sorted({*self._parts_of(note, touched), *added} - set(removed))
+        unmerged = {_day_of(some[0]) for some in _by_start(parts).values() if len(some) > 1}
+        changes = {
+            "parts": parts,
+            "days": note.get("days", {}) | dict.fromkeys(touched, head + 1),
+            "unmerged_days": sorted(set(note.get("unmerged_days", ())) - touched | unmerged),
+            "batches": note.get("batches", {}) | batches,
+        }
+        self.log.commit(head + 1, changes)
+
+    def _parts_of(self, note: dict, days: Iterable[str]) -> list[Part]:
+        commits = {day: note["days"][day] for day in days if day in note.get("days", ())}
+        listed = ((number, Part(*part)) for number in set(commits.values()) for part in self.log.note(number)["parts"])
+        return sorted(part for number, part in listed if commits.get(_day_of(part)) == number)
+
+    def _scan(self, parts: Sequence[Part], spans: Sequence[Span]) -> DataFrame:
+        schema = f"{self.schema}, origin string, write_seq bigint"
+        if not parts:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+        return rows.where(in_any(spans, self.time) | F.col(self.time).isNull()) if spans else rows
+
+    def _remove_own_merged_folders(self) -> None:
+        while self._merged_at and self._merged_at[0][0] <= time.monotonic() - self.grace_seconds:
+            folder = self._merged_at.popleft()[1]
+            write = folder.partition("/")[0]
+            if self._own_folders.get(write) == {folder}:
+                del self._own_folders[write]
+                files.remove(self.spark, f"{self.path}/{write}")
+            elif folder in self._own_folders.get(write, ()):
+                self._own_folders[write].remove(folder)
+                files.remove(self.spark, f"{self.path}/{folder}")
+
+
+class KeyedTable(Table):
+    """A table in which a second write of a key replaces the first.
+
+    Attributes:
+        key: The columns that identify a row. They must determine its ``time``.
+        newest_by: The columns whose highest values win.
+    """
+
+    key: Sequence[str]
+    newest_by: Sequence[str] = ["write_seq"]
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Store rows, at most one per key, and return the number of this write. Columns that they lack are null."""
-        write_seq, partitions = time.time_ns(), ["write_seq"]
-        stamped = rows.to(StructType.fromDDL(f"{self.schema}, origin string")).withColumn("write_seq", F.lit(write_seq))
-        if self.time:
-            hours = {"day": clock.utc_date(self.time), "hour": clock.two_digits(clock.hour_of_day(self.time))}
-            stamped, partitions = stamped.withColumns(hours), [*hours, *partitions]
-            # Rebalancing gathers small hours into few files and splits large ones over many tasks. It needs adaptive
-            # execution, which Spark turns off for the batches of a stateful stream.
-            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-                stamped = stamped.hint("rebalance", *hours)
-        stamped.write.mode("append").partitionBy(*partitions).parquet(self.path)
-        return write_seq
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Append rows, of which there must be at most one per key."""
+        return self.append(rows, batch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert rows and read the table back with the ``action`` taken on each key: inserted, replaced or kept."""
-        is_new = F.col("write_seq") == self.upsert(rows)
+        before, write_seq = self.writes(), self.upsert(rows)
+        added = self.written_since(write_seq).withColumn("write_seq", F.lit(write_seq))
+        is_new = F.col("write_seq") == write_seq
         action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "replaced").otherwise("kept")
-        return self.newest(self.writes(), action.alias("action"))
-
-    def read(self, span: Span = ALL_TIME) -> DataFrame:
-        """The visible rows of a period. If none of its hours was written twice, this takes no shuffle."""
-        folders = files.matching(self.spark, f"{self._folders(span)}/write_seq=*")
-        writes = self._scan(folders, span)
-        rewritten = len(folders) > len(set(map(posixpath.dirname, folders)))
-        return self.newest(writes) if rewritten else writes.select(*self.fields.names)
-
-    def writes(self, span: Span = ALL_TIME, write_seq: int | None = None) -> DataFrame:
-        """A period's rows from all writes or from one, replaced ones included, with ``origin`` and ``write_seq``."""
-        return self._scan(files.matching(self.spark, f"{self._folders(span)}/write_seq={write_seq or '*'}"), span)
+        merged = self.newest(before.unionByName(added, allowMissingColumns=True), action.alias("action"))
+        return merged.select(*self.fields.names, "action")
 
     def newest(self, writes: DataFrame, *extras: Column) -> DataFrame:
-        """Each key's winning row among some ``writes``."""
-        values = [F.max_by(name, self.newest_by).alias(name) for name in self.fields.names if name not in self.key]
+        order = F.struct(*self.newest_by) if len(self.newest_by) > 1 else self.newest_by[0]
+        values = [F.max_by(name, order).alias(name) for name in writes.columns if name not in self.key]
         return writes.groupBy(*self.key).agg(*values, *extras)
 
-    def changes(self) -> DataFrame:
-        """A stream of the rows of every upsert, past and future."""
-        return self.spark.readStream.schema(self.fields).parquet(f"{self._folders(ALL_TIME)}/write_seq=*/*.parquet")
-
-    def hours_newest_first(self) -> Iterator[Span]:
-        """The hours that hold rows."""
-        for folder in reversed(files.matching(self.spark, self._folders(ALL_TIME))):
-            start = datetime.strptime(folder[folder.rindex("day=") :], HOUR_FOLDER).replace(tzinfo=timezone.utc)
-            yield Span(start, start + timedelta(hours=1, microseconds=-1))
-
-    def compact_into(self, path: str) -> KeyedTable:
-        """Copy the visible rows into a new table, which can then take this one's place, also for a resumed stream."""
-        compacted = type(self)(self.spark, path)
-        compacted.upsert(self.newest(self.writes(), F.max_by("origin", self.newest_by).alias("origin")))
-        return compacted
-
-    def _scan(self, folders: Sequence[str], span: Span) -> DataFrame:
-        schema = f"{self.schema}, origin string, write_seq bigint" + (", day date, hour string" if self.time else "")
-        if not folders:
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if span.first:
-            rows = rows.where(F.col("day") >= clock.utc_date(clock.instant(span.first)))
-        if span.last:
-            rows = rows.where(F.col("day") <= clock.utc_date(clock.instant(span.last)))
-        return rows.where(span.holds(self.time))
-
-    def _folders(self, span: Span) -> str:
-        """A glob pattern for the folders that can hold a period's rows."""
-        if not self.time:
-            return self.path
-        if not (span.first and span.last) or span.last - span.first > timedelta(hours=NAMED_HOURS):
-            return f"{self.path}/day=*/hour=*"
-        start = clock.as_utc(span.first).replace(minute=0, second=0, microsecond=0)
-        n_hours = max((clock.as_utc(span.last) - start) // timedelta(hours=1), 0) + 1
-        names = [(start + timedelta(hours=n)).strftime(HOUR_FOLDER) for n in range(n_hours)]
-        return f"{self.path}/{{{','.join(names)}}}"
+
+def _new_folder(kind: str, number: int) -> str:
+    """A write that failed may have had the same number, so the name has a random part."""
+    return f"{kind}={number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _day_of(part: Part) -> str:
+    return str(part.start // clock.DAY * clock.DAY)
+
+
+def _by_start(parts: Iterable[Part]) -> dict[int, list[Part]]:
+    partitions = defaultdict(list)
+    for part in parts:
+        partitions[part.start].append(part)
+    return partitions

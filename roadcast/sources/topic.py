@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.runtime import staged, task_count
+from roadcast.sources import files
+from roadcast.sources.commits import Batch, CommitLog
 from roadcast.sources.inputs import read_table, stream_table
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "traffic"
 # A message_id holds the Kafka offset in its low bits and the partition above them.
 OFFSET_BITS = 48
+# Spark's increasing ids count the rows of a partition in their low bits.
+ROWS_PER_PARTITION = 2**33
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderTopic:
     """A topic kept as files. ``options`` go to the file stream, for example ``maxFilesPerTrigger``."""
 
@@ -24,20 +31,53 @@ class FolderTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, encoded: DataFrame) -> None:
-        """Append encoded readings. A reading's id becomes its record's, so a repeated upload is a repeated record."""
-        records = encoded.select(
-            F.col("reading_id").alias("message_id"),
+    def __post_init__(self) -> None:
+        self._sent = CommitLog(self.spark, f"{self.path}/_commits")
+        self._lowest_id: int | None = None
+
+    def publish(self, encoded: DataFrame, batch: Batch | None = None) -> None:
+        """Append encoded readings, each as a record with its own id. A batch of a stream is sent exactly once.
+
+        Roadside units number their records upwards from 0, so these count down from below the lowest id in the topic.
+        The files are written where readers do not look, noted, and only then renamed, which a restart completes.
+        """
+        number, last = self._sent.latest()
+        self._release(last)
+        if batch and last.get("batch") == list(batch):
+            return
+        if self._lowest_id is None:
+            held = self.read().agg(F.min("message_id")).first()[0] if files.exists(self.spark, self.path) else None
+            self._lowest_id = min(held or 0, 0)
+        lowest, n_tasks = min(self._lowest_id, last.get("lowest_id", 0)), task_count(self.spark)
+
+        place = F.monotonically_increasing_id() % ROWS_PER_PARTITION * n_tasks + F.spark_partition_id()
+        records = encoded.coalesce(n_tasks).select(
+            (lowest - 1 - place).alias("message_id"),
             F.lit(None).cast("bigint").alias("producer_id"),
             "sent_at",
             F.current_timestamp().alias("arrived_at"),
             "payload",
+            "reading_id",
         )
-        records.write.mode("append").parquet(self.path)
+        outbox = f"_outbox/{uuid.uuid4().hex}"
+        new_lowest = staged(records, f"{self.path}/{outbox}").agg(F.min("message_id")).first()[0]
+        note = {"batch": batch, "outbox": outbox, "lowest_id": new_lowest or lowest}
+        self._sent.commit(number + 1, note)
+        self._release(note)
+        files.remove(self.spark, f"{self.path}/{outbox}")
+
+    def _release(self, note: dict) -> None:
+        for file in files.matching(self.spark, f"{self.path}/{note['outbox']}/*.parquet") if note else ():
+            files.rename(self.spark, file, f"{self.path}/{posixpath.basename(file)}")
 
     def read(self) -> DataFrame:
         return read_table(self.spark, "traffic_messages", self.path)
 
+    def published_readings(self) -> DataFrame:
+        """The records that ``publish`` added. Their files name the reading in a column that consumers do not read."""
+        records = self.spark.read.schema("reading_id bigint, sent_at timestamp, payload string").parquet(self.path)
+        return records.where(F.col("reading_id").isNotNull())
+
     def stream(self) -> DataFrame:
         """Follow the folder. Records without a time of arrival take their file's, which a replay finds unchanged."""
         records = stream_table(self.spark, "traffic_messages", self.path, **self.options)
@@ -53,7 +93,8 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, encoded: DataFrame) -> None:
+    def publish(self, encoded: DataFrame, batch: Batch | None = None) -> None:
+        """The broker numbers the records. It cannot tell a repeated batch, which is therefore sent again."""
         to_kafka_records(encoded).write.format("kafka").options(**self._options(topic=self.name)).save()
 
     def read(self) -> DataFrame:

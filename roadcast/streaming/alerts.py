@@ -1,8 +1,8 @@
 """Alerts when a monitor becomes congested and when it flows freely again.
 
-An alert is raised as soon as a minute's readings call for it. Readings that come later may overturn it, and with it
-the monitor's next alert, so each batch works out the alerts of its monitors again from its own first minute on and
-stores only what differs.
+A minute closes when a reading of a later one has been read, or when a catch-up ends, and only then are its alerts
+written. A reading that comes after that may overturn an alert, and with it the monitor's next one. So the alerts of its
+monitor are worked out again from that minute on, and only what differs is stored.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.functions import clock, speeds
 from roadcast.operators import buckets, series
-from roadcast.operators.buckets import ALL_TIME, Span
 from roadcast.operators.messages import decode
+from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import staged
+from roadcast.sources.commits import CommitLog
 from roadcast.sources.stores import MinuteStore
 from roadcast.sources.tables import KeyedTable
 from roadcast.streaming.ingest import keep_buckets
-from roadcast.streaming.schedule import Schedule
+from roadcast.streaming.schedule import Schedule, wait_for
+
+_MINUTE = clock.MINUTE * 10**6
 
 
 class Alerts(KeyedTable):
@@ -32,25 +35,51 @@ class Alerts(KeyedTable):
     key = buckets.KEY
     time = "minute_ts"
 
-    def standing(self, span: Span = ALL_TIME) -> DataFrame:
-        return self.read(span).where(F.col("alert").isNotNull())
+    def standing(self, *spans: Span) -> DataFrame:
+        return self.read(*spans).where(F.col("alert").isNotNull())
 
 
 def start_alerts(
     messages: DataFrame, minutes: MinuteStore, alerts: Alerts, schedule: Schedule, recipe: Recipe = STANDARD
 ) -> list[StreamingQuery]:
-    """Keep ``minutes`` filled from the messages, and ``alerts`` in step with them."""
-    states = _EarlierStates(alerts)
+    """Keep ``minutes`` filled from the messages, and ``alerts`` in step with the closed ones.
+
+    A catch-up has ended, and has closed its last minute, by the time that this returns.
+    """
+    states, progress = _EarlierStates(alerts), CommitLog(alerts.spark, f"{schedule.checkpoint}/open-minute")
 
-    def update_alerts(changed: DataFrame, span: Span) -> None:
-        monitors, onward = changed.select("monitor_id").distinct(), Span(span.first)
+    def revise(span: Span, monitors: DataFrame) -> None:
+        monitors = monitors.select("monitor_id").distinct()
         before = monitors.join(states.before(span.first), "monitor_id", "left")
-        due = _state_changes(minutes.buckets(onward).join(monitors, "monitor_id"), before, span.first, recipe)
-        stored = alerts.standing(onward).join(monitors, "monitor_id").toDF(*buckets.KEY, "was", "was_speed")
+        due = _state_changes(minutes.buckets(span, wanted=monitors), before, span.first, recipe)
+        stored = alerts.standing(span).join(monitors, "monitor_id").toDF(*buckets.KEY, "was", "was_speed")
         same = F.col("alert").eqNullSafe(F.col("was")) & F.col("mean_speed").eqNullSafe(F.col("was_speed"))
         alerts.upsert(due.join(stored, buckets.KEY, "full").where(~same))
 
-    return [keep_buckets(decode(messages), minutes, schedule, then=update_alerts)]
+    def after_batch(changed: DataFrame, spans: list[Span]) -> None:
+        number, note = progress.latest()
+        first, last = clock.micros(spans[0].first), clock.micros(spans[-1].last)
+        was_open = note.get("open", first)
+        now_open = max(was_open, last)
+        if min(first, was_open) < now_open:
+            closed = Span.of_micros(min(first, was_open), now_open - _MINUTE)
+            just_closed = minutes.writes(Span.of_micros(was_open, now_open - _MINUTE)).select(*changed.columns)
+            revise(closed, changed.where(closed.holds("minute_ts")).union(just_closed))
+        if now_open != note.get("open"):
+            progress.commit(number + 1, {"open": now_open})
+
+    def close_last_minute() -> None:
+        number, note = progress.latest()
+        last = Span.of_micros(note.get("open"), note.get("open"))
+        if note and not (monitors := minutes.writes(last)).isEmpty():
+            revise(last, monitors)
+            progress.commit(number + 1, {"open": note["open"] + _MINUTE})
+
+    queries = [keep_buckets(decode(messages), minutes, schedule, then=after_batch)]
+    if schedule.catch_up:
+        wait_for(queries)
+        close_last_minute()
+    return queries
 
 
 def _state_changes(minutes: DataFrame, before: DataFrame, first: datetime, recipe: Recipe) -> DataFrame:
@@ -72,22 +101,25 @@ def _state_changes(minutes: DataFrame, before: DataFrame, first: datetime, recip
 class _EarlierStates:
     """Each monitor's state just before a minute, from its last alert.
 
-    The answer is rolled forward as the stream advances. The whole alert table is read only after a restart, or when
-    a late reading moves the start back.
+    The states are kept for a mark that follows the stream at a distance of one to two hours. The whole alert table is
+    read only after a restart, or for a reading that is later than that.
     """
 
     def __init__(self, alerts: Alerts) -> None:
         self.alerts = alerts
-        self.minute: datetime | None = None
+        self.mark: datetime | None = None
         self.states: DataFrame | None = None
 
     def before(self, minute: datetime) -> DataFrame:
-        if minute != self.minute:
-            rolls_forward = self.minute is not None and self.minute < minute
-            since = self.alerts.standing(Span(self.minute if rolls_forward else None, minute).shifted(0, -1))
-            known = since.select(*buckets.KEY, (F.col("alert") == "congested").alias("congested"))
-            if rolls_forward:
-                known = known.union(self.states)
-            latest = [F.max("minute_ts").alias("minute_ts"), F.max_by("congested", "minute_ts").alias("congested")]
-            self.minute, self.states = minute, staged(known.groupBy("monitor_id").agg(*latest).where("congested"))
-        return self.states
+        if self.mark and minute < self.mark:
+            self.mark = None
+        if not self.mark or not Span.ending(minute, 2 * clock.MINUTES_PER_HOUR).meets(Span(self.mark, self.mark)):
+            mark = Span.ending(minute, clock.MINUTES_PER_HOUR).first or minute
+            self.mark, self.states = mark, staged(self._rolled_to(mark))
+        return self._rolled_to(minute)
+
+    def _rolled_to(self, minute: datetime) -> DataFrame:
+        since = self.alerts.standing(Span(self.mark, minute)).where(F.col("minute_ts") < clock.instant(minute))
+        known = since.select(*buckets.KEY, (F.col("alert") == "congested").alias("congested"))
+        latest = [F.max("minute_ts").alias("minute_ts"), F.max_by("congested", "minute_ts").alias("congested")]
+        return (known.union(self.states) if self.mark else known).groupBy("monitor_id").agg(*latest).where("congested")

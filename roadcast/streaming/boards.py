@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.functions import clock, speeds
 from roadcast.operators import buckets, feed
-from roadcast.operators.buckets import ALL_TIME, TOTALS, Span
+from roadcast.operators.buckets import TOTALS
 from roadcast.operators.messages import decode
+from roadcast.operators.spans import ALL_TIME, Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.sources.stores import MinuteStore
-from roadcast.sources.tables import KeyedTable, SnapshotTable, no_rows
+from roadcast.sources.tables import KeyedTable
 from roadcast.streaming.schedule import Schedule
 from roadcast.streaming.totals import keep_totals
 
@@ -47,26 +48,31 @@ class SeenMinutes(MinuteStore):
     schema = f"{MinuteStore.schema}, last_seen timestamp"
 
 
+class LatestMinutes(KeyedTable):
+    """Each monitor's last minute. Totals only grow, so the greatest is the newest, in whichever order they came."""
+
+    schema = "monitor_id string, last_seen timestamp, vehicle_count bigint, speed_sum bigint"
+    key = ["monitor_id"]
+    newest_by = ["last_seen", "vehicle_count"]
+
+
 class StatusBoard:
     """One stored row per monitor, for its latest minute, and the minutes from which those rows are taken."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.minutes = SeenMinutes(spark, f"{path}/minutes")
-        self.latest = SnapshotTable(spark, f"{path}/latest")
+        self.latest = LatestMinutes(spark, f"{path}/latest")
 
     def update(self, changed_minutes: DataFrame) -> None:
-        """Upsert by monitor. Totals only grow, so the greatest is the newest and a repeated update changes nothing."""
-        columns = ["last_seen", "vehicle_count", "speed_sum"]
-        rows = changed_minutes.select("monitor_id", *columns).union(self._stored().select("monitor_id", *columns))
-        newest = rows.groupBy("monitor_id").agg(F.max(F.struct(*columns)).alias("newest"))
-        self.latest.replace(newest.select("monitor_id", "newest.*"))
+        """Upsert the monitors of the given minutes, and no others."""
+        self.latest.upsert(self.latest.newest(changed_minutes))
 
     def status(self, silent_after_minutes: int = 3, recipe: Recipe = STANDARD) -> DataFrame:
         """Each monitor's latest speed, and whether it is ``silent``: last seen well before the newest of all readings.
 
         Silence is worked out here and not stored, because a monitor falls silent just when nothing updates its row.
         """
-        stored = self._stored()
+        stored = self.latest.read()
         newest = stored.agg(F.max("last_seen")).scalar()
         return stored.select(
             "monitor_id",
@@ -77,10 +83,6 @@ class StatusBoard:
             (F.col("last_seen") + F.expr(f"INTERVAL {silent_after_minutes} MINUTES") < newest).alias("silent"),
         )
 
-    def _stored(self) -> DataFrame:
-        stored = self.latest.read()
-        return no_rows(self.minutes.spark, SeenMinutes.schema) if stored is None else stored
-
 
 def start_sliding_speeds(
     messages: DataFrame, table: SlidingSpeeds, schedule: Schedule, window_minutes: int = 3
@@ -104,4 +106,4 @@ def start_status_board(messages: DataFrame, board: StatusBoard, schedule: Schedu
     """Keep each monitor's latest minute on the board."""
     vehicles = buckets.single_vehicles(decode(messages), "arrived_at").withColumnRenamed("arrived_at", "last_seen")
     merges = [*buckets.sums(*TOTALS), F.max("last_seen").alias("last_seen")]
-    return [keep_totals(vehicles, merges, board.minutes, schedule, then=lambda changed, _span: board.update(changed))]
+    return [keep_totals(vehicles, merges, board.minutes, schedule, then=lambda changed, _spans: board.update(changed))]

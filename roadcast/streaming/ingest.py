@@ -8,20 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.functions import clock
 from roadcast.operators import buckets, feed, logs
-from roadcast.operators.messages import decode, rejected
+from roadcast.operators.messages import decode, inspect, rejected
+from roadcast.operators.spans import covering_spans
+from roadcast.sources.commits import Batch
+from roadcast.sources.inputs import WRITE_LOG
 from roadcast.sources.stores import MinuteStore
-from roadcast.sources.tables import KeyedTable
-from roadcast.streaming.schedule import Schedule
+from roadcast.sources.tables import Table
+from roadcast.streaming.schedule import Schedule, cached, wait_for
 from roadcast.streaming.totals import Listener, keep_totals
 
 
-class ReadingArchive(KeyedTable):
+class RejectedMessages(Table):
+    """Messages that make no reading."""
+
+    schema = "message_id bigint, producer_id bigint, arrived_at timestamp, payload string, reason string"
+    time = "arrived_at"
+    partition_seconds = clock.DAY
+
+
+class MistimedReadings(RejectedMessages):
+    """Readings whose sender's clock is too far from their arrival."""
+
+    schema = (
+        "message_id bigint, producer_id bigint, sent_at timestamp, arrived_at timestamp, "
+        "monitor_id string, speed int, timing string"
+    )
+
+
+class MisaddressedWrites(Table):
+    """Key-value writes that name no monitor and minute."""
+
+    schema = f"{WRITE_LOG}, reason string"
+
+
+class ReadingArchive(Table):
     """Every decoded reading, once."""
 
     schema = (
         "message_id bigint, arrival_day date, arrived_at timestamp, sent_at timestamp, monitor_id string, speed int"
     )
-    key = ["message_id"]
     time = "arrived_at"
 
 
@@ -29,22 +54,41 @@ class MinuteReplica(MinuteStore):
     """A typed copy of a key-value minute store. Bad and empty writes stay as markers that hide the older ones."""
 
     schema = f"{MinuteStore.schema}, write_id bigint"
-    newest_by = "write_id"
+    newest_by = ["write_id"]
+
+
+class DailyReplica(MinuteReplica):
+    """A replica for weeks of writes, which is addressed and compacted by the day."""
+
+    partition_seconds = clock.DAY
+
+    def inventory(self) -> DataFrame:
+        """Per day, the number of records that the store holds, and the totals of those that are buckets."""
+        is_bucket = F.col("vehicle_count") > 0
+        return self.writes().groupBy(clock.utc_date("minute_ts").alias("day")).agg(
+            F.count("*").alias("n_stored"),
+            F.count_if(is_bucket).alias("n_buckets"),
+            F.count_distinct(F.when(is_bucket, F.col("monitor_id"))).alias("n_monitors"),
+            *(F.sum(F.when(is_bucket, F.col(total)).otherwise(0)).alias(total) for total in buckets.TOTALS),
+        )
 
 
 def keep_buckets(
-    readings: DataFrame, store: MinuteStore, schedule: Schedule, time: str = "arrived_at", then: Listener | None = None
+    readings: DataFrame,
+    store: MinuteStore,
+    schedule: Schedule,
+    time: str = "arrived_at",
+    then: Listener | None = None,
+    aside: Table | None = None,
 ) -> StreamingQuery:
-    """Keep a store's buckets equal to the totals of a stream of readings."""
-    return keep_totals(buckets.single_vehicles(readings, time), buckets.sums(*buckets.TOTALS), store, schedule, then)
+    """Keep a store's buckets equal to the totals of a stream of readings; see ``keep_totals``."""
+    vehicles = buckets.single_vehicles(readings, time)
+    return keep_totals(vehicles, buckets.sums(*buckets.TOTALS), store, schedule, then, aside)
 
 
 def start_ingest(messages: DataFrame, store: MinuteStore, quarantine: str, schedule: Schedule) -> list[StreamingQuery]:
-    """Count each valid message in its minute of arrival, and append the others to the ``quarantine`` table."""
-    return [
-        keep_buckets(decode(messages), store, schedule),
-        schedule.append("quarantine", rejected(messages), quarantine),
-    ]
+    """Count each valid message in its minute of arrival, and append the others to the ``RejectedMessages``."""
+    return [keep_buckets(inspect(messages), store, schedule, aside=RejectedMessages(store.spark, quarantine))]
 
 
 def start_ingest_by_sender_time(
@@ -60,11 +104,8 @@ def start_ingest_by_sender_time(
     """
     timed = {"timing": feed.timing(tolerance_seconds), "passed_at": F.coalesce("sent_at", "arrived_at")}
     readings = decode(messages).withColumns(timed)
-    on_time = F.col("timing") == "on_time"
-    return [
-        keep_buckets(readings.where(on_time), store, schedule, time="passed_at"),
-        schedule.append("mistimed", readings.where(~on_time).drop("passed_at"), mistimed),
-    ]
+    checked = readings.withColumn("valid", F.col("timing") == "on_time")
+    return [keep_buckets(checked, store, schedule, time="passed_at", aside=MistimedReadings(store.spark, mistimed))]
 
 
 def start_archive(
@@ -75,26 +116,36 @@ def start_archive(
     Copies of a record share its time of arrival. So only the archive's rows of a batch's own period are searched, and
     a copy is recognised however much later it comes, without any state.
     """
+    aside = RejectedMessages(archive.spark, quarantine)
 
-    def append_new(batch: DataFrame) -> None:
-        span = buckets.time_span(batch, "arrived_at")
-        if span:
-            archive.upsert(batch.distinct().join(archive.writes(span), "message_id", "left_anti"))
+    def append_new(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if spans := covering_spans(rows, "arrived_at"):
+                aside.append(rejected(rows), batch)
+                readings = decode(rows).withColumn("arrival_day", clock.utc_date("arrived_at")).distinct()
+                archive.append(readings.join(archive.writes(*spans), "message_id", "left_anti"), batch)
 
-    readings = decode(messages).drop("producer_id").withColumn("arrival_day", clock.utc_date("arrived_at"))
-    return [
-        schedule.for_each_batch("archive", readings, append_new),
-        schedule.append("quarantine", rejected(messages), quarantine),
-    ]
+    return [schedule.for_each_batch("archive", messages, append_new)]
 
 
-def start_replica(log: DataFrame, replica: MinuteReplica, schedule: Schedule) -> list[StreamingQuery]:
+def start_replica(
+    log: DataFrame, replica: MinuteReplica, schedule: Schedule, quarantine: MisaddressedWrites | None = None
+) -> list[StreamingQuery]:
     """Apply a stream of key-value writes to a replica. The highest ``write_id`` wins, in whichever batch it came."""
 
-    def apply(batch: DataFrame) -> None:
-        replica.upsert(batch.groupBy(*buckets.KEY).agg(*logs.last_write(*buckets.TOTALS)))
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if quarantine:
+                quarantine.append(logs.misaddressed_writes(rows), batch)
+            replica.upsert(logs.minute_writes(rows).groupBy(*buckets.KEY).agg(*logs.last_write(*buckets.TOTALS)), batch)
+
+    return [schedule.for_each_batch("replica", log, apply)]
+
 
-    return [schedule.for_each_batch("replica", logs.minute_writes(log), apply)]
+def keep_up(log: DataFrame, replica: DailyReplica, quarantine: MisaddressedWrites, schedule: Schedule) -> None:
+    """Run a replica. Days are compacted in place as the writes leave them, and all of them when a catch-up ends."""
+    wait_for(start_replica(log, replica, schedule, quarantine))
+    replica.compact()
 
 
 def closed_minutes(messages: DataFrame, wait: str = "2 minutes") -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadcast.functions import clock
+from roadcast.sources.commits import Batch, CommitLog
 
 
 @dataclass(frozen=True)
@@ -19,35 +20,53 @@ class Schedule:
         checkpoint: A shared folder. A job that is started on it again resumes where it stopped.
         catch_up: Process what is there and end, instead of running until stopped.
         trigger_seconds: The pause between the batches of a job that runs until stopped.
-        shift_seconds: How long running totals are held in Spark's state; see ``totals``. Keep it across restarts.
     """
 
     checkpoint: str
     catch_up: bool = False
     trigger_seconds: int = 5
-    shift_seconds: int = clock.QUARTER_HOUR
 
     def append(self, name: str, rows: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet table, exactly once."""
         return self._start(name, rows.writeStream.format("parquet").option("path", path))
 
-    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to a function, which must tolerate being given a batch twice."""
+    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+        """Hand each batch's rows and name to a function, which must tolerate being given a batch twice."""
 
-        def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
-            try:
-                handle(batch)
-            finally:
-                batch.unpersist()
+        def handle_named(batch_rows: DataFrame, number: int) -> None:
+            stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch_rows, Batch(stream or f"{self.checkpoint}/{name}", number))
 
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_cached))
+        return self._start(name, rows.writeStream.foreachBatch(handle_named))
+
+    def follow(self, name: str, progress: CommitLog, step: Callable[[dict], dict]) -> StreamingQuery:
+        """At every trigger, let a function go on from the note that it returned last.
+
+        This is how a job follows one of our tables, by its commit numbers. A file stream would list all its history.
+        """
+
+        def on_tick(_rows: DataFrame, _batch: Batch) -> None:
+            number, before = progress.latest()
+            if (after := step(before)) != before:
+                progress.commit(number + 1, after)
+
+        ticks = progress.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.for_each_batch(name, ticks, on_tick)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.catch_up else {"processingTime": f"{self.trigger_seconds} seconds"}
         return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold the rows of a batch while they are used more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import time
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.functions import clock
-from roadcast.jobs.forecast import forecast_minute
+from roadcast.jobs.forecast import forecast_after
 from roadcast.jobs.train import label_span, train_models
 from roadcast.operators import features, forecasts, models
-from roadcast.operators.buckets import time_span
+from roadcast.operators.spans import Span, covering_spans
 from roadcast.recipe import STANDARD, Recipe
+from roadcast.sources.commits import CommitLog
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
 from roadcast.sources.tables import SnapshotTable
@@ -22,7 +25,11 @@ from roadcast.streaming.schedule import Schedule, wait_for
 
 
 class ForecastService:
-    """Turns messages into forecasts for some relations. All its tables and checkpoints lie under ``folder``."""
+    """Turns messages into forecasts for some relations. All its tables and checkpoints lie under ``folder``.
+
+    Retraining and forecasting each note the last commit of the minute store that they have dealt with, and the last
+    minute on which models had been ``trained`` by then.
+    """
 
     def __init__(self, folder: str, relations: DataFrame, recipe: Recipe = STANDARD) -> None:
         spark = relations.sparkSession
@@ -33,6 +40,8 @@ class ForecastService:
         self.metrics = SnapshotTable(spark, f"{folder}/metrics")
         self.registry = ModelRegistry(spark, f"{folder}/registry")
         self.forecasts = ForecastStore(spark, f"{folder}/forecasts")
+        self._retrained = CommitLog(spark, f"{self.checkpoint}/retrained")
+        self._forecast = CommitLog(spark, f"{self.checkpoint}/forecast")
 
     def run_once(self, messages: DataFrame) -> DataFrame:
         """Catch up on a stream of messages, train on the last hour, and forecast the next minute.
@@ -43,10 +52,10 @@ class ForecastService:
         as_of = self.minutes.latest_minute()
         report = train_models(self.minutes, self.relations, self.registry, self.metrics, as_of, recipe=self.recipe)
 
-        current, minute = self.registry.current(), as_of and as_of + timedelta(minutes=1)
-        made = forecast_minute(self.minutes, self.relations, current, self.forecasts, minute, recipe=self.recipe)
+        current, minute = self.registry.current(), clock.shift_minutes(clock.instant(as_of), 1)
+        made = forecast_after(as_of, self.minutes, self.relations, current, self.forecasts, recipe=self.recipe)
         return (
-            report.select("target_id", clock.instant(minute).alias("forecast_ts"), "n_samples", "accuracy")
+            report.select("target_id", minute.alias("forecast_ts"), "n_samples", "accuracy")
             .join(current.select("target_id", "weights"), "target_id", "left")
             .join(made.select("target_id", "prediction", "free_flowing"), "target_id", "left")
         )
@@ -55,48 +64,70 @@ class ForecastService:
         """Run the three stages side by side until they are stopped.
 
         Training and forecasting follow the minute store as streams of their own, so a long fit holds up neither ingest
-        nor forecasts, and an accepted model serves from the next batch on.
+        nor forecasts. An accepted model serves from the next batch on, and forecasts made during its fit are redone.
         """
+        if not self.registry.current().where(F.col("recipe") != self.recipe.saved()).isEmpty():
+            raise ValueError("the registry holds models of another recipe; start the service with theirs")
         schedule = Schedule(self.checkpoint, trigger_seconds=trigger_seconds)
-        ingest = start_ingest(messages, self.minutes, self.quarantine, schedule)
-        return [*ingest, self._start_retraining(schedule, retrain_minutes), self._start_forecasting(schedule)]
+        return [
+            *start_ingest(messages, self.minutes, self.quarantine, schedule),
+            schedule.follow("retraining", self._retrained, partial(self._retrain, retrain_minutes)),
+            schedule.follow("forecasting", self._forecast, self._refresh),
+        ]
+
+    def drain(self, queries: list[StreamingQuery]) -> None:
+        """Wait until the stages that ``start`` returned have dealt with all messages that are there."""
+        queries[0].processAllAvailable()
+        ingested = self.minutes.log.latest()[0]
+        while True:
+            retrained, forecast = self._retrained.latest()[1], self._forecast.latest()[1]
+            is_through = min(retrained.get("commit", 0), forecast.get("commit", 0)) >= ingested
+            if is_through and forecast.get("trained") == retrained.get("trained"):
+                return
+            for query in queries:
+                if not query.isActive:
+                    raise query.exception() or RuntimeError("the service was stopped")
+            time.sleep(0.1)
 
     def catch_up(self, messages: DataFrame, retrain_minutes: int = 60) -> None:
-        """Work off a backlog with the stages of ``start``, each in turn, and end."""
-        schedule = Schedule(self.checkpoint, catch_up=True)
-        wait_for(start_ingest(messages, self.minutes, self.quarantine, schedule))
-        wait_for([self._start_retraining(schedule, retrain_minutes)])
-        wait_for([self._start_forecasting(schedule)])
-
-    def _start_retraining(self, schedule: Schedule, retrain_minutes: int) -> StreamingQuery:
+        """Run the service until it has worked off its backlog."""
+        queries = self.start(messages, retrain_minutes, trigger_seconds=1)
+        try:
+            self.drain(queries)
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _retrain(self, retrain_minutes: int, done: dict) -> dict:
         """Train whenever the data enters a new period, on the complete minutes before it."""
-
-        def retrain_if_due(changed: DataFrame) -> None:
-            last_run = self.metrics.read()
-            trained = None if last_run is None else time_span(last_run, "as_of")
-            periods = changed.select(clock.period_number("minute_ts", retrain_minutes * clock.MINUTE)).distinct()
-            for (period,) in sorted(periods.collect()):
-                as_of = clock.EPOCH + timedelta(minutes=period * retrain_minutes - 1)
-                due = trained is None or as_of > trained.last
-                if due and not self.minutes.writes(label_span(as_of, self.recipe)).isEmpty():
-                    train_models(self.minutes, self.relations, self.registry, self.metrics, as_of, recipe=self.recipe)
-
-        return schedule.for_each_batch("retraining", self.minutes.changes().select("minute_ts"), retrain_if_due)
-
-    def _start_forecasting(self, schedule: Schedule) -> StreamingQuery:
-        """Redo the forecasts that changed buckets feed, each with the newest model that had not seen its minute."""
-
-        def refresh(changed: DataFrame) -> None:
-            span, recipe = time_span(changed, "minute_ts"), self.recipe
-            if span is None:
-                return
+        commit, trained = self.minutes.log.latest()[0], done.get("trained")
+        if commit == done.get("commit", 0):
+            return done
+        period_start = clock.period_start("minute_ts", retrain_minutes * clock.MINUTE)
+        changed = self.minutes.written_since(done.get("commit", 0) + 1)
+        for (due,) in sorted(changed.select(F.unix_micros(clock.shift_minutes(period_start, -1))).distinct().collect()):
+            as_of = Span.of_micros(due, due).last
+            if (trained is None or due > trained) and self.minutes.parts(label_span(as_of, self.recipe)):
+                train_models(self.minutes, self.relations, self.registry, self.metrics, as_of, recipe=self.recipe)
+                trained = due
+        return {"commit": commit, "trained": trained}
+
+    def _refresh(self, done: dict) -> dict:
+        """Redo the forecasts that new buckets or models affect, each with the newest model before its minute."""
+        now = {"commit": self.minutes.log.latest()[0], "trained": self._retrained.latest()[1].get("trained")}
+        if now == done or self.registry.pointers.read() is None:
+            return now
+        changed, recipe = self.minutes.written_since(done.get("commit", 0) + 1), self.recipe
+        if now["trained"] != done.get("trained"):
+            since_last_training = Span.of_micros(done.get("trained"), None).shifted(-recipe.lags, 0)
+            changed = changed.union(self.minutes.writes(since_last_training).select(*changed.columns))
+        if spans := covering_spans(changed, "minute_ts"):
             masks = forecasts.affected_masks(changed, self.relations, recipe)
-            history = self.minutes.buckets(span.shifted(1 - recipe.lags, recipe.lags - 1))
+            history = self.minutes.buckets(*(span.shifted(1 - recipe.lags, recipe.lags - 1) for span in spans))
             grids = features.request_grids(masks, history, self.relations, recipe)
-            served = models.in_force(grids, self._models_after(span.first), self.relations, recipe)
+            served = models.in_force(grids, self._models_after(spans[0].first), self.relations, recipe)
             self.forecasts.upsert(forecasts.predict_grids(served.where(F.col("weights").isNotNull()), recipe))
-
-        return schedule.for_each_batch("forecasting", self.minutes.changes(), refresh)
+        return now
 
     def _models_after(self, minute: datetime) -> DataFrame:
         """The models that serve the time after a minute, dated by the first minute that they had not seen.

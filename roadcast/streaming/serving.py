@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadcast.functions import speeds
+from roadcast.functions import clock, speeds
 from roadcast.jobs.forecast import forecast_asked
 from roadcast.operators import buckets, forecasts, logs, models
-from roadcast.operators.buckets import ALL_TIME, TOTALS, Span
+from roadcast.operators.buckets import TOTALS
 from roadcast.operators.messages import decode
+from roadcast.operators.spans import ALL_TIME, Span, covering_spans
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed
+from roadcast.runtime import checkpointed, staged
+from roadcast.sources.commits import Batch
 from roadcast.sources.stores import ForecastStore, MinuteSource, MinuteStore
-from roadcast.sources.tables import KeyedTable
+from roadcast.sources.tables import KeyedTable, Table
 from roadcast.streaming.ingest import keep_buckets
 from roadcast.streaming.schedule import Schedule
 from roadcast.streaming.totals import keep_totals
 
 # Loads each target's current model. It is called for every batch, so ``ModelRegistry.current`` picks up new ones.
+# The models are only read again when it returns another object.
 ModelLoader = Callable[[], DataFrame]
 
 
-class Answers(KeyedTable):
-    """One answer per request."""
+class Answers(Table):
+    """One answer per request, filed by the minute that it asked for."""
 
     schema = (
         "request_id bigint, target_id string, forecast_ts timestamp, "
         "status string, prediction int, free_flowing boolean"
     )
-    key = ["request_id"]
+    time = "forecast_ts"
 
 
 class ForecastsAndSpeeds(KeyedTable):
@@ -67,11 +71,15 @@ def start_live_forecasts(
     recipe: Recipe = STANDARD,
 ) -> list[StreamingQuery]:
     """Keep ``minutes`` filled from the messages, and redo just the forecasts whose vectors a batch has changed."""
+    served = _served(relations, load_models, recipe)
 
-    def refresh(changed: DataFrame, span: Span) -> None:
-        served = checkpointed(models.with_usable_model(models.served_targets(relations, load_models(), recipe)))
-        history = minutes.buckets(span.shifted(1 - recipe.lags, recipe.lags - 1))
-        store.upsert(forecasts.predict(forecasts.affected_masks(changed, served, recipe), history, served, recipe))
+    def refresh(changed: DataFrame, spans: list[Span]) -> None:
+        made = []
+        for each, targets in served().items():
+            targets = models.with_usable_model(targets)
+            history = minutes.buckets(*(span.shifted(1 - each.lags, each.lags - 1) for span in spans))
+            made.append(forecasts.predict(forecasts.affected_masks(changed, targets, each), history, targets, each))
+        store.upsert(reduce(DataFrame.union, made))
 
     return [keep_buckets(decode(messages), minutes, schedule, then=refresh)]
 
@@ -85,21 +93,21 @@ def start_answering(
     schedule: Schedule,
     recipe: Recipe = STANDARD,
 ) -> list[StreamingQuery]:
-    """Answer each request once. The answer table is the memory, so a repeat is recognised however late it comes."""
+    """Answer each request once.
 
-    def answer_new(batch: DataFrame) -> None:
-        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        if lowest is None:
-            return
-        answered = answers.writes().where(F.col("request_id").between(lowest, highest))
-        unanswered = batch.distinct().join(answered, "request_id", "left_anti")
-        checked = checkpointed(forecasts.validate(unanswered, relations))
-        served = checkpointed(models.served_targets(relations, load_models(), recipe))
+    The answer table is the memory, so a repeat is recognised however late it comes. It asks for the same minute as its
+    original, so only the hours that a batch asks for are searched.
+    """
+    served = _served(relations, load_models, recipe)
 
-        ok = F.col("status") == "ok"
-        predicted = checked.join(forecast_asked(checked.where(ok), minutes, served, recipe), forecasts.KEY, "left")
+    def answer_new(rows: DataFrame, batch: Batch) -> None:
+        checked = checkpointed(forecasts.validate(rows.distinct(), relations))
+        if not (spans := covering_spans(checked, F.coalesce("forecast_ts", clock.instant(clock.EPOCH)))):
+            return
+        unanswered, ok = checked.join(answers.writes(*spans), "request_id", "left_anti"), F.col("status") == "ok"
+        predicted = unanswered.join(forecast_asked(unanswered.where(ok), minutes, served()), forecasts.KEY, "left")
         status = F.when(ok & F.col("prediction").isNull(), "no_model").otherwise(F.col("status"))
-        answers.upsert(predicted.withColumn("status", status))
+        answers.append(predicted.withColumn("status", status), batch)
 
     return [schedule.for_each_batch("answers", requests, answer_new)]
 
@@ -118,7 +126,7 @@ def start_outcomes(
     and minute, which takes them in any order.
     """
 
-    def record_outcomes(changed: DataFrame, _span: Span) -> None:
+    def record_outcomes(changed: DataFrame, _spans: list[Span]) -> None:
         actual = speeds.speed_class(speeds.mean_speed(), recipe)
         right = speeds.is_free_flowing(F.col("prediction"), recipe) == speeds.is_free_flowing(actual, recipe)
         matched = changed.where(F.col("write_id").isNotNull() & F.col("vehicle_count").isNotNull())
@@ -129,3 +137,11 @@ def start_outcomes(
     events = logs.forecast_writes(forecast_log).unionByName(traffic, allowMissingColumns=True)
     merges = [*logs.last_write("prediction"), *buckets.sums(*TOTALS)]
     return [keep_totals(events, merges, heard, schedule, then=record_outcomes)]
+
+
+def _served(relations: DataFrame, load_models: ModelLoader, recipe: Recipe) -> Callable[[], models.Served]:
+    @lru_cache(maxsize=1)
+    def resolved(current_models: DataFrame) -> models.Served:
+        return {each: staged(some) for each, some in models.served_by_recipe(relations, current_models, recipe).items()}
+
+    return lambda: resolved(load_models())

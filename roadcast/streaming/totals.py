@@ -1,31 +1,34 @@
-"""Streaming totals with bounded state that never drop a late row.
+"""Streaming totals that never drop a late row.
 
-A watermark on the data's own time bounds state by dropping stragglers, and one wrong clock can make everything else
-look late. Here the watermark is on the time of *reading*, for which no row can be late. Spark aggregates per key and
-*shift*, a short period of reading time, and forgets a shift soon after it ends. A total that was begun in an earlier
-shift is carried over from the output table; with live traffic that concerns only the minute in which shifts change.
+A watermark bounds Spark's state by dropping stragglers, and one wrong clock can make everything else look late. Here
+the output table is the state: each batch is aggregated, merged with the stored totals of the hours that it touches, and
+committed together with its name, so that it counts exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadcast.functions import clock
-from roadcast.operators.buckets import Span, time_span
-from roadcast.sources.tables import KeyedTable
-from roadcast.streaming.schedule import Schedule
+from roadcast.operators.spans import Span, covering_spans
+from roadcast.sources.commits import Batch
+from roadcast.sources.tables import KeyedTable, Table
+from roadcast.streaming.schedule import Schedule, cached
 
-# Is told the totals that a batch has changed, and the period in which they lie.
-Listener = Callable[[DataFrame, Span], None]
+# Is told the totals that a batch has changed, and the periods in which they lie.
+Listener = Callable[[DataFrame, list[Span]], None]
 
 
 def keep_totals(
-    events: DataFrame, merges: Sequence[Column], table: KeyedTable, schedule: Schedule, then: Listener | None = None
+    events: DataFrame,
+    merges: Sequence[Column],
+    table: KeyedTable,
+    schedule: Schedule,
+    then: Listener | None = None,
+    aside: Table | None = None,
 ) -> StreamingQuery:
     """Aggregate a stream by the key of a table, and upsert every total that changes.
 
@@ -35,29 +38,27 @@ def keep_totals(
     Args:
         merges: The aggregates. They also merge totals, so they must keep the names of their columns.
         then: Called after each upsert, and again if the batch is repeated.
+        aside: Gets the events that are not ``valid``. They pass through the same aggregation, each as its own group, so
+            that the source is read only once.
     """
-    shifted = events.withColumn("shift", clock.period_start(F.current_timestamp(), schedule.shift_seconds))
-    running = shifted.withWatermark("shift", f"{2 * schedule.shift_seconds} seconds").groupBy("shift", *table.key)
-
-    @lru_cache(maxsize=1)
-    def from_earlier_shifts(stream_id: str, origin: str, span: Span) -> DataFrame | None:
-        earlier = table.writes(span).where(F.col("origin").startswith(stream_id) & (F.col("origin") < origin))
-        return None if earlier.isEmpty() else earlier
-
-    def store(batch: DataFrame) -> None:
-        span = time_span(batch, table.time)
-        if span is None:
-            return
-        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or schedule.checkpoint
-        origin = f"{stream_id}/{batch.select(F.unix_seconds('shift')).first()[0]:012d}"
-        totals = batch.drop("shift")
-        earlier = from_earlier_shifts(stream_id, origin, span)
-        if earlier is not None:
-            carried = table.newest(earlier).withColumn("changed", F.lit(False))
-            both = carried.unionByName(totals.withColumn("changed", F.lit(True)))
-            totals = both.groupBy(*table.key).agg(*merges, F.bool_or("changed").alias("changed")).where("changed")
-        write_seq = table.upsert(totals.withColumn("origin", F.lit(origin)))
+    rejected = F.when(~F.col("valid"), F.struct(*aside.fields.names)) if aside else F.lit(None).cast("int")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        groups = rows.groupBy(*table.key, rejected.alias("rejected")).agg(*merges, F.count("*").alias("n_events"))
+        with cached(groups):
+            if aside:
+                each = F.explode(F.sequence(F.lit(1), "n_events"))
+                aside.append(groups.where("rejected IS NOT NULL").select("rejected.*", each), batch)
+            totals = groups.where("rejected IS NULL").select(*table.fields.names)
+            if not (spans := covering_spans(totals, table.time)):
+                return
+            write_seq = table.upsert(with_stored(totals, spans, batch) if table.parts(*spans) else totals, batch)
         if then:
-            then(table.writes(span, write_seq).select(*table.fields.names), span)
+            then(table.written_since(write_seq), spans)
+
+    def with_stored(totals: DataFrame, spans: list[Span], batch: Batch) -> DataFrame:
+        own = table.newest(table.writes(*spans).where(F.col("origin") == batch.stream))
+        both = totals.withColumn("changed", F.lit(True)).union(own.select(*totals.columns, F.lit(False)))
+        return both.groupBy(*table.key).agg(*merges, F.bool_or("changed").alias("changed")).where("changed")
 
-    return schedule.for_each_batch("totals", running.agg(*merges), store)
+    return schedule.for_each_batch("totals", events, store)

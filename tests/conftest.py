@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,8 +26,21 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Plans as for large tables: nothing is broadcast, and partial aggregates of many tasks are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

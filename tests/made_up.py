@@ -120,6 +120,8 @@ def odd_rows() -> dict[str, list[tuple]]:
         "trained_models": _models(rng, dict(relations)),
         "forecast_requests": _requests(rng, [target for target, _ in relations]),
         "forecast_store": _as_log(_forecast_writes(rng)),
+        "monitor_sites": _sites(),
+        "minute_history": _as_log(_history_writes(random.Random(8))),
     }
     for rows in tables.values():
         rng.shuffle(rows)
@@ -150,6 +152,26 @@ def _relations() -> list[tuple]:
     ]
 
 
+def _sites() -> list[tuple]:
+    kilometres = [0.0, 0.5, 1.25, 1.25, 2.0, 2.5, 3.5, 3.0, 4.0]
+    rows = [(name, 1, "up", km, 110 if name in ("0004", "0006") else 70) for name, km in zip(ROAD, kilometres)]
+    rows += [(name, 1, "down", km, None) for name, km in [("süd", 2.0), ("ｚ", 1.0), ("🚧", 1.0), ("0011", 9.0)]]
+    rows += [("mute", 2, "up", 1.0, 0), ("island", 2, "up", 1.0, 0), ("planned", 3, "down", 0.0, 50)]
+    return rows + [("12", 1, "UP", 1.0, 50), ("0010", None, "up", 1.0, 50), ("0012", 1, "up", math.nan, 50)]
+
+
+def _history_writes(rng: random.Random) -> list[tuple]:
+    """A few minutes around midnight on three weeks of days, many of them written more than once."""
+
+    def value() -> str:
+        return rng.choice(["0_0", "bad", "80_2", *[f"{rng.randrange(200)}_{rng.randint(1, 4)}"] * 9])
+
+    minutes = [day * 1440 + minute for day in range(-23, -1) for minute in range(-2, 2)]
+    writes = [cell(rng.choice(ROAD[:4]), rng.choice(minutes), value()) for _ in range(500)]
+    writes += [cell("once", -9 * 1440, "20_1"), cell("0001", -40 * 1440, "bad"), ("19700101_0001", "0000", "30_1")]
+    return [(None, *write) for write in [*writes, ("20240230_0001", "0000", "9_1"), ("20240210_0001", "2400", "9_1")]]
+
+
 def _as_log(writes: list[tuple]) -> list[tuple]:
     return [(2**40 + n, *write) for n, write in enumerate(writes)]
 

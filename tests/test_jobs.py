@@ -1,7 +1,5 @@
 """The jobs as an operator runs them: from the command line, one after another, and more than once."""
 
-import time
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
 from roadcast.sources.tables import SnapshotTable
 from roadcast.sources.topic import FolderTopic
+from roadcast.streaming.ingest import RejectedMessages
 from roadcast.streaming.service import ForecastService
 from tests import made_up
 from tests.compare import assert_rows, assert_same_table, defined, rows_of
@@ -51,9 +50,9 @@ def test_load_backfill_twice_and_compact(spark, tmp_path, odd_tables, roadcast):
     roadcast("load", "log store")
     for _ in range(2):
         roadcast("backfill", "store quarantine", f"--topic={odd_tables}/traffic_messages.parquet")
-    roadcast("compact", "store into")
+    roadcast("compact", "store")
     expected = defined("backfill_minute_store", odd_tables).drop_columns("action")
-    assert_same_table(MinuteStore(spark, f"{tmp_path}/into").read(), expected)
+    assert_same_table(MinuteStore(spark, f"{tmp_path}/store").writes().drop("origin", "write_seq"), expected)
 
 
 def test_train_and_forecast_chosen_targets_at_chosen_minutes(spark, tmp_path, roadcast):
@@ -61,7 +60,7 @@ def test_train_and_forecast_chosen_targets_at_chosen_minutes(spark, tmp_path, ro
     roadcast("load", "log store")
     roadcast("train", "store relations registry metrics", "--as-of=2024-02-29 23:30", *recipe)
     roadcast("train", "store relations registry metrics", "--as-of=2024-03-01 00:20", *recipe, "--targets", "0003")
-    roadcast("forecast", "store relations registry forecasts", "--minute=2024-03-01 00:21", *recipe)
+    roadcast("forecast", "store relations registry forecasts", "--minute=2024-03-01 00:21")
 
     assert_rows(SnapshotTable(spark, f"{tmp_path}/metrics").read().select("target_id", "as_of"), [("0003", at(20))])
     registry = ModelRegistry(spark, f"{tmp_path}/registry")
@@ -77,11 +76,30 @@ def test_answering_twice_leaves_one_forecast_per_minute(spark, tmp_path, odd_tab
     for _ in range(2):
         roadcast("answer", "requests log relations models forecasts rejects")
     stored = ForecastStore(spark, f"{tmp_path}/forecasts").read()
-    assert_same_table(stored.drop("n_missing"), defined("forecast_congestion", odd_tables))
+    assert_same_table(stored.drop("n_missing"), defined("forecast_congestion", odd_tables).drop_null())
     bad = [(row[0], row[-1]) for row in rows_of(defined("validate_requests", odd_tables)) if row[-1] != "ok"]
     assert_rows(SnapshotTable(spark, f"{tmp_path}/rejects").read().select("request_id", "reason"), bad)
 
 
+def test_the_outlook_of_a_replica_replaces_only_its_own_day(spark, tmp_path, odd_tables, roadcast):
+    roadcast("replicate", "replica quarantine checkpoint", f"--log={odd_tables}/minute_history.parquet", "--catch-up")
+    for day in ([], ["--day=2024-03-05"], []):
+        roadcast("outlook", "replica into", *day)
+    first, second = (SnapshotTable(spark, str(day)).read() for day in sorted((tmp_path / "into").iterdir()))
+    assert_same_table(first, defined("day_ahead_outlook", odd_tables))
+    assert {str(minute.date()) for (minute,) in rows_of(second.select("forecast_ts"))} == {"2024-03-05"}
+
+
+def test_relations_from_sites_can_be_trained_served_and_exported(spark, tmp_path, odd_tables, roadcast):
+    roadcast("relate", "output", f"--sites={odd_tables}/monitor_sites.parquet")
+    roadcast("load", "log store")
+    roadcast("train", "store registry metrics", f"--relations={tmp_path}/output", "--min-accuracy=-1", "--n-classes=11")
+    roadcast("predict", "store registry forecasts rejects", "--targets", "0001", "0002")
+    roadcast("export", "store forecasts registry into")
+    cells = SnapshotTable(spark, f"{tmp_path}/into").read()
+    assert_rows(cells.where("kind = 'forecast'").select("store_field"), [("0001",), ("0002",)])
+
+
 def test_a_missing_store_is_an_error_and_not_an_empty_training_run(tmp_path, roadcast):
     with pytest.raises(SystemExit, match="does not exist"):
         roadcast("train", "store relations registry metrics")
@@ -101,7 +119,7 @@ def test_running_all_stages_again_leaves_nothing_twice(spark, tmp_path, odd_tabl
     first = rows_of(service.run_once(data.stream("traffic_messages")))
     assert_rows(service.run_once(data.stream("traffic_messages")), first, tolerance=0)
     assert_same_table(service.minutes.cells(), defined("ingest_minute_buckets", odd_tables))
-    assert_same_table(spark.read.parquet(service.quarantine), defined("quarantine_messages", odd_tables))
+    assert_same_table(RejectedMessages(spark, service.quarantine).read(), defined("quarantine_messages", odd_tables))
     assert service.registry.models.writes().count() == service.registry.current().count() > 0
 
 
@@ -114,15 +132,13 @@ def test_new_models_take_over_while_the_service_runs(spark, tmp_path, odd_tables
     try:
         for start, end in [(-70, 1), (1, 61), (61, 65)]:
             deliver(tmp_path / "topic", "traffic_messages", [row for row in rows if at(start) <= row[3] < at(end)])
-            for query in queries:
-                # A trigger that had already begun would report that nothing is left to do.
-                time.sleep(1.2)
-                query.processAllAvailable()
+            service.drain(queries)
     finally:
         for query in queries:
             query.stop()
 
     made = service.forecasts.read().join(service.registry.models.read(), "model_id")
     versions = dict(rows_of(made.select("forecast_ts", "version")))
-    assert at(-1) not in versions
+    assert at(-61) not in versions
+    assert versions[at(-1)] == "0003_20240229225900"
     assert (versions[at(30)], versions[at(64)]) == ("0003_20240229235900", "0003_20240301005900")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from roadcast.jobs import maintain
 from roadcast.operators import logs, messages
-from roadcast.operators.buckets import Span
-from roadcast.sources import topic
+from roadcast.operators.spans import Span
+from roadcast.sources import files, topic
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import ForecastStore, MinuteStore
@@ -50,11 +50,32 @@ def test_a_second_write_replaces_the_first_and_leaves_the_rest(spark, store):
     assert_rows(store.read(), rows_of(merged.drop("action")))
 
 
-def test_compaction_keeps_just_the_visible_rows(spark, tmp_path, store):
+def test_compaction_keeps_just_the_visible_rows(spark, store):
     store.upsert(frame(spark, [("a", at(0), 150, 3)], store.schema))
-    compacted = store.compact_into(f"{tmp_path}/compacted")
-    assert_rows(compacted.read(), rows_of(store.read()))
-    assert (store.writes().count(), compacted.writes().count()) == (4, 3)
+    reader, n_before = store.read(), store.writes().count()
+    store.compact()
+    assert_rows(store.read(), rows_of(reader))
+    assert (n_before, store.writes().count()) == (4, 3)
+
+
+def test_compaction_removes_no_file_of_another_run(spark, store):
+    store.upsert(frame(spark, [("a", at(0), 150, 3)], store.schema))
+    before, later_run = data_files(store.path), MinuteStore(spark, store.path)
+    later_run.grace_seconds = 0
+    later_run.compact()
+    assert set(before) < set(data_files(store.path))
+
+
+def test_files_count_only_once_they_are_committed(spark, store, monkeypatch):
+    store.upsert(frame(spark, [("a", at(0), 150, 3)], store.schema))
+    before = rows_of(store.read())
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "rename", lambda *_: 1 / 0)
+        for write in (store.compact, lambda: store.upsert(frame(spark, [("a", at(0), 1, 1)], store.schema))):
+            with pytest.raises(ZeroDivisionError):
+                write()
+    store.upsert(frame(spark, [("b", at(0), 10, 1)], store.schema))
+    assert_rows(MinuteStore(spark, store.path).read(), [*before, ("b", at(0), 10, 1)])
 
 
 @pytest.mark.parametrize(
@@ -98,7 +119,7 @@ def test_a_write_that_fails_changes_nothing(spark, tmp_path, store):
 
 def test_the_registry_serves_the_newest_accepted_model_and_keeps_the_older(registry, trained):
     registry.publish(trained)
-    assert_rows(registry.current(), [("5", "5_20240301010000", 1, at(60), 0.75, [1 / 3], None)])
+    assert_rows(registry.current(), [("5", "5_20240301010000", 1, at(60), 0.75, [1 / 3], None, None)])
     assert_rows(registry.models.read().select("model_id"), [(0,), (1,)])
 
 
@@ -138,6 +159,13 @@ def test_imported_and_quarantined_forecast_cells_add_up(spark, tmp_path, odd_tab
     assert_rows(quarantine.read().select("reason").distinct(), [("bad_key",), ("bad_value",)])
 
 
+def test_publishing_twice_gives_every_record_its_own_id(spark, tmp_path):
+    folder = topic.FolderTopic(spark, f"{tmp_path}/topic")
+    for _ in range(2):
+        folder.publish(messages.encode(frame(spark, [(1, 12, 8, None)] * 50, "vehicle_readings").repartition(20)))
+    assert len(set(rows_of(folder.read().select("message_id").dropna()))) == 100
+
+
 def test_kafka_records_carry_the_payload_and_the_senders_time(spark):
     encoded = messages.encode(frame(spark, [(1, 12, 8, at(-1)), (2, 13, 9, None)], "vehicle_readings"))
     sent = topic.to_kafka_records(encoded)

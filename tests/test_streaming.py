@@ -1,4 +1,4 @@
-"""Streams give their defined results whatever the order of the input, batch borders, restarts and shifts."""
+"""Streams give their defined results whatever the order of the input, batch borders and restarts."""
 
 import time
 from datetime import timedelta
@@ -6,27 +6,27 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadcast.jobs.publish import RejectedUploads, start_publishing
 from roadcast.operators.messages import decode
+from roadcast.sources import files
 from roadcast.sources.inputs import Inputs, stream_table
 from roadcast.sources.stores import ForecastStore, MinuteStore
 from roadcast.sources.topic import FolderTopic
 from roadcast.streaming import alerts, boards, ingest, serving
 from roadcast.streaming.schedule import Schedule, wait_for
 from tests import made_up
-from tests.compare import assert_rows, assert_same_table, defined
+from tests.compare import assert_rows, assert_same_table, defined, rows_of
 from tests.made_up import at, deliver, payload
 
 ROWS = made_up.odd_rows()
-# With shifts of a second every batch falls in a new one. With shifts of decades all totals stay in Spark's state.
-BRIEF_SHIFTS, ONE_SHIFT = 1, 10**9
 
 
 @pytest.fixture
 def replay(spark, tmp_path):
     """Feeds a job shuffled tables in three batches, and stops and restarts it before the last."""
 
-    def run(start, *names, shift_seconds=BRIEF_SHIFTS):
-        schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True, shift_seconds=shift_seconds)
+    def run(start, *names):
+        schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
         for parts in ([0, 1], [2]):
             for name in names:
                 for part in parts:
@@ -56,16 +56,15 @@ def send(tmp_path):
     return deliver_readings
 
 
-@pytest.mark.parametrize("shift_seconds", [BRIEF_SHIFTS, ONE_SHIFT])
-def test_ingest(spark, tmp_path, odd_tables, replay, shift_seconds):
+def test_ingest(spark, tmp_path, odd_tables, replay):
     store, quarantine = MinuteStore(spark, f"{tmp_path}/minutes"), f"{tmp_path}/quarantine"
 
     def start(messages, schedule):
         return ingest.start_ingest(messages, store, quarantine, schedule)
 
-    replay(start, "traffic_messages", shift_seconds=shift_seconds)
+    replay(start, "traffic_messages")
     assert_same_table(store.cells(), defined("ingest_minute_buckets", odd_tables))
-    assert_same_table(spark.read.parquet(quarantine), defined("quarantine_messages", odd_tables))
+    assert_same_table(ingest.RejectedMessages(spark, quarantine).read(), defined("quarantine_messages", odd_tables))
 
 
 def test_ingest_by_sender_time(spark, tmp_path, odd_tables, replay):
@@ -73,7 +72,8 @@ def test_ingest_by_sender_time(spark, tmp_path, odd_tables, replay):
     replay(lambda topic, when: ingest.start_ingest_by_sender_time(topic, store, mistimed, when), "traffic_messages")
     assert_same_table(store.read(), defined("stream_event_time_buckets", odd_tables))
     counted = store.read().groupBy().sum("vehicle_count").first()[0]
-    assert counted + spark.read.parquet(mistimed).count() == len(defined("decode_messages", odd_tables))
+    set_aside = ingest.MistimedReadings(spark, mistimed).read().count()
+    assert counted + set_aside == len(defined("decode_messages", odd_tables))
 
 
 def test_archive_holds_each_record_once_even_as_plain_parquet(spark, tmp_path, odd_tables, replay):
@@ -146,10 +146,9 @@ def test_outcomes(spark, tmp_path, odd_tables, replay):
     assert_same_table(outcomes.standing(), defined("stream_forecast_outcomes", odd_tables))
 
 
-@pytest.mark.parametrize("shift_seconds", [BRIEF_SHIFTS, ONE_SHIFT])
-def test_a_crash_after_the_upsert_counts_nothing_twice(spark, tmp_path, topic, send, shift_seconds):
+def test_a_crash_after_the_upsert_counts_nothing_twice(spark, tmp_path, topic, send):
     store = MinuteStore(spark, f"{tmp_path}/minutes")
-    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True, shift_seconds=shift_seconds)
+    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
 
     def crash(*_):
         raise RuntimeError("power cut")
@@ -168,35 +167,109 @@ def test_replaying_from_a_new_checkpoint_replaces_the_totals(spark, tmp_path, to
     store = MinuteStore(spark, f"{tmp_path}/minutes")
     send((0.1, 40), (0.2, 50))
     for checkpoint in ("first", "second"):
-        schedule = Schedule(f"{tmp_path}/{checkpoint}", catch_up=True, shift_seconds=BRIEF_SHIFTS)
+        schedule = Schedule(f"{tmp_path}/{checkpoint}", catch_up=True)
         wait_for([ingest.keep_buckets(decode(topic.stream()), store, schedule)])
     assert_rows(store.read(), [("0001", at(0), 90, 2)])
 
 
 def test_a_stream_resumes_on_a_compacted_store(spark, tmp_path, topic, send):
     store = MinuteStore(spark, f"{tmp_path}/minutes")
-    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True, shift_seconds=BRIEF_SHIFTS)
+    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
+    send((0.0, 30))
     send((0.1, 40))
     wait_for([ingest.keep_buckets(decode(topic.stream()), store, schedule)])
-    compacted = store.compact_into(f"{tmp_path}/compacted")
+    store.compact()
+    assert store.writes().count() == 1
     send((0.2, 50))
-    wait_for([ingest.keep_buckets(decode(topic.stream()), compacted, schedule)])
-    assert_rows(compacted.read(), [("0001", at(0), 90, 2)])
+    wait_for([ingest.keep_buckets(decode(topic.stream()), store, schedule)])
+    assert_rows(store.read(), [("0001", at(0), 120, 3)])
 
 
-def test_state_is_dropped_and_a_day_old_reading_still_counts(spark, tmp_path, topic, send):
+def test_no_state_is_held_and_a_day_old_reading_still_counts(spark, tmp_path, topic, send):
     store = MinuteStore(spark, f"{tmp_path}/minutes")
-    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True, shift_seconds=BRIEF_SHIFTS)
+    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
     send(*((minute, 40) for minute in range(10)), (1440, 40))
     wait_for([ingest.keep_buckets(decode(topic.stream()), store, schedule)])
-    time.sleep(3)
     send((0.5, 60))
     query = ingest.keep_buckets(decode(topic.stream()), store, schedule)
     wait_for([query])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert query.lastProgress.stateOperators == []
     assert_rows(store.read().where("vehicle_count > 1"), [("0001", at(0), 100, 2)])
 
 
+def test_the_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, topic, send, monkeypatch):
+    class Brisk(MinuteStore):
+        fan_in, grace_seconds = 3, 0
+
+    store, touched, costs = Brisk(spark, f"{tmp_path}/minutes"), [], []
+    resolve = files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda session, name: touched.append(name) or resolve(session, name))
+
+    def measure(_changed, spans):
+        costs.append(len(touched) + len(store.writes(*spans).inputFiles()))
+        touched.clear()
+
+    minutes = [batch // 4 * 700 for batch in range(24)]
+    for minute in minutes:
+        send((minute, 40))
+    schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
+    wait_for([ingest.keep_buckets(decode(topic.stream()), store, schedule, then=measure)])
+
+    assert_rows(store.read(), [("0001", at(minute), 160, 4) for minute in set(minutes)])
+    assert max(costs[12:]) <= max(costs[:12])
+    assert len(list((tmp_path / "minutes").rglob("*.parquet"))) == len(store.parts()) == 5 + 2
+
+
+def test_upkeep_compacts_in_place_and_takes_late_writes(spark, tmp_path, odd_tables, replay):
+    store, aside = ingest.DailyReplica(spark, f"{tmp_path}/store"), ingest.MisaddressedWrites(spark, f"{tmp_path}/bad")
+    store.grace_seconds = 0
+    replay(lambda log, when: ingest.keep_up(log, store, aside, when) or [], "minute_history")
+    assert_same_table(store.inventory(), defined("stream_store_upkeep", odd_tables))
+    assert spark.read.parquet(store.path).count() == store.read().count()
+    assert_rows(aside.read().select("reason"), [("bad_key",), ("bad_field",)])
+
+
+def test_publishing_survives_a_crash_and_reuses_no_id(spark, tmp_path, odd_tables, topic, monkeypatch):
+    deliver(tmp_path / "topic", "traffic_messages", [(number, 1, None, at(0), "live") for number in (-3, 0, 7)])
+    rejects, rename = RejectedUploads(spark, f"{tmp_path}/rejects"), files.rename
+    for part in range(3):
+        deliver(tmp_path / "uploads", "vehicle_readings", ROWS["vehicle_readings"][part::3])
+
+    def publish():
+        uploads = stream_table(spark, "vehicle_readings", f"{tmp_path}/uploads", maxFilesPerTrigger="1")
+        schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
+        wait_for([start_publishing(uploads, FolderTopic(spark, topic.path), rejects, schedule)])
+
+    def fail_to_release(session, name, new_name):
+        if name.endswith(".parquet"):
+            raise RuntimeError("power cut")
+        rename(session, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(files, "rename", fail_to_release)
+        publish()
+    publish()
+    expected = defined("publish_readings", odd_tables)
+    assert_same_table(topic.published_readings(), expected)
+    assert len(set(rows_of(topic.read().select("message_id")))) == len(expected) + 3
+    assert rejects.read().count() + len(expected) == len(ROWS["vehicle_readings"])
+
+
+def test_alerts_wait_for_their_minute_to_close_and_are_written_once(spark, tmp_path, topic, send):
+    minutes, raised = MinuteStore(spark, f"{tmp_path}/minutes"), alerts.Alerts(spark, f"{tmp_path}/alerts")
+    for reading in [(0.1, 20), (0.2, 30), (0.3, 100), (1.1, 10), (1.2, 20), (1.3, 30), (2.1, 90)]:
+        send(reading)
+    (running,) = alerts.start_alerts(topic.stream(), minutes, raised, Schedule(f"{tmp_path}/state", trigger_seconds=0))
+    running.processAllAvailable()
+    running.stop()
+    expected = [("0001", at(1), "congested", 20.0)]
+    assert_rows(raised.writes().select(raised.fields.names), expected)
+
+    for _ in range(2):
+        wait_for(alerts.start_alerts(topic.stream(), minutes, raised, Schedule(f"{tmp_path}/state", catch_up=True)))
+    assert_rows(raised.writes().select(raised.fields.names), [*expected, ("0001", at(2), "cleared", 90.0)])
+
+
 def test_alerts_outlast_gaps_and_are_withdrawn_when_overturned(spark, tmp_path, topic, send):
     minutes, raised = MinuteStore(spark, f"{tmp_path}/minutes"), alerts.Alerts(spark, f"{tmp_path}/alerts")
     schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
@@ -233,7 +306,7 @@ def test_a_record_without_a_time_takes_that_of_its_file(spark, tmp_path, topic):
 
 
 def test_a_failing_query_stops_its_siblings(tmp_path, topic, send):
-    def crash(_):
+    def crash(*_):
         raise RuntimeError("power cut")
 
     send((0, 40))

@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
-from roadcast.plans.forecasting.queries import messages_to_forecasts
+from roadcast.plans.forecasting.queries import forecast_by_saved_recipe, messages_to_forecasts
 from roadcast.plans.steps.queries import fit_per_target
 from roadcast.plans.streams.queries import stream_continuous_retraining
 from roadcast.plans.training import queries
+from roadcast.sources.registry import ModelRegistry
 from tests import brute_force as plain
 from tests.brute_force import MINUTE
-from tests.compare import assert_rows, defined, records_of, rows_of
+from tests.compare import assert_rows, defined, records_of, rows_of, run_sql
 
 # How far, on average, a fit's log-loss may lie above the lowest attainable.
 LOSS_SLACK = 0.03
@@ -177,11 +178,54 @@ def test_messages_to_forecasts(spark, data_dir):
             assert (row["weights"], row["prediction"], row["free_flowing"]) == (None, None, None)
 
 
-def test_continuous_retraining_serves_each_minute_with_the_newest_earlier_model(spark, data_dir):
-    result = stream_continuous_retraining(spark, data_dir).toArrow().to_pandas()
-    assert len(result) > 0
-    assert (result.accuracy > 0.7).all()
-    assert not result.duplicated(["target_id", "forecast_ts"]).any()
-    for target, rows in result.groupby("target_id"):
-        for minute, version in zip(rows.forecast_ts, rows.version):
-            assert version == max(rows.version[rows.version < f"{target}_{minute:%Y%m%d%H%M%S}"])
+def test_continuous_retraining_serves_each_minute_with_the_newest_earlier_model(spark, tmp_path, data_dir):
+    spark.conf.set("spark.roadcast.output.dir", str(tmp_path))
+    try:
+        result = stream_continuous_retraining(spark, data_dir)
+    finally:
+        spark.conf.unset("spark.roadcast.output.dir")
+    saved = records_of(ModelRegistry(spark, f"{next(tmp_path.iterdir())}/registry").models.read())
+    saved = {(model["target_id"], model["trained_at"]): model for model in saved}
+
+    totals, lists = rows_of(defined("bucket_sum_count", data_dir)), plain.relations(data_dir)
+    speeds = {(monitor_id, minute): speed_sum / count for monitor_id, minute, speed_sum, count in totals}
+    minutes = {minute for _, minute in speeds}
+    hour_ends = {minute.replace(minute=0) - MINUTE for minute in minutes}
+    assert {trained_at for _, trained_at in saved} == {end for end in hour_ends if end >= min(minutes)}
+
+    expected = []
+    for target, entries in lists.items():
+        fed = {minute + lag * MINUTE for entry, minute in speeds if entry in entries for lag in (1, 2, 3)}
+        for minute in fed:
+            if earlier := [end for end in hour_ends if end < minute and (target, end) in saved]:
+                model = saved[target, max(earlier)]
+                prediction = plain.predict(plain.vector(speeds, entries, minute), model["weights"])
+                expected.append((target, minute, f"{target}_{max(earlier):%Y%m%d%H%M%S}", prediction, prediction > 3))
+    assert all(model["accuracy"] > 0.7 for model in saved.values())
+    assert_rows(result.drop("accuracy", "n_missing"), expected)
+
+
+def test_each_road_is_trained_and_served_with_its_own_recipe(spark, data_dir):
+    limits = dict(rows_of(run_sql("SELECT monitor_id, speed_limit FROM monitor_sites", data_dir)))
+    samples = plain.samples(data_dir).query("age <= 57")
+    lists, speeds = plain.relations(data_dir), plain.speeds(data_dir)
+    rows, excess = records_of(forecast_by_saved_recipe(spark, data_dir)), []
+    assert sorted(row["target_id"] for row in rows) == sorted(samples.target_id.unique())
+    assert {row["n_classes"] for row in rows} == {7, 11}
+    for row in rows:
+        target, minute = row["target_id"], plain.buckets(data_dir).minute_ts.max() + MINUTE
+        own, is_fast = samples[samples.target_id == target], (limits.get(target) or 0) > 70
+        x = np.vstack([plain.matrix(own), plain.vector(speeds, lists[target], minute)])
+        labels, weights, trains = own.label.to_numpy(), row["weights"], (own.side == "train").to_numpy()
+        if is_fast:
+            x = np.column_stack([np.where(x == -1, 60, x)[:, len(lists[target]) :], np.ones(len(x))])
+            labels = np.minimum(own.speed // 10, 10).astype(int).to_numpy()
+            weights = weights and np.column_stack([np.reshape(weights, (10, -1)), row["intercepts"]])
+        assert (row["n_classes"], row["lags"]) == ((11, 2) if is_fast else (7, 3))
+        assert (row["n_train"], row["forecast_ts"]) == (trains.sum(), minute)
+        if 0 < trains.sum() < len(own):
+            taught = x[:-1][trains], labels[trains]
+            excess.append(plain.log_loss(*taught, weights) - plain.lowest_log_loss(*taught, row["n_classes"]))
+            assert row["accuracy"] == pytest.approx(plain.accuracy(x[:-1][~trains], labels[~trains], weights))
+        assert row["prediction"] == (plain.predict(x[-1], weights) if (row["accuracy"] or 0) > 0.7 else None)
+    assert np.mean(excess) < LOSS_SLACK
