@@ -88,8 +88,8 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     wanted = numbered.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
     texts = attach(docs.select("doc_id", "text"), wanted, "inner")
     split = texts.select(*document_key(), F.split("text", "\n").alias("lines"), "wanted")
-    found = split.select(*KEY, "lines", F.inline("wanted"))
-    return stage(found.select(*PLACE, "line", F.get("lines", F.col("line_no").cast("int")).cast("binary").alias("text")))
+    text = F.get("lines", F.col("line_no").cast("int")).cast("binary").alias("text")
+    return stage(split.select(*KEY, "lines", F.inline("wanted")).select(*PLACE, "line", text))
 
 
 def _near_copies(suspects: DataFrame, likeness: Likeness) -> DataFrame:

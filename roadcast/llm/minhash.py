@@ -79,7 +79,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile
         tile_size: About the most documents of one bucket or cluster in a shard; a task compares two shards at a time.
 
     Returns:
-        ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group), and ``kept`` for its first document.
+        ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id), and ``kept`` for its first document.
     """
     return _verdicts(docs, similarity, tile_size).drop(*KEY)
 

@@ -59,7 +59,7 @@ def test_odd_rows_without_python_workers(spark, model):
 
 
 def test_the_query(spark, sample_tables):
-    cues = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "rights reserved"}
+    cues = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT Lic", "proprietary": "rights reserved"}
     expected = [
         (doc_id, ",".join(family for family, cue in cues.items() if cue in text) or "unknown")
         for doc_id, text in stored(sample_tables, "documents", "doc_id", "text")

@@ -5,7 +5,6 @@ import re
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from roadcast.llm import minhash, queries
@@ -23,7 +22,8 @@ def brute_force(docs, size):
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(sets.items(), 2)
-        if 5 * min(len(one), len(other)) >= 4 * max(len(one), len(other), 1) and 5 * len(one & other) >= 4 * len(one | other)
+        if 5 * min(len(one), len(other)) >= 4 * max(len(one), len(other), 1)
+        and 5 * len(one & other) >= 4 * len(one | other)
     ]
     least = smallest_reachable(list(sets), links)
     return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
@@ -59,7 +59,7 @@ def test_split_groups_lose_no_link(spark):
         nodes = block["node"].to_numpy()
         return lambda row, others: others[nodes[others] // 2 == nodes[row] // 2]
 
-    members = frame(spark, [(at,) for at in range(200)], id=pa.int64()).selectExpr("0 AS group", "id AS node", "1 weight")
+    members = spark.range(200).selectExpr("0 AS group", "id AS node", "1 AS weight")
     components = dict(rows_of(link_within_groups(members, members.select("node"), twins, capacity=10)))
     assert len(components) == 200 and all(node // 2 == component // 2 for node, component in components.items())
     assert len(set(components.values())) == 100
