@@ -68,17 +68,6 @@ def is_usable(weights: Column, neighbors: Column, recipe: Recipe = STANDARD) ->
     return F.coalesce(fits & finite, F.lit(False))
 
 
-def intercepts_apart(recipe: Recipe) -> list[Column]:
-    """A model's ``weights`` without the last of each block, and those as ``intercepts``, if it has any."""
-    if not recipe.intercept:
-        return [F.col("weights"), F.lit(None).cast("array<double>").alias("intercepts")]
-    block_length = F.array_size("weights") / (recipe.n_classes - 1)
-    return [
-        F.filter("weights", lambda _, i: (i + 1) % block_length != 0).alias("weights"),
-        F.filter("weights", lambda _, i: (i + 1) % block_length == 0).alias("intercepts"),
-    ]
-
-
 def passes_gate(accuracy: Column, threshold: Column | float = STANDARD.min_accuracy) -> Column:
     """Whether an accuracy is strictly above the threshold; false for null and NaN."""
     return accuracy.isNotNull() & ~F.isnan(accuracy) & (accuracy > threshold)

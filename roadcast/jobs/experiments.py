@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadcast.functions import clock, scoring
 from roadcast.jobs.train import label_span, samples_in
 from roadcast.operators import features, fitting
+from roadcast.operators.models import intercepts_apart
 from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD, Recipe
 from roadcast.runtime import checkpointed
@@ -44,7 +45,7 @@ def fit_for_fast_roads(buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """Fit and test each target on its whole history with the ``FAST_ROADS`` recipe, and list the intercepts apart."""
     tested = fitting.fit_and_test(features.samples(buckets, relations, FAST_ROADS), FAST_ROADS)
     counts = "n_samples", F.col("n_classes").alias("n_levels"), "n_test"
-    return tested.select("target_id", *counts, *scoring.intercepts_apart(FAST_ROADS), "accuracy")
+    return intercepts_apart(tested, FAST_ROADS).select("target_id", *counts, "weights", "intercepts", "accuracy")
 
 
 def fit_shared_model(

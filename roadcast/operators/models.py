@@ -39,6 +39,15 @@ def current(models: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     return passed.groupBy("target_id").agg(of_newest(model).alias("model")).select("target_id", "model.*")
 
 
+def intercepts_apart(models: DataFrame, recipe: Recipe) -> DataFrame:
+    """Move the last of each block of ``weights`` to ``intercepts``, which is null if the recipe has none."""
+    if not recipe.intercept:
+        return models.withColumn("intercepts", F.lit(None).cast("array<double>"))
+    block_length = F.array_size("weights") / (recipe.n_classes - 1)
+    split = models.withColumn("intercepts", F.filter("weights", lambda _, i: (i + 1) % block_length == 0))
+    return split.withColumn("weights", F.filter("weights", lambda _, i: (i + 1) % block_length != 0))
+
+
 def served_targets(relations: DataFrame, current_models: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """Relations with the ``model_id`` of each target's current model, and its ``weights`` if they are usable.
 

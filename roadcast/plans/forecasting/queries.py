@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions import clock, scoring
+from roadcast.functions import clock
 from roadcast.jobs import forecast, outlook, train
 from roadcast.operators import forecasts, logs, models, relations
 from roadcast.operators.spans import Span
@@ -85,7 +85,8 @@ def forecast_by_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics = SnapshotTable(spark, f"{out}/metrics-{recipe.n_classes}-classes")
         report = train.train_models(data.minutes, some, registry, metrics, as_of, recipe=recipe).where("n_samples > 0")
         settings = F.lit(recipe.n_classes).alias("n_classes"), F.lit(recipe.lags).alias("lags")
-        reports.append(report.select("target_id", *settings, "n_train", *scoring.intercepts_apart(recipe), "accuracy"))
+        fitted = models.intercepts_apart(report, recipe)
+        reports.append(fitted.select("target_id", *settings, "n_train", "weights", "intercepts", "accuracy"))
 
     store, misfits = ForecastStore(spark, f"{out}/forecasts"), SnapshotTable(spark, f"{out}/misfits")
     made = forecast.forecast_from_registry(registry, data.minutes, store, misfits)

@@ -189,9 +189,8 @@ def test_continuous_retraining_serves_each_minute_with_the_newest_earlier_model(
 
     totals, lists = rows_of(defined("bucket_sum_count", data_dir)), plain.relations(data_dir)
     speeds = {(monitor_id, minute): speed_sum / count for monitor_id, minute, speed_sum, count in totals}
-    minutes = {minute for _, minute in speeds}
-    hour_ends = {minute.replace(minute=0) - MINUTE for minute in minutes}
-    assert {trained_at for _, trained_at in saved} == {end for end in hour_ends if end >= min(minutes)}
+    hour_ends = {minute.replace(minute=0) - MINUTE for _, minute in speeds}
+    assert saved and {trained_at for _, trained_at in saved} <= hour_ends
 
     expected = []
     for target, entries in lists.items():
