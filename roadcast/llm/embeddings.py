@@ -29,7 +29,8 @@ def near_duplicate_vectors(
     """Link rows of ``vec_id`` and ``embedding`` whose cosine in double precision is at least ``min_cosine``.
 
     Every vector is indexed and searched for. Equal vectors are handled as one. No pair below the threshold is linked,
-    and no pairs leave a task: it returns a count and one edge per linked vector.
+    and no pairs leave a task: it returns a count and one edge per linked vector. A large crowd of near copies draws a
+    centre of the index to itself, and then costs time in proportion to its size.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, and vectors of
     different lengths not with each other. Rows that agree in id and vector are one vector, returned once. Different
@@ -88,7 +89,7 @@ def _sample(points: DataFrame, n_points: int, sample_size: int) -> np.ndarray:
 
 
 def _search(points: DataFrame, quantiser: Quantiser, min_cosine: float, tile_size: int) -> DataFrame:
-    """Bring each list together with the queries that probe it. A crowded list is cut into tiles along both sides."""
+    """Partial counts of links, each with an edge to a ``leader``. Cores are linked without comparing their pairs."""
 
     def encode(embeddings: pa.Array) -> list[tuple]:
         entries = zip(*quantiser.encode(_unit(_matrix(embeddings))))
@@ -96,28 +97,38 @@ def _search(points: DataFrame, quantiser: Quantiser, min_cosine: float, tile_siz
 
     entry = column_function(encode, _ENTRY, per_row=len(quantiser.centres))("embedding").alias("entry")
     entries = stage(points.select("node", "n_copies", "embedding", entry)).select("*", "entry.*").drop("entry")
-    visits = entries.withColumn("list", F.explode("probes"))
-    is_home = F.col("list") == F.col("home")
+    totals = F.sum("n_copies").alias("n_in_core"), F.min("node").alias("leader")
+    cores = sharing(entries.where(~F.array_contains("probes", F.col("home"))), "home", ["node"], *totals)
+    tiles = _seats(entries, tile_size).groupBy("list", "tile")
+    compared = tiles.applyInArrow(lambda tile: _compare_tile(quantiser, min_cosine, tile), _LINKED)
+    return compared.union(cores.selectExpr("node", "n_in_core - n_copies", "leader"))
+
+
+def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Bring each list together with the queries that probe it. A crowded list is cut into tiles along both sides."""
+    visits = entries.withColumn("list", F.explode(F.array_union("probes", F.array("home"))))
+    is_home, is_probed = F.col("list") == F.col("home"), F.array_contains("probes", F.col("list"))
     # One row per list, of which there are fewer than sampled vectors.
     grids = visits.groupBy("list").agg(
-        F.ceil(F.count_if(is_home) / tile_size).alias("n_rows"), F.ceil(F.count("*") / tile_size).alias("n_columns")
+        F.ceil(F.count_if(is_home) / tile_size).alias("n_rows"),
+        F.ceil(F.count_if(is_probed) / tile_size).alias("n_columns"),
     )
 
-    # A vector asks in all tiles of its column, and in its own list it is also a member of all tiles of its row.
-    placed = visits.join(F.broadcast(grids.where("n_rows > 0")), "list").withColumns(
-        {"row": F.when(is_home, F.pmod(F.xxhash64("node"), "n_rows")), "column": F.pmod(F.hash("node"), "n_columns")}
+    # A vector asks in all tiles of its column, and in its own list it is a member of all tiles of its row.
+    row, column = F.pmod(F.xxhash64("node"), "n_rows"), F.pmod(F.hash("node"), "n_columns")
+    placed = visits.join(F.broadcast(grids.where("n_rows > 0 AND n_columns > 0")), "list").withColumns(
+        {"row": F.when(is_home, row), "column": F.when(is_probed, column)}
     )
     width = F.col("n_columns")
-    asking = F.sequence("column", F.col("n_rows") * width - 1, width)
+    asking = F.coalesce(F.sequence("column", F.col("n_rows") * width - 1, width), F.array())
     holding = F.coalesce(F.sequence(F.col("row") * width, (F.col("row") + 1) * width - 1), F.array())
-    seats = placed.withColumn("tile", F.explode(F.array_union(asking, holding))).select(
+    return placed.withColumn("tile", F.explode(F.array_union(asking, holding))).select(
         "list",
         "tile",
-        (F.col("tile") % width == F.col("column")).alias("asks"),
+        (F.col("tile") % width).eqNullSafe(F.col("column")).alias("asks"),
         F.floor(F.col("tile") / width).eqNullSafe(F.col("row")).alias("is_member"),
         *entries.columns,
     )
-    return seats.groupBy("list", "tile").applyInArrow(lambda tile: _compare_tile(quantiser, min_cosine, tile), _LINKED)
 
 
 def _compare_tile(quantiser: Quantiser, min_cosine: float, table: pa.Table) -> pa.Table:

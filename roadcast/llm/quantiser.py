@@ -26,6 +26,7 @@ class Quantiser:
         random = np.random.default_rng(0)
         sample = sample.astype(np.float32)
         self.radius = math.sqrt(2 - 2 * min_cosine)
+        self.core_cosine = math.cos(math.acos(min_cosine) / 2) + _SLACK**3
 
         # A crowd of near copies gets one centre. With many, each of its members would have to probe them all.
         seeds = sample[: max(1, min(math.isqrt(n_vectors), len(sample) // _POINTS_PER_CENTRE))]
@@ -37,14 +38,21 @@ class Quantiser:
         self.reach = self._sufficient_reach(taught, _turned(taught, min_cosine, random), recall)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, its code, its distance from what the code stands for, and a mask of lists to probe."""
-        vectors = vectors.astype(np.float32)
-        detours = self._detours(vectors)
-        homes = detours.argmin(axis=1)
-        residuals = _subspaces(vectors - self.centres[homes])
+        """Each vector's list, its code, its distance from what the code stands for, and a mask of lists to probe.
+
+        The *core* of a list, within half the threshold's angle of its centre, does not probe that list. Its vectors are
+        all close enough to each other by the triangle inequality, and the list's other members find them.
+        """
+        detours = self._detours(vectors.astype(np.float32))
+        homes, probes = detours.argmin(axis=1), detours <= self.reach
+        centres = self.centres[homes].astype(np.float64)
+        is_core = (vectors * centres).sum(axis=1) > self.core_cosine * np.linalg.norm(centres, axis=1)
+        probes[is_core, homes[is_core]] = False
+
+        residuals = _subspaces((vectors - centres).astype(np.float32))
         codes = np.stack([_nearest(part, codebook) for part, codebook in zip(residuals, self.codebooks)])
         errors = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return homes, codes.T.astype(np.uint8), np.sqrt((errors**2).sum(axis=(0, 2))), detours <= self.reach
+        return homes, codes.T.astype(np.uint8), np.sqrt((errors**2).sum(axis=(0, 2))), probes
 
     def candidates(self, queries: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """A mask of the coded members of a list (rows) that may lie within the radius of each query (columns).

@@ -6,6 +6,7 @@ import pytest
 
 from roadcast.llm import queries
 from roadcast.llm.embeddings import near_duplicate_vectors
+from roadcast.llm.quantiser import Quantiser
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import frame, smallest_reachable, stored
 
@@ -39,6 +40,17 @@ def test_crowds_of_copies_are_counted_exactly(spark, tile_size):
     assert_rows(near_duplicate_vectors(frame(spark, rows, **VECTORS), tile_size=tile_size), brute_force(rows))
 
 
+def test_a_crowd_is_not_compared_with_itself_and_keeps_its_links_to_its_fringe(spark):
+    dice = np.random.default_rng(10)
+    loose = unit(dice.normal(size=(400, 30)))
+    crowd, fringe = (turned(dice, loose[[0] * 200], dice.uniform(*span, 200)) for span in [(0.995, 1), (0.93, 0.99)])
+    vectors = np.concatenate([loose, crowd, fringe])
+    homes, _, _, probes = Quantiser(dice.permutation(vectors), len(vectors), 0.95, 0.995).encode(crowd)
+    assert not probes[:, homes].any()
+    rows = list(enumerate(vectors.tolist()))
+    assert_rows(near_duplicate_vectors(frame(spark, rows, **VECTORS), tile_size=64), brute_force(rows))
+
+
 def test_recall_right_at_the_threshold_with_a_sampled_index(spark):
     dice = np.random.default_rng(9)
     ones = unit(dice.normal(size=(3000, 64)))
