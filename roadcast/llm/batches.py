@@ -16,10 +16,14 @@ PORTION_SIZE = 2**20
 
 
 def portions(values: pa.Array, size: int = PORTION_SIZE, per_row: int = 64) -> list[slice]:
-    """Cut texts or lists into runs of about ``size`` bytes or elements. Each row counts ``per_row`` more."""
+    """Cut texts or lists into runs of about ``size`` bytes or elements. Each row counts ``per_row`` more.
+
+    A row that is larger than that has a run to itself.
+    """
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    ends = np.cumsum(lengths.fill_null(0).to_numpy() + per_row, dtype=np.int64)
-    return [slice(*bounds) for bounds in pairwise(run_borders(ends // size))]
+    weights = lengths.fill_null(0).to_numpy().astype(np.int64) + per_row
+    borders = {*run_borders(np.cumsum(weights) // size), *(np.flatnonzero(weights > size) + 1).tolist()}
+    return [slice(*bounds) for bounds in pairwise(sorted(borders))]
 
 
 def run_borders(keys: np.ndarray) -> list[int]:

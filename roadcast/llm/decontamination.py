@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import zip_longest
 
 import ahocorasick
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadcast.llm.batches import column_function
-from roadcast.llm.tables import KEY, attach, document_key, stage, valid_text
+from roadcast.llm.tables import KEY, attach, document_key, only_if, stage, valid_text
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -56,21 +57,21 @@ def find_contamination(
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_shards = math.ceil((n_bytes or 1) / automaton_bytes)
 
-    def scan(shard: int, earlier: Column) -> Column:
+    def scan(shard: int, *earlier: str) -> Column:
         chosen = items.where(F.pmod(F.hash("item_id", "text"), F.lit(n_shards)) == shard)
-        return _scanner(chosen.collect(), window)(valid_text().cast("binary"), earlier)
+        return _scanner(chosen.collect(), window)(valid_text().cast("binary"), *earlier)
 
     def hits_in(shard: int) -> DataFrame:
-        found = docs.select(*document_key(), scan(shard, F.lit(False)).alias("found"))
-        return stage(found.select(*KEY, F.explode(F.when(F.col("found.n_hit") > 0, F.array("found"))).alias("found")))
+        found = docs.select(*document_key(), scan(shard).alias("found"))
+        return stage(found.select(*KEY, only_if(F.col("found.n_hit") > 0, "found").alias("found")))
 
     # The finding is held in the column that its spans will replace, so that it needs no name of its own.
     if n_shards == 1:
-        scanned = docs.withColumn("hit_spans", scan(0, F.lit(False)))
+        scanned = docs.withColumn("hit_spans", scan(0))
     else:
         hits = reduce(DataFrame.union, map(hits_in, range(1, n_shards)))
         earlier = hits.groupBy(*KEY).agg(F.collect_set("found").alias("hit_spans"))
-        scanned = attach(docs, earlier, once=False).withColumn("hit_spans", scan(0, F.col("hit_spans")))
+        scanned = attach(docs, earlier, once=False).withColumn("hit_spans", scan(0, "hit_spans"))
     return scanned.withColumns({field.name: F.col("hit_spans")[field.name] for field in _FINDING})
 
 
@@ -94,10 +95,11 @@ def _scanner(items: list[Row], window: int) -> Callable[..., Column]:
     items = [(item_id, text.encode()) for item_id, text in items]
     built: list[ahocorasick.Automaton] = []
 
-    def scan(texts: pa.Array, earlier: pa.Array) -> list[tuple]:
+    def scan(texts: pa.Array, earlier: pa.Array | None = None) -> list[tuple]:
         if not built:
             built.append(_automaton(items, window))
-        return [_finding(built[0], text, known or []) for text, known in zip(texts.to_pylist(), earlier.to_pylist())]
+        rows = zip_longest(texts.to_pylist(), [] if earlier is None else earlier.to_pylist())
+        return [_finding(built[0], text, known or []) for text, known in rows]
 
     return column_function(scan, _FINDING)
 

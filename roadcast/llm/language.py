@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.llm.batches import code_points, column_function, packed, portions, scramble
-from roadcast.llm.tables import valid_text
+from roadcast.llm.tables import only_if, valid_text
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -90,24 +90,21 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = CH
     """The rows that resemble a known language more than chance would, with ``lang`` set to that language."""
     predicted = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     is_accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    # A plain filter would be pushed below the projection, and every text would be profiled twice.
-    accepted = predicted.select("row", F.explode(F.when(is_accepted, F.array("lang_pred"))).alias("lang"))
+    accepted = predicted.select("row", only_if(is_accepted, "lang_pred").alias("lang"))
     return accepted.select(F.col("row").withField("lang", F.col("lang")).alias("row")).select("row.*")
 
 
 def profiles(texts: pa.Array) -> np.ndarray:
     """A row of ``DIMENSIONS`` per text. Signs are held as bits, so that binding is an exclusive or."""
     letters, counts = _trigram_counts(texts)
-    n_words = DIMENSIONS // 64
-    bound = np.zeros((counts.shape[1], n_words), np.uint64)
-    for place, points in enumerate(letters):
-        alphabet, codes = np.unique(points, return_inverse=True)
-        bound ^= np.roll(scramble(alphabet[:, None] * n_words + np.arange(n_words)), place, axis=1)[codes]
+    alphabet, (first, second, third) = np.unique(letters, return_inverse=True)
+    vectors = scramble(alphabet[:, None] * (DIMENSIONS // 64) + np.arange(DIMENSIONS // 64))
+    once, twice = np.roll(vectors, 1, axis=1), np.roll(vectors, 2, axis=1)
 
     minus_ones = np.zeros((len(texts), DIMENSIONS))
-    for at in range(0, len(bound), _TRIGRAMS_AT_ONCE):
+    for at in range(0, counts.shape[1], _TRIGRAMS_AT_ONCE):
         some = slice(at, at + _TRIGRAMS_AT_ONCE)
-        bits = np.unpackbits(bound[some].view(np.uint8), axis=1)
+        bits = np.unpackbits((vectors[first[some]] ^ once[second[some]] ^ twice[third[some]]).view(np.uint8), axis=1)
         minus_ones += counts[:, some].astype(np.float32) @ bits.astype(np.float32)
     return counts.sum(axis=1, keepdims=True) - 2 * minus_ones
 

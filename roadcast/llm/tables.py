@@ -33,6 +33,14 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
 
 
+def only_if(condition: Column, value: Column | str) -> Column:
+    """The value, in a row that is dropped unless the condition holds.
+
+    A plain filter would be pushed below the projection that it reads, and would run its Python function a second time.
+    """
+    return F.explode(F.when(condition, F.array(value)))
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left", once: bool = True) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``KEY``. With ``once``, drop repeated rows."""
     added = [name for name in findings.columns if name not in KEY]
