@@ -14,7 +14,7 @@ from roadcast.llm.language import keep_identified, train_languages
 from roadcast.llm.lines import dedup_lines
 from roadcast.llm.minhash import drop_near_duplicates
 from roadcast.llm.queries import read_table, standard_tokenizer
-from roadcast.llm.tables import stage
+from roadcast.llm.tables import only_if, stage
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     judged = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     stays = F.size("removed_lines") < F.greatest("n_lines", F.lit(1))
-    return judged.select(F.inline(F.when(stays, F.array(row))))
+    return judged.select(only_if(stays, row).alias("row")).select("row.*")
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
