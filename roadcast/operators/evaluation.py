@@ -131,7 +131,8 @@ def rank_versions(
     grids: DataFrame, span: Span, trained: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Score every usable model of each target on the samples in ``span``, and rank them by their hits."""
-    candidates = models.usable(trained, relations, recipe).select(*models.KEY, "trained_at", "weights")
+    # Without the checkpoint the two joins by target would share one shuffle, in which Spark cannot split a hot key.
+    candidates = checkpointed(models.usable(trained, relations, recipe).select(*models.KEY, "trained_at", "weights"))
     # Spread by model, so that a target with very many of them is not scored by one task.
     pairs = over_all_tasks(grids.join(candidates, "target_id"), "model_id")
     scored = _predicted(pairs, recipe, features=recipe.train_fill).where(span.holds("minute_ts"))

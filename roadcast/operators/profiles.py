@@ -14,7 +14,7 @@ from roadcast.operators import buckets as minute_buckets
 from roadcast.operators import features, similarity
 from roadcast.operators import relations as lists
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed, over_all_tasks
+from roadcast.runtime import checkpointed, over_all_tasks, staged
 
 PAIR = ["target_id", "monitor_id"]
 QUARTERS_PER_DAY = clock.DAY // clock.QUARTER_HOUR
@@ -68,8 +68,9 @@ def nearby_monitors(relations: DataFrame) -> DataFrame:
     their targets is handed the result, so the work follows the number of candidates even if many lists are the same.
     """
     listed = lists.listed_monitors(relations)
-    shared = listed.groupBy("monitor_id").count().where(F.col("count") > 1)
-    meetings = listed.join(shared, "monitor_id", "left_semi").withColumnRenamed("monitor_id", "meets_at")
+    # Spark splits a hot key only in a join that shuffles both sides for itself, which the staging brings about.
+    shared = staged(listed.groupBy("monitor_id").count().where(F.col("count") > 1))
+    meetings = staged(listed.join(shared, "monitor_id", "left_semi").withColumnRenamed("monitor_id", "meets_at"))
     merged = meetings.join(listed, "target_id").select("meets_at", "monitor_id").distinct()
     reached = meetings.join(merged, "meets_at").select(*PAIR, F.lit(False).alias("already_listed"))
     candidates = reached.union(listed.select(*PAIR, F.lit(True))).where(F.col("monitor_id") != F.col("target_id"))

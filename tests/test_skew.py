@@ -6,8 +6,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from roadcast.operators import features, forecasts, profiles, traffic
-from roadcast.operators.relations import listed_monitors
+from roadcast.operators import evaluation, features, forecasts, graph, network, profiles, traffic
+from roadcast.operators.relations import links, listed_monitors
+from roadcast.operators.spans import ALL_TIME
 
 N_TARGETS = 3000
 # Sizes at which these small tables count as too large to broadcast, and their hot partitions as skewed.
@@ -43,6 +44,18 @@ def buckets(spark):
     return spark.range(0, 2 * N_TARGETS + 2, 1, 8).selectExpr(*addresses, *values)
 
 
+@pytest.fixture
+def cut_by(monkeypatch):
+    """Collects the tables whose lineage a module cuts, since their joins do not show in its final plan."""
+
+    def watch(module, name):
+        tables, cut = [], getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, *more: tables.append(rows.alias("seen")) or cut(rows, *more))
+        return tables
+
+    return watch
+
+
 def assert_split(result, n_rows):
     assert len(result.collect()) == n_rows
     with contextlib.redirect_stdout(io.StringIO()) as plan:
@@ -70,3 +83,37 @@ def test_correlations_with_a_hub(buckets, relations):
 def test_requests_for_one_popular_target(spark, relations):
     asked = ["id request_id", "string(if(id % 2 = 0, 1, id % 3000)) target_id", "'2024-03-01 00:00' request_time"]
     assert_split(forecasts.validate(spark.range(0, 20_000, 1, 8).selectExpr(*asked), relations), 20_000)
+
+
+def test_jams_that_spread_from_a_hub(buckets, relations):
+    assert_split(network.propagation(buckets.withColumn("is_onset", F.lit(True)), relations), 2 * N_TARGETS)
+
+
+def test_episodes_that_touch_a_hub(buckets, relations, cut_by):
+    tables = cut_by(graph, "staged_with_count")
+    assert network.jams(traffic.episodes(buckets.withColumn("mean_speed", F.lit(5.0))), relations).count() == 1
+    assert_split(tables[0], N_TARGETS)
+
+
+def test_gaps_around_a_hub(buckets, relations, cut_by):
+    tables = cut_by(network, "checkpointed")
+    assert network.estimate_gaps(buckets.where("monitor_id = '0'"), relations).count() == 2 * N_TARGETS
+    assert_split(tables[1], 2 * N_TARGETS)
+
+
+def test_spreading_from_a_hub(spark, relations, cut_by):
+    tables, seeds = cut_by(graph, "staged_with_count"), spark.range(2).selectExpr("string(id) node", "id value")
+    graph.spread(seeds, links(relations), F.min("value").alias("value"))
+    assert_split(tables[1], N_TARGETS - 1)
+
+
+def test_candidates_of_many_equal_lists(relations):
+    assert_split(profiles.nearby_monitors(relations.withColumn("neighbors", F.array(F.lit("0")))), N_TARGETS)
+
+
+def test_a_target_with_very_many_models(spark, buckets, relations, cut_by):
+    tables, target = cut_by(evaluation, "checkpointed"), "string(if(id % 2 = 0, 1, id % 3000)) target_id"
+    columns = ["id model_id", target, "timestamp(id) trained_at", "0.9D accuracy", "array_repeat(0D, 36) weights"]
+    trained = spark.range(0, 6000, 1, 8).selectExpr(*columns)
+    evaluation.rank_versions(features.sample_grids(buckets, relations), ALL_TIME, trained, relations)
+    assert_split(tables[-1], 6000)
