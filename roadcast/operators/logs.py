@@ -33,7 +33,7 @@ def with_minute(log: DataFrame) -> DataFrame:
 
 
 def written_days(log: DataFrame) -> DataFrame:
-    """The start and the last written minute of each day in the keys, in epoch microseconds; null for no real date.
+    """The start and the last written minute of each real date in the keys, in epoch microseconds.
 
     Days are grouped as text, so that only one row of each is parsed.
     """
@@ -41,7 +41,7 @@ def written_days(log: DataFrame) -> DataFrame:
     last_field = F.max(F.col("store_field").try_cast("int")).alias("store_field")
     days = log.where(cells.has_minute_address()).groupBy(day).agg(last_field)
     last = cells.cell_minute()
-    return days.select(F.unix_micros(clock.period_start(last, clock.DAY)), F.unix_micros(last))
+    return days.select(F.unix_micros(clock.period_start(last, clock.DAY)), F.unix_micros(last)).dropna()
 
 
 def minute_writes(log: DataFrame) -> DataFrame:

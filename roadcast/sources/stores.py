@@ -60,8 +60,7 @@ class MinuteLog:
         return logs.minute_buckets(pruned, wanted).where(in_any(spans, "minute_ts"))
 
     def days(self) -> list[Span]:
-        written = logs.written_days(self.log).collect()
-        return sorted(Span.of_micros(start, last) for start, last in written if last is not None)
+        return sorted(Span.of_micros(start, last) for start, last in logs.written_days(self.log).collect())
 
     def latest_minute(self) -> datetime | None:
         """The last minute that was written to nearly always has a bucket. If not, the search steps further back."""

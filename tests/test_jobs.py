@@ -123,6 +123,20 @@ def test_running_all_stages_again_leaves_nothing_twice(spark, tmp_path, odd_tabl
     assert service.registry.models.writes().count() == service.registry.current().count() > 0
 
 
+def test_the_service_resumes_and_refuses_another_recipe(spark, tmp_path, odd_tables):
+    rows, recipe = made_up.odd_rows()["traffic_messages"], Recipe(min_accuracy=-1)
+    relations = Inputs(spark, odd_tables).relations.where("target_id = '0003'")
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for start, end in [(-30, 2), (2, 9)]:
+        deliver(tmp_path / "topic", "traffic_messages", [row for row in rows if at(start) <= row[3] < at(end)])
+        service = ForecastService(f"{tmp_path}/service", relations, recipe)
+        service.catch_up(topic.stream())
+    assert_rows(service.forecasts.read().select("forecast_ts"), [(at(minute),) for minute in range(12)])
+    assert service.metrics.log.latest()[0] == 1
+    with pytest.raises(ValueError, match="another recipe"):
+        ForecastService(f"{tmp_path}/service", relations, Recipe(lags=2)).start(topic.stream())
+
+
 def test_new_models_take_over_while_the_service_runs(spark, tmp_path, odd_tables):
     rows = made_up.odd_rows()["traffic_messages"]
     relations = Inputs(spark, odd_tables).relations.where("target_id = '0003'")
