@@ -133,7 +133,14 @@ def _with_text(docs: pa.RecordBatch) -> Iterator[list]:
 
 
 def _sift_block(length: int, block: pa.RecordBatch) -> Iterator[list]:
+    """Equal stretches have equal suffixes, so only the first of them enters the suffix array."""
     block = block.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    is_copy = np.ones(len(block), bool)
+    is_copy[np.unique(block["text"].dictionary_encode().indices, return_index=True)[1]] = False
+    copies, block = block.filter(is_copy), block.filter(~is_copy)
+    ends = pc.add(copies["start"], pc.binary_length(copies["text"]))
+    yield [*copies.select([*KEY, "start"]).columns, ends, pa.nulls(len(copies), pa.binary())]
+
     data, borders = packed(block["text"])
     owner = np.repeat(np.arange(len(block)), np.diff(borders) - length + 1)
     offset = np.arange(len(owner)) + owner * (length - 1)
