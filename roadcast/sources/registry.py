@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.operators import models
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed
+from roadcast.runtime import staged_with_count
 from roadcast.sources.tables import KeyedTable, SnapshotTable, no_rows
 
 
@@ -44,8 +44,8 @@ class ModelRegistry:
         """
         self.save(trained, recipe)
         serving, newest = self.current(), models.current(trained, recipe).to(self.models.fields)
-        moved = checkpointed(newest.join(serving, SavedModels.key, "left_anti"))
-        if not moved.isEmpty():
+        moved, n_moved = staged_with_count(newest.join(serving, SavedModels.key, "left_anti"))
+        if n_moved:
             self.pointers.replace(moved.unionByName(serving.join(moved, "target_id", "left_anti")))
 
     def current(self) -> DataFrame:

@@ -7,10 +7,10 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.runtime import staged, task_count
+from roadcast.runtime import task_count
 from roadcast.sources import files
 from roadcast.sources.commits import Batch, CommitLog
 from roadcast.sources.inputs import read_table, stream_table
@@ -59,9 +59,9 @@ class FolderTopic:
             "payload",
             "reading_id",
         )
-        outbox = f"_outbox/{uuid.uuid4().hex}"
-        new_lowest = staged(records, f"{self.path}/{outbox}").agg(F.min("message_id")).first()[0]
-        note = {"batch": batch, "outbox": outbox, "lowest_id": new_lowest or lowest}
+        outbox, written = f"_outbox/{uuid.uuid4().hex}", Observation()
+        records.observe(written, F.min("message_id").alias("lowest_id")).write.parquet(f"{self.path}/{outbox}")
+        note = {"batch": batch, "outbox": outbox, "lowest_id": written.get["lowest_id"] or lowest}
         self._sent.commit(number + 1, note)
         self._release(note)
         files.remove(self.spark, f"{self.path}/{outbox}")
