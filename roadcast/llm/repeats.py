@@ -24,7 +24,7 @@ from roadcast.llm.tables import KEY, attach, document_key, sharing, stage, text_
 
 _PLACE = dict.fromkeys([*KEY, "start", "end"], pa.int64())
 _ANCHORED = pa.schema({**_PLACE, "anchor": pa.int64()})
-_STRETCHES = pa.schema({**_PLACE, "anchor": pa.int64(), "n_sharing": pa.int64(), "text": pa.binary()})
+_STRETCHES = pa.schema({**_PLACE, "group": pa.int32(), "is_split": pa.bool_(), "text": pa.binary()})
 _SIFTED = pa.schema({**_PLACE, "text": pa.binary()})
 _REMAINDER = pa.struct(
     {"kept_bytes": pa.binary(), "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
@@ -49,11 +49,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, group_size: int = 4096) -
     """
     if length < 1 or group_size < 8:
         raise ValueError("length must be at least 1 and group_size at least 8")
-    sifted = _sift(_shared_stretches(docs, length), length, group_size)
+    sifted = _sift(_shared_stretches(docs, length, group_size), length)
     passes = [sifted]
     while not (undecided := sifted.where("text IS NOT NULL")).isEmpty():
-        windows = sharing(undecided.withColumn("anchor", F.xxhash64("text")), "anchor", KEY)
-        passes.append(sifted := _sift(windows, length, group_size))
+        windows = _grouped(undecided.withColumn("anchor", F.xxhash64("text")), group_size)
+        passes.append(sifted := _sift(windows, length))
 
     repeated = reduce(DataFrame.union, passes).where("text IS NULL")
     spans = repeated.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("removed_spans"))
@@ -62,24 +62,29 @@ def remove_repeats(docs: DataFrame, length: int = 100, group_size: int = 4096) -
     return cut.withColumns({field.name: F.col("removed_spans")[field.name] for field in _REMAINDER})
 
 
-def _shared_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The text of each stretch whose anchor occurs again. The others hold no repeated window and need not be sent."""
+def _shared_stretches(docs: DataFrame, length: int, group_size: int) -> DataFrame:
+    """The stretches that can hold a repeated window, with their text. The others need not be sent anywhere."""
     anchored = map_texts(docs.select(*document_key(), text_bytes()), partial(_anchored, length), _ANCHORED)
-    wanted = F.collect_set(F.struct("start", "end", "anchor", "n_sharing")).alias("stretches")
-    shared = stage(sharing(anchored, "anchor", KEY)).groupBy(*KEY).agg(wanted)
+    wanted = F.sort_array(F.collect_set(F.struct("start", "end", "group", "is_split"))).alias("stretches")
+    shared = stage(_grouped(anchored, group_size).groupBy(*KEY).agg(wanted))
     texts = attach(docs.select("doc_id", "text"), shared, "inner").select(*document_key(), text_bytes(), "stretches")
     return map_texts(texts, _with_text, _STRETCHES)
 
 
-def _sift(stretches: DataFrame, length: int, group_size: int) -> DataFrame:
+def _grouped(stretches: DataFrame, group_size: int) -> DataFrame:
+    """The stretches whose anchor occurs again, each with its ``group``. An anchor with too many is split at random."""
+    shard = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("n_sharing") / group_size))
+    dealt = {"group": F.hash("anchor", shard), "is_split": F.col("n_sharing") > group_size}
+    return sharing(stretches, "anchor", KEY).withColumns(dealt)
+
+
+def _sift(stretches: DataFrame, length: int) -> DataFrame:
     """Ranges that are repeated, without text, and single windows that are still undecided, with their text.
 
-    An anchor with too many stretches is split at random. A window that comes first in such a shard might still have an
-    earlier copy in another, so it goes into a further pass with its whole text as its anchor.
+    A window that comes first in a shard of a split anchor might still have an earlier copy in another shard. So it goes
+    into a further pass, with its whole text as its anchor.
     """
-    shard = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("n_sharing") / group_size))
-    group, is_split = F.xxhash64("anchor", shard), F.col("n_sharing") > group_size
-    dealt = stretches.select(group.alias("group"), is_split.alias("is_split"), *KEY, "start", "text")
+    dealt = stretches.select("group", "is_split", *KEY, "start", "text")
     return stage(map_groups(dealt, "group", partial(_sift_block, length), _SIFTED, _STRETCHES_AT_ONCE))
 
 
