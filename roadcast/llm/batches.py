@@ -8,11 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 PORTION_SIZE = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def portions(values: pa.Array, size: int = PORTION_SIZE, per_row: int = 64) -> list[slice]:
@@ -41,6 +42,7 @@ def column_function(compute: Callable[..., object], returns: pa.DataType, **limi
                 results = compute(*(argument[portion] for argument in arguments))
                 yield results if isinstance(results, pa.Array) else pa.array(results, returns)
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(returns))
 
 
@@ -53,6 +55,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[list
                 for columns in compute(batch[portion]):
                     yield pa.record_batch(columns, schema=returns)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, from_arrow_schema(returns))
 
 
@@ -101,3 +104,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send 4 MB at a time. With Spark's 64, each worker holds several times that."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(4 * PORTION_SIZE)))
