@@ -91,7 +91,11 @@ def bucket_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets that a stream has closed for good: those that ended two minutes or more before the newest reading."""
-    return _drain(ingest.closed_minutes(_subscribe(spark, data_dir)))
+    out = output_folder(spark, "closing")
+    closed, late = MinuteStore(spark, f"{out}/closed"), ingest.LateReadings(spark, f"{out}/late")
+    schedule = Schedule(f"{out}/checkpoint", catch_up=True)
+    wait_for(ingest.start_closing(_subscribe(spark, data_dir), closed, late, schedule))
+    return closed.read()
 
 
 def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from roadcast.functions import clock
 from roadcast.operators import buckets, feed, logs
 from roadcast.operators.messages import decode, inspect, rejected
 from roadcast.operators.spans import covering_spans
-from roadcast.sources.commits import Batch
+from roadcast.sources.commits import Batch, CommitLog
 from roadcast.sources.inputs import WRITE_LOG
 from roadcast.sources.stores import MinuteStore
 from roadcast.sources.tables import Table
@@ -35,6 +35,12 @@ class MistimedReadings(RejectedMessages):
     )
 
 
+class LateReadings(RejectedMessages):
+    """Readings that came after their minute had been closed for good."""
+
+    schema = "message_id bigint, producer_id bigint, arrived_at timestamp, monitor_id string, speed int"
+
+
 class MisaddressedWrites(Table):
     """Key-value writes that name no monitor and minute."""
 
@@ -148,11 +154,37 @@ def keep_up(log: DataFrame, replica: DailyReplica, quarantine: MisaddressedWrite
     replica.compact()
 
 
-def closed_minutes(messages: DataFrame, wait: str = "2 minutes") -> DataFrame:
-    """A stream with each bucket once, when its minute is ``wait`` behind the newest message.
+def start_closing(
+    messages: DataFrame, closed: MinuteStore, late: LateReadings, schedule: Schedule, wait_minutes: int = 2
+) -> list[StreamingQuery]:
+    """Store each bucket once, when its minute has ended ``wait_minutes`` before the newest reading.
 
-    This is for consumers that cannot take corrections. Unlike ``start_ingest``, it ignores readings that come later.
+    This is for consumers that cannot take the corrections of ``start_ingest``. A reading whose minute is closed is not
+    counted but appended to ``late``. So every reading is in a stored bucket, in an open minute, or in that table.
     """
-    vehicles = buckets.single_vehicles(decode(messages), "arrived_at").withWatermark("arrived_at", wait)
-    windows = vehicles.groupBy("monitor_id", F.window("arrived_at", "1 minute")).agg(*buckets.sums(*buckets.TOTALS))
+    vehicles = buckets.single_vehicles(decode(messages), "arrived_at")
+    # Spark does not hand over the rows that it drops. They are those behind the watermark of the batch before, which
+    # in turn follows from the newest reading before that. Both are noted for each batch, in epoch seconds.
+    marks = CommitLog(closed.spark, f"{schedule.checkpoint}/closing-marks")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        before = marks.note(batch.number) or {"newest": 0, "watermark": 0}
+        with cached(rows):
+            closed.upsert(rows.where("arrived_at IS NULL"), batch)
+            readings = rows.where("arrived_at IS NOT NULL")
+            is_late = F.unix_seconds("minute_ts") + clock.MINUTE <= before["watermark"]
+            newest, any_late = readings.agg(F.unix_seconds(F.max("arrived_at")), F.bool_or(is_late)).first()
+            if any_late:
+                late.append(readings.where(is_late), batch)
+        if marks.latest()[0] == batch.number:
+            watermark = max(before["newest"] - wait_minutes * clock.MINUTE, before["watermark"])
+            marks.commit(batch.number + 1, {"newest": max(newest or 0, before["newest"]), "watermark": watermark})
+
+    both = _closed_minutes(vehicles, wait_minutes).unionByName(vehicles, allowMissingColumns=True)
+    return [schedule.for_each_batch("closing", both, store)]
+
+
+def _closed_minutes(vehicles: DataFrame, wait_minutes: int) -> DataFrame:
+    waiting = vehicles.withWatermark("arrived_at", f"{wait_minutes} minutes")
+    windows = waiting.groupBy("monitor_id", F.window("arrived_at", "1 minute")).agg(*buckets.sums(*buckets.TOTALS))
     return windows.select("monitor_id", F.col("window.start").alias("minute_ts"), *buckets.TOTALS)

@@ -284,17 +284,25 @@ def test_alerts_outlast_gaps_and_are_withdrawn_when_overturned(spark, tmp_path,
     assert_rows(raised.standing(), [("0001", at(3000), "congested", 30.0), ("0001", at(3001), "cleared", 80.0)])
 
 
-def test_closed_minutes_come_once_and_ignore_stragglers(spark, tmp_path, topic, send):
-    def closed_after(*readings):
-        send(*readings)
-        schedule = Schedule(f"{tmp_path}/checkpoint", catch_up=True)
-        wait_for([schedule.append("closed", ingest.closed_minutes(topic.stream()), f"{tmp_path}/closed")])
-        return spark.read.schema(MinuteStore.schema).parquet(f"{tmp_path}/closed")
-
-    assert_rows(closed_after((0.2, 40), (0.8, 50)), [])
-    assert_rows(closed_after((0.5, 60), (5, 30)), [("0001", at(0), 150, 3)])
-    assert_rows(closed_after((6, 10)), [("0001", at(0), 150, 3)])
-    assert_rows(closed_after((0.7, 99)), [("0001", at(0), 150, 3)])
+def test_closed_minutes_come_once_and_stragglers_are_set_aside(spark, tmp_path, topic, send):
+    closed, late = MinuteStore(spark, f"{tmp_path}/closed"), ingest.LateReadings(spark, f"{tmp_path}/late")
+
+    def closed_after(*batches):
+        for readings in batches:
+            send(*readings)
+        wait_for(ingest.start_closing(topic.stream(), closed, late, Schedule(f"{tmp_path}/checkpoint", catch_up=True)))
+        return closed.writes().select(*closed.fields.names)
+
+    assert_rows(closed_after([(0.2, 40), (0.8, 50)]), [])
+    assert_rows(closed_after([(0.5, 60), (5, 30)]), [("0001", at(0), 150, 3)])
+    assert_rows(closed_after([(6, 10)]), [("0001", at(0), 150, 3)])
+    assert_rows(closed_after([(0.7, 99), (3.5, 98), (4, 20)]), [("0001", at(0), 150, 3)])
+    assert_rows(late.read().select("speed"), [(99,), (98,)])
+
+    # The batch that closes a minute still counts its readings, and only the one after it is too late.
+    all_closed = [("0001", at(0), 150, 3), ("0001", at(4), 20, 1), ("0001", at(5), 100, 2), ("0001", at(6), 10, 1)]
+    assert_rows(closed_after([(20, 5)], [(5.5, 70)], [(5.6, 97)]), all_closed)
+    assert_rows(late.read().select("speed"), [(99,), (98,), (97,)])
 
 
 def test_a_record_without_a_time_takes_that_of_its_file(spark, tmp_path, topic):
