@@ -17,11 +17,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def document_key() -> list[Column]:
     """The ``KEY`` columns, which identify documents and put them in order.
 
-    Documents go by ``doc_id``, null last. Different texts under one id are different documents, in the order of their
-    hashes. Rows that agree in both id and text are one document.
+    Documents go by ``doc_id``. Null ranks with the largest possible id, but is another id. Different texts under one id
+    are different documents, in the order of their hashes. Rows that agree in both id and text are one document.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return [doc.alias("doc"), F.xxhash64("text").alias("version")]
+    return [doc.alias("doc"), F.xxhash64("text", F.when(F.isnull("doc_id"), True)).alias("version")]
 
 
 def valid_text(column: str = "text") -> Column:
