@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadcast.llm.batches import column_function
+from roadcast.llm.sieve import window_sieve
 from roadcast.llm.tables import KEY, attach, document_key, only_if, stage, valid_text
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -41,8 +42,9 @@ def find_contamination(
     of one field of an item, such as its question or its answer. A field with fewer words, but not none, is one window.
 
     One automaton holds all windows and reads each text once, without a shuffle. It takes up to 800 bytes of a worker's
-    memory per byte of benchmark, so a benchmark above ``automaton_bytes`` is dealt into shards of about that size, at
-    the cost of a scan for each. The result is the same.
+    memory per byte of benchmark, so a benchmark above ``automaton_bytes`` is dealt into shards of about that size. The
+    corpus is then read twice, however many shards there are: a sieve that misses no window sets suspect documents
+    aside, and the further automata scan only those. The result is the same.
 
     A null or empty text or field has no words, and texts may have any length. Every row gets its own result, repeated
     or not. Items with one id count once, and an item with a null id hits words but is not listed. An empty benchmark
@@ -61,15 +63,17 @@ def find_contamination(
         chosen = items.where(F.pmod(F.hash("item_id", "text"), F.lit(n_shards)) == shard)
         return _scanner(chosen.collect(), window)(valid_text().cast("binary"), *earlier)
 
-    def hits_in(shard: int) -> DataFrame:
-        found = docs.select(*document_key(), scan(shard).alias("found"))
+    def hits_in(shard: int, suspects: DataFrame) -> DataFrame:
+        found = suspects.select(*document_key(), scan(shard).alias("found"))
         return stage(found.select(*KEY, only_if(F.col("found.n_hit") > 0, "found").alias("found")))
 
     # The finding is held in the column that its spans will replace, so that it needs no name of its own.
     if n_shards == 1:
         scanned = docs.withColumn("hit_spans", scan(0))
     else:
-        hits = reduce(DataFrame.union, map(hits_in, range(1, n_shards)))
+        is_suspect = window_sieve(items, _words, window, n_bytes)(valid_text().cast("binary"))
+        suspects = stage(docs.select("doc_id", "text").where(is_suspect))
+        hits = reduce(DataFrame.union, (hits_in(shard, suspects) for shard in range(1, n_shards)))
         earlier = hits.groupBy(*KEY).agg(F.collect_set("found").alias("hit_spans"))
         scanned = attach(docs, earlier, once=False).withColumn("hit_spans", scan(0, "hit_spans"))
     return scanned.withColumns({field.name: F.col("hit_spans")[field.name] for field in _FINDING})

@@ -7,11 +7,13 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadcast.llm import queries
 from roadcast.llm.decontamination import drop_contaminated, find_contamination
+from roadcast.llm.sieve import window_sieve
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, extras_survive, frame, stored
+from tests.llm.corpus import ODD_TEXTS, extras_survive, frame, some_words, stored
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
 
@@ -54,6 +56,38 @@ def test_odd_rows_with_one_automaton_or_several(spark, automaton_bytes):
     assert extras_survive(result)
 
 
+def planted_corpus():
+    """Items of 3 to 30 words, and 400 documents of which the first 40 end with an item's last window."""
+    dice = random.Random(4)
+    items = [some_words(dice, dice.randint(3, 30)) for _ in range(200)]
+    docs = [some_words(dice, 100) + (items[number][-10:] if number < 40 else []) for number in range(400)]
+    return [list(enumerate(map(" ".join, texts))) for texts in (docs, items)]
+
+
+@pytest.mark.parametrize(("n_bytes", "most_passing"), [(1, 400), (20_000, 42)])
+def test_a_sieve_of_any_size_misses_nothing(spark, n_bytes, most_passing):
+    docs, items = planted_corpus()
+    passes = window_sieve(frame(spark, items, **ITEMS), bytes.split, 10, n_bytes)
+    passing = {row.doc_id for row in frame(spark, docs).where(passes(F.col("text").cast("binary"))).collect()}
+    assert passing >= set(range(40))
+    assert len(passing) <= most_passing
+
+
+def test_many_shards_read_the_corpus_twice(spark):
+    docs, items = planted_corpus()
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    table = frame(spark, docs).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    result = find_contamination(table, frame(spark, items, **ITEMS), automaton_bytes=4000)
+    assert_rows(result.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(docs, items, 10))
+    assert n_read.value == 2 * len(docs)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "😀 So: WHAT is\n2+2?? Perhaps… “four”, or Four-ish; not fourteen."
     item = frame(spark, [(1, "What is 2 + 2?", "four")], item_id=pa.int64(), question=pa.string(), answer=pa.string())
