@@ -1,4 +1,4 @@
-"""A compiler for chat templates: source to syntax tree, constants folded, tree to Python closures.
+"""A compiler for chat templates: source to syntax tree, constants folded, types checked, tree to Python closures.
 
 The language is a small relative of Jinja::
 
@@ -7,12 +7,14 @@ The language is a small relative of Jinja::
     {% for message in messages %} ... {% endfor %}     once, at the top level
     {% generation %} ... {% endgeneration %}           the text that the model is trained to write
 
-Expressions have strings, integers, ``true``, ``false``, the ``OPERATORS``, ``not``, ``a if e else b``, the ``FILTERS``
-after a bar, and the constants given to the compiler. Inside the loop they also have the ``TURN_FIELDS``.
+Expressions have strings, integers, ``true``, ``false``, ``and``, ``or``, ``not``, the ``OPERATORS``, ``a if e else b``,
+the ``FILTERS`` after a bar, and the constants given to the compiler. Inside the loop they also have the
+``TURN_FIELDS``, where ``message["role"]`` is another spelling of ``message.role``.
 
 That is the sandbox: every name is resolved against those lists while compiling, nothing is passed to ``eval`` or
 ``getattr``, and the work per turn is bounded by the size of the template. As a turn sees no other turns, any stretch of
-a conversation can be rendered on its own.
+a conversation can be rendered on its own. Operands of the wrong type and divisors that are not fixed are refused while
+compiling, so no turn can make a template fail in the middle of a job.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 from typing import Any, NamedTuple
 
 
@@ -38,8 +41,6 @@ class Turn(NamedTuple):
 
 # From the loosest binding to the tightest.
 OPERATORS = (
-    {"or": lambda a, b: a or b},
-    {"and": lambda a, b: a and b},
     {
         "==": operator.eq,
         "!=": operator.ne,
@@ -48,14 +49,16 @@ OPERATORS = (
         ">": operator.gt,
         ">=": operator.ge,
         "in": lambda a, b: a in b,
+        "not in": lambda a, b: a not in b,
     },
     {"+": operator.add, "-": operator.sub, "~": lambda a, b: f"{a}{b}"},
-    {"%": lambda a, b: int(a) % int(b)},
+    {"%": lambda a, b: operator.index(a) % operator.index(b)},
 )
 FILTERS = {"trim": str.strip, "lower": str.lower, "upper": str.upper, "capitalize": str.capitalize, "length": len}
 TURN_FIELDS = {
     "message.role": lambda turn: turn.role,
     "message.text": lambda turn: turn.text,
+    "message.content": lambda turn: turn.text,
     "loop.index0": lambda turn: turn.place,
     "loop.index": lambda turn: turn.place + 1,
     "loop.first": lambda turn: turn.place == 0,
@@ -63,9 +66,11 @@ TURN_FIELDS = {
     "loop.length": lambda turn: turn.n_turns,
 }
 
+MAX_DEPTH = 40
+
 _STRING = r"""(?:"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*')"""
 _TAG = re.compile(rf"""(\{{\{{(?:{_STRING}|[^"'])*?\}}\}}|\{{%(?:{_STRING}|[^"'])*?%\}}|\{{#.*?#\}})""", re.DOTALL)
-_WORD = re.compile(rf"{_STRING}|[\w.]+|[=!<>]=|\S", re.DOTALL)
+_WORD = re.compile(rf"{_STRING}|not in\b|[\w.]+|[=!<>]=|\S", re.DOTALL)
 _BACKSLASHED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -73,14 +78,15 @@ _BACKSLASHED = re.compile(r"\\(.)", re.DOTALL)
 class Node:
     """A node of the syntax tree.
 
-    Expressions are ``constant``, ``field`` (``value`` reads a turn) and ``call`` (``value`` takes the children).
-    Statements are ``write``, ``block``, ``generation`` and ``loop``. An ``if`` has a test and two branches of either
-    sort.
+    Expressions are ``constant``, ``field`` (``value`` reads a turn), ``and``, ``or`` and ``call`` (``value`` takes the
+    children, and ``name`` is its spelling). Statements are ``write``, ``block``, ``generation`` and ``loop``. An ``if``
+    has a test and two branches of either sort.
     """
 
     kind: str
     children: tuple[Node, ...] = ()
     value: Any = None
+    name: str = ""
 
 
 @dataclass
@@ -97,7 +103,11 @@ class ChatTemplate:
 
     def __init__(self, source: str, control_strings: Sequence[str] = (), **constants: str | int | bool) -> None:
         filters = {**FILTERS, "escape": _escaper(control_strings)}
-        self.tree = fold(_Parser(source, {"true": True, "false": False, **constants}, filters).template())
+        try:
+            self.tree = fold(_Parser(source, {"true": True, "false": False, **constants}, filters).template())
+        except RecursionError:
+            raise TemplateError("the template is nested too deeply") from None
+        _check(self.tree)
         self._head, self._turn, self._tail = map(_closure, self.tree.children)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
@@ -191,25 +201,35 @@ class _Parser:
         return Node("if", (test, then, otherwise))
 
     def expression(self) -> Node:
-        value = self.operation(0)
+        value = self.disjunction()
         if not self.take("if"):
             return value
-        test = self.operation(0)
+        test = self.disjunction()
         self.expect("else")
         return Node("if", (test, value, self.expression()))
 
+    def disjunction(self) -> Node:
+        left = self.conjunction()
+        return Node("or", (left, self.disjunction())) if self.take("or") else left
+
+    def conjunction(self) -> Node:
+        left = self.negation()
+        return Node("and", (left, self.conjunction())) if self.take("and") else left
+
+    def negation(self) -> Node:
+        return Node("call", (self.negation(),), operator.not_, "not") if self.take("not") else self.operation(0)
+
     def operation(self, level: int) -> Node:
         if level == len(OPERATORS):
             value = self.atom()
             while self.take("|"):
-                value = Node("call", (value,), self.known(self.filters))
+                name = self.ahead()
+                value = Node("call", (value,), self.known(self.filters), name)
             return value
-        if "==" in OPERATORS[level] and self.take("not"):
-            return Node("call", (self.operation(level),), operator.not_)
         left = self.operation(level + 1)
-        while self.ahead() in OPERATORS[level]:
+        while (name := self.ahead()) in OPERATORS[level]:
             function = self.known(OPERATORS[level])
-            left = Node("call", (left, self.operation(level + 1)), function)
+            left = Node("call", (left, self.operation(level + 1)), function, name)
         return left
 
     def atom(self) -> Node:
@@ -220,8 +240,13 @@ class _Parser:
         if re.fullmatch(_STRING, self.ahead(), re.DOTALL):
             quoted = self.words.popleft()[1:-1]
             return Node("constant", value=_BACKSLASHED.sub(lambda m: {"n": "\n", "t": "\t"}.get(m[1], m[1]), quoted))
-        if self.ahead().isdecimal():
+        if re.fullmatch(r"[0-9]{1,18}", self.ahead()):
             return Node("constant", value=int(self.words.popleft()))
+        if self.take("message"):
+            self.expect("[")
+            key = self.atom().value
+            self.expect("]")
+            self.words.appendleft(f"message.{key}")
         return self.known(self.names)
 
     def ahead(self) -> str:
@@ -252,13 +277,19 @@ def _written(expression: Node) -> Node:
 
 def fold(node: Node) -> Node:
     """Work out all that is the same for every turn: calls on constants, decided branches and runs of fixed text."""
-    children = tuple(map(fold, node.children))
+    if not node.children:
+        return node
+    first, rest = fold(node.children[0]), node.children[1:]
+    if first.kind == "constant" and node.kind == "if":
+        return fold(rest[0] if first.value else rest[1])
+    if first.kind == "constant" and node.kind in ("and", "or"):
+        return first if bool(first.value) == (node.kind == "or") else fold(rest[0])
+
+    children = (first, *map(fold, rest))
     if node.kind == "call" and all(child.kind == "constant" for child in children):
-        return Node("constant", value=node.value(*(child.value for child in children)))
-    if node.kind == "if" and children[0].kind == "constant":
-        return children[1] if children[0].value else children[2]
+        return Node("constant", value=_called(node, [child.value for child in children]))
     if node.kind != "block":
-        return Node(node.kind, children, node.value)
+        return Node(node.kind, children, node.value, node.name)
 
     statements: list[Node] = []
     for statement in (inner for child in children for inner in (child.children if child.kind == "block" else [child])):
@@ -275,6 +306,31 @@ def _fixed_text(statement: Node) -> str | None:
     return str(statement.children[0].value) if is_fixed else None
 
 
+def _called(call: Node, operands: Sequence[Any]) -> Any:
+    try:
+        return call.value(*operands)
+    except (TypeError, ZeroDivisionError) as error:
+        raise TemplateError(f"{call.name!r} cannot be applied: {error}") from None
+
+
+def _check(node: Node, depth: int = 0) -> list[Any]:
+    """Try each call on every mix of types that its operands can have. Returns a value of each type of the node."""
+    if depth > MAX_DEPTH:
+        raise TemplateError("the template is nested too deeply")
+    operands = [_check(child, depth + 1) for child in node.children]
+    if node.kind == "constant":
+        return [node.value]
+    if node.kind == "field":
+        return [node.value(Turn("", "", 0, 1))]
+    if node.name == "%" and node.children[1].kind != "constant":
+        raise TemplateError("'%' needs a fixed divisor")
+    if node.kind == "call":
+        values = [_called(node, mix) for mix in product(*operands)]
+    else:
+        values = [value for side in operands[-2:] for value in side] if node.kind in ("if", "and", "or") else []
+    return list({type(value): value for value in values}.values())
+
+
 def _closure(node: Node) -> Callable[[Turn, Output], Any]:
     parts, value = [_closure(child) for child in node.children], node.value
 
@@ -296,6 +352,8 @@ def _closure(node: Node) -> Callable[[Turn, Output], Any]:
         "field": lambda turn, output: value(turn),
         "call": lambda turn, output: value(*[part(turn, output) for part in parts]),
         "if": lambda turn, output: parts[1 if parts[0](turn, output) else 2](turn, output),
+        "and": lambda turn, output: parts[0](turn, output) and parts[1](turn, output),
+        "or": lambda turn, output: parts[0](turn, output) or parts[1](turn, output),
         "write": write,
         "block": block,
         "generation": generation,

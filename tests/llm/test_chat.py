@@ -4,16 +4,25 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadcast.llm.chat import CONTROL_STRINGS, audit_conversations, format_conversations, instruct_template, read_turns
-from roadcast.llm.templates import ChatTemplate, TemplateError, Turn, unescape
+from roadcast.llm.templates import MAX_DEPTH, ChatTemplate, TemplateError, Turn, unescape
 from tests.compare import assert_rows
 from tests.llm.corpus import frame
 
 TURNS = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/s\n😀", "INST", "{{ end }}"]), max_size=8).map("".join)
+EXPRESSIONS = st.recursive(
+    st.sampled_from(["0", "2", "'a'", "''", "true", "message.text", "loop.index0", "loop.last"]),
+    lambda inner: st.one_of(
+        st.builds("({} {} {})".format, inner, st.sampled_from(["and", "or", "<", "==", "in", *"+-~%"]), inner),
+        st.builds("({} if {} else {})".format, inner, inner, inner),
+        st.builds("({} | {})".format, inner, st.sampled_from(["trim", "length", "escape"])),
+    ),
+    max_leaves=6,
+)
 
 
 def looped(body: str) -> str:
@@ -44,6 +53,9 @@ def test_any_conversation_can_be_read_back(turns):
         ("{{ '<' + message.text | trim | upper + '>' }}", "<HI><YO>"),
         ("{{ 'even' if loop.index0 % 2 == 0 else 'odd' }}", "evenodd"),
         ("{% if not loop.last and (true or false) %},{% else %}.{% endif %}", ",."),
+        ("{{ message['role'] ~ ('h' not in message['content']) }}", "userFalseassistantTrue"),
+        ("{{ loop.index0 and message.text or 'none' }}", "noneyo"),
+        ("{% if false %}{{ 1 % 0 }}{% endif %}{{ false and 'a' + 1 }}", "FalseFalse"),
         ("{{ 'ss' in message.role }}{# no #} {{- '}}\\n' -}} ", "False}}\nTrue}}\n"),
     ],
 )
@@ -57,6 +69,27 @@ def test_constants_fold_into_one_text():
     assert write.children[0].value == "aB2"
 
 
+def test_a_constant_decides_a_condition_on_the_turn():
+    source = looped("a{% if prompt and loop.last %}b{% endif %}c")
+    (write,) = ChatTemplate(source, prompt=False).tree.children[1].children
+    assert write.children[0].value == "ac"
+
+
+@settings(max_examples=500, deadline=None)
+@given(EXPRESSIONS)
+def test_what_compiles_renders_any_turn(expression):
+    try:
+        template = ChatTemplate(looped("{{ " + expression + " }};"))
+    except TemplateError:
+        return
+    assert rendered(template, [("user", ""), ("assistant", "7"), ("", "a")])[0].count(";") == 3
+
+
+def test_the_deepest_template_reaches_the_tasks(spark):
+    template = ChatTemplate(looped("{{ message.text" + " | trim" * (MAX_DEPTH - 3) + " }}"))
+    assert format_conversations(frame(spark, [(1, 0, "user", " a ")], **TURNS), template).first().text == "a"
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -64,6 +97,14 @@ def test_constants_fold_into_one_text():
         looped("{{ open('x') }}"),
         looped("{{ message.text | eval }}"),
         looped("{{ 'a' * 99 }}"),
+        looped("{{ message['__class__'] }}"),
+        looped("{{ message.text + 1 }}"),
+        looped("{{ (message.text if loop.first else 1) | trim }}"),
+        looped("{{ message.text % 2 }}"),
+        looped("{{ loop.index % 0 }}"),
+        looped("{{ 4 % (loop.index - 2) }}"),
+        pytest.param(looped("{{ message.text" + " | trim" * MAX_DEPTH + " }}"), id="deep filters"),
+        pytest.param(looped("{{ " + "(" * 500 + "1" + ")" * 500 + " }}"), id="deep brackets"),
         looped("{{ message.text"),
         looped("{% if true %}"),
         looped(looped("")),
