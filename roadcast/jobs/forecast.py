@@ -46,7 +46,7 @@ def answer_requests(
     """
     unsound = forecasts.validate(requests, relations).where(F.col("status") != "ok")
     rejects.replace(unsound.select(*requests.columns, F.col("status").alias("reason")).distinct())
-    served = models.served_by_recipe(relations, current_models, recipe)
+    served = models.loaded(relations, current_models, recipe)
     return _store(forecast_asked(forecasts.asked_minutes(requests, relations), minutes, served), store)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadcast.functions import clock, scoring
 from roadcast.operators.features import TARGET_HOUR
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed
+from roadcast.runtime import checkpointed, staged
 
 KEY = ["target_id", "model_id"]
 # For each recipe, the ``served_targets`` that use it.
@@ -82,6 +82,11 @@ def served_by_recipe(relations: DataFrame, current_models: DataFrame, default: R
     return {**served, default: served_targets(relations, models, default)}
 
 
+def loaded(relations: DataFrame, current_models: DataFrame, default: Recipe = STANDARD) -> Served:
+    """``served_by_recipe`` written to the shared folder, so that a job resolves its models once for all their uses."""
+    return {recipe: staged(targets) for recipe, targets in served_by_recipe(relations, current_models, default).items()}
+
+
 def with_usable_model(targets: DataFrame) -> DataFrame:
     """Those of the ``served_targets`` that can be forecast."""
     return targets.where(F.col("weights").isNotNull())

@@ -12,7 +12,7 @@ from roadcast.jobs import forecast, outlook, train
 from roadcast.operators import forecasts, logs, models, relations
 from roadcast.operators.spans import Span
 from roadcast.recipe import STANDARD
-from roadcast.runtime import output_folder
+from roadcast.runtime import output_folder, staged
 from roadcast.sources.inputs import Inputs
 from roadcast.sources.registry import ModelRegistry
 from roadcast.sources.stores import CellStore, ForecastStore, wanted_buckets
@@ -73,7 +73,7 @@ def merge_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = CellStore(spark, output_folder(spark, "cells"))
     store.upsert(logs.visible_cells(data.table("forecast_store")))
-    served = {STANDARD: models.with_usable_model(data.served_targets)}
+    served = {STANDARD: staged(models.with_usable_model(data.served_targets))}
     return store.merge(logs.forecasts_as_cells(forecast.forecast_asked(data.asked_minutes, data.minutes, served)))
 
 

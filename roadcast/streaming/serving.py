@@ -16,7 +16,7 @@ from roadcast.operators.buckets import TOTALS
 from roadcast.operators.messages import decode
 from roadcast.operators.spans import ALL_TIME, Span, covering_spans
 from roadcast.recipe import STANDARD, Recipe
-from roadcast.runtime import checkpointed, staged
+from roadcast.runtime import checkpointed
 from roadcast.sources.commits import Batch
 from roadcast.sources.stores import ForecastStore, MinuteSource, MinuteStore
 from roadcast.sources.tables import KeyedTable, Table
@@ -142,6 +142,6 @@ def start_outcomes(
 def _served(relations: DataFrame, load_models: ModelLoader, recipe: Recipe) -> Callable[[], models.Served]:
     @lru_cache(maxsize=1)
     def resolved(current_models: DataFrame) -> models.Served:
-        return {each: staged(some) for each, some in models.served_by_recipe(relations, current_models, recipe).items()}
+        return models.loaded(relations, current_models, recipe)
 
     return lambda: resolved(load_models())
