@@ -79,12 +79,13 @@ def forecast_after(
         return no_rows(store.spark, store.schema)
     relations = servable(select_targets(relations, targets))
     served = models.served_by_recipe(relations, current_models, recipe)
-    masks = forecasts.asked_masks(relations.withColumn("forecast_ts", clock.shift_minutes(clock.instant(start), ahead)))
+    minute = clock.shift_minutes(clock.instant(start), ahead)
 
     monitors = listed_monitors(_union(served.values())).select("monitor_id")
     span = Span(start, start).shifted(ahead - max(each.lags for each in served), ahead - 1)
     history = minutes.buckets(span, wanted=monitors if targets is None else F.broadcast(monitors))
-    return _store(_union([forecasts.predict(masks, history, some, each) for each, some in served.items()]), store)
+    made = [forecasts.predict_minute(minute, history, some, each) for each, some in served.items()]
+    return _store(_union(made), store)
 
 
 def forecast_from_registry(

@@ -34,12 +34,11 @@ def hourly_series(buckets: DataFrame, lead_in: int) -> DataFrame:
         .withColumn("hour", F.explode(hours))
         .select("monitor_id", "hour", (minute + lead_in - F.col("hour") * MINUTES_PER_HOUR).alias("i"), "mean_speed")
     )
-    packed = ", ".join(f"max(mean_speed) FILTER (WHERE i = {i})" for i in range(lead_in + MINUTES_PER_HOUR))
     # An hour's minutes are scattered over the input, so combining before the shuffle would only ship empty arrays.
     return (
         placed.repartition("monitor_id", "hour")
         .groupBy("monitor_id", "hour")
-        .agg(F.expr(f"array({packed})").alias("speeds"))
+        .agg(_packed_speeds(lead_in + MINUTES_PER_HOUR))
         .select("monitor_id", F.timestamp_seconds(F.col("hour") * clock.HOUR).alias("hour_start"), "speeds")
     )
 
@@ -59,18 +58,28 @@ def sample_grids(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STAN
     """Grids of the trainable targets. Their ``minutes`` are those in which the target itself has a bucket."""
     own_pos = (F.array_position("neighbors", F.col("target_id")) - 1).cast("int")
     entries = lists.entries(lists.trainable(relations).select("target_id", "neighbors", own_pos.alias("own_pos")))
-    grids = _interleave(entries.join(hourly_series(buckets, recipe.lags), "monitor_id"), "own_pos", recipe)
+    listed = entries.join(hourly_series(buckets, recipe.lags), "monitor_id")
+    grids = _interleave(listed, recipe.lags + MINUTES_PER_HOUR, *TARGET_HOUR, "own_pos")
     return grids.withColumn("minutes", F.filter(_whole_hour(), lambda minute: _own_speed(minute, recipe).isNotNull()))
 
 
 def request_grids(masks: DataFrame, buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """Grids whose ``minutes`` are those of some targets' ``minute_masks``, whether or not there is data."""
     entries = lists.entries(masks.join(relations.select("target_id", "neighbors"), "target_id"))
-    series = hourly_series(buckets, recipe.lags)
-    grids = _interleave(entries.join(series, ["monitor_id", "hour_start"], "left"), "mask", recipe)
+    listed = entries.join(hourly_series(buckets, recipe.lags), ["monitor_id", "hour_start"], "left")
+    grids = _interleave(listed, recipe.lags + MINUTES_PER_HOUR, *TARGET_HOUR, "mask")
     return grids.withColumn("minutes", F.filter(_whole_hour(), lambda minute: F.getbit("mask", minute) == 1))
 
 
+def minute_grids(minute: Column, buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """Grids for one minute of all targets. Their "hour" starts at that minute, and they hold only what precedes it."""
+    i = clock.period_number("minute_ts", clock.MINUTE) - clock.period_number(minute, clock.MINUTE) + recipe.lags
+    series = buckets.withColumn("i", i).groupBy("monitor_id").agg(_packed_speeds(recipe.lags))
+    listed = lists.entries(relations.select("target_id", "neighbors")).join(series, "monitor_id", "left")
+    placed = {"hour_start": clock.period_start(minute, clock.MINUTE), "minutes": F.lit([0])}
+    return _interleave(listed, recipe.lags, "target_id").withColumns(placed)
+
+
 def vectors(grids: DataFrame, recipe: Recipe, **fills: float) -> DataFrame:
     """One row per grid and minute, with its ``minute_ts`` and the number of gaps in its vector, ``n_missing``.
 
@@ -123,15 +132,20 @@ def labels(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDARD)
     return own.join(lists.trainable(relations), "target_id", "left_semi").withColumns(labelled)
 
 
-def _interleave(listed_series: DataFrame, carried: str, recipe: Recipe) -> DataFrame:
-    """Turn one row per target, hour and list entry into one ``grid`` per target and hour."""
+def _packed_speeds(n_minutes: int) -> Column:
+    """Aggregate: the mean ``speeds`` by their minute's number ``i``, with null for a gap."""
+    packed = ", ".join(f"max(mean_speed) FILTER (WHERE i = {i})" for i in range(n_minutes))
+    return F.expr(f"array({packed})").alias("speeds")
+
+
+def _interleave(listed_series: DataFrame, n_minutes: int, *per: str) -> DataFrame:
+    """Turn one row per list entry into one ``grid`` for each value of the ``per`` columns."""
     in_list_order = "transform(sequence(0, n_entries - 1), pos -> by_pos[pos])"
-    last_index = recipe.lags + MINUTES_PER_HOUR - 1
-    minute_by_minute = f"transform(sequence(0, {last_index}), i -> transform(listed, s -> s[i]))"
+    minute_by_minute = f"transform(sequence(0, {n_minutes - 1}), i -> transform(listed, s -> s[i]))"
     # The one-element array binds the ordered series to a name, so that they are looked up once and not every minute.
     grid = F.expr(f"transform(array({in_list_order}), listed -> flatten({minute_by_minute}))[0]")
     by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "speeds"))).alias("by_pos")
-    key = [*TARGET_HOUR, "n_entries", carried]
+    key = [*per, "n_entries"]
     gathered = over_all_tasks(listed_series, *key).groupBy(*key).agg(by_pos)
     return gathered.withColumn("grid", grid).drop("by_pos")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import clock, scoring, speeds
@@ -70,6 +70,12 @@ def predict(masks: DataFrame, buckets: DataFrame, targets: DataFrame, recipe: Re
     return predict_grids(grids.join(targets.drop("neighbors"), "target_id"), recipe)
 
 
+def predict_minute(minute: Column, buckets: DataFrame, targets: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+    """One forecast per target, all for the same minute."""
+    grids = features.minute_grids(minute, buckets, targets, recipe)
+    return predict_grids(grids.join(targets.drop("neighbors"), "target_id"), recipe)
+
+
 def predict_grids(grids: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """The forecasts of grids that carry a ``model_id`` and ``weights``; null predictions where those are null."""
     rows = features.vectors(grids, recipe, features=recipe.serve_fill).withColumnRenamed("minute_ts", "forecast_ts")
