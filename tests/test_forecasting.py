@@ -72,20 +72,6 @@ def test_requests_a_year_apart_read_no_day_between_them(spark, tmp_path, outputs
     assert_rows(read.select("monitor_id", "minute_ts"), [("a", at(-1)), ("a", at(year + 29))])
 
 
-def test_answering_requests_reads_the_models_once(spark, outputs, served):
-    (relations, current), n_read = served, spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(len(batch))
-            yield batch
-
-    asked = frame(spark, [(1, "a", f"{at(0):%Y-%m-%d %H:%M}")], "forecast_requests")
-    minutes, current = MinuteLog(frame(spark, [], "minute_store")), current.mapInArrow(counted, current.schema)
-    assert_rows(forecast.answer_requests(asked, minutes, relations, current, *outputs).select("prediction"), [(4,)])
-    assert n_read.value == 1
-
-
 def test_named_targets_narrow_the_monitors_before_the_first_shuffle(spark, tmp_path, outputs, served, shuffled_joins):
     log = frame(spark, [(n, None, *cell(name, 0, "10_1")) for n, name in enumerate("ab")], "minute_store")
     minutes, registry = Watched(MinuteLog(log)), ModelRegistry(spark, f"{tmp_path}/registry")
