@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import clock
+from roadcast.runtime import in_small_tasks
 
 MINUTES_PER_DAY = clock.DAY // clock.MINUTE
 
@@ -83,7 +84,7 @@ def _merge_adjacent(pieces: DataFrame, totals: Sequence[Column], across_gaps: bo
     continues = (previous("state") == F.col("state")) & previous("next_minute").isNull()
     if not across_gaps:
         continues &= clock.minutes_between(previous("last_minute"), "first_minute") == 1
-    marked = pieces.withColumns(
+    marked = in_small_tasks(pieces, "monitor_id", "part").withColumns(
         {
             "starts_run": ~F.coalesce(continues, F.lit(False)),
             "opens_part": previous("last_minute").isNull(),
