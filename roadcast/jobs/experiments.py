@@ -20,7 +20,6 @@ from roadcast.sources.stores import MinuteSource
 from roadcast.sources.tables import SnapshotTable
 
 FAST_ROADS = Recipe(n_classes=11, intercept=True)
-SETTING = ["lookback_hours", "lags", "with_intercept"]
 
 
 def fit_on_all_history(
@@ -104,23 +103,10 @@ def tune(
     as_of = minutes.latest_minute()
     longest = max(lookback_hours) * clock.MINUTES_PER_HOUR
     recent = samples_in(Span.ending(as_of, validation_minutes + longest - 1), minutes, relations, recipe)
-    recent = checkpointed(recent.select("target_id", "minute_ts", "label", "features"))
-    trials = _per_setting(recent, lookback_hours, recipe)
-
     age = clock.minutes_between("minute_ts", clock.instant(as_of)) - validation_minutes
-    training = trials.where(age.between(0, F.col("lookback_hours") * clock.MINUTES_PER_HOUR - 1))
-    key = ["target_id", *SETTING]
-    models = fitting.fit_classifiers(training, key, recipe, at_most=longest)
-
-    hit = (scoring.predicted_class(recipe=recipe) == F.col("label")).cast("double")
-    validated = trials.where(age < 0).join(models, key, "left").groupBy(*key)
-    results = validated.agg(
-        F.zeroifnull(F.max("n_train")).alias("n_train"),
-        F.count("*").alias("n_validation"),
-        F.max("log_loss").alias("train_loss"),
-        F.avg(hit).alias("accuracy"),
-    )
-    place = F.row_number().over(Window.partitionBy("target_id").orderBy(F.desc("accuracy"), *SETTING))
+    settings = list(product(sorted(set(lookback_hours)), range(1, recipe.lags + 1), (False, True)))
+    results = fitting.try_settings(recent.withColumn("age", age), settings, recipe, validation_minutes + longest)
+    place = F.row_number().over(Window.partitionBy("target_id").orderBy(F.desc("accuracy"), *fitting.SETTING))
     return results.withColumn("chosen", (place == 1) & F.col("accuracy").isNotNull())
 
 
@@ -138,13 +124,3 @@ def regress_speeds(
     predicted = F.aggregate(terms, F.col("intercept"), lambda total, term: total + term).alias("predicted_speed")
     tried = features.labelled_vectors(with_filters, recipe, features=recipe.serve_fill).where(in_last_hour)
     return tried.select("target_id", "minute_ts", "n_train", F.col("speed").alias("actual_speed"), predicted)
-
-
-def _per_setting(samples: DataFrame, lookback_hours: Sequence[int], recipe: Recipe) -> DataFrame:
-    """Each sample once per setting, with the features that this setting sees."""
-    settings = product(lookback_hours, range(1, recipe.lags + 1), (False, True))
-    grid = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(SETTING, row))) for row in settings))
-    length = (F.array_size("features") / recipe.lags).cast("int") * F.col("lags")
-    latest = F.slice("features", -length, length)
-    seen = F.when(F.col("with_intercept"), F.array_append(latest, 1.0)).otherwise(latest)
-    return samples.select("*", F.inline(grid)).withColumn("features", seen)

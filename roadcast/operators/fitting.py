@@ -34,8 +34,19 @@ TESTED = pa.schema(
         "converged": pa.bool_(),
     }
 ).insert(0, pa.field("target_id", pa.string()))
+SETTING = ["lookback_hours", "lags", "with_intercept"]
+TRIED = pa.schema(
+    {
+        "target_id": pa.string(),
+        **dict(zip(SETTING, [pa.int32(), pa.int32(), pa.bool_()])),
+        **dict.fromkeys(["n_train", "n_validation"], pa.int64()),
+        **dict.fromkeys(["train_loss", "accuracy"], pa.float64()),
+    }
+)
 SAMPLES_PER_TASK = 200_000
 
+Setting = tuple[int, int, bool]
+
 
 def fit_classifiers(
     samples: DataFrame,
@@ -93,6 +104,40 @@ def fit_and_test(samples: DataFrame, recipe: Recipe = STANDARD, at_most: int | N
     return measured.join(models, "target_id", "left")
 
 
+def try_settings(
+    samples: DataFrame, settings: Sequence[Setting], recipe: Recipe = STANDARD, at_most: int | None = None
+) -> DataFrame:
+    """Fit and validate each target once per ``SETTING``.
+
+    If ``at_most`` says that a target's samples fit in a task, they travel there once and serve all of its settings.
+
+    Args:
+        samples: With their ``age`` in minutes. Those of negative age are for validation, and a setting is fitted on
+            those from 0 to just below its lookback.
+
+    Returns:
+        The ``TRIED`` columns for each target with validation samples. Loss and accuracy are null without a fit.
+    """
+    samples = samples.select("target_id", "minute_ts", "age", "label", "features")
+    if at_most is not None and at_most <= SAMPLES_PER_TASK:
+        targets = over_all_tasks(samples, "target_id").groupBy("target_id")
+        lags, n_classes = recipe.lags, recipe.n_classes
+        return targets.applyInArrow(lambda own: _try_on_one(own, settings, lags, n_classes), from_arrow_schema(TRIED))
+
+    trials, key = _per_setting(checkpointed(samples), settings, recipe), ["target_id", *SETTING]
+    training = trials.where(F.col("age").between(0, F.col("lookback_hours") * clock.MINUTES_PER_HOUR - 1))
+    models = fit_classifiers(training, key, recipe, at_most)
+
+    hit = (scoring.predicted_class(recipe=recipe) == F.col("label")).cast("double")
+    validated = trials.where(F.col("age") < 0).join(models, key, "left").groupBy(*key)
+    return validated.agg(
+        F.zeroifnull(F.max("n_train")).alias("n_train"),
+        F.count("*").alias("n_validation"),
+        F.max("log_loss").alias("train_loss"),
+        F.avg(hit).alias("accuracy"),
+    )
+
+
 def fit_pooled(samples: DataFrame, n_classes: int = STANDARD.n_classes) -> list[float] | None:
     """The weights of one classifier for all samples, each class's block ending in its intercept; None without rows.
 
@@ -101,7 +146,7 @@ def fit_pooled(samples: DataFrame, n_classes: int = STANDARD.n_classes) -> list[
     if (first := samples.select(F.array_size("features")).first()) is None:
         return None
 
-    def sums_at(weights: np.ndarray) -> np.ndarray:
+    def sums_at(weights: np.ndarray, to_beat: float | None) -> np.ndarray:
         def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0
             for batch in batches:
@@ -163,6 +208,36 @@ def _fit_and_test_one(own: pa.Table, n_classes: int) -> pa.Table:
     return pa.Table.from_pylist([{"target_id": own["target_id"][0].as_py(), **counts, **row}], TESTED)
 
 
+def _try_on_one(own: pa.Table, settings: Sequence[Setting], all_lags: int, n_classes: int) -> pa.Table:
+    own = own.sort_by("minute_ts")
+    vectors, labels, ages = as_matrix(own, "features"), own["label"].to_numpy(), own["age"].to_numpy()
+    validates, rows = ages < 0, []
+    for setting in settings if validates.any() else ():
+        hours, lags, with_intercept = setting
+        key = {"target_id": own["target_id"][0].as_py(), **dict(zip(SETTING, setting))}
+        latest = vectors[:, -(vectors.shape[1] // all_lags * lags) :]
+        x = np.column_stack([latest, np.ones(len(own))]) if with_intercept else latest
+        trains = ~validates & (ages < hours * clock.MINUTES_PER_HOUR)
+        row = {**key, "n_train": trains.sum(), "n_validation": validates.sum()}
+        if trains.any():
+            search = fit(x[trains], labels[trains], n_classes)
+            if not search.converged:
+                warnings.warn(f"the fit of {key} did not converge", stacklevel=1)
+            hits = predict(x[validates], search.weights) == labels[validates]
+            row.update(train_loss=search.log_loss, accuracy=hits.mean())
+        rows.append(row)
+    return pa.Table.from_pylist(rows, TRIED)
+
+
+def _per_setting(samples: DataFrame, settings: Sequence[Setting], recipe: Recipe) -> DataFrame:
+    """Each sample once per setting, with the features that this setting sees."""
+    grid = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(SETTING, row))) for row in settings))
+    length = (F.array_size("features") / recipe.lags).cast("int") * F.col("lags")
+    latest = F.slice("features", -length, length)
+    seen = F.when(F.col("with_intercept"), F.array_append(latest, 1.0)).otherwise(latest)
+    return samples.select("*", F.inline(grid)).withColumn("features", seen)
+
+
 def _fit_in_tasks(samples: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
     def fit_group(group: pa.Table) -> pa.Table:
         return group_row(group, keys, **_fit_one(group, keys, n_classes))

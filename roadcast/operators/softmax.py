@@ -25,6 +25,10 @@ SIZE_NORM = 8
 # Keeps steps finite when slots repeat or are constant. It shapes the path, not the optimum.
 DAMPING = 1e-7
 
+# Gives the ``derivative_sums`` at some weights. Told the mean log-loss to beat, it may leave out the gradient and the
+# Hessian where no step will start from those weights.
+SumsAt = Callable[[np.ndarray, float | None], np.ndarray]
+
 
 class Search(NamedTuple):
     """The best weights so far, their mean log-loss, the step to try next, and whether there is nothing left to gain."""
@@ -37,26 +41,48 @@ class Search(NamedTuple):
 
 def derivative_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The number of samples, two sums of their sizes, and their summed log-loss, gradient and Hessian."""
+    return _sums_by_weights(x, labels, len(weights) // x.shape[1])(weights, None)
+
+
+def _sums_by_weights(x: np.ndarray, labels: np.ndarray, n_blocks: int) -> SumsAt:
+    """What does not depend on the weights is worked out here, once for all steps."""
     batches = (slice(start, start + BATCH_SIZE) for start in range(0, len(x), BATCH_SIZE))
-    return reduce(np.add, (_batch_sums(x[batch], labels[batch], weights) for batch in batches))
+    parts = [_batch_sums(x[batch], labels[batch], n_blocks) for batch in batches]
+    if len(parts) == 1:
+        return parts[0]
+    return lambda weights, to_beat: reduce(np.add, (sums_at(weights, None) for sums_at in parts))
 
 
-def _batch_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _batch_sums(x: np.ndarray, labels: np.ndarray, n_blocks: int) -> SumsAt:
     n, slots = x.shape
-    blocks = np.arange(len(weights) // slots)
-    scores = np.zeros((n, len(blocks) + 1))
-    scores[:, 1:] = x @ weights.reshape(-1, slots).T
-    scores -= scores.max(axis=1, keepdims=True)
-    log_chances = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    chances = np.exp(log_chances[:, 1:])
-
-    gradient = (chances - (labels[:, None] == blocks + 1)).T @ x
-    weighted = (chances[:, :, None] * x[:, None, :]).reshape(n, -1)
-    hessian = -(weighted.T @ weighted).reshape(len(blocks), slots, len(blocks), slots)
-    hessian[blocks, :, blocks, :] += (weighted.T @ x).reshape(len(blocks), slots, slots)
+    size = n_blocks * slots
+    is_label = (labels[:, None] == np.arange(n_blocks) + 1).astype(float)
+    at_label = np.arange(n) * (n_blocks + 1) + labels
     squares = 1 + np.einsum("ij,ij->i", x, x)
     sizes = np.log(squares).sum() / 2, (squares ** (SIZE_NORM // 2)).sum()
-    return np.concatenate([[n, *sizes, -log_chances[np.arange(n), labels].sum()], gradient.ravel(), hessian.ravel()])
+
+    def sums_at(weights: np.ndarray, to_beat: float | None) -> np.ndarray:
+        scores = np.zeros((n, n_blocks + 1))
+        scores[:, 1:] = x @ weights.reshape(-1, slots).T
+        # NumPy compares long columns much faster than short rows.
+        scores -= np.asfortranarray(scores).max(axis=1, keepdims=True)
+        log_chances = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        loss = -log_chances.take(at_label).sum()
+        if to_beat is not None and not LOW_LOSS <= loss / n < to_beat:
+            return np.array([n, *sizes, loss])
+
+        chances = np.exp(log_chances[:, 1:])
+        sums = np.empty(4 + size + size * size)
+        sums[:4] = n, *sizes, loss
+        gradient, hessian = sums[4 : 4 + size], sums[4 + size :]
+        gradient[:] = ((chances - is_label).T @ x).ravel()
+        weighted = np.einsum("ik,ij->ikj", chances, x, order="C").reshape(n, size)
+        np.negative((weighted.T @ weighted).ravel(), out=hessian)
+        within_classes = np.einsum("kikj->kij", hessian.reshape(n_blocks, slots, n_blocks, slots))
+        within_classes += (weighted.T @ x).reshape(n_blocks, slots, slots)
+        return sums
+
+    return sums_at
 
 
 def advance(search: Search, sums: np.ndarray) -> Search:
@@ -65,23 +91,25 @@ def advance(search: Search, sums: np.ndarray) -> Search:
     The curvature of one absurdly large sample hides what the others have to gain, until the steps have made its class
     certain. So the gain at which a search may end is divided by how much the largest sample exceeds a typical one.
     """
-    size = len(search.weights)
-    means = sums[3:] / sums[0]
-    log_loss, gradient, hessian = means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
+    size, log_loss = len(search.weights), sums[3] / sums[0]
     if not log_loss < search.log_loss:
         return search._replace(step=search.step / 4, converged=bool(log_loss <= search.log_loss * (1 + ROUNDING)))
-    hessian.flat[:: size + 1] += DAMPING * (np.abs(hessian.diagonal()) + 1)
+    if log_loss < LOW_LOSS:
+        return Search(search.weights + search.step, np.zeros(size), float(log_loss), True)
+    means = sums[4:] / sums[0]
+    gradient, hessian, diagonal = means[:size], means[size:].reshape(size, size), means[size :: size + 1]
+    diagonal += DAMPING * (np.abs(diagonal) + 1)
     step = -np.linalg.solve(hessian, gradient)
     excess = sums[2] ** (1 / SIZE_NORM) / np.exp(sums[1] / sums[0])
-    converged = log_loss < LOW_LOSS or 0 <= -gradient @ step / 2 < MIN_GAIN / excess
+    converged = 0 <= -gradient @ step / 2 < MIN_GAIN / excess
     return Search(search.weights + search.step, step, float(log_loss), bool(converged))
 
 
-def minimise(sums_at: Callable[[np.ndarray], np.ndarray], n_weights: int) -> Search:
+def minimise(sums_at: SumsAt, n_weights: int) -> Search:
     """Search from zero, given a way to get the ``derivative_sums``. It gives up, unconverged, after ``MAX_STEPS``."""
     search = Search(np.zeros(n_weights), np.zeros(n_weights))
     for _ in range(MAX_STEPS):
-        search = advance(search, sums_at(search.weights + search.step))
+        search = advance(search, sums_at(search.weights + search.step, search.log_loss))
         if search.converged:
             break
     return search
@@ -95,7 +123,7 @@ def fit(x: np.ndarray, labels: np.ndarray, n_classes: int) -> Search:
         basis, coordinates = np.linalg.qr(x.T)
         search = fit(coordinates.T, labels, n_classes)
         return search._replace(weights=(search.weights.reshape(-1, n) @ basis.T).ravel())
-    return minimise(lambda weights: derivative_sums(x, labels, weights), (n_classes - 1) * slots)
+    return minimise(_sums_by_weights(x, labels, n_classes - 1), (n_classes - 1) * slots)
 
 
 def predict(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
