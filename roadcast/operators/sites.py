@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadcast.functions import clock
 from roadcast.operators import relations as lists
 from roadcast.operators.ranking import with_place
+from roadcast.runtime import in_small_tasks
 
 ROAD_SIDE = ["road_id", "direction"]
 
@@ -61,14 +62,25 @@ def stretches(relations: DataFrame, sites: DataFrame) -> DataFrame:
 
 def travel_times(buckets: DataFrame, relations: DataFrame, sites: DataFrame) -> DataFrame:
     """Per target and hour, the time needed for its stretch, over the minutes in which traffic moved all along it."""
-    moving = buckets.where(F.col("mean_speed") > 0).join(stretches(relations, sites), "monitor_id")
-    trips = moving.groupBy("target_id", "length_km", "n_monitors", "minute_ts").agg(
-        F.count("*").alias("n_moving"),
-        F.sum(F.col("share_km") / F.col("mean_speed") * clock.MINUTES_PER_HOUR).alias("minutes"),
+    # Only the stretches are held for the join. The far more numerous buckets stream past them unsorted.
+    moving = buckets.where(F.col("mean_speed") > 0).join(stretches(relations, sites).hint("shuffle_hash"), "monitor_id")
+    target_hour = ["target_id", "hour_start"]
+    shares = moving.select(
+        "target_id",
+        clock.period_start("minute_ts", clock.HOUR).alias("hour_start"),
+        "length_km",
+        "n_monitors",
+        clock.minute_of_hour("minute_ts").alias("minute"),
+        (F.col("share_km") / F.col("mean_speed") * clock.MINUTES_PER_HOUR).alias("minutes"),
+    )
+    trips = (
+        in_small_tasks(shares, *target_hour)
+        .groupBy(*target_hour, "length_km", "n_monitors", "minute")
+        .agg(F.count("*").alias("n_moving"), F.sum("minutes").alias("minutes"))
     )
     hours = (
         trips.where(F.col("n_moving") == F.col("n_monitors"))
-        .groupBy("target_id", clock.period_start("minute_ts", clock.HOUR).alias("hour_start"), "length_km")
+        .groupBy(*target_hour, "length_km")
         .agg(
             F.count("*").alias("n_timed"),
             F.avg("minutes").alias("mean_minutes"),

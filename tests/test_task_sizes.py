@@ -63,3 +63,7 @@ def assert_tasks_follow_input(spark, roads, odd_tables):
 
 def test_last_writes_and_frozen_runs(assert_tasks_follow_input):
     assert_tasks_follow_input("frozen_monitors", "monitor_id, minute_ts", "monitor_id, part")
+
+
+def test_travel_times(assert_tasks_follow_input):
+    assert_tasks_follow_input("corridor_travel_times", "target_id, .*")
