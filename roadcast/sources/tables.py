@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from roadcast.functions import clock
 from roadcast.operators.spans import ALL_TIME, Span, in_any
+from roadcast.runtime import in_small_tasks
 from roadcast.sources import files
 from roadcast.sources.commits import Batch, CommitLog
 
@@ -106,7 +107,7 @@ class Table:
         parts = self.parts(*spans)
         writes = narrow(self._scan(parts, spans)) if narrow else self._scan(parts, spans)
         is_rewritten = len(parts) > len({part.start for part in parts})
-        return (self.newest(writes) if is_rewritten else writes).select(*self.fields.names)
+        return (self._resolve(writes) if is_rewritten else writes).select(*self.fields.names)
 
     def writes(self, *spans: Span) -> DataFrame:
         """All stored rows, with the ``write_seq`` that brought them and its stream, if any, as ``origin``."""
@@ -151,13 +152,17 @@ class Table:
             old = [part for parts in merges.values() for part in parts]
             new = [
                 Part(start, merges[start][-1].write_seq, sum(part.n_writes for part in merges[start]), folder)
-                for start, folder in self._write(self.newest(self._scan(old, ())), head + 1).items()
+                for start, folder in self._write(self._resolve(self._scan(old, ())), head + 1).items()
             ]
             self._commit(head, new, old, {})
             self._merged_at.extend((time.monotonic(), part.folder) for part in old)
             self.compact(everything=False)
         self._remove_own_merged_folders()
 
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        """The ``newest`` of rows that were read from this table."""
+        return self.newest(stored)
+
     def _write(self, rows: DataFrame, number: int) -> dict[int, str]:
         """Returns the new folder of each partition. Rebalancing gives small ones one file and splits large ones."""
         moment = F.coalesce(self.time, clock.instant(clock.EPOCH)) if self.time else clock.instant(clock.EPOCH)
@@ -229,7 +234,7 @@ class KeyedTable(Table):
         added = self.written_since(write_seq).withColumn("write_seq", F.lit(write_seq))
         is_new = F.col("write_seq") == write_seq
         action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "replaced").otherwise("kept")
-        merged = self.newest(before.unionByName(added, allowMissingColumns=True), action.alias("action"))
+        merged = self._resolve(before.unionByName(added, allowMissingColumns=True), action.alias("action"))
         return merged.select(*self.fields.names, "action")
 
     def newest(self, writes: DataFrame, *extras: Column) -> DataFrame:
@@ -237,6 +242,10 @@ class KeyedTable(Table):
         values = [F.max_by(name, order).alias(name) for name in writes.columns if name not in self.key]
         return writes.groupBy(*self.key).agg(*values, *extras)
 
+    def _resolve(self, stored: DataFrame, *extras: Column) -> DataFrame:
+        """A folder has each key once, so combining before the shuffle would hold all that a task scans, in vain."""
+        return self.newest(in_small_tasks(stored, *self.key), *extras)
+
 
 def _new_folder(kind: str, number: int) -> str:
     """A write that failed may have had the same number, so the name has a random part."""

@@ -67,3 +67,7 @@ def test_last_writes_and_frozen_runs(assert_tasks_follow_input):
 
 def test_travel_times(assert_tasks_follow_input):
     assert_tasks_follow_input("corridor_travel_times", "target_id, .*")
+
+
+def test_merging_into_a_store(assert_tasks_follow_input):
+    assert_tasks_follow_input("backfill_minute_store", "monitor_id, minute_ts")
