@@ -12,6 +12,7 @@ from roadcast.operators import relations as lists
 from roadcast.operators import series
 from roadcast.operators.buckets import TOTALS, sums
 from roadcast.recipe import STANDARD, Recipe
+from roadcast.runtime import in_small_tasks
 
 ROLLUP_GRAINS = {"quarter_hour": clock.QUARTER_HOUR, "hour": clock.HOUR, "day": clock.DAY}
 
@@ -39,7 +40,8 @@ def corridors(buckets: DataFrame, relations: DataFrame, recipe: Recipe = STANDAR
     """Per target and minute, the traffic over all the monitors that it lists, and the slowest of them."""
     slowest = F.min(F.struct("mean_speed", "monitor_id"))
     along_road = buckets.join(lists.listed_monitors(relations), "monitor_id")
-    return along_road.groupBy("target_id", "minute_ts").agg(
+    minutes = in_small_tasks(along_road, "target_id", "minute_ts").groupBy("target_id", "minute_ts")
+    return minutes.agg(
         F.count("*").alias("n_reporting"),
         F.count_if(_congested(recipe)).alias("n_congested"),
         *sums("vehicle_count"),

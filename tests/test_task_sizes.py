@@ -71,3 +71,7 @@ def test_travel_times(assert_tasks_follow_input):
 
 def test_merging_into_a_store(assert_tasks_follow_input):
     assert_tasks_follow_input("backfill_minute_store", "monitor_id, minute_ts")
+
+
+def test_corridor_speeds(assert_tasks_follow_input):
+    assert_tasks_follow_input("corridor_speeds", "target_id, minute_ts")
